@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldbook.functions.metric_keys import as_loss
 from foldbook.functions.numbers import decimal_number
-from foldbook.operators.relational import latest
+from foldbook.operators.relational import computed_once, latest
 
 CURVE = ("run_id", "dataset", "metric")
 TRAINING_SET, VALIDATION_SET = "train", "valid"
@@ -32,8 +32,7 @@ def _with_datasets(logs: DataFrame) -> DataFrame:
     """
     wrapped = F.from_json(F.expr("concat('[', evals, ']')"), "array<map<string, map<string, variant>>>", _STRICT_JSON)
     is_readable = "array_size(parsed) = 1 AND forall(map_values(parsed[0]), metrics -> metrics IS NOT NULL)"
-    # Passing the result through a generator keeps filters from being pushed down and parsing again.
-    parsed = logs.where("hook = 'iteration'").withColumn("parsed", F.explode(F.array(wrapped)))
+    parsed = computed_once(logs.where("hook = 'iteration'").withColumn("parsed", wrapped), "parsed")
     return parsed.withColumn("datasets", F.expr(f"IF({is_readable}, parsed[0], NULL)")).drop("parsed")
 
 

@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType, IntegralType, NumericType
 from foldbook.functions.metric_keys import EVAL_PREFIX, LOWER_IS_BETTER, ROW_COUNT, metric_key
 from foldbook.operators.metrics import binary, multiclass, multilabel, ranking, regression
 from foldbook.operators.metrics.common import VALID
+from foldbook.operators.relational import computed_once
 from foldbook.sources.tables import SchemaError, local_rows
+from foldbook.sources.workspace import materialize
 
 
 class Family(NamedTuple):
@@ -161,11 +163,14 @@ class Evaluation:
         judged = self.with_verdict(predictions)
         return judged.where(F.col("verdict") != VALID).withColumnRenamed("verdict", "reason")
 
-    def metrics(self, predictions: DataFrame, by: Sequence[str] = (), *, count_rows: bool = False) -> DataFrame:
+    def metrics(
+        self, predictions: DataFrame, by: Sequence[str] = (), *, count_rows: bool = False, from_model: bool = False
+    ) -> DataFrame:
         """Every metric of the family for every group that has a valid row.
 
         Rows are ``(*by, metric, label, metric_key, metric_value)``. ``count_rows`` adds the number of
-        valid rows under the key ``row_count``.
+        valid rows under the key ``row_count``. Binary curves read their scores more than once, so if
+        those come ``from_model`` rather than from a table, they are first written to the shared folder.
         """
         # Groups go under neutral names, so that they cannot clash with the families' own columns.
         groups = {f"group_{index}": name for index, name in enumerate(by)}
@@ -173,6 +178,10 @@ class Evaluation:
             *[F.col(name).alias(neutral) for neutral, name in groups.items()],
             *self._standard_columns(predictions),
         )
+        if self.family != "binary":
+            standard = computed_once(standard, *standard.columns[len(groups) :])
+        elif from_model:
+            standard = materialize(standard, "scores")
         options = {name: getattr(self, name) for name in self._family.options}
         rows = self._family.module.metrics(standard, list(groups), **options)
         if not count_rows:
@@ -197,9 +206,9 @@ class Evaluation:
             F.lit(self.larger_better).alias("larger_better"),
         )
 
-    def score(self, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def score(self, predictions: DataFrame, by: Sequence[str] = (), *, from_model: bool = False) -> DataFrame:
         """``metric_name`` of every group, with its direction."""
-        return self.own_metric(self.metrics(predictions, by), by)
+        return self.own_metric(self.metrics(predictions, by, from_model=from_model), by)
 
     def _standard_columns(self, predictions: DataFrame) -> list[Column]:
         """The family's columns under their standard names and types; others are refused."""
@@ -244,7 +253,9 @@ class ForeignEvaluation:
         """The evaluator's class and parameters."""
         return type(self.evaluator), {param.name: value for param, value in self.evaluator.extractParamMap().items()}
 
-    def metrics(self, predictions: DataFrame, by: Sequence[str], *, count_rows: bool = False) -> DataFrame:
+    def metrics(
+        self, predictions: DataFrame, by: Sequence[str], *, count_rows: bool = False, from_model: bool = False
+    ) -> DataFrame:
         """The evaluator's result for each of a few groups, such as the trials of a batch."""
         [key], rows = by, []
         for group, row_count in predictions.groupBy(key).count().collect():

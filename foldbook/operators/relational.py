@@ -28,6 +28,15 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)
     return rows.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns shielded from later filters.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place that
+    the filter mentions it. For a parser or a model that multiplies the cost; a generator stops it.
+    """
+    return rows.select(*[f"`{name}`" for name in rows.columns if name not in names], F.inline(F.array(F.struct(*names))))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null is a key like any other; the result has the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

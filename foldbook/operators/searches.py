@@ -19,7 +19,7 @@ from foldbook.operators.metric_log import latest_values
 from foldbook.operators.params import is_saved, latest_models
 from foldbook.operators.relational import join_null_safe, latest, repeat_numbered
 
-# Means are compared at this many decimals, so that the order of summation never picks a winner.
+# Means that agree to this many decimals are a tie.
 COMPARED_DECIMALS = 9
 
 
@@ -129,17 +129,24 @@ def candidate_statistics(events: DataFrame, metric_log: DataFrame) -> DataFrame:
 
 
 def _complete_candidates(cells: DataFrame, *carried: str) -> DataFrame:
-    """Fold statistics of the candidates that have a finite value in each of their search's folds."""
+    """Fold statistics of the candidates that have a finite value in each of their search's folds.
+
+    ``compared_mean`` is summed in decimals. A sum of large doubles depends on the order of the folds
+    even before the ninth decimal, which would let chance decide between equal candidates.
+    """
+    exact = "try_cast(metric_value AS decimal(38, 15))"
+    exact_mean = f"IF(count({exact}) = count(*), double(try_sum({exact})) / count(*), NULL)"
+    compared = F.expr(f"round(coalesce({exact_mean}, avg(metric_value)), {COMPARED_DECIMALS}) AS compared_mean")
     usable = cells.where(is_finite("metric_value") & F.expr("fold BETWEEN 0 AND num_folds - 1"))
     statistics = usable.groupBy("search_id", "metric_name", "candidate", "num_folds", *carried).agg(
-        *_fold_statistics()
+        *_fold_statistics(), compared
     )
     return statistics.where("fold_count = num_folds")
 
 
 def _winners(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     """The best of each group of complete candidates, ties going to the lowest number."""
-    loss = as_loss(F.round("avg_metric", COMPARED_DECIMALS), is_larger_better(F.col("metric_name")))
+    loss = as_loss(F.col("compared_mean"), is_larger_better(F.col("metric_name")))
     winner = F.min_by(
         F.expr("struct(candidate AS best_candidate, avg_metric, std_metric)"), F.struct(loss, "candidate")
     )

@@ -28,7 +28,7 @@ _CELLS = f"""
 
 _COMPLETE_CANDIDATES = f"""
     SELECT search_id, candidate, c.metric_name, c.metric_name = s.metric_name AS is_own,
-        avg(metric_value) AS avg_metric, stddev_pop(metric_value) AS std_metric
+        list_avg(list_sort(list(metric_value))) AS avg_metric, stddev_pop(metric_value) AS std_metric
     FROM ({_CELLS}) c JOIN searches s USING (search_id)
     WHERE fold >= 0 AND fold < num_folds AND isfinite(metric_value)
     GROUP BY ALL HAVING count(*) = max(num_folds)"""

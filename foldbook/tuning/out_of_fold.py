@@ -50,7 +50,8 @@ def nested_cross_validate(spec: SearchSpec, rows: DataFrame) -> DataFrame:
 
     trials = [(candidate, *pair) for candidate in candidates for pair in itertools.permutations(folds, 2)]
     predictions = _predict(trainer, [(Fit(candidate, folds - {outer, inner}), inner) for candidate, outer, inner in trials])
-    scores = {trials[row[SCORING]]: row.metric_value for row in evaluation.score(predictions, [SCORING]).collect()}
+    scored = evaluation.score(predictions, [SCORING], from_model=True)
+    scores = {trials[row[SCORING]]: row.metric_value for row in scored.collect()}
 
     winners, inner_means = [], []
     for outer in sorted(folds):
@@ -62,7 +63,7 @@ def nested_cross_validate(spec: SearchSpec, rows: DataFrame) -> DataFrame:
         inner_means.append(means[winners[-1]])
 
     predictions = _predict(trainer, [(Fit(winner, folds - {outer}), outer) for outer, winner in enumerate(winners)])
-    metrics = evaluation.metrics(predictions, [SCORING], count_rows=True)
+    metrics = evaluation.metrics(predictions, [SCORING], count_rows=True, from_model=True)
     value_of = {
         key: F.max(F.when(F.col("metric_key") == key, F.col("metric_value")))
         for key in (evaluation.metric_key, ROW_COUNT)

@@ -223,7 +223,8 @@ class TrackedSearch:
 
         def sweep(prefix: str, scorings: Sequence[Scoring], count_rows: bool) -> DataFrame:
             evaluation = dataclasses.replace(spec.evaluation, prefix=prefix)
-            metrics = evaluation.metrics(self._trainer.predict(scorings), [SCORING], count_rows=count_rows)
+            predictions = self._trainer.predict(scorings)
+            metrics = evaluation.metrics(predictions, [SCORING], count_rows=count_rows, from_model=True)
             run_id, no_step = F.get(F.lit(run_ids), SCORING), F.lit(None).cast("long")
             return metrics.select(run_id.alias("run_id"), "metric_key", no_step.alias("step"), "metric_value")
 
