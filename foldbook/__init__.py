@@ -2,6 +2,7 @@
 
 from foldbook.operators.evaluation import Evaluation
 from foldbook.tracking.artifacts import load_model, log_model
+from foldbook.tracking.callback import BoostingCallback
 from foldbook.tracking.evaluator import TrackedEvaluator, log_evaluation
 from foldbook.tracking.tracker import Run, Tracker
 from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
@@ -9,6 +10,7 @@ from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out, s
 from foldbook.tuning.validators import TrackedCrossValidator, TrackedTrainValidationSplit, Tracking
 
 __all__ = [
+    "BoostingCallback",
     "Evaluation",
     "Run",
     "SearchResult",

@@ -25,10 +25,18 @@ def all_finite(values: Column | str) -> Column:
     return no_gaps & ~F.array_contains(values, math.inf) & ~F.array_contains(values, -math.inf)
 
 
-def without_negative_zeros(values: Column | str) -> Column:
-    """The list with -0 written as 0, because Spark's set functions tell the two apart."""
-    unchanged = F.col(values) if isinstance(values, str) else values
-    return F.when(F.array_contains(values, 0), F.transform(values, lambda v: v + 0)).otherwise(unchanged)
+def distinct_count(values: str) -> Column:
+    """How many different numbers a list column holds.
+
+    Spark's set functions tell -0 from 0 and its searches do not, so zeros are counted by a search.
+    """
+    return F.expr(f"array_size(array_distinct(array_remove({values}, 0))) + int(array_contains({values}, 0))")
+
+
+def shared_count(one: str, other: str) -> Column:
+    """How many different numbers two list columns both hold; zeros are counted as in ``distinct_count``."""
+    both_hold_zero = f"array_contains({one}, 0) AND array_contains({other}, 0)"
+    return F.expr(f"array_size(array_intersect(array_remove({one}, 0), {other})) + int({both_hold_zero})")
 
 
 def ieee_divide(numerator: Column, denominator: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from foldbook.concurrency import together
 from foldbook.operators.curves import ROUND_COUNT_KEY
 from foldbook.operators.params import MODEL
-from foldbook.sources.workspace import shared_folder
+from foldbook.sources.workspace import shared_folder, spread
 from foldbook.tracking.stages import describe, flat_stages
 from foldbook.tracking.tracker import Run
 
@@ -35,6 +35,12 @@ class BoostedRun(NamedTuple):
     best_step: int | None
 
 
+def fit_trees(estimator: GBTRegressor | GBTClassifier, rows: DataFrame) -> BoostedModel:
+    """Fit on all cores, with the checkpoint folder set that Spark ML needs to cut the lineage of long fits."""
+    shared_folder(rows.sparkSession)
+    return estimator.fit(spread(rows))
+
+
 def learning_curves(model: BoostedModel | PipelineModel, rows: DataFrame) -> Curves:
     """A boosted model's errors on ``rows`` after each round: ``logloss``, or ``rmse`` and ``mae``.
 
@@ -75,7 +81,8 @@ def cut_after(model: BoostedModel, rounds: int) -> PipelineModel:
     trees, terms = _tree_stages(model, rounds)
     tree_columns = ", ".join(tree.getPredictionCol() for tree in trees)
     outputs = ", ".join(_outputs(model, f"({' + '.join(terms)})"))
-    return PipelineModel([*trees, SQLTransformer(statement=f"SELECT * EXCEPT ({tree_columns}), {outputs} FROM __THIS__")])
+    summing = SQLTransformer(statement=f"SELECT * EXCEPT ({tree_columns}), {outputs} FROM __THIS__")
+    return PipelineModel([*trees, summing])
 
 
 def staged_predictions(model: BoostedModel, rows: DataFrame) -> DataFrame:
@@ -83,7 +90,8 @@ def staged_predictions(model: BoostedModel, rows: DataFrame) -> DataFrame:
     trees, terms = _tree_stages(model, model.getNumTrees)
     margins = ", ".join(" + ".join(terms[: step + 1]) for step in range(len(terms)))
     staged = PipelineModel(trees).transform(rows).selectExpr("*", f"posexplode(array({margins})) AS (_step, _margin)")
-    return staged.selectExpr(*[f"`{name}`" for name in rows.columns], "bigint(_step) AS step", *_outputs(model, "_margin"))
+    inputs = [f"`{name}`" for name in rows.columns]
+    return staged.selectExpr(*inputs, "bigint(_step) AS step", *_outputs(model, "_margin"))
 
 
 def rounds_until_stop(losses: Sequence[float], patience: int) -> int | None:
@@ -113,11 +121,9 @@ def train_tracked(
     until the rule applies, and rounds past that point are discarded.
     """
     spark, max_rounds = run.tracker.spark, estimator.getMaxIter()
-    # Spark ML cuts the lineage of long fits only if the session has a checkpoint folder.
-    shared_folder(spark)
     budget = max_rounds if patience is None else min(FIRST_BUDGET, max_rounds)
     while True:
-        model = estimator.fit(training_rows, {estimator.maxIter: budget})
+        model = fit_trees(estimator.copy({estimator.maxIter: budget}), training_rows)
         measured = together(spark, *[partial(learning_curves, model, rows) for rows in eval_sets.values()])
         watched = next(iter(measured[-1].values()))
         rounds = None if patience is None else rounds_until_stop(watched, patience)

@@ -1,311 +1,209 @@
-"""Ridge and logistic models on numeric columns, of which a whole search is fitted at once.
+"""Linear estimators of which a whole grid is fitted at once.
 
-Spark ML reads the training rows again for every fold and candidate. These estimators need only sums
-over rows, so all fits of a search share their passes: one in all for ridge regression, and one per
-Newton step for logistic models. They suit up to some hundred features; beyond that, use Spark ML's.
-Training rows must be finite. A row with a feature that is not finite gets a null prediction.
+Spark ML reads the training rows again for every fold, candidate and iteration. These estimators have
+the same objectives as its own with ``standardization=False``, but all fits share their passes; see
+``foldbook.models.linear_training``. They read the numeric ``inputCols`` if those are set, else the vector
+``featuresCol``. Intercepts are never penalised. Training rows must be finite, and a row with a feature
+that is not finite gets a null prediction.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasRegParam
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters, shared
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldbook.functions.numbers import is_finite
-from foldbook.sources.tables import local_rows
-from foldbook.tuning.trainer import SCORING, Fit, Scoring, Trainer
-
-# Newton's method stops once it expects to lower the mean loss by less than this.
-_TOLERANCE = 1e-10
-_MAX_PASSES = 100
-
-
-class _LinearTrainer(Trainer):
-    @classmethod
-    def can_tune(cls, param_names: set[str]) -> bool:
-        """Fits can share their passes as long as they read the same columns."""
-        return param_names <= {"regParam"}
-
-    @cached_property
-    def _design(self) -> DataFrame:
-        """Fold, features and targets as plain doubles."""
-        columns = [F.col(self.fold_col), *map(F.col, self.estimator.getInputCols()), *self.estimator.targets()]
-        return self.rows.select(*[column.cast("double").alias(f"c{i}") for i, column in enumerate(columns)])
-
-    @cached_property
-    def _origin(self) -> np.ndarray:
-        """Any one row. Sums are taken about it, which keeps their digits when values lie far from 0."""
-        row = self._design.first()
-        if row is None:
-            raise ValueError("there are no training rows")
-        return np.array(row[1:], dtype=float)
-
-    def _sum_over_rows(self, terms: Callable[[np.ndarray, np.ndarray], Iterator]) -> dict[int, np.ndarray]:
-        """Add up, by key, the ``(key, vector)`` pairs that ``terms(folds, values)`` yields per batch of rows.
-
-        Each task emits its sums as numbered cells, which Spark adds; only the totals are collected.
-        """
-
-        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                table = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-                for key, vector in terms(table[0], table[1:]):
-                    sums[key] = sums.get(key, 0) + vector
-            for key, vector in sums.items():
-                yield pa.record_batch({"key": np.full(len(vector), key), "cell": np.arange(len(vector)), "sum": vector})
-
-        cells = self._design.mapInArrow(task_sums, "key bigint, cell bigint, sum double")
-        totals: dict[int, list[float]] = {}
-        for key, _, total in sorted(cells.groupBy("key", "cell").sum("sum").collect()):
-            if not math.isfinite(total):
-                raise ValueError("training rows must hold finite features and labels")
-            totals.setdefault(key, []).append(total)
-        return {key: np.array(vector) for key, vector in totals.items()}
-
-    def _penalty(self, fit: Fit) -> float:
-        return self.candidates[fit.candidate].get(self.estimator.regParam, self.estimator.getRegParam())
-
-    def _model(self, fit: Fit, weights: Sequence[np.ndarray]) -> LinearModel:
-        """The model for ``weights`` that were found about the origin."""
-        origin = self._origin[: len(self.estimator.getInputCols())]
-        restored = [[vector[0] - vector[1:] @ origin, *vector[1:]] for vector in weights]
-        return self.estimator.model_with(regParam=self._penalty(fit), weights=restored)
-
-    def predict(self, scorings: Sequence[Scoring]) -> DataFrame:
-        """One scan, in which each row meets the weights of the models that score its fold."""
-        entries = [
-            {self.fold_col: fold, SCORING: position, "_weights": scoring.model.getWeights()}
-            for position, scoring in enumerate(scorings)
-            for fold in scoring.folds
-        ]
-        schema = f"`{self.fold_col}` int, {SCORING} int, _weights array<array<double>>"
-        # One row per model and fold, whatever the size of the data.
-        weights = F.broadcast(local_rows(self.rows.sparkSession, entries, schema))
-        return scorings[0].model.with_outputs(self.rows.join(weights, self.fold_col))
-
-
-def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """A solution that exists also for constant or collinear features, whatever their scales."""
-    scale = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
-    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale, rcond=None)[0] / scale
-
-
-class _RidgeTrainer(_LinearTrainer):
-    @cached_property
-    def _moments(self) -> dict[int, np.ndarray]:
-        """Per fold, the sums of products of 1, the features and the label. Any fit is a sum of these."""
-        origin = self._origin[:, None]
-
-        def terms(folds: np.ndarray, values: np.ndarray) -> Iterator:
-            columns = np.vstack([np.ones(len(folds)), values - origin])
-            for fold in np.unique(folds):
-                in_fold = columns[:, folds == fold]
-                yield int(fold), (in_fold @ in_fold.T).ravel()
-
-        return {fold: sums.reshape(len(origin) + 1, -1) for fold, sums in self._sum_over_rows(terms).items()}
-
-    def fit(self, fits: Sequence[Fit]) -> list[LinearModel]:
-        """One model per request, all from the same single pass."""
-        return [self._model(fit, [self._weights(fit)]) for fit in fits]
-
-    def _weights(self, fit: Fit) -> np.ndarray:
-        present = sorted(fit.folds & self._moments.keys())
-        if not present:
-            raise ValueError(f"folds {sorted(fit.folds)} hold no training rows")
-        sums = sum(self._moments[fold] for fold in present)
-        means = sums[0, 1:] / sums[0, 0]
-        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
-        coefficients = np.zeros(len(means) - 1)
-        if covariance[-1, -1] > 0:
-            ridge = self._penalty(fit) / math.sqrt(covariance[-1, -1]) * np.eye(len(coefficients))
-            coefficients = _solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1])
-        return np.array([self._origin[-1] + means[-1] - coefficients @ means[:-1], *coefficients])
-
-
-class _NewtonFit:
-    """One logistic fit between passes: ``weights`` is where the next pass should measure the loss."""
-
-    def __init__(self, folds: frozenset[int], target: int, penalty: float, weights: np.ndarray):
-        self.folds, self.target, self.weights, self.converged = sorted(folds), target, weights, False
-        self._ridge = np.array([0.0] + [penalty] * (len(weights) - 1))
-        self._accepted, self._lowest_loss = np.zeros_like(weights), math.log(2) + _TOLERANCE
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Step on from the sums of rows, loss, gradient and Hessian; a step that raised the loss is halved."""
-        if sums[0] == 0:
-            raise ValueError(f"folds {self.folds} hold no training rows")
-        loss, gradient, hessian = np.split(sums[1:] / sums[0], [1, 1 + len(self.weights)])
-        loss = loss[0] + self._ridge @ self.weights**2 / 2
-        if loss > self._lowest_loss:
-            self.weights = (self.weights + self._accepted) / 2
-            return
-        gradient = gradient + self._ridge * self.weights
-        step = _solve(hessian.reshape(len(gradient), -1) + np.diag(self._ridge), gradient)
-        self._accepted, self._lowest_loss = self.weights, loss
-        self.weights, self.converged = self.weights - step, gradient @ step / 2 < _TOLERANCE
-
-
-class _LogisticTrainer(_LinearTrainer):
-    @cached_property
-    def _solutions(self) -> dict[tuple[int, int], np.ndarray]:
-        """The last weights of each candidate and target; a fit on other folds starts from them."""
-        return {}
-
-    def fit(self, fits: Sequence[Fit]) -> list[LinearModel]:
-        """One model per request; each pass over the rows advances all that have not converged."""
-        targets, start = range(len(self.estimator.targets())), np.zeros(1 + len(self.estimator.getInputCols()))
-        problems = {
-            (fit, target): _NewtonFit(
-                fit.folds, target, self._penalty(fit), self._solutions.get((fit.candidate, target), start)
-            )
-            for fit in fits
-            for target in targets
-        }
-        for _ in range(_MAX_PASSES):
-            unsolved = [problem for problem in problems.values() if not problem.converged]
-            if not unsolved:
-                break
-            for index, sums in self._sum_over_rows(self._newton_terms(unsolved)).items():
-                unsolved[index].advance(sums)
-        else:
-            raise ArithmeticError(f"logistic regression did not converge in {_MAX_PASSES} passes")
-        self._solutions.update({(fit.candidate, target): problem.weights for (fit, target), problem in problems.items()})
-        return [self._model(fit, [problems[fit, target].weights for target in targets]) for fit in fits]
-
-    def _newton_terms(self, problems: Sequence[_NewtonFit]) -> Callable[[np.ndarray, np.ndarray], Iterator]:
-        origin = self._origin[: len(self.estimator.getInputCols()), None]
-        by_folds: dict[tuple[int, ...], list] = {}
-        for index, problem in enumerate(problems):
-            by_folds.setdefault(tuple(problem.folds), []).append((index, problem.target, problem.weights))
-
-        def terms(folds: np.ndarray, values: np.ndarray) -> Iterator:
-            for wanted, members in by_folds.items():
-                features, labels = np.split(values.compress(np.isin(folds, wanted), axis=1), [len(origin)])
-                x = np.vstack([np.ones(features.shape[1]), features - origin])
-                for index, target, weights in members:
-                    margin = weights @ x
-                    odds = np.exp(-np.abs(margin))
-                    chance = np.where(margin > 0, 1, odds) / (1 + odds)
-                    loss = np.log1p(odds).sum() + np.maximum(margin, 0).sum() - labels[target] @ margin
-                    gradient, hessian = x @ (chance - labels[target]), (x * (odds / (1 + odds) ** 2)) @ x.T
-                    yield index, np.concatenate([[len(margin), loss], gradient, hessian.ravel()])
-
-        return terms
-
-
-class _LinearParams(HasInputCols, HasLabelCol, HasRegParam, DefaultParamsReadable, DefaultParamsWritable):
+from foldbook.models.linear_training import LinearTrainer, LogisticTrainer, RidgeTrainer, SoftmaxTrainer
+from foldbook.tuning.trainer import Fit, ParamMap
+
+
+class _LinearParams(
+    shared.HasInputCols,
+    shared.HasFeaturesCol,
+    shared.HasLabelCol,
+    shared.HasPredictionCol,
+    shared.HasRegParam,
+    DefaultParamsReadable,
+    DefaultParamsWritable,
+):
     def __init__(self, **params: Any):
         super().__init__()
         self._setDefault(regParam=0.0)
         self._set(**params)
 
+    def feature_list(self) -> Column:
+        """A row's features as a list of doubles."""
+        if self.isSet(self.inputCols):
+            return F.expr(f"array({', '.join(f'double(`{name}`)' for name in self.getInputCols())})")
+        return vector_to_array(F.col(self.getFeaturesCol()))
+
 
 class LinearModel(_LinearParams, Model):
-    """A fitted model. Its outputs are plain column expressions of one margin per target."""
+    """A fitted model, whose outputs follow from one or more margins: weighted sums of the features."""
 
     weights = Param(
         Params._dummy(),
         "weights",
-        "per target, the intercept and then one coefficient per input column",
+        "per margin, the intercept and then one coefficient per feature",
         TypeConverters.toListListFloat,
     )
 
     def getWeights(self) -> list[list[float]]:
-        """Per target, the intercept and then one coefficient per input column."""
+        """Per margin, the intercept and then one coefficient per feature."""
         return self.getOrDefault(self.weights)
 
-    def outputs(self, margins: Sequence[Column]) -> dict[str, Column]:
-        """The output columns, by name."""
+
+class _ExpressionModel(LinearModel):
+    """A model with few enough weights for its outputs to be plain column expressions."""
+
+    def outputs(self, margins: Sequence[str]) -> dict[str, str]:
+        """SQL for the output columns, by name, from the names of the margins' columns."""
         raise NotImplementedError
 
-    def with_outputs(self, rows: DataFrame) -> DataFrame:
-        """Replace the column ``_weights`` by the outputs of a model with those weights."""
-        margins = {}
-        for target in range(len(self.getWeights())):
-            products = [f"_weights[{target}][{i}] * `{name}`" for i, name in enumerate(self.getInputCols(), 1)]
-            margin = F.expr(" + ".join([f"_weights[{target}][0]", *products]))
-            margins[f"_margin{target}"] = F.when(is_finite(margin), margin)
-        outputs = self.outputs([F.col(name) for name in margins])
-        return rows.withColumns(margins).withColumns(outputs).drop("_weights", *margins)
+    def with_outputs(self, rows: DataFrame, weights_col: str | None = None) -> DataFrame:
+        """Add this model's outputs, or those of a model like it whose weights each row holds in ``weights_col``."""
+        weights = self.getWeights()
+        features = [f"_feature{place}" for place in range(len(weights[0]) - 1)]
+        margins = [f"_margin{index}" for index in range(len(weights))]
+
+        def margin(index: int) -> str:
+            factors = [
+                f"{weights_col}[{index}][{place}]" if weights_col else f"{weight!r}D"
+                for place, weight in enumerate(weights[index])
+            ]
+            return " + ".join(f"{factor} * {feature}" for factor, feature in zip(factors, ["1", *features]))
+
+        # With NaN in place of null, the generated code needs no null checks.
+        unpacked = [f"coalesce(_features[{place}], double('nan')) AS {name}" for place, name in enumerate(features)]
+        are_finite = f"abs({' + '.join(margins)}) < double('inf')"
+        outputs = {name: F.expr(f"IF({are_finite}, {sql}, NULL)") for name, sql in self.outputs(margins).items()}
+        return (
+            rows.withColumn("_features", self.feature_list())
+            .selectExpr("*", *unpacked)
+            .selectExpr("*", *[f"{margin(index)} AS {name}" for index, name in enumerate(margins)])
+            .withColumns(outputs)
+            .drop("_features", *features, *margins)
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_outputs(dataset.withColumn("_weights", F.lit(self.getWeights())))
+        return self.with_outputs(dataset)
 
 
 class _LinearEstimator(_LinearParams, Estimator):
-    trainer_class: type[_LinearTrainer]
+    trainer_class: type[LinearTrainer]
     model_class: type[LinearModel]
 
     def targets(self) -> list[Column]:
-        """What to predict, one column per fit within the model."""
+        """What to predict, one column per independent fit within the model."""
         return [F.col(self.getLabelCol())]
 
-    def model_with(self, **fitted: Any) -> LinearModel:
-        """A model with this estimator's parameters and the ``fitted`` ones."""
-        params = {param.name: value for param, value in self.extractParamMap().items()}
-        return self.model_class(**{**params, **fitted})
+    def model_with(self, candidate: ParamMap, **fitted: Any) -> LinearModel:
+        """A model with this estimator's parameters as ``candidate`` changes them, and the ``fitted`` ones."""
+        params = {param.name: value for param, value in self.extractParamMap(candidate).items()}
+        return self.model_class(**params, **fitted)
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[ParamMap]) -> Iterator[tuple[int, LinearModel]]:
+        """Candidates that differ only in their penalties are fitted from the same passes."""
+        own = [{param: value for param, value in each.items() if param.parent == self.uid} for each in paramMaps]
+        if not self.trainer_class.can_tune({param.name for candidate in own for param in candidate}):
+            return super().fitMultiple(dataset, paramMaps)
+        trainer = self.trainer_class(self, own, dataset.withColumn("_fold", F.lit(0)), "_fold")
+        return enumerate(trainer.fit([Fit(candidate, frozenset({0})) for candidate in range(len(own))]))
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        trainer = self.trainer_class(self, [{}], dataset.withColumn("_fold", F.lit(0)), "_fold")
-        return trainer.fit([Fit(0, frozenset({0}))])[0]
+        [(_, model)] = self.fitMultiple(dataset, [{}])
+        return model
 
 
-class RidgeModel(LinearModel):
+class RidgeModel(_ExpressionModel):
     """Adds ``prediction``."""
 
-    def outputs(self, margins: Sequence[Column]) -> dict[str, Column]:
-        return {"prediction": margins[0]}
+    def outputs(self, margins: Sequence[str]) -> dict[str, str]:
+        return {self.getPredictionCol(): margins[0]}
 
 
 class RidgeRegressor(_LinearEstimator):
     """Minimises ``mean squared error + regParam / s * sum of squared coefficients``.
 
-    ``s`` is the labels' population standard deviation, the intercept is free and features are not
-    scaled: the objective of Spark ML's ``LinearRegression`` with ``standardization=False``.
+    ``s`` is the labels' population standard deviation, as in Spark ML's ``LinearRegression``.
     """
 
-    trainer_class, model_class = _RidgeTrainer, RidgeModel
+    trainer_class, model_class = RidgeTrainer, RidgeModel
 
 
-class LogisticModel(LinearModel):
+class LogisticModel(_ExpressionModel, shared.HasElasticNetParam):
     """Adds ``score`` (the log odds of label 1), ``probability`` by class, and ``prediction``."""
 
-    def outputs(self, margins: Sequence[Column]) -> dict[str, Column]:
+    def outputs(self, margins: Sequence[str]) -> dict[str, str]:
         [margin] = margins
         return {
             "score": margin,
-            "probability": F.array(1 / (1 + F.exp(margin)), 1 / (1 + F.exp(-margin))),
-            "prediction": (margin > 0).cast("double"),
+            "probability": f"array(1 / (1 + exp({margin})), 1 / (1 + exp(-{margin})))",
+            self.getPredictionCol(): f"double({margin} > 0)",
         }
 
 
-class LogisticClassifier(_LinearEstimator):
-    """Minimises ``mean log loss + regParam / 2 * sum of squared coefficients`` for labels 0 and 1.
+class LogisticClassifier(_LinearEstimator, shared.HasElasticNetParam):
+    """Minimises ``mean log loss + regParam * penalty`` for labels 0 and 1.
 
-    The intercept is free and features are not scaled: the objective of Spark ML's
-    ``LogisticRegression`` with ``standardization=False``.
+    The penalty is half the sum of squared coefficients. ``elasticNetParam`` moves that share of it to
+    the sum of their absolute values.
     """
 
-    trainer_class, model_class = _LogisticTrainer, LogisticModel
+    trainer_class, model_class = LogisticTrainer, LogisticModel
 
     def targets(self) -> list[Column]:
         label = F.col(self.getLabelCol())
         return [F.when(label.isin(0, 1), label).otherwise(F.raise_error("labels must be 0 or 1"))]
 
 
-class _HasTags(Params):
+class SoftmaxModel(LinearModel, shared.HasElasticNetParam):
+    """Adds ``probability`` by class, which is 0 for a class without training rows, and ``prediction``."""
+
+    classes = Param(Params._dummy(), "classes", "the class of each margin", TypeConverters.toListInt)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        # As column expressions, a weight per class and feature makes a method too long for the JVM to compile.
+        weights, classes = np.array(self.getWeights()), self.getOrDefault(self.classes)
+
+        @F.arrow_udf("struct<probability: array<double>, prediction: double>")
+        def classify(lists: pa.Array) -> pa.Array:
+            features = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), weights.shape[1] - 1)
+            is_finite = np.isfinite(features).all(axis=1)
+            margins = weights[:, :1] + weights[:, 1:] @ np.where(is_finite, features.T, 0)
+            odds = np.zeros((max(classes) + 1, len(lists)))
+            odds[classes] = np.exp(margins - margins.max(axis=0))
+            offsets = pa.array(np.arange(len(lists) + 1) * len(odds), pa.int32())
+            outputs = {
+                "probability": pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=0)).T.ravel()),
+                "prediction": pa.array(odds.argmax(axis=0), pa.float64()),
+            }
+            return pa.StructArray.from_arrays(outputs.values(), list(outputs), mask=pa.array(~is_finite))
+
+        outputs = classify(self.feature_list())
+        return dataset.withColumns({"probability": outputs.probability, self.getPredictionCol(): outputs.prediction})
+
+
+class SoftmaxClassifier(_LinearEstimator, shared.HasElasticNetParam):
+    """Multinomial logistic regression of classes numbered from 0, penalised as ``LogisticClassifier`` is."""
+
+    trainer_class, model_class = SoftmaxTrainer, SoftmaxModel
+
+    def targets(self) -> list[Column]:
+        label = F.col(self.getLabelCol())
+        is_class = (label >= 0) & (label % 1 == 0)
+        return [F.when(is_class, label).otherwise(F.raise_error("labels must be whole numbers from 0"))]
+
+
+class _TaggerParams(shared.HasElasticNetParam):
     tags = Param(Params._dummy(), "tags", "the tags to predict", TypeConverters.toListFloat)
 
     def getTags(self) -> list[float]:
@@ -313,18 +211,18 @@ class _HasTags(Params):
         return self.getOrDefault(self.tags)
 
 
-class TaggerModel(LinearModel, _HasTags):
+class TaggerModel(_ExpressionModel, _TaggerParams):
     """Adds ``prediction``: the tags whose probability is above one half."""
 
-    def outputs(self, margins: Sequence[Column]) -> dict[str, Column]:
-        chosen = [F.when(margin > 0, tag) for tag, margin in zip(self.getTags(), margins)]
-        return {"prediction": F.array_compact(F.array(*chosen))}
+    def outputs(self, margins: Sequence[str]) -> dict[str, str]:
+        chosen = [f"array_repeat({tag!r}D, int({margin} > 0))" for tag, margin in zip(self.getTags(), margins)]
+        return {self.getPredictionCol(): f"concat({', '.join(chosen)})"}
 
 
-class Tagger(_LinearEstimator, _HasTags):
+class Tagger(_LinearEstimator, _TaggerParams):
     """One ``LogisticClassifier`` per tag, for a label column that holds lists of tags."""
 
-    trainer_class, model_class = _LogisticTrainer, TaggerModel
+    trainer_class, model_class = LogisticTrainer, TaggerModel
 
     def targets(self) -> list[Column]:
         return [F.array_contains(self.getLabelCol(), tag) for tag in self.getTags()]

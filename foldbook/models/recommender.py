@@ -15,6 +15,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasRegParam, HasSeed
 from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +25,11 @@ from foldbook.sources.workspace import materialize
 from foldbook.tuning.trainer import ParamMap, Trainer
 
 # One task scores about this many users against about this many items, a slab of scores at a time.
-USERS_PER_TILE = 20_000
+USERS_PER_TILE = 8_000
 ITEMS_PER_TILE = 50_000
-_SCORES_PER_SLAB = 2**20
+_SCORES_PER_SLAB = 2**18
+
+_PAIRS_PER_ALS_BLOCK = 100_000
 
 
 class _RecommenderParams(HasMaxIter, HasRegParam, HasSeed):
@@ -75,7 +78,7 @@ class Recommender(_RecommenderParams, Estimator):
     def _fit(self, dataset: DataFrame) -> RecommenderModel:
         spark = dataset.sparkSession
         usage = dataset if "user_number" in dataset.columns else _numbered_usage(dataset)
-        blocks = min(math.ceil(usage.count() / settings.min_block_rows(spark)), settings.shuffle_partitions(spark))
+        blocks = min(math.ceil(usage.count() / _PAIRS_PER_ALS_BLOCK), settings.shuffle_partitions(spark))
         als = ALS(
             userCol="user_number",
             itemCol="item_number",
@@ -91,7 +94,7 @@ class Recommender(_RecommenderParams, Estimator):
         return self._copyValues(RecommenderModel(factors, usage))
 
 
-class RecommenderModel(_RecommenderParams, Model):
+class RecommenderModel(_RecommenderParams, Model, MLReadable, MLWritable):
     """Turns feedback into one row per user whom the model knows.
 
     ``label`` lists the user's distinct items in that feedback, and ``prediction`` the recommended
@@ -100,7 +103,16 @@ class RecommenderModel(_RecommenderParams, Model):
 
     def __init__(self, als: ALSModel, usage: DataFrame):
         super().__init__()
-        self.als, self._usage = als, usage
+        self.als, self.usage = als, usage
+
+    def write(self) -> MLWriter:
+        """A writer of the parameters, the factors and the training usage."""
+        return _RecommenderWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader of what ``write`` saved."""
+        return _RecommenderReader()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # Pairs are made distinct first, so no list outgrows the catalogue however often a user returns.
@@ -114,11 +126,11 @@ class RecommenderModel(_RecommenderParams, Model):
         and keeps each user's best few, so no table of user-item pairs exists and nothing is broadcast.
         """
         seen = F.collect_set("item_id") if self.getOrDefault(self.excludeSeen) else F.array().cast("array<bigint>")
-        users = self._usage.groupBy("user_id", F.col("user_number").alias("id")).agg(seen.alias("seen"))
-        items = self._usage.select("item_id", F.col("item_number").alias("id")).distinct()
-        user_count, item_count = self._usage.agg(*map(F.approx_count_distinct, ("user_id", "item_id"))).first()
+        users = self.usage.groupBy("user_id", F.col("user_number").alias("id")).agg(seen.alias("seen"))
+        items = self.usage.select("item_id", F.col("item_number").alias("id")).distinct()
+        user_count, item_count = self.usage.agg(*map(F.approx_count_distinct, ("user_id", "item_id"))).first()
         tiles = {"user": math.ceil(user_count / USERS_PER_TILE), "item": math.ceil(item_count / ITEMS_PER_TILE)}
-        tasks = min(math.prod(tiles.values()), 8 * settings.shuffle_partitions(self._usage.sparkSession))
+        tasks = min(math.prod(tiles.values()), 8 * settings.shuffle_partitions(self.usage.sparkSession))
 
         def tiled(rows: DataFrame, factors: DataFrame, own: str, other: str):
             placed = rows.join(factors, "id").selectExpr(
@@ -139,7 +151,22 @@ class RecommenderModel(_RecommenderParams, Model):
         return best.groupBy("user_id").agg(F.expr(f"slice({ranked}.item_id, 1, {count}) AS prediction"))
 
 
+class _RecommenderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.als.save(f"{path}/factors")
+        self.instance.usage.write.parquet(f"{path}/usage")
+
+
+class _RecommenderReader(MLReader):
+    def load(self, path: str) -> RecommenderModel:
+        model = RecommenderModel(ALSModel.load(f"{path}/factors"), self.sparkSession.read.parquet(f"{path}/usage"))
+        DefaultParamsReader.getAndSetParams(model, DefaultParamsReader.loadMetadata(path, self.sparkSession))
+        return model
+
+
 def _best_in_tile(count: int):
+    """The function that finds each user's ``count`` best unseen items in a tile; a score of -inf marks none."""
     scores_per_slab = _SCORES_PER_SLAB
 
     def best_in_tile(users: pa.Table, items: pa.Table) -> pa.Table:

@@ -1,8 +1,8 @@
 """Learning curves, from the logs that a boosted-tree trainer hands to its callback.
 
-Every round repeats the whole history as JSON, so a log grows with the square of the rounds. The
-repeats are dropped by partial aggregation in the task that parses them, before anything is shuffled.
-A curve fits into one log row, which bounds every window over a single curve.
+Every iteration repeats the whole history as JSON, so a log grows with the square of the iterations.
+Lists that a later report covers are dropped whole, before their points are taken apart, which makes
+the work per point linear again. A curve fits into one log row, which bounds every window over one curve.
 """
 
 from __future__ import annotations
@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldbook import settings
+from foldbook.functions.dates import utc_date
 from foldbook.functions.metric_keys import as_loss
 from foldbook.functions.numbers import decimal_number
 from foldbook.operators.relational import computed_once, latest
 
 CURVE = ("run_id", "dataset", "metric")
+ITERATION_HOOK, END_HOOK = "iteration", "end"
 TRAINING_SET, VALIDATION_SET = "train", "valid"
 ROUND_COUNT_KEY = "num_boosted_rounds"
 
@@ -24,51 +27,76 @@ HIGHER_IS_BETTER = ("auc",)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_datasets(logs: DataFrame) -> DataFrame:
-    """Per-round rows with ``datasets``, their parsed evals: null unless those are an object of objects.
+def _parsed_iterations(logs: DataFrame) -> DataFrame:
+    """Iteration rows with ``datasets``, their parsed evals: null unless those are an object of objects.
+
+    Repeated histories compress so well that one input split can hold minutes of parsing, so the rows are
+    dealt out first. A run's rows stay together only within a ``piece``, one day of one split, which
+    spreads a dominant run.
 
     The text is parsed inside a list because Spark ignores whatever follows a top-level value. Maps
     keep the order of entries, and variants keep numbers apart from texts that look like numbers.
     """
+    dealt = (
+        logs.where(F.col("hook") == ITERATION_HOOK)
+        .withColumn("piece", F.xxhash64(F.spark_partition_id(), utc_date("logged_at")))
+        .repartition(settings.shuffle_partitions(logs.sparkSession), "run_id", "piece")
+    )
     wrapped = F.from_json(F.expr("concat('[', evals, ']')"), "array<map<string, map<string, variant>>>", _STRICT_JSON)
     is_readable = "array_size(parsed) = 1 AND forall(map_values(parsed[0]), metrics -> metrics IS NOT NULL)"
-    parsed = computed_once(logs.where("hook = 'iteration'").withColumn("parsed", wrapped), "parsed")
+    parsed = computed_once(dealt.withColumn("parsed", wrapped), "parsed")
     return parsed.withColumn("datasets", F.expr(f"IF({is_readable}, parsed[0], NULL)")).drop("parsed")
 
 
 def unreadable_rows(logs: DataFrame) -> DataFrame:
-    """Per-round rows whose evals cannot be read, each with its ``reason``."""
-    reason = F.expr("IF(evals IS NULL, 'missing_evals', 'malformed_evals')")
-    return _with_datasets(logs).where("datasets IS NULL").drop("datasets").withColumn("reason", reason)
+    """Iteration rows whose evals cannot be read, each with its ``reason``."""
+    reason = F.expr("IF(evals IS NULL, 'missing_evals', 'malformed_evals') AS reason")
+    return _parsed_iterations(logs).where("datasets IS NULL").select(*logs.columns, reason)
 
 
-def _reported_values(logs: DataFrame) -> DataFrame:
-    """Every value of every round's report: ``step`` is null outside lists, ``value`` for non-numbers."""
-    return (
-        _with_datasets(logs)
-        .selectExpr("run_id", "seq", "posexplode(datasets) AS (dataset_place, dataset, metrics)")
+def _reported_values(logs: DataFrame, dataset: str | None = None) -> DataFrame:
+    """The reported values that may be the last of their step.
+
+    ``step`` is null outside lists and ``value`` is null for non-numbers. ``place`` orders the entries of one row.
+    """
+    elements = "try_cast(content AS array<variant>)"
+    reports = (
+        _parsed_iterations(logs.select("run_id", "seq", "logged_at", "hook", "evals"))
+        .selectExpr("run_id", "piece", "seq", "posexplode(datasets) AS (dataset_place, dataset, metrics)")
+        .where(F.lit(True) if dataset is None else F.col("dataset") == dataset)
         .selectExpr("* EXCEPT (metrics)", "posexplode(metrics) AS (metric_place, metric, content)")
-        .withColumn("elements", F.expr("try_cast(content AS array<variant>)"))
-        .selectExpr("*", "posexplode(coalesce(elements, array(content))) AS (position, element)")
         .selectExpr(
-            *CURVE,
-            "IF(elements IS NULL, NULL, bigint(position)) AS step",
-            "try_cast(to_json(element) AS double) AS value",
-            "seq",
+            "* EXCEPT (dataset_place, metric_place)",
             "shiftleft(bigint(dataset_place), 32) + metric_place AS place",
+            f"array_size({elements}) AS length",
         )
     )
+    newest_first = Window.partitionBy(*CURVE, "piece").orderBy(F.desc("seq"), F.desc("place"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = reports.withColumns(
+        {
+            "steps_covered": F.zeroifnull(F.max("length").over(later)),
+            "later_scalars": F.count_if(F.isnull("length")).over(later),
+        }
+    ).where("coalesce(length > steps_covered, later_scalars = 0)")
+    remainder = f"coalesce(slice({elements}, steps_covered + 1, length), array(content))"
+    return uncovered.selectExpr("*", f"posexplode({remainder}) AS (position, element)").selectExpr(
+        *CURVE,
+        "IF(length IS NULL, NULL, bigint(steps_covered + position)) AS step",
+        "try_cast(to_json(element) AS double) AS value",
+        "seq",
+        "place",
+    )
 
 
-def latest_points(logs: DataFrame) -> DataFrame:
+def latest_points(logs: DataFrame, dataset: str | None = None) -> DataFrame:
     """The last report of each curve's ``step``, with its ``seq``; ``value`` is null for non-numbers."""
-    reported = _reported_values(logs).where("step IS NOT NULL")
-    return latest(reported, [*CURVE, "step"], ["seq", "place"]).drop("place")
+    return latest(_reported_values(logs, dataset).where("step IS NOT NULL").drop("place"), [*CURVE, "step"])
 
 
-def curve_points(logs: DataFrame) -> DataFrame:
-    """One row per run, dataset, metric and step whose last report is a number."""
-    return latest_points(logs).where("value IS NOT NULL").drop("seq")
+def curve_points(logs: DataFrame, dataset: str | None = None) -> DataFrame:
+    """One row per run, dataset, metric and step whose last report is a number; all datasets unless one is named."""
+    return latest_points(logs, dataset).where("value IS NOT NULL").drop("seq")
 
 
 def metric_rows(logs: DataFrame) -> DataFrame:
@@ -83,11 +111,11 @@ def metric_rows(logs: DataFrame) -> DataFrame:
         "place",
     )
     attributes = (
-        logs.where("hook = 'end'")
-        .selectExpr("run_id", "seq", "'attribute' AS kind", "posexplode(model_attrs) AS (place, attribute)")
-        .where("attribute.name IS NOT NULL")
-        .withColumns({"metric_key": F.col("attribute.name"), "metric_value": decimal_number(F.col("attribute.setting"))})
-        .drop("attribute")
+        logs.where(F.col("hook") == END_HOOK)
+        .selectExpr("run_id", "seq", "'attribute' AS kind", "posexplode(model_attrs) AS (place, entry)")
+        .where("entry.name IS NOT NULL")
+        .withColumns({"metric_key": F.col("entry.name"), "metric_value": decimal_number(F.col("entry.setting"))})
+        .drop("entry")
     )
     values = latest(
         reported.unionByName(attributes, allowMissingColumns=True),
@@ -107,7 +135,9 @@ def metric_rows(logs: DataFrame) -> DataFrame:
 def training_runs(logs: DataFrame) -> DataFrame:
     """Per run: its highest ``seq``, its ``last_epoch``, and whether it ``has_ended``."""
     return logs.groupBy("run_id").agg(
-        F.expr("max(seq) AS seq"), F.expr("max(epoch) AS last_epoch"), F.expr("any(hook = 'end') AS has_ended")
+        F.max("seq").alias("seq"),
+        F.max("epoch").alias("last_epoch"),
+        F.bool_or(F.col("hook") == END_HOOK).alias("has_ended"),
     )
 
 
@@ -129,7 +159,8 @@ def summaries(points: DataFrame) -> DataFrame:
 def best_rounds(points: DataFrame) -> DataFrame:
     """Per held-out curve: its first best point, its last point, and the training curve at the best step."""
     is_training = F.col("dataset") == TRAINING_SET
-    train_value = F.max(F.when(is_training, F.col("value"))).over(Window.partitionBy("run_id", "metric", "step"))
+    same_step = Window.partitionBy("run_id", "metric").orderBy("step").rangeBetween(0, 0)
+    train_value = F.max(F.when(is_training, F.col("value"))).over(same_step)
     curves = (
         points.withColumn("train_value", train_value)
         .where(~is_training)

@@ -106,10 +106,7 @@ class Evaluation:
     def __post_init__(self) -> None:
         if self.family not in FAMILIES:
             raise ValueError(f"unknown family {self.family!r}; choose from {', '.join(FAMILIES)}")
-        known = self._family.module.METRICS
-        object.__setattr__(self, "metric_name", self.metric_name or known[0])
-        if self.metric_name not in known:
-            raise ValueError(f"unknown {self.family} metric {self.metric_name!r}; choose from {', '.join(known)}")
+        object.__setattr__(self, "metric_name", self._known_metric(self.metric_name or self.default_metric))
         if self.weight_col and "weight_col" not in self._family.columns:
             raise ValueError(f"{self.family} metrics take no weights")
         if not (self.k >= 1 and self.beta > 0 and 0 < self.eps < 0.5):
@@ -129,6 +126,16 @@ class Evaluation:
     def _family(self) -> Family:
         return FAMILIES[self.family]
 
+    @property
+    def default_metric(self) -> str:
+        """The metric that Spark ML's evaluator of this family gives by default. Every group has a row for it."""
+        return self._family.module.METRICS[0]
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns that this evaluation reads."""
+        return [name for field in self._family.columns if (name := getattr(self, field))]
+
     @property
     def larger_better(self) -> bool:
         """Whether a larger value of ``metric_name`` is better."""
@@ -164,28 +171,34 @@ class Evaluation:
         return judged.where(F.col("verdict") != VALID).withColumnRenamed("verdict", "reason")
 
     def metrics(
-        self, predictions: DataFrame, by: Sequence[str] = (), *, count_rows: bool = False, from_model: bool = False
+        self,
+        predictions: DataFrame,
+        by: Sequence[str] = (),
+        *,
+        only: Sequence[str] = (),
+        count_rows: bool = False,
+        from_model: bool = False,
     ) -> DataFrame:
-        """Every metric of the family for every group that has a valid row.
+        """Every metric of the family, or ``only`` some, for every group that has a valid row.
 
         Rows are ``(*by, metric, label, metric_key, metric_value)``. ``count_rows`` adds the number of
-        valid rows under the key ``row_count``. Binary curves read their scores more than once, so if
-        those come ``from_model`` rather than from a table, they are first written to the shared folder.
+        valid rows under the key ``row_count``. Say ``from_model`` if the predictions are computed rather
+        than read from a table, and the model will see each row once. Binary curves read their scores
+        more than once, so those are then first written to the shared folder.
         """
+        names = [*map(self._known_metric, only or self._family.module.METRICS), *([ROW_COUNT] if count_rows else [])]
         # Groups go under neutral names, so that they cannot clash with the families' own columns.
         groups = {f"group_{index}": name for index, name in enumerate(by)}
         standard = predictions.select(
             *[F.col(name).alias(neutral) for neutral, name in groups.items()],
             *self._standard_columns(predictions),
         )
-        if self.family != "binary":
+        if from_model:
             standard = computed_once(standard, *standard.columns[len(groups) :])
-        elif from_model:
-            standard = materialize(standard, "scores")
+            if self.family == "binary":
+                standard = materialize(standard, "scores")
         options = {name: getattr(self, name) for name in self._family.options}
-        rows = self._family.module.metrics(standard, list(groups), **options)
-        if not count_rows:
-            rows = rows.where(F.col("metric") != ROW_COUNT)
+        rows = self._family.module.metrics(standard, list(groups), names, **options)
         if self.labels:
             is_own = (F.col("metric") == self.metric_name) & (F.col("label") == self.metric_label)
             rows = rows.where(F.isnull("label") | F.col("label").isin(*map(float, self.labels)) | is_own)
@@ -208,7 +221,13 @@ class Evaluation:
 
     def score(self, predictions: DataFrame, by: Sequence[str] = (), *, from_model: bool = False) -> DataFrame:
         """``metric_name`` of every group, with its direction."""
-        return self.own_metric(self.metrics(predictions, by, from_model=from_model), by)
+        return self.own_metric(self.metrics(predictions, by, only=[self.metric_name], from_model=from_model), by)
+
+    def _known_metric(self, name: str) -> str:
+        known = self._family.module.METRICS
+        if name not in known:
+            raise ValueError(f"unknown {self.family} metric {name!r}; choose from {', '.join(known)}")
+        return name
 
     def _standard_columns(self, predictions: DataFrame) -> list[Column]:
         """The family's columns under their standard names and types; others are refused."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldbook.functions.metric_keys import EVAL_PREFIX, LOWER_IS_BETTER, key_parts
 from foldbook.functions.numbers import is_finite
-from foldbook.operators.ordered import MAX, MIN, accumulate
+from foldbook.operators.ordered import LAST, MAX, MIN, accumulate
 from foldbook.operators.relational import latest
 
 SERIES = ("run_id", "metric_key")
@@ -63,10 +63,11 @@ def history(metric_log: DataFrame) -> DataFrame:
     points = (
         latest(stepped, [*SERIES, "step"])
         .where(is_finite("metric_value"))
-        .selectExpr("*", "metric_value AS min", "metric_value AS max", "struct(step, metric_value) AS point")
+        .selectExpr("*", "metric_value AS min", "metric_value AS max", "metric_value AS last")
     )
-    return accumulate(points, SERIES, "step", {"min": MIN, "max": MAX, "point": MAX}, source=stepped).selectExpr(
-        *SERIES, "step", "metric_value", "point_before.metric_value AS previous_value", "min_so_far", "max_so_far"
+    followed = accumulate(points, SERIES, F.col("step"), {"min": MIN, "max": MAX, "last": LAST}, source=stepped)
+    return followed.selectExpr(
+        *SERIES, "step", "metric_value", "last_before AS previous_value", "min_so_far", "max_so_far"
     )
 
 

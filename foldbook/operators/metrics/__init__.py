@@ -2,6 +2,7 @@
 
 Every module reads predictions under standard column names (``label``, ``prediction`` or ``score``,
 ``weight``, ``probability``), skips the rows that its ``verdict`` rejects, and offers
-``metrics(predictions, by)``: all metrics of all groups as rows of ``(*by, metric, label, value)``,
-where ``label`` is null unless the metric is per class. Definitions follow Spark ML's evaluators.
+``metrics(predictions, by, names)``: the named metrics of all groups as rows of ``(*by, metric, label, value)``,
+where ``label`` is null unless the metric is per class. ``names`` may also hold ``row_count``. Columns and
+aggregates that no named metric needs are pruned. Definitions follow Spark ML's evaluators.
 """

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldbook.functions.metric_keys import ROW_COUNT
 from foldbook.operators.metrics.common import first_fault, metric_rows, valid_weighted
 from foldbook.operators.ordered import SUM, accumulate
 
+# The metric names of Spark ML's binary evaluator, its default first.
 METRICS = ("areaUnderROC", "areaUnderPR")
 
-_MASSES = ("positive", "negative", "row_count")
+_MASSES = ("positive", "negative")
 
 
 def verdict() -> Column:
@@ -36,7 +36,7 @@ def score_histogram(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def curve_of_histogram(histogram: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Each score with the weights above it (``_before``), down to it (``_so_far``) and in all (``_total``)."""
-    return accumulate(histogram, by, "score", dict.fromkeys(_MASSES, SUM), descending=True, source=source)
+    return accumulate(histogram, by, -F.col("score"), dict.fromkeys(_MASSES, SUM), source=source)
 
 
 def _curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def areas_of_curve(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     precision = "positive_so_far / (positive_so_far + negative_so_far)"
     earlier_precision = f"coalesce(positive_before / (positive_before + negative_before), {precision})"
     totals = curve.groupBy(*by).agg(
-        F.expr("max(row_count_so_far) AS row_count"),
+        F.expr("sum(row_count) AS row_count"),
         F.expr("count(*) AS point_count"),
         F.expr("max(positive_so_far) AS positive_weight"),
         F.expr("max(negative_so_far) AS negative_weight"),
@@ -72,10 +72,10 @@ def areas(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     return areas_of_curve(_curve(predictions, by), by)
 
 
-def metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Both areas, with one curve point per distinct score."""
-    values = {"areaUnderROC": "area_under_roc", "areaUnderPR": "area_under_pr", ROW_COUNT: "row_count"}
-    return metric_rows(areas(predictions, by), by, {name: F.col(column) for name, column in values.items()})
+def metrics(predictions: DataFrame, by: Sequence[str] = (), names: Sequence[str] = METRICS) -> DataFrame:
+    """The areas under curves with one point per distinct score."""
+    spark_names = {"area_under_roc": "areaUnderROC", "area_under_pr": "areaUnderPR"}
+    return metric_rows(areas(predictions, by).withColumnsRenamed(spark_names), by, names)
 
 
 def curve_points(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -121,23 +121,22 @@ def binned_curve(predictions: DataFrame, by: Sequence[str], bins: int = 1000) ->
     """
 
     def marks_passed(extent: str) -> str:
-        rates = (f"coalesce(try_divide({side}_{extent}, {side}_total), 0)" for side in ("positive", "negative"))
+        rates = (f"coalesce(try_divide({side}_{extent}, {side}_total), 0)" for side in _MASSES)
         return f"floor({bins / 4} * ({' + '.join(rates)}))"
 
     histogram = score_histogram(predictions, by).withColumn("scores", F.lit(1))
     sums = dict.fromkeys((*_MASSES, "scores"), SUM)
-    curve = accumulate(histogram, by, "score", sums, descending=True, source=predictions)
+    curve = accumulate(histogram, by, -F.col("score"), sums, source=predictions)
     between_marks = f"2 * {marks_passed('before')} + int({marks_passed('so_far')} > {marks_passed('before')})"
-    merged = [F.min("score").alias("score")]
+    merged = [F.min("score").alias("score"), F.sum("row_count").alias("row_count")]
     for mass in _MASSES:
         merged += [
             F.expr(f"sum({mass}) AS {mass}"),
             F.expr(f"max_by({mass}_before, score) AS {mass}_before"),
             F.expr(f"max({mass}_so_far) AS {mass}_so_far"),
         ]
-    return curve.groupBy(*by, F.expr(f"IF(scores_total <= {bins}, scores_so_far, {between_marks}) AS bin")).agg(
-        *merged
-    )
+    bin_number = F.expr(f"IF(scores_total <= {bins}, scores_so_far, {between_marks}) AS bin")
+    return curve.groupBy(*by, bin_number).agg(*merged)
 
 
 def pooled_and_mean_auc(predictions: DataFrame, by: Sequence[str], part: str) -> DataFrame:

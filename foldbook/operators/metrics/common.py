@@ -37,31 +37,31 @@ def unweighted(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("weight", F.lit(1.0))
 
 
-def metric_rows(totals: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Turn one row per group into one row per group and metric."""
-    wide = totals.select(*by, *[value.cast("double").alias(name) for name, value in values.items()])
-    long = wide.unpivot(list(by), list(values), "metric", "value")
-    return long.select(*by, "metric", F.expr("double(NULL) AS label"), "value")
+def metric_rows(totals: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Turn one row per group, with a column per metric, into one row per group and metric."""
+    entries = ", ".join(f"'{name}', double(NULL), double(`{name}`)" for name in names)
+    return totals.selectExpr(*by, f"stack({len(names)}, {entries}) AS (metric, label, value)")
 
 
 def class_metric_rows(
     classes: DataFrame,
     by: Sequence[str],
+    names: Sequence[str],
     *,
     is_class: str,
     per_class: Mapping[str, str],
     overall: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """Per-class and overall metrics from one row per group and ``label``; all formulas are SQL.
+    """The named per-class and overall metrics from one row per group and ``label``; all formulas are SQL.
 
     An overall metric is the sum of one term over the sum of another, a sum of nulls dividing by 1.
     Written so, both kinds come from a single aggregation, where a union would read the predictions
     twice. Only rows that satisfy ``is_class`` get per-class metrics.
     """
-    terms = [f"('{name}', label, {value}, NULL, {is_class})" for name, value in per_class.items()]
-    terms += [f"('{name}', NULL, {above}, {below}, true)" for name, (above, below) in overall.items()]
+    terms = {name: f"label, {value}, NULL, {is_class}" for name, value in per_class.items()}
+    terms |= {name: f"NULL, {above}, {below}, true" for name, (above, below) in overall.items()}
     fields = "struct<metric: string, label: double, above: double, below: double, applies: boolean>"
-    entries = ", ".join(f"CAST({term} AS {fields})" for term in terms)
+    entries = ", ".join(f"CAST(('{name}', {terms[name]}) AS {fields})" for name in names)
     return (
         classes.select(*by, F.expr(f"inline(array({entries}))"))
         .where("applies")

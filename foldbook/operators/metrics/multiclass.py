@@ -12,6 +12,7 @@ from foldbook.functions.numbers import is_finite
 from foldbook.operators.metrics import binary
 from foldbook.operators.metrics.common import class_metric_rows, first_fault, valid_weighted
 
+# The metric names of Spark ML's multiclass evaluator, its default first.
 METRICS = (
     "f1",
     "accuracy",
@@ -89,8 +90,15 @@ def _log_loss(eps: float) -> Column:
     return F.when(is_finite(chance), -F.log(F.greatest(F.least(chance, F.lit(1 - eps)), F.lit(eps))))
 
 
-def metrics(predictions: DataFrame, by: Sequence[str] = (), *, beta: float = 1.0, eps: float = 1e-15) -> DataFrame:
-    """All overall and per-class metrics; a group's classes are the labels that it holds.
+def metrics(
+    predictions: DataFrame,
+    by: Sequence[str] = (),
+    names: Sequence[str] = METRICS,
+    *,
+    beta: float = 1.0,
+    eps: float = 1e-15,
+) -> DataFrame:
+    """Overall and per-class metrics; a group's classes are the labels that it holds.
 
     ``beta`` weighs recall in the F measures, except in ``f1``. ``logLoss`` needs a ``probability``
     column, whose values are clipped to ``[eps, 1 - eps]``, and is left out without one.
@@ -112,10 +120,9 @@ def metrics(predictions: DataFrame, by: Sequence[str] = (), *, beta: float = 1.0
         "weightedFalsePositiveRate": weighted(false_positive_rate),
         "weightedFMeasure": weighted(_f_measure(beta)),
         "hammingLoss": ("mistaken_weight", "true_weight"),
+        "logLoss": ("loss_sum", "coalesce(loss_weight, 0)"),
         ROW_COUNT: ("row_count", "NULL"),
     }
-    if has_probability:
-        overall["logLoss"] = ("loss_sum", "coalesce(loss_weight, 0)")
     per_class = {
         "truePositiveRateByLabel": _RECALL,
         "falsePositiveRateByLabel": false_positive_rate,
@@ -126,6 +133,7 @@ def metrics(predictions: DataFrame, by: Sequence[str] = (), *, beta: float = 1.0
     return class_metric_rows(
         classes.withColumn("other_weight", other_weight),
         by,
+        [name for name in names if has_probability or name != "logLoss"],
         is_class="true_weight > 0",
         per_class=per_class,
         overall=overall,

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.functions.metric_keys import ROW_COUNT
-from foldbook.functions.numbers import without_negative_zeros
+from foldbook.functions.numbers import distinct_count, shared_count
 from foldbook.operators.metrics.common import VALID, class_metric_rows, first_fault
 
+# The metric names of Spark ML's multilabel evaluator, its default first.
 METRICS = (
     "f1Measure",
     "subsetAccuracy",
@@ -45,9 +46,7 @@ _IS_CLASS = "label IS NOT NULL AND true_count > 0"
 
 
 def _repeats(values: str) -> Column:
-    """Zeros are counted apart from the rest, since ``array_distinct`` keeps both 0 and -0."""
-    others = f"array_distinct(array_remove({values}, 0))"
-    return F.expr(f"array_size({others}) + int(array_contains({values}, 0)) < array_size({values})")
+    return (F.array_size(values) > 1) & (distinct_count(values) < F.array_size(values))
 
 
 def verdict() -> Column:
@@ -55,39 +54,33 @@ def verdict() -> Column:
     return first_fault("prediction", lists=True, repeated_element=_repeats("label") | _repeats("prediction"))
 
 
-def tallies(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def tallies(predictions: DataFrame, by: Sequence[str], *, per_class: bool = True) -> DataFrame:
     """How often each ``label`` is true, predicted and both; the row with a null label covers all classes.
 
-    That row also holds the group's ``row_count`` and the sums of the rows' own scores.
+    That row also holds the group's ``row_count`` and the sums of the rows' own scores. Without
+    ``per_class`` it is the only one.
     """
     rows = (
         predictions.where(verdict() == VALID)
-        .select(*by, *[without_negative_zeros(name).alias(name) for name in ("label", "prediction")])
-        .withColumn("both", F.array_intersect("label", "prediction"))
-        .selectExpr(
-            "*", "array_size(label) AS truths", "array_size(prediction) AS guesses", "array_size(both) AS shared"
-        )
+        .select(*by, "label", "prediction", shared_count("label", "prediction").alias("shared"))
+        .selectExpr("*", "array_size(label) AS truths", "array_size(prediction) AS guesses")
+        .selectExpr("*", *[f"{score} AS {name}" for name, score in _ROW_SCORES.items()])
     )
-    # After the null come the shared classes, the other true ones, then the other predicted ones.
-    entries = rows.selectExpr(
-        *by,
-        "truths",
-        "guesses",
-        "shared",
-        *[f"{score} AS {name}" for name, score in _ROW_SCORES.items()],
-        "concat(array(NULL), array_distinct(concat(both, label, prediction))) AS members",
-    ).selectExpr("*", "posexplode(members) AS (place, label)")
-    return entries.groupBy(*by, "label").agg(
+    # After the null come the true classes, then the predicted ones.
+    members = "concat(array(NULL), label, prediction)" if per_class else "array(double(NULL))"
+    entries = rows.selectExpr("*", f"posexplode({members}) AS (place, member)")
+    is_correct = "place <= truths AND array_contains(prediction, member)"
+    return entries.groupBy(*by, F.col("member").alias("label")).agg(
         F.expr("sum(IF(place = 0, truths, int(place <= truths))) AS true_count"),
-        F.expr("sum(IF(place = 0, guesses, int(place <= shared OR place > truths))) AS predicted_count"),
-        F.expr("sum(IF(place = 0, shared, int(place <= shared))) AS correct_count"),
+        F.expr("sum(IF(place = 0, guesses, int(place > truths))) AS predicted_count"),
+        F.expr(f"sum(IF(place = 0, shared, int({is_correct}))) AS correct_count"),
         F.expr("count_if(place = 0) AS row_count"),
         *[F.expr(f"sum(IF(place = 0, {name}, 0)) AS {name}_sum") for name in _ROW_SCORES],
     )
 
 
-def metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All overall and per-class metrics; a group's classes are the values in its label lists."""
+def metrics(predictions: DataFrame, by: Sequence[str] = (), names: Sequence[str] = METRICS) -> DataFrame:
+    """Overall and per-class metrics; a group's classes are the values in its label lists."""
 
     def overall(term: str) -> str:
         return f"IF(label IS NULL, {term}, 0)"
@@ -103,7 +96,8 @@ def metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ),
         ROW_COUNT: ("row_count", "NULL"),
     }
-    return class_metric_rows(tallies(predictions, by), by, is_class=_IS_CLASS, per_class=_PER_CLASS, overall=ratios)
+    totals = tallies(predictions, by, per_class=any(name in _PER_CLASS or name == "hammingLoss" for name in names))
+    return class_metric_rows(totals, by, names, is_class=_IS_CLASS, per_class=_PER_CLASS, overall=ratios)
 
 
 def class_report(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.functions.metric_keys import CUTOFF, ROW_COUNT
+from foldbook.functions.numbers import distinct_count
 from foldbook.operators.metrics.common import VALID, first_fault, metric_rows
 
+# The metric names of Spark ML's ranking evaluator, its default first.
 METRICS = ("meanAveragePrecision", "meanAveragePrecisionAtK", "precisionAtK", "ndcgAtK", "recallAtK")
 
+# Formulas over the rows of _each_hit.
+_ROWS = "count_if(coalesce(earlier, 0) = 0)"
+_HIT_PRECISION = "(earlier + 1) / position"
+
 
 def verdict() -> Column:
     """Whether a row can be evaluated, and if not, why."""
@@ -26,50 +32,50 @@ def hit_rows(predictions: DataFrame, keep: Sequence[str], depth: int | None = No
     ``depth`` is the deepest position that the caller's metrics look at, if they have a cutoff.
     """
     ranked = "prediction" if depth is None else f"slice(prediction, 1, {depth})"
-    return predictions.where(verdict() == VALID).selectExpr(
-        *keep,
-        # Zeros are counted apart from the rest, since array_distinct keeps both 0 and -0.
-        "array_size(array_distinct(array_remove(label, 0))) + int(array_contains(label, 0)) AS relevant",
-        f"array_remove(transform({ranked}, (item, i) -> IF(array_contains(label, item), i + 1, 0)), 0) AS hits",
+    positions = f"transform({ranked}, (item, i) -> IF(array_contains(label, item), i + 1, 0))"
+    return predictions.where(verdict() == VALID).select(
+        *keep, distinct_count("label").alias("relevant"), F.expr(f"array_remove({positions}, 0) AS hits")
     )
 
 
-def _summed_over_hits(term: str, k: int | None = None) -> str:
-    """SQL that adds up ``term`` over the hits within ``k``; it may use a hit's ``position`` and ``earlier`` hits."""
-    within = term if k is None else f"IF(position <= {k}, {term}, 0)"
-    return f"aggregate(transform(hits, (position, earlier) -> {within}), 0D, (total, term) -> total + term)"
+def _each_hit(rows: DataFrame) -> DataFrame:
+    """``hit_rows`` once per hit, with its ``position`` and the number of ``earlier`` hits; null if there are none.
+
+    Every metric of a row is a sum over its hits, so its mean is a plain aggregate of these.
+    """
+    return rows.selectExpr("* EXCEPT (hits)", "posexplode_outer(hits) AS (earlier, position)")
 
 
-def _mean_ratio(above: str, below: str) -> Column:
-    """Rows without relevant items divide by zero or null, and score 0."""
-    return F.expr(f"avg(coalesce(try_divide({above}, {below}), 0))")
+def _mean_over_rows(term: str, k: int | None = None) -> Column:
+    """The mean of each row's sum of ``term`` over its hits within ``k``; a row without hits scores 0."""
+    counts = "position IS NOT NULL" if k is None else f"position <= {k}"
+    return F.expr(f"sum(IF({counts}, {term}, 0)) / {_ROWS}")
 
 
-def means_at(k: int) -> dict[str, Column]:
-    """Aggregates over ``hit_rows`` for the four metrics that have a cutoff."""
+def _means_at(k: int) -> dict[str, Column]:
+    """Aggregates over ``_each_hit`` for the four metrics that have a cutoff."""
     ideal_gains = itertools.accumulate(1 / math.log(position + 1) for position in range(1, k + 1))
     ideal_gain = f"get(array({', '.join(f'{gain!r}D' for gain in ideal_gains)}), least(relevant, {k}) - 1)"
-    hit_count = f"array_size(filter(hits, position -> position <= {k}))"
     return {
-        "precisionAtK": _mean_ratio(hit_count, str(k)),
-        "recallAtK": _mean_ratio(hit_count, "relevant"),
-        "meanAveragePrecisionAtK": _mean_ratio(
-            _summed_over_hits("(earlier + 1) / position", k), f"least(relevant, {k})"
-        ),
-        "ndcgAtK": _mean_ratio(_summed_over_hits("1 / ln(position + 1)", k), ideal_gain),
+        "precisionAtK": _mean_over_rows("1", k) / k,
+        "recallAtK": _mean_over_rows("1 / relevant", k),
+        "meanAveragePrecisionAtK": _mean_over_rows(f"{_HIT_PRECISION} / least(relevant, {k})", k),
+        "ndcgAtK": _mean_over_rows(f"1 / ln(position + 1) / {ideal_gain}", k),
     }
 
 
-def metrics(predictions: DataFrame, by: Sequence[str] = (), *, k: int = 10) -> DataFrame:
-    """All ranking metrics, and the cutoff ``k`` itself."""
+def metrics(
+    predictions: DataFrame, by: Sequence[str] = (), names: Sequence[str] = METRICS, *, k: int = 10
+) -> DataFrame:
+    """Ranking metrics, and beside them the cutoff ``k`` itself."""
     means = {
-        "meanAveragePrecision": _mean_ratio(_summed_over_hits("(earlier + 1) / position"), "relevant"),
-        **means_at(k),
-        ROW_COUNT: F.count("*"),
+        "meanAveragePrecision": _mean_over_rows(f"{_HIT_PRECISION} / relevant"),
+        **_means_at(k),
+        ROW_COUNT: F.expr(_ROWS),
     }
-    totals = hit_rows(predictions, by).groupBy(*by).agg(*[mean.alias(name) for name, mean in means.items()])
-    values = {**{name: F.col(name) for name in means}, CUTOFF: F.lit(k)}
-    return metric_rows(totals.where(f"{ROW_COUNT} > 0"), by, values)
+    hits = _each_hit(hit_rows(predictions, by))
+    totals = hits.groupBy(*by).agg(*[mean.alias(name) for name, mean in means.items()])
+    return metric_rows(totals.where(f"{ROW_COUNT} > 0").withColumn(CUTOFF, F.lit(k)), by, [*names, CUTOFF])
 
 
 def by_cutoff(predictions: DataFrame, by: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
@@ -81,8 +87,8 @@ def by_cutoff(predictions: DataFrame, by: Sequence[str], cutoffs: Sequence[int])
         "ndcgAtK": "ndcg_at_k",
     }
     results = [
-        F.struct(F.lit(k).alias("k"), *[mean.alias(names[metric]) for metric, mean in means_at(k).items()])
+        F.struct(F.lit(k).alias("k"), *[mean.alias(names[metric]) for metric, mean in _means_at(k).items()])
         for k in cutoffs
     ]
-    totals = hit_rows(predictions, by, max(cutoffs)).groupBy(*by).agg(F.array(*results).alias("results"))
+    totals = _each_hit(hit_rows(predictions, by, max(cutoffs))).groupBy(*by).agg(F.array(*results).alias("results"))
     return totals.select(*by, F.inline("results"))

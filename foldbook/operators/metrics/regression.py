@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldbook.functions.metric_keys import ROW_COUNT
 from foldbook.functions.numbers import ieee_divide
 from foldbook.operators.metrics.common import first_fault, metric_rows, unweighted, valid_weighted
 
+# The metric names of Spark ML's regression evaluator, its default first.
 METRICS = ("rmse", "mse", "r2", "mae", "var")
 
 QUANTILES = {"p50_error": 0.5, "p90_error": 0.9, "p99_error": 0.99}
@@ -47,8 +47,10 @@ def error_totals(predictions: DataFrame, by: Sequence[str], *more: str) -> DataF
     return totals.where("row_count > 0").withColumn("rmse", F.sqrt("mse"))
 
 
-def metrics(predictions: DataFrame, by: Sequence[str] = (), *, through_origin: bool = False) -> DataFrame:
-    """All regression metrics. ``through_origin`` measures R squared against 0 instead of the mean."""
+def metrics(
+    predictions: DataFrame, by: Sequence[str] = (), names: Sequence[str] = METRICS, *, through_origin: bool = False
+) -> DataFrame:
+    """Regression metrics. ``through_origin`` measures R squared against 0 instead of the mean."""
     totals = error_totals(
         predictions,
         by,
@@ -61,15 +63,11 @@ def metrics(predictions: DataFrame, by: Sequence[str] = (), *, through_origin: b
     # Spark ML scales an unbiased weighted variance by W - 1, which only cancels when all weights are 1.
     about_mean = "try_divide(label_spread * (weight_sum - 1), weight_sum - squared_weights / weight_sum)"
     baseline = F.expr("squared_labels" if through_origin else f"coalesce({about_mean}, 0D)")
-    values = {
-        "rmse": F.col("rmse"),
-        "mse": F.col("mse"),
+    derived = {
         "r2": 1 - ieee_divide(F.expr("mse * weight_sum"), baseline),
-        "mae": F.col("mae"),
         "var": F.expr("prediction_spread / weight_sum + bias * bias"),
-        ROW_COUNT: F.col("row_count"),
     }
-    return metric_rows(totals, by, values)
+    return metric_rows(totals.withColumns(derived), by, names)
 
 
 def errors_by_slice(predictions: DataFrame, by: Sequence[str], slice_col: str) -> DataFrame:

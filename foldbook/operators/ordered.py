@@ -1,4 +1,4 @@
-"""Running sums, minima and maxima within groups of any size.
+"""Running sums, extremes and last values within groups of any size.
 
 A plain window sends a whole group to one task. Here a large group is cut into blocks of neighbouring
 values. Each block is scanned by a window of its own and starts from the summary of the blocks before
@@ -12,7 +12,7 @@ number of shuffle partitions alone. That bounds everything which is collected or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -22,28 +22,39 @@ from foldbook import settings
 from foldbook.operators.relational import join_null_safe
 from foldbook.sources.tables import local_rows
 
-BLOCKS_PER_PARTITION = 8
+BLOCKS_PER_TASK = 8
+
+# Any group may hold a cut by chance. With fewer than this many it fits into a task, and is left whole.
+_CUTS_OF_A_LARGE_GROUP = BLOCKS_PER_TASK // 2
 
 
 class Reducer(NamedTuple):
-    """An aggregate, and the way to merge two of its results where null stands for no rows."""
+    """SQL that aggregates a ``value``, and SQL that merges two such results where null stands for no rows."""
+
+    aggregate_sql: str
+    merge_sql: str
+
+    def aggregate(self, value: str) -> Column:
+        """The aggregate of a column."""
+        return F.expr(self.aggregate_sql.format(value=value))
 
-    aggregate: Callable[[str], Column]
-    merge: Callable[[str, str], Column]
+    def merge(self, earlier: str, later: str) -> Column:
+        """The aggregate of two neighbouring stretches of rows, from the columns that hold theirs."""
+        return F.expr(self.merge_sql.format(earlier=earlier, later=later))
 
 
-SUM = Reducer(F.sum, lambda one, other: F.expr(f"coalesce({one} + {other}, {one}, {other})"))
-MIN = Reducer(F.min, F.least)
-MAX = Reducer(F.max, F.greatest)
+SUM = Reducer("sum({value})", "coalesce({earlier} + {later}, {earlier}, {later})")
+MIN = Reducer("min({value})", "least({earlier}, {later})")
+MAX = Reducer("max({value})", "greatest({earlier}, {later})")
+LAST = Reducer("max_by({value}, IF({value} IS NULL, NULL, _order))", "coalesce({later}, {earlier})")
 
 
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Column,
     reducers: Mapping[str, Reducer],
     *,
-    descending: bool = False,
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates of the columns in ``reducers`` along ``order``, which is unique per group.
@@ -51,16 +62,14 @@ def accumulate(
     A column ``c`` gives ``c_before`` over the earlier rows (null on the first), ``c_so_far`` which
     includes the row itself, and ``c_total`` over the group. Those not used are never computed.
 
-    Choosing the cuts reads the keys and the order column once. Where ``rows`` is the result of a
-    shuffle, pass the rows that it was made from as ``source``, so that the shuffle is not repeated.
+    Choosing the cuts reads the keys and the order once. Where ``rows`` is the result of a shuffle,
+    pass the rows that it was made from as ``source``, so that the shuffle is not repeated.
     """
-    cuts = _choose_cuts(rows if source is None else source, keys, order)
-    if cuts:
-        scanned = _scan_blocks(_with_block(rows, keys, order, cuts), keys, order, reducers, descending)
-    else:
-        scanned = _scan(rows, keys, order, reducers, descending)
+    ordered = rows.withColumn("_order", order)
+    cuts = _choose_cuts(ordered if source is None else source.withColumn("_order", order), keys)
+    scanned = _scan_blocks(_with_block(ordered, keys, cuts), keys, reducers) if cuts else _scan(ordered, keys, reducers)
     so_far = {f"{name}_so_far": reducer.merge(f"{name}_before", name) for name, reducer in reducers.items()}
-    return scanned.withColumns(so_far)
+    return scanned.withColumns(so_far).drop("_order")
 
 
 def _group_hash(keys: Sequence[str]) -> Column:
@@ -68,36 +77,36 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> list[Row]:
-    spark, row_count = rows.sparkSession, rows.count()
-    blocks = BLOCKS_PER_PARTITION * settings.shuffle_partitions(spark)
-    block_rows = max(settings.min_block_rows(spark), row_count // blocks)
-    if row_count <= block_rows:
+def _choose_cuts(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The sorted ``_cuts`` of each large ``_group``: about ``BLOCKS_PER_TASK`` per shuffle partition in all."""
+    row_count = rows.count()
+    task_rows = settings.fair_share(rows.sparkSession, row_count)
+    if row_count <= task_rows:
         return []
+    block_rows = max(1, task_rows // BLOCKS_PER_TASK)
     return (
-        rows.where(F.col(order).isNotNull() & (F.xxhash64(*keys, order) % block_rows == 0))
+        rows.where(F.isnotnull("_order") & (F.xxhash64(*keys, "_order") % block_rows == 0))
         .groupBy(_group_hash(keys).alias("_group"))
-        .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
+        .where(F.array_size("_cuts") >= _CUTS_OF_A_LARGE_GROUP)
         .collect()
     )
 
 
-def _with_block(rows: DataFrame, keys: Sequence[str], order: str, cuts: list[Row]) -> DataFrame:
+def _with_block(rows: DataFrame, keys: Sequence[str], cuts: list[Row]) -> DataFrame:
     """Add ``_block``: the number of its group's cuts that a row has reached, null in uncut groups."""
-    schema = f"_group bigint, _cuts array<{dict(rows.dtypes)[order]}>, _block int"
+    schema = f"_group bigint, _cuts array<{dict(rows.dtypes)['_order']}>, _block int"
     table = local_rows(rows.sparkSession, [{**cut.asDict(), "_block": 0} for cut in cuts], schema)
     located = rows.join(F.broadcast(table), _group_hash(keys) == F.col("_group"), "left")
     # A binary search, spelled out step by step so that it stays inside generated code.
     for bit in reversed(range(max(len(cut["_cuts"]) for cut in cuts).bit_length())):
-        advance = f"_block + IF(get(_cuts, _block + {2**bit - 1}) <= {order}, {2**bit}, 0)"
+        advance = f"_block + IF(get(_cuts, _block + {2**bit - 1}) <= _order, {2**bit}, 0)"
         located = located.withColumn("_block", F.expr(advance))
     return located.drop("_group", "_cuts")
 
 
-def _scan(
-    rows: DataFrame, keys: Sequence[str], order: str, reducers: Mapping[str, Reducer], descending: bool
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(F.desc(order) if descending else F.asc(order))
+def _scan(rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy("_order")
     frames = {
         "before": window.rowsBetween(Window.unboundedPreceding, -1),
         "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
@@ -111,22 +120,20 @@ def _scan(
     )
 
 
-def _scan_blocks(
-    blocked: DataFrame, keys: Sequence[str], order: str, reducers: Mapping[str, Reducer], descending: bool
-) -> DataFrame:
+def _scan_blocks(blocked: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer]) -> DataFrame:
     block_keys = [*keys, "_block"]
     summaries = (
         blocked.where("_block IS NOT NULL")
         .groupBy(*block_keys)
         .agg(*[reducer.aggregate(name).alias(name) for name, reducer in reducers.items()])
+        .withColumn("_order", F.col("_block"))
     )
     carried = {f"{name}_{extent}": f"_{name}_{extent}" for name in reducers for extent in ("before", "total")}
-    carries = _scan(summaries, keys, "_block", reducers, descending).withColumnsRenamed(carried).drop(*reducers)
+    carries = _scan(summaries, keys, reducers).withColumnsRenamed(carried).drop("_order", *reducers)
 
     merged = {}
     for name, reducer in reducers.items():
         merged[f"{name}_before"] = reducer.merge(f"_{name}_before", f"{name}_before")
         merged[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
-    within = _scan(blocked, block_keys, order, reducers, descending)
-    joined = join_null_safe(within, F.broadcast(carries), block_keys, "left")
+    joined = join_null_safe(_scan(blocked, block_keys, reducers), F.broadcast(carries), block_keys, "left")
     return joined.withColumns(merged).drop("_block", *carried.values())

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from foldbook.operators.relational import latest
 
 MODEL, EVALUATOR = "model", "evaluator"
+
+# A model's artifact is named by this prefix and its run's id.
 ARTIFACT_PREFIX = "spark-pipeline-"
 
+_OWNER = "substring_index(stage.uid, '_', 1)"
+_ENTRY_POSITION = ("stage_index", "param_index")
+
 
 def is_saved() -> Column:
     """Whether a dump names the folder of a saved model."""
@@ -43,27 +48,40 @@ def param_entries(dumps: DataFrame, **per_stage: str) -> DataFrame:
     )
 
 
-def run_config(dumps: DataFrame, *, number_repeats: bool = False) -> DataFrame:
-    """Flatten dumps into one ``setting`` per run and ``config_key``, later updates replacing earlier ones.
-
-    A key is the stage's uid up to its first underscore, a dot and the parameter's name. Two stages of
-    one class therefore share keys, unless ``number_repeats`` marks the second as ``Class#2``. An
-    evaluator's choice of metric is no part of the config, since all metrics are logged.
-    """
-    owner = "substring_index(stage.uid, '_', 1)"
-    if number_repeats:
-        alike = f"filter(slice(stages, 1, stage_index + 1), other -> substring_index(other.uid, '_', 1) = {owner})"
-        owner = f"concat({owner}, coalesce(concat('#', nullif(array_size({alike}), 1)), ''))"
-    updates = (
+def _config_updates(dumps: DataFrame, owner: str) -> DataFrame:
+    """An evaluator's choice of metric is no part of the config, since all metrics are logged."""
+    return (
         param_entries(dumps.select("run_id", "seq", "kind", "stages"), owner=owner)
         .where(f"NOT (kind = '{EVALUATOR}' AND contains(param_name, 'metric'))")
         .selectExpr(
-            "run_id", "concat(owner, '.', param_name) AS config_key", "setting", "seq", "stage_index", "param_index"
+            "run_id",
+            "concat(owner, '.', param_name) AS config_key",
+            "setting",
+            "seq AS last_seq",
+            *_ENTRY_POSITION,
         )
         .where("config_key IS NOT NULL")
     )
-    current = latest(updates, ["run_id", "config_key"], ["seq", "stage_index", "param_index"])
-    return current.selectExpr("run_id", "config_key", "setting", "seq AS last_seq")
+
+
+def run_config(dumps: DataFrame) -> DataFrame:
+    """Flatten dumps into one ``setting`` per run and ``config_key``, later updates replacing earlier ones.
+
+    A key is the stage's uid up to its first underscore, a dot and the parameter's name. Two stages of
+    one class therefore share keys, and the later one wins.
+    """
+    updates = _config_updates(dumps, _OWNER)
+    return latest(updates, ["run_id", "config_key"], ["last_seq", *_ENTRY_POSITION]).drop(*_ENTRY_POSITION)
+
+
+def numbered_config(dumps: DataFrame) -> DataFrame:
+    """Like ``run_config`` for one dump per run and kind, but the second stage of a class is kept as ``Class#2``.
+
+    No two entries then share a key, so nothing is shuffled.
+    """
+    alike = f"filter(slice(stages, 1, stage_index + 1), other -> substring_index(other.uid, '_', 1) = {_OWNER})"
+    numbered = f"concat({_OWNER}, coalesce(concat('#', nullif(array_size({alike}), 1)), ''))"
+    return _config_updates(dumps, numbered).drop(*_ENTRY_POSITION)
 
 
 def stage_params(dumps: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from foldbook import settings
 from foldbook.sources.workspace import materialize
 
 _NUMBERS_PER_RANGE = 4096
+_MAX_LISTED_VALUES = 1000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -34,7 +35,18 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into every place that
     the filter mentions it. For a parser or a model that multiplies the cost; a generator stops it.
     """
-    return rows.select(*[f"`{name}`" for name in rows.columns if name not in names], F.inline(F.array(F.struct(*names))))
+    others = [f"`{name}`" for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the rows that cannot match ``wanted``, a frame of one of their columns.
+
+    A few values become a filter that reaches the scan. With many, the rows are left for the join to drop.
+    """
+    [name] = wanted.columns
+    values = [value for (value,) in wanted.distinct().take(_MAX_LISTED_VALUES + 1)]
+    return rows if len(values) > _MAX_LISTED_VALUES else rows.where(F.col(name).isin(values))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,11 +70,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
     # Fewer keys than there are partitions can exceed a partition's fair share, which bounds `hot`.
     sizes = materialize(facts.groupBy(key).count(), "key-sizes")
-    total = sizes.selectExpr("sum(count)").first()[0] or 0
-    share = max(settings.min_block_rows(spark), total // settings.shuffle_partitions(spark))
+    share = settings.fair_share(spark, sizes.selectExpr("sum(count)").first()[0] or 0)
     hot = F.broadcast(sizes.where(f"count > {share}").selectExpr(key, f"ceil(count / {share}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    # The partition is part of the hash so that a mass of identical rows is spread as well.
+    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    spread = facts.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts))
     copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 

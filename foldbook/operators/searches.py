@@ -17,7 +17,7 @@ from foldbook.functions.numbers import is_finite
 from foldbook.operators import runs
 from foldbook.operators.metric_log import latest_values
 from foldbook.operators.params import is_saved, latest_models
-from foldbook.operators.relational import join_null_safe, latest, repeat_numbered
+from foldbook.operators.relational import join_null_safe, latest, prefilter, repeat_numbered
 
 # Means that agree to this many decimals are a tie.
 COMPARED_DECIMALS = 9
@@ -82,13 +82,11 @@ def progress(searches: DataFrame, states: DataFrame) -> DataFrame:
 
 def _with_own_metric(search_runs: DataFrame, searches: DataFrame, metric_log: DataFrame, prefix: str) -> DataFrame:
     """Each run beside the last value that it logged of its search's own metric."""
-    wanted = (
-        search_runs.drop("seq")
-        .join(searches.select("search_id", "metric_name", "num_folds"), "search_id")
-        .withColumn("metric_key", F.concat(F.lit(prefix), "metric_name"))
+    keyed = searches.select(
+        "search_id", "metric_name", "num_folds", F.concat(F.lit(prefix), "metric_name").alias("metric_key")
     )
-    logged = latest_values(metric_log.where(F.col("metric_key").startswith(prefix)))
-    return wanted.join(logged, ["run_id", "metric_key"])
+    logged = prefilter(metric_log.where(F.col("metric_key").startswith(prefix)), keyed.select("metric_key"))
+    return search_runs.drop("seq").join(keyed, "search_id").join(latest_values(logged), ["run_id", "metric_key"])
 
 
 def metric_matrix(searches: DataFrame, events: DataFrame, metric_log: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something also take
 ``store_dir``: run again with the same folder, they carry on where they stopped and store nothing twice.
-Without it they use a new folder under ``spark.checkpoint.dir``.
+Without it they use a new folder under ``spark.checkpoint.dir``. Any other option is a keyword argument.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, as an independent check.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldbook.operators import curves, runs
 from foldbook.plans.inputs import load_name
@@ -23,10 +22,10 @@ def curve_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_rounds(curves.curve_points(read_table(spark, data_dir, "boosting_logs")))
 
 
-def curve_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a patience of three would have stopped each validation curve, and the rounds it would have saved."""
-    points = curves.curve_points(read_table(spark, data_dir, "boosting_logs"))
-    return curves.early_stopping(points.where(F.col("dataset") == curves.VALIDATION_SET), patience=3).drop("dataset")
+def curve_early_stopping(spark: SparkSession, data_dir: str, *, patience: int = 3) -> DataFrame:
+    """Where early stopping would have ended each validation curve, and the rounds it would have saved."""
+    points = curves.curve_points(read_table(spark, data_dir, "boosting_logs"), curves.VALIDATION_SET)
+    return curves.early_stopping(points, patience).drop("dataset")
 
 
 def curve_fold_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,18 @@ def _evaluation(family: str, **options) -> Evaluation:
     return Evaluation(family, weight_col="weight" if "weight_col" in FAMILIES[family].columns else None, **options)
 
 
-def _for_families(spark: SparkSession, families, result_of) -> DataFrame:
+def _for_families(spark: SparkSession, families: Sequence[str], result_of: Callable[[str], DataFrame]) -> DataFrame:
     """The results for several families as one table, under ``eval_family``."""
     results = together(spark, *[partial(result_of, family) for family in families])
     named = [rows.select(F.lit(family).alias("eval_family"), "*") for family, rows in zip(families, results)]
     return reduce(DataFrame.union, named)
 
 
-def _evaluate_and_log(spark: SparkSession, data_dir: str, family: str, store_dir: str | None) -> DataFrame:
+def _evaluate_and_log(spark: SparkSession, data_dir: str, family: str, store_dir: str | None, **options) -> DataFrame:
     table = f"{family}_preds"
     logged = log_evaluation(
         Tracker(spark, store_dir),
-        _evaluation(family),
+        _evaluation(family, **options),
         read_table(spark, data_dir, table),
         source=table,
         load=load_name(spark, data_dir, table),
@@ -50,9 +51,11 @@ def _evaluate_and_log(spark: SparkSession, data_dir: str, family: str, store_dir
     return logged.metrics
 
 
-def evaluate_regression(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def evaluate_regression(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, through_origin: bool = False
+) -> DataFrame:
     """Log rmse, mse, r2, mae and var of every regression run, with the evaluator's config."""
-    return _evaluate_and_log(spark, data_dir, "regression", store_dir)
+    return _evaluate_and_log(spark, data_dir, "regression", store_dir, through_origin=through_origin)
 
 
 def evaluate_binary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -60,9 +63,11 @@ def evaluate_binary(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _evaluate_and_log(spark, data_dir, "binary", store_dir)
 
 
-def evaluate_multiclass(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def evaluate_multiclass(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, beta: float = 1.0
+) -> DataFrame:
     """Log nine overall and five per-class metrics of every multiclass run."""
-    return _evaluate_and_log(spark, data_dir, "multiclass", store_dir)
+    return _evaluate_and_log(spark, data_dir, "multiclass", store_dir, beta=beta)
 
 
 def evaluate_multilabel(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -70,15 +75,15 @@ def evaluate_multilabel(spark: SparkSession, data_dir: str, store_dir: str | Non
     return _evaluate_and_log(spark, data_dir, "multilabel", store_dir)
 
 
-def evaluate_ranking(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Log the five ranking metrics of every run, and their cutoff of ten."""
-    return _evaluate_and_log(spark, data_dir, "ranking", store_dir)
+def evaluate_ranking(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, k: int = 10) -> DataFrame:
+    """Log the five ranking metrics of every run, and their cutoff."""
+    return _evaluate_and_log(spark, data_dir, "ranking", store_dir, k=k)
 
 
 def evaluate_any_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default metric, and its direction, of every run in all five prediction tables."""
     return _for_families(
-        spark, FAMILIES, lambda family: _evaluation(family).score(_predictions(spark, data_dir, family), RUN)
+        spark, list(FAMILIES), lambda family: _evaluation(family).score(_predictions(spark, data_dir, family), RUN)
     )
 
 
@@ -92,7 +97,7 @@ def prediction_validation_report(spark: SparkSession, data_dir: str, store_dir:
         tracker.quarantine(table, evaluation.rejected(predictions), load_name(spark, data_dir, table))
         return diagnostics.verdict_counts(evaluation.with_verdict(predictions), RUN)
 
-    return _for_families(spark, FAMILIES, check)
+    return _for_families(spark, list(FAMILIES), check)
 
 
 def label_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,20 +146,22 @@ def binary_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def binary_areas_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both curve areas of every binary run, from its curve thinned to about 1,000 bins."""
-    bins = binary.binned_curve(_predictions(spark, data_dir, "binary"), RUN)
-    return binary.areas_of_curve(bins, RUN).selectExpr(
+def binary_areas_binned(spark: SparkSession, data_dir: str, *, bins: int = 1000) -> DataFrame:
+    """Both curve areas of every binary run, from its curve thinned to about ``bins`` steps."""
+    curve = binary.binned_curve(_predictions(spark, data_dir, "binary"), RUN, bins)
+    return binary.areas_of_curve(curve, RUN).selectExpr(
         *RUN, "row_count", "point_count AS bin_count", "area_under_roc", "area_under_pr"
     )
 
 
-def multiclass_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F2 of classes 0, 2 and 5 and the weighted F2, under the prefix ``holdout/``."""
-    evaluation = _evaluation("multiclass", labels=(0, 2, 5), beta=2.0, prefix="holdout/")
+def multiclass_given_labels(
+    spark: SparkSession, data_dir: str, *, labels: Sequence[float] = (0, 2, 5), beta: float = 2.0
+) -> DataFrame:
+    """Precision, recall and F measure of the given classes, and the weighted F measure, under ``holdout/``."""
+    evaluation = _evaluation("multiclass", labels=labels, beta=beta, prefix="holdout/")
     reported = ("precisionByLabel", "recallByLabel", "fMeasureByLabel", "weightedFMeasure")
-    metrics = evaluation.metrics(_predictions(spark, data_dir, "multiclass"), RUN)
-    return metrics.where(F.col("metric").isin(*reported)).select(*RUN, "metric_key", "metric_value")
+    metrics = evaluation.metrics(_predictions(spark, data_dir, "multiclass"), RUN, only=reported)
+    return metrics.select(*RUN, "metric_key", "metric_value")
 
 
 def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +181,12 @@ def multiclass_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiclass.trend(dated, RUN, "scored_on")
 
 
-def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% bootstrap interval around each multiclass run's accuracy."""
-    return diagnostics.accuracy_interval(_predictions(spark, data_dir, "multiclass"), RUN)
+def accuracy_bootstrap_interval(
+    spark: SparkSession, data_dir: str, *, resamples: int = 200, confidence: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """A bootstrap confidence interval around each multiclass run's accuracy."""
+    predictions = _predictions(spark, data_dir, "multiclass")
+    return diagnostics.accuracy_interval(predictions, RUN, resamples=resamples, confidence=confidence, seed=seed)
 
 
 def multilabel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +204,6 @@ def evaluate_incremental_merge(spark: SparkSession, data_dir: str, store_dir: st
     return metrics.read()
 
 
-def ranking_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ranking run's metrics at cutoffs 1, 3, 5, 10 and 20, to choose how many items to show."""
-    return ranking.by_cutoff(_predictions(spark, data_dir, "ranking"), RUN, [1, 3, 5, 10, 20])
+def ranking_by_cutoff(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[int] = (1, 3, 5, 10, 20)) -> DataFrame:
+    """Every ranking run's metrics at several cutoffs, to choose how many items to show."""
+    return ranking.by_cutoff(_predictions(spark, data_dir, "ranking"), RUN, cutoffs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +14,41 @@ from foldbook.sources.tables import read_table
 from foldbook.tracking.tracker import Tracker
 
 
-def fold_column_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, num_folds: int) -> str:
+    return f"{load_name(spark, data_dir, 'training_rows')} in {num_folds} folds"
+
+
+def fold_column_check(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, num_folds: int = NUM_FOLDS
+) -> DataFrame:
     """The rows on each side of each of the user's folds; rows that fit no fold are quarantined."""
     rows = read_table(spark, data_dir, "training_rows")
-    rejected = folds.rows_outside_folds(rows, NUM_FOLDS)
-    Tracker(spark, store_dir).quarantine("training_rows", rejected, load_name(spark, data_dir, "training_rows"))
-    return folds.fold_sizes(rows, NUM_FOLDS)
+    rejected = folds.rows_outside_folds(rows, num_folds)
+    Tracker(spark, store_dir).quarantine("training_rows", rejected, _load(spark, data_dir, num_folds))
+    return folds.fold_sizes(rows, num_folds)
 
 
-def fold_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_label_coverage(spark: SparkSession, data_dir: str, *, num_folds: int = NUM_FOLDS) -> DataFrame:
     """Each class's share of every fold, and whether both sides of the fold hold the class."""
-    return folds.label_coverage(read_table(spark, data_dir, "training_rows"), "y_class", NUM_FOLDS)
+    return folds.label_coverage(read_table(spark, data_dir, "training_rows"), "y_class", num_folds)
 
 
-def fold_assign_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random fold for every training row under seed 1 and under seed 2, the same on every run."""
+def fold_assign_seeded(
+    spark: SparkSession, data_dir: str, *, num_folds: int = NUM_FOLDS, seeds: Sequence[int] = (1, 2)
+) -> DataFrame:
+    """A random fold for every training row under each seed, the same whenever it is drawn."""
     draws = [
-        F.struct(F.lit(seed).alias("seed"), "row_id", fold_of(seeded_draw(["row_id"], seed), NUM_FOLDS).alias("fold"))
-        for seed in (1, 2)
+        F.struct(F.lit(seed).alias("seed"), "row_id", fold_of(seeded_draw(["row_id"], seed), num_folds).alias("fold"))
+        for seed in seeds
     ]
     return read_table(spark, data_dir, "training_rows").select(F.inline(F.array(*draws)))
 
 
-def fold_assign_by_account(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def fold_assign_by_account(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, num_folds: int = NUM_FOLDS
+) -> DataFrame:
     """Store the training rows with folds that keep each account together, so that none leaks across sides."""
-    fold = group_fold(F.coalesce("account_id", "row_id"), NUM_FOLDS)
+    fold = group_fold(F.coalesce("account_id", "row_id"), num_folds)
     rows = read_table(spark, data_dir, "training_rows").withColumn("fold", fold)
-    stored = Tracker(spark, store_dir).keep("rows_by_account", rows, load_name(spark, data_dir, "training_rows"))
+    stored = Tracker(spark, store_dir).keep("rows_by_account", rows, _load(spark, data_dir, num_folds))
     return stored.select("row_id", "account_id", "fold")

@@ -75,10 +75,10 @@ def weakest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_log.weakest_labels(read_table(spark, data_dir, "metric_log"))
 
 
-def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten places among each project's finished runs, under each family's default metric."""
+def run_leaderboard(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+    """The top places among each project's finished runs, under each family's default metric."""
     events, log = read_tables(spark, data_dir, "run_events", "metric_log")
-    return runs.leaderboard(events, log, list(HEADLINE_METRICS.values()), places=10)
+    return runs.leaderboard(events, log, list(HEADLINE_METRICS.values()), places=places)
 
 
 def run_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:

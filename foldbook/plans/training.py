@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldbook.models.boosting import staged_predictions, train_tracked
+from foldbook.models.boosting import fit_trees, staged_predictions, train_tracked
 from foldbook.models.features import feature_stages
 from foldbook.operators.curves import ROUND_COUNT_KEY, TRAINING_SET, VALIDATION_SET
+from foldbook.operators.params import MODEL
 from foldbook.plans.inputs import FEATURES, labelled_rows
-from foldbook.sources.workspace import shared_folder
 from foldbook.tracking.artifacts import current_artifact, load_model, log_model, metadata_json
+from foldbook.tracking.evaluator import TrackedEvaluator
+from foldbook.tracking.stages import describe
 from foldbook.tracking.tracker import Tracker
 
 SEED = 7
@@ -30,11 +33,24 @@ def _datasets(spark: SparkSession, data_dir: str, target: str) -> dict[str, Data
     return {TRAINING_SET: rows.where("fold IN (1, 2)"), VALIDATION_SET: rows.where("fold = 0")}
 
 
+def evaluate_fitted_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fit a Spark ML classifier and judge it on the held-out fold through tracked stand-ins for Spark's evaluators."""
+    training, validation = _datasets(spark, data_dir, "y_flag").values()
+    with Tracker(spark, store_dir).start_run() as run:
+        model = LogisticRegression(labelCol="y_flag").fit(training)
+        run.log_stages(MODEL, describe(model))
+        for evaluator_class in (BinaryClassificationEvaluator, MulticlassClassificationEvaluator):
+            evaluator = TrackedEvaluator(evaluator_class(labelCol="y_flag"), run, row_keys=["row_id"])
+            evaluator.evaluate(model.transform(validation))
+    return run.metrics().select("metric_key", "metric_value")
+
+
 def log_staged_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fit a classifier of several stages, log it as an artifact, and prove that it reloads unchanged."""
     rows = labelled_rows(spark, data_dir, "y_flag")
+    estimator = Pipeline(stages=[*feature_stages(FEATURES, "channel"), LogisticRegression(labelCol="y_flag")])
     with Tracker(spark, store_dir).start_run("staged") as run:
-        fitted = Pipeline(stages=[*feature_stages(FEATURES, "channel"), LogisticRegression(labelCol="y_flag")]).fit(rows)
+        fitted = estimator.fit(rows)
         log_model(run, fitted)
     loaded: PipelineModel = load_model(run)
 
@@ -92,8 +108,7 @@ def track_boosted_regression(spark: SparkSession, data_dir: str, store_dir: str
 def boosted_staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model's held-out error after every round, per channel, beside that of predicting the mean."""
     training, validation = _datasets(spark, data_dir, "y_value").values()
-    shared_folder(spark)
-    model = GBTRegressor(labelCol="y_value", maxIter=10, maxDepth=5, stepSize=0.1, seed=SEED).fit(training)
+    model = fit_trees(GBTRegressor(labelCol="y_value", maxIter=10, maxDepth=5, stepSize=0.1, seed=SEED), training)
     return (
         staged_predictions(model, validation)
         .withColumn("baseline", training.agg(F.avg("y_value")).scalar())

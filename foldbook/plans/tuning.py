@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder
@@ -18,7 +18,7 @@ from foldbook.functions.folds import TRAINING_SIDE, VALIDATION_SIDE, fold_of, se
 from foldbook.functions.numbers import is_finite
 from foldbook.models.boosting import learning_curves
 from foldbook.models.features import feature_stages
-from foldbook.models.linear import LogisticClassifier, RidgeRegressor, Tagger
+from foldbook.models.linear import LogisticClassifier, RidgeRegressor, SoftmaxClassifier, Tagger
 from foldbook.models.recommender import Recommender
 from foldbook.operators.evaluation import Evaluation
 from foldbook.plans.inputs import FEATURES, NUM_FOLDS, TAGS, has_features, has_target, labelled_rows, load_name
@@ -31,27 +31,31 @@ from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
 from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out, successive_halving
 from foldbook.tuning.validators import TrackedCrossValidator, Tracking
 
+Penalties = Sequence[float]
+
 SEED = 7
-PARALLELISM = 8
+PARALLELISM = 12
+RIDGE_PENALTIES = (10, 0.1, 1)
+HALVING_PENALTIES = (32, 1, 8, 0.25, 16, 2, 0.5, 4)
 
 
-def _search_id(spark: SparkSession, data_dir: str, job: str, table: str = "training_rows") -> int:
-    """The same id for the same job on the same data, so that a rerun carries the search on."""
-    return int(hashlib.sha256(f"{job} {load_name(spark, data_dir, table)}".encode()).hexdigest()[:13], 16)
+def _search_id(spark: SparkSession, data_dir: str, description: str, table: str = "training_rows") -> int:
+    """The same id for the same search on the same data, so that a rerun carries it on."""
+    return int(hashlib.sha256(f"{description} {load_name(spark, data_dir, table)}".encode()).hexdigest()[:13], 16)
 
 
 def _open_search(
     job: str, spec: SearchSpec, rows: DataFrame, data_dir: str, store_dir: str | None, table: str = "training_rows"
 ) -> TrackedSearch:
-    spark = rows.sparkSession
-    return TrackedSearch(spec, rows, Tracker(spark, store_dir), _search_id(spark, data_dir, job, table))
+    search_id = _search_id(rows.sparkSession, data_dir, f"{job} {spec.definition()}", table)
+    return TrackedSearch(spec, rows, Tracker(rows.sparkSession, store_dir), search_id)
 
 
-def _over_penalties(estimator: Estimator, penalties: Sequence[float], evaluation: Evaluation, **more: Any) -> SearchSpec:
+def _over_penalties(estimator: Estimator, penalties: Penalties, evaluation: Evaluation, **more: Any) -> SearchSpec:
     return SearchSpec(estimator, ParamGridBuilder().addGrid(estimator.regParam, penalties).build(), evaluation, **more)
 
 
-def _ridge_search(penalties: Sequence[float], metric_name: str = "rmse", **more: Any) -> SearchSpec:
+def _ridge_search(penalties: Penalties, metric_name: str = "rmse", **more: Any) -> SearchSpec:
     evaluation = Evaluation("regression", metric_name, label_col="y_value")
     return _over_penalties(RidgeRegressor(inputCols=FEATURES, labelCol="y_value"), penalties, evaluation, **more)
 
@@ -60,35 +64,43 @@ def _of_candidate(name: str, values: Sequence[Any]) -> Column:
     return F.get(F.lit(list(values)), "candidate").alias(name)
 
 
+def _penalty(penalties: Penalties) -> Column:
+    return _of_candidate("penalty", [float(penalty) for penalty in penalties])
+
+
 def _trial_table(search: TrackedSearch, *described: Column, size_col: str = "validation_rows") -> DataFrame:
     return reports.trial_summary(search).select(
         "candidate", "fold", *described, F.col("row_count").alias(size_col), *reports.SCORE_COLUMNS
     )
 
 
-def cross_validate_regression(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_regression(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = RIDGE_PENALTIES
+) -> DataFrame:
     """Choose a ridge penalty by rmse on the user's own folds, then refit the best."""
-    penalties, rows = [10.0, 0.1, 1.0], labelled_rows(spark, data_dir, "y_value")
+    rows = labelled_rows(spark, data_dir, "y_value")
     search = _open_search("ridge", _ridge_search(penalties), rows, data_dir, store_dir)
     cross_validate(search)
-    return _trial_table(search, _of_candidate("penalty", penalties))
+    return _trial_table(search, _penalty(penalties))
 
 
-def cross_validate_binary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_binary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = (1, 0.01, 0.1)
+) -> DataFrame:
     """Choose a logistic classifier's penalty by ROC area on seeded random folds, then refit the best."""
-    penalties = [1.0, 0.01, 0.1]
     classifier = LogisticClassifier(inputCols=FEATURES, labelCol="y_flag")
     spec = _over_penalties(classifier, penalties, Evaluation("binary", label_col="y_flag"))
-    rows = labelled_rows(spark, data_dir, "y_flag").withColumn("fold", fold_of(seeded_draw(["row_id"], SEED), NUM_FOLDS))
+    fold = fold_of(seeded_draw(["row_id"], SEED), NUM_FOLDS)
+    rows = labelled_rows(spark, data_dir, "y_flag").withColumn("fold", fold)
     search = _open_search("logistic", spec, rows, data_dir, store_dir)
     cross_validate(search)
     usable_rows = F.lit(sum(search.fold_rows)).cast("long").alias("usable_rows")
-    return _trial_table(search, _of_candidate("penalty", penalties), usable_rows)
+    return _trial_table(search, _penalty(penalties), usable_rows)
 
 
 def cross_validate_multiclass_staged(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tune a multinomial classifier with its filling, encoding and scaling stages over a two-axis grid."""
-    classifier = LogisticRegression(labelCol="y_class", family="multinomial")
+    classifier = SoftmaxClassifier(labelCol="y_class")
     model = Pipeline(stages=[*feature_stages(FEATURES, "channel", fill_gaps=True), classifier])
     axes = {"penalty": classifier.regParam, "l1_share": classifier.elasticNetParam}
     grid = ParamGridBuilder().addGrid(axes["penalty"], [0.3, 0.01]).addGrid(axes["l1_share"], [0.0, 0.5]).build()
@@ -99,19 +111,22 @@ def cross_validate_multiclass_staged(spark: SparkSession, data_dir: str, store_d
     return _trial_table(search, *[_of_candidate(name, [each[param] for each in grid]) for name, param in axes.items()])
 
 
-def cross_validate_multilabel(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_multilabel(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = (0.1, 0.001)
+) -> DataFrame:
     """Choose the penalty of a tagger, one classifier per tag, by micro F1."""
-    penalties = [0.1, 0.001]
     tagger = Tagger(inputCols=FEATURES, labelCol="y_tags", tags=TAGS)
     spec = _over_penalties(tagger, penalties, Evaluation("multilabel", "microF1Measure", label_col="y_tags"))
     search = _open_search("tagger", spec, labelled_rows(spark, data_dir, "y_tags"), data_dir, store_dir)
     cross_validate(search)
-    return _trial_table(search, _of_candidate("penalty", penalties))
+    return _trial_table(search, _penalty(penalties))
 
 
-def cross_validate_ranking(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_ranking(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, factors: Sequence[int] = (2, 6)
+) -> DataFrame:
     """Choose a recommender's number of factors by the mean average precision of ten unseen items per user."""
-    factors, recommender = [2, 6], Recommender(seed=SEED)
+    recommender = Recommender(seed=SEED)
     spec = SearchSpec(
         recommender,
         ParamGridBuilder().addGrid(recommender.factors, factors).build(),
@@ -130,9 +145,11 @@ def cross_validate_ranking(spark: SparkSession, data_dir: str, store_dir: str |
     return _trial_table(search, _of_candidate("factors", factors), size_col="validation_users")
 
 
-def cross_validate_boosted_trees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_boosted_trees(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, depths: Sequence[int] = (2, 4)
+) -> DataFrame:
     """Choose the depth of boosted trees by ROC area, logging every trial's learning curve as well."""
-    depths, trees = [2, 4], GBTClassifier(labelCol="y_flag", maxIter=10, stepSize=0.1, seed=SEED)
+    trees = GBTClassifier(labelCol="y_flag", maxIter=10, stepSize=0.1, seed=SEED)
     spec = SearchSpec(
         Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]),
         ParamGridBuilder().addGrid(trees.maxDepth, depths).build(),
@@ -156,15 +173,16 @@ def cross_validate_boosted_trees(spark: SparkSession, data_dir: str, store_dir:
     )
 
 
-def cross_validate_any_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_any_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, depths: Sequence[int] = (2, 5)
+) -> DataFrame:
     """Tune a decision tree through the general ``TrackedCrossValidator``, and list the runs that it stored."""
     tree = DecisionTreeClassifier(labelCol="y_class", seed=SEED)
-    grid = ParamGridBuilder().addGrid(tree.maxDepth, [2, 5]).build()
-    search_id = _search_id(spark, data_dir, "decision tree")
+    search_id = _search_id(spark, data_dir, f"decision tree {list(depths)}")
     validator = TrackedCrossValidator(
         Tracking(Tracker(spark, store_dir), row_keys=["row_id"], search_id=search_id),
         estimator=Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), tree]),
-        estimatorParamMaps=grid,
+        estimatorParamMaps=ParamGridBuilder().addGrid(tree.maxDepth, depths).build(),
         evaluator=MulticlassClassificationEvaluator(labelCol="y_class", metricName="accuracy"),
         numFolds=4,
         parallelism=PARALLELISM,
@@ -175,7 +193,7 @@ def cross_validate_any_model(spark: SparkSession, data_dir: str, store_dir: str
         "run_role",
         "candidate",
         "fold",
-        _of_candidate("max_depth", [each[tree.maxDepth] for each in grid]),
+        _of_candidate("max_depth", depths),
         "row_count",
         "metric_key",
         "metric_value",
@@ -185,15 +203,17 @@ def cross_validate_any_model(spark: SparkSession, data_dir: str, store_dir: str
     )
 
 
-def train_validation_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def train_validation_search(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = RIDGE_PENALTIES
+) -> DataFrame:
     """Choose a ridge penalty by R squared on one seeded split of 75 to 25, then refit the best."""
-    penalties, side = [10.0, 0.1, 1.0], side_of(seeded_draw(["row_id"], SEED), train_ratio=0.75)
+    side = side_of(seeded_draw(["row_id"], SEED), train_ratio=0.75)
     rows = labelled_rows(spark, data_dir, "y_value").withColumn("fold", side)
     search = _open_search("ridge split", _ridge_search(penalties, "r2", num_folds=2), rows, data_dir, store_dir)
     hold_out(search, VALIDATION_SIDE)
     return reports.trial_summary(search).select(
         "candidate",
-        _of_candidate("penalty", penalties),
+        _penalty(penalties),
         F.lit(sum(search.fold_rows)).cast("long").alias("usable_rows"),
         F.lit(search.fold_rows[TRAINING_SIDE]).cast("long").alias("train_rows"),
         F.col("row_count").alias("validation_rows"),
@@ -203,9 +223,11 @@ def train_validation_search(spark: SparkSession, data_dir: str, store_dir: str |
     )
 
 
-def cross_validate_resume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cross_validate_resume(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = (10, 0.1)
+) -> DataFrame:
     """Run a ridge search in two attempts: the first stops after fold 0, the second knows only the tables."""
-    spec, rows = _ridge_search([10.0, 0.1], "mae"), labelled_rows(spark, data_dir, "y_value")
+    spec, rows = _ridge_search(penalties, "mae"), labelled_rows(spark, data_dir, "y_value")
     first = _open_search("ridge in two attempts", spec, rows, data_dir, store_dir)
     first.run_trials([Trial(0, candidate) for candidate in range(len(spec.candidates))])
 
@@ -214,32 +236,51 @@ def cross_validate_resume(spark: SparkSession, data_dir: str, store_dir: str | N
     return reports.finished_runs(second).select("run_role", "candidate", "fold", "attempt", "metric_value")
 
 
-def successive_halving_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Search eight ridge penalties fold by fold, dropping the worse half after each."""
-    penalties, rows = [32.0, 1.0, 8.0, 0.25, 16.0, 2.0, 0.5, 4.0], labelled_rows(spark, data_dir, "y_value")
+def successive_halving_search(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = HALVING_PENALTIES
+) -> DataFrame:
+    """Search many ridge penalties fold by fold, dropping the worse half after each."""
+    rows = labelled_rows(spark, data_dir, "y_value")
     search = _open_search("ridge halving", _ridge_search(penalties), rows, data_dir, store_dir)
     successive_halving(search)
     return reports.survival(search).select(
         "fold",
         "candidate",
-        _of_candidate("penalty", penalties),
+        _penalty(penalties),
         F.col("metric_value").alias("rmse"),
         F.col("mean_so_far").alias("avg_rmse"),
         "survives",
     )
 
 
-def cv_out_of_fold_predictions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cv_train_validation_gap(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = RIDGE_PENALTIES
+) -> DataFrame:
+    """Measure every ridge trial on its training folds too, to tell underfitting from overfitting."""
+    spec, rows = _ridge_search(penalties, log_train_metrics=True), labelled_rows(spark, data_dir, "y_value")
+    search = _open_search("ridge on both sides", spec, rows, data_dir, store_dir)
+    cross_validate(search)
+    return reports.train_validation_gaps(search).select(
+        "candidate", _penalty(penalties), "metric_name", "train_metric", "validation_metric", "gap"
+    )
+
+
+def cv_out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = RIDGE_PENALTIES
+) -> DataFrame:
     """Store every row's prediction by each ridge candidate's model that never saw it."""
-    scored = out_of_fold_predictions(_ridge_search([10.0, 0.1, 1.0]), labelled_rows(spark, data_dir, "y_value"))
+    scored = out_of_fold_predictions(_ridge_search(penalties), labelled_rows(spark, data_dir, "y_value"))
     table = scored.select("row_id", "candidate", "fold", F.col("y_value").alias("label"), "prediction")
-    return Tracker(spark, store_dir).keep("out_of_fold_predictions", table, load_name(spark, data_dir, "training_rows"))
+    load = f"{load_name(spark, data_dir, 'training_rows')} {list(penalties)}"
+    return Tracker(spark, store_dir).keep("out_of_fold_predictions", table, load)
 
 
-def cv_collect_submodels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def cv_collect_submodels(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = (10, 0.1)
+) -> DataFrame:
     """Save the ridge model of every fold and candidate, and show how far coefficients move across folds."""
     rows = labelled_rows(spark, data_dir, "y_value")
-    search = _open_search("ridge submodels", _ridge_search([10.0, 0.1]), rows, data_dir, store_dir)
+    search = _open_search("ridge submodels", _ridge_search(penalties), rows, data_dir, store_dir)
     search.save_models(cross_validate(search, collect_sub_models=True).sub_models)
     weights = F.from_json("setting", "array<array<double>>")[0]
     terms = F.explode(F.map_from_arrays(F.lit(["intercept", *FEATURES]), weights)).alias("term", "coefficient")
@@ -252,10 +293,12 @@ def cv_collect_submodels(spark: SparkSession, data_dir: str, store_dir: str | No
     )
 
 
-def best_model_scoring(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def best_model_scoring(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = (1, 0.01)
+) -> DataFrame:
     """Tune a logistic classifier by log loss, save the result, and score all rows with it as loaded again."""
     classifier = LogisticClassifier(inputCols=FEATURES, labelCol="y_flag")
-    spec = _over_penalties(classifier, [1.0, 0.01], Evaluation("multiclass", "logLoss", label_col="y_flag"))
+    spec = _over_penalties(classifier, penalties, Evaluation("multiclass", "logLoss", label_col="y_flag"))
     rows = read_table(spark, data_dir, "training_rows")
     is_labelled = has_features() & has_target("y_flag")
     search = _open_search("logistic scoring", spec, rows.where(is_labelled), data_dir, store_dir)
@@ -272,7 +315,7 @@ def best_model_scoring(spark: SparkSession, data_dir: str, store_dir: str | None
     return search.tracker.keep("best_model_scores", scores, str(search.search_id))
 
 
-def nested_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_cross_validation(spark: SparkSession, data_dir: str, *, penalties: Penalties = RIDGE_PENALTIES) -> DataFrame:
     """How well choosing a ridge penalty generalises, by choosing it anew inside each outer fold."""
-    nested = nested_cross_validate(_ridge_search([10.0, 0.1, 1.0]), labelled_rows(spark, data_dir, "y_value"))
+    nested = nested_cross_validate(_ridge_search(penalties), labelled_rows(spark, data_dir, "y_value"))
     return nested.withColumnsRenamed({"inner_metric": "inner_rmse", "outer_metric": "outer_rmse"})

@@ -22,3 +22,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """Partitions of a shuffle before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fair_share(spark: SparkSession, row_count: int) -> int:
+    """The rows that one task should get of a table; a key with more than this is hot."""
+    return max(min_block_rows(spark), row_count // shuffle_partitions(spark))

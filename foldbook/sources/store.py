@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -45,9 +45,9 @@ class StoredTable:
         """Whether a load of this name is stored completely."""
         return any(folder.load_digest == _digest(load) for folder in self._folders())
 
-    def is_new(self) -> bool:
-        """Whether no load is stored yet."""
-        return not self._folders()
+    def load_count(self) -> int:
+        """How many loads are stored completely."""
+        return len(self._folders())
 
     def load_path(self, load: str) -> str:
         """The folder of a stored load."""
@@ -77,15 +77,13 @@ class StoredTable:
             return local_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
-    def _conformed(self, rows: DataFrame) -> list[Column | str]:
+    def _conformed(self, rows: DataFrame) -> list[str]:
+        """SQL for the table's columns from ``rows``: cast where the type differs, null where absent."""
         given, columns = dict(rows.dtypes), []
         for field in self.schema:
-            name = f"`{field.name}`"
-            if given.get(field.name) == field.dataType.simpleString():
-                columns.append(name)
-            else:
-                value = F.col(name) if field.name in given else F.lit(None)
-                columns.append(value.cast(field.dataType).alias(field.name))
+            name, kind = f"`{field.name}`", field.dataType.simpleString()
+            value = name if field.name in given else "NULL"
+            columns.append(name if given.get(field.name) == kind else f"CAST({value} AS {kind}) AS {name}")
         return columns
 
     def _write(self, rows: DataFrame, load: str | None, extent: str = "part") -> bool:
@@ -94,7 +92,7 @@ class StoredTable:
             return False
         number = int(folders[-1].number) + 1 if folders else 0
         folder = _Folder(f"{number:09d}", extent, digest, uuid.uuid4().hex[:12])
-        writer = rows.select(*self._conformed(rows), F.lit(number).alias(_LOAD_NUMBER)).write
+        writer = rows.selectExpr(*self._conformed(rows), f"{number} AS {_LOAD_NUMBER}").write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(folder))
         return True
 
@@ -120,7 +118,7 @@ class LogTable(StoredTable):
         With ``new_by``, rows that agree with a stored row in those columns are left out, so that
         loads may overlap.
         """
-        if new_by and not self.is_new():
+        if new_by and self.load_count():
             rows = join_null_safe(rows, self.read().select(*new_by), new_by, "left_anti")
         return self._write(rows, load)
 

@@ -1,13 +1,18 @@
-"""Scratch space that every executor reaches and that outlives any of them."""
+"""Keeping intermediate rows for reuse, in ways that survive the loss of executors."""
 
 from __future__ import annotations
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A task with fewer rows than this spends more time being scheduled than working.
+_MIN_TASK_ROWS = 25_000
+
 _choosing_folder = threading.Lock()
 
 
@@ -34,12 +39,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/foldbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a folder that must not exist yet, and read them back."""
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, by writing them to the shared folder."""
+    path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
-    return write_new(rows, new_folder(rows.sparkSession, purpose))
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Rows that the caller has cached stay so."""
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame, sharing: int = 1) -> DataFrame:
+    """Deal a table of few splits over the idle cores, ahead of work that passes over it many times.
+
+    ``sharing`` is the number of such jobs that run side by side. A table with a split per core is not shuffled.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism // sharing, rows.rdd.getNumPartitions()
+    tasks = min(cores, rows.count() // _MIN_TASK_ROWS) if cores > splits else splits
+    return rows.repartition(tasks) if tasks > splits else rows

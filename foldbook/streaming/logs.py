@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foldbook.concurrency import together
 from foldbook.operators import curves, runs, searches
 from foldbook.operators.metric_log import SERIES
 from foldbook.operators.relational import latest
@@ -99,8 +100,11 @@ class LearningCurves(Monitor):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         # Points without a number are stored too: they replace what an earlier attempt reported.
-        self.points.upsert(curves.latest_points(batch), load)
-        self.quarantine.append(curves.unreadable_rows(batch), load)
+        together(
+            self.spark,
+            lambda: self.points.upsert(curves.latest_points(batch), load),
+            lambda: self.quarantine.append(curves.unreadable_rows(batch), load),
+        )
 
     def read(self) -> DataFrame:
         return self.points.read().where("value IS NOT NULL").drop("seq")

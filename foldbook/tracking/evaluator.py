@@ -17,6 +17,7 @@ from foldbook.functions.metric_keys import EVAL_PREFIX
 from foldbook.operators.evaluation import Evaluation
 from foldbook.operators.params import EVALUATOR
 from foldbook.sources.tables import STAGES
+from foldbook.sources.workspace import cached
 from foldbook.tracking.stages import stage_record
 from foldbook.tracking.tracker import Run, Tracker
 
@@ -56,8 +57,8 @@ def log_evaluation(
     )
     stored = tracker.metric_log.read_load(load).select("run_id", "metric_key", "metric_value")
     stages = F.from_json(F.lit(json.dumps(evaluator_stages(evaluation))), STAGES)
-    dumps = stored.select("run_id").distinct().withColumns({"kind": F.lit(EVALUATOR), "stages": stages})
-    tracker.log_params(dumps, load)
+    evaluated_runs = stored.where(F.col("metric_key") == evaluation.prefix + evaluation.default_metric).select("run_id")
+    tracker.log_params(evaluated_runs.withColumns({"kind": F.lit(EVALUATOR), "stages": stages}), load)
     return LoggedEvaluation(stored, evaluation.own_metric(stored, ["run_id"]))
 
 
@@ -66,16 +67,27 @@ class TrackedEvaluator(Evaluator):
 
     ``evaluate`` returns the wrapped evaluator's own metric, or NaN if the data does not define it.
     ``labels`` limits the per-class metrics; by default the classes are found anew in each dataset.
+    Rows that cannot be evaluated are quarantined, together with the ``row_keys`` that identify them.
     """
 
-    def __init__(self, evaluator: Evaluator, run: Run, *, prefix: str = EVAL_PREFIX, labels: Sequence[float] = ()):
+    def __init__(
+        self,
+        evaluator: Evaluator,
+        run: Run,
+        *,
+        prefix: str = EVAL_PREFIX,
+        labels: Sequence[float] = (),
+        row_keys: Sequence[str] = (),
+    ):
         super().__init__()
-        self.evaluator, self.run, self.prefix, self.labels = evaluator, run, prefix, tuple(labels)
+        self.evaluator, self.run, self.prefix = evaluator, run, prefix
+        self.labels, self.row_keys = tuple(labels), tuple(row_keys)
 
     def _evaluate(self, dataset: DataFrame) -> float:
         evaluation = Evaluation.from_spark(self.evaluator, prefix=self.prefix, labels=self.labels)
-        predictions = dataset.withColumn("run_id", F.lit(self.run.run_id))
-        logged = log_evaluation(self.run.tracker, evaluation, predictions, source=self.uid)
+        unused = set(dataset.columns) - {*self.row_keys, *evaluation.columns}
+        with cached(dataset.drop(*unused).withColumn("run_id", F.lit(self.run.run_id))) as predictions:
+            logged = log_evaluation(self.run.tracker, evaluation, predictions, source=self.uid)
         own = logged.own_metric.first()
         return math.nan if own is None else own["metric_value"]
 

@@ -32,9 +32,11 @@ def run_registry(tracker: Tracker) -> KeyedTable:
 
 def merge_run_events(tracker: Tracker, events: DataFrame, load: str) -> None:
     """Keep the new events, then rebuild the registry rows of just the runs that the load mentions."""
-    tracker.run_events.append(events.dropDuplicates(_ROW_ID), load, new_by=_ROW_ID)
-    histories = tracker.run_events.read().join(events.select("run_id").distinct(), "run_id", "left_semi")
-    run_registry(tracker).upsert(runs.run_records(histories), load)
+    tracker.run_events.append(events.distinct(), load, new_by=_ROW_ID)
+    records = runs.run_records(tracker.run_events.read())
+    if tracker.run_events.load_count() > 1:
+        records = records.join(events.select("run_id").distinct(), "run_id", "left_semi")
+    run_registry(tracker).upsert(records, load)
 
 
 def append_metric_log(tracker: Tracker, metric_log: DataFrame, events: DataFrame, load: str) -> DataFrame:
@@ -92,7 +94,7 @@ def ingest_boosting(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame:
     point = ["run_id", "kind", "metric_key", "step"]
     trainings = curves.training_runs(logs)
     opened = trainings.select("run_id", F.lit(runs.SINGLE).alias("run_role"))
-    new_runs = opened.join(tracker.run_events.read(), "run_id", "left_anti")
+    new_runs = opened.join(tracker.runs(), "run_id", "left_anti")
     together(
         tracker.spark,
         lambda: tracker.metric_log.append(curves.metric_rows(logs), load, new_by=[*point, "seq", "metric_value"]),
@@ -102,14 +104,16 @@ def ingest_boosting(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame:
     running = tracker.runs().where(F.col("status") == runs.RUNNING)
     tracker.log_runs(running.join(trainings.where("has_ended"), "run_id", "left_semi"), runs.FINISHED, f"{load} ended")
 
-    # A late row can raise a run's round count without raising its seq, so the value breaks ties.
     stored = tracker.metric_log.read().where("kind IS NOT NULL").select(*point, "seq", "metric_value")
-    return latest(stored, point, ["seq", "metric_value"]).drop("seq")
+    if tracker.metric_log.load_count() > 1:
+        # A late row can raise a run's count of boosted rounds without raising its seq, so the value breaks ties.
+        stored = latest(stored, point, ["seq", "metric_value"])
+    return stored.drop("seq")
 
 
 def open_best_runs(tracker: Tracker, winners: DataFrame) -> None:
     """Open a run tagged best for the ``best_candidate`` of each search that has no such run yet."""
-    already_tagged = tracker.run_events.read().where(runs.is_tagged_best())
+    already_tagged = tracker.run_events.read().where(runs.is_tagged_best()).select("search_id").distinct()
     states = (
         winners.where("best_candidate IS NOT NULL")
         .join(already_tagged, "search_id", "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldbook.concurrency import together
 from foldbook.operators import runs
-from foldbook.operators.params import run_config
+from foldbook.operators.params import numbered_config
 from foldbook.sources.store import KeyedTable, LogTable
 from foldbook.sources.tables import SCHEMAS, STAGES, local_rows
 from foldbook.sources.workspace import new_folder
@@ -81,15 +81,15 @@ class Tracker:
         self.metric_log.append(stamped(metrics), load, new_by=["run_id", "metric_key", "step"] if once else ())
 
     def log_params(self, dumps: DataFrame, load: str | None = None, *, once: bool = False) -> None:
-        """Keep ``(run_id, kind, stages)`` and upsert them into the runs' config.
+        """Keep ``(run_id, kind, stages)``, one row per run and kind, and upsert them into the runs' config.
 
-        ``once`` keeps no second dump of a run and kind.
+        ``once`` skips the dumps of runs that have stored one of that kind before.
         """
         dumps = stamped(dumps)
         together(
             self.spark,
             lambda: self.param_dumps.append(dumps, load, new_by=["run_id", "kind"] if once else ()),
-            lambda: self.config.upsert(run_config(dumps, number_repeats=True), load),
+            lambda: self.config.upsert(numbered_config(dumps), load),
         )
 
     def quarantine(self, source: str, rejected: DataFrame, load: str | None = None) -> None:

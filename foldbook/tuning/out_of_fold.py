@@ -34,7 +34,8 @@ def out_of_fold_predictions(spec: SearchSpec, rows: DataFrame) -> DataFrame:
     folds = frozenset(range(spec.num_folds))
     trials = list(itertools.product(range(len(spec.candidates)), folds))
     predictions = _predict(_trainer(spec, rows), [(Fit(candidate, folds - {fold}), fold) for candidate, fold in trials])
-    return predictions.withColumn("candidate", F.get(F.lit([candidate for candidate, _ in trials]), SCORING)).drop(SCORING)
+    candidates = F.lit([candidate for candidate, _ in trials])
+    return predictions.withColumn("candidate", F.get(candidates, SCORING)).drop(SCORING)
 
 
 def nested_cross_validate(spec: SearchSpec, rows: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def nested_cross_validate(spec: SearchSpec, rows: DataFrame) -> DataFrame:
     folds, candidates = frozenset(range(spec.num_folds)), range(len(spec.candidates))
 
     trials = [(candidate, *pair) for candidate in candidates for pair in itertools.permutations(folds, 2)]
-    predictions = _predict(trainer, [(Fit(candidate, folds - {outer, inner}), inner) for candidate, outer, inner in trials])
-    scored = evaluation.score(predictions, [SCORING], from_model=True)
+    requests = [(Fit(candidate, folds - {outer, inner}), inner) for candidate, outer, inner in trials]
+    scored = evaluation.score(_predict(trainer, requests), [SCORING], from_model=True)
     scores = {trials[row[SCORING]]: row.metric_value for row in scored.collect()}
 
     winners, inner_means = [], []

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldbook.functions.metric_keys import ROW_COUNT, TRAIN_PREFIX
+from foldbook.functions.metric_keys import ROW_COUNT, TRAIN_PREFIX, as_loss, is_larger_better, key_parts
 from foldbook.operators import runs
 from foldbook.operators.params import param_entries
 from foldbook.operators.relational import latest
@@ -62,6 +62,26 @@ def survival(search: TrackedSearch) -> DataFrame:
     return followed.where(F.col("run_role") == runs.TRIAL)
 
 
+def train_validation_gaps(search: TrackedSearch) -> DataFrame:
+    """Per candidate and metric, the means over folds on both sides, for a search with ``log_train_metrics``.
+
+    ``gap`` is how much better the fits do on their own training rows.
+    """
+    parts = key_parts(F.col("metric_key"))
+    sides = {"train_metric": TRAIN_PREFIX, "validation_metric": search.spec.evaluation.prefix}
+    means = [
+        F.avg(F.when(F.col("key_prefix") == prefix, F.col("metric_value"))).alias(side)
+        for side, prefix in sides.items()
+    ]
+    values = search.logged_metrics().withColumns(parts).where(F.col("key_prefix").isin(*sides.values()))
+    return (
+        values.join(_runs(search).where(F.col("run_role") == runs.TRIAL), "run_id")
+        .groupBy("candidate", "metric_name", "label")
+        .agg(*means)
+        .withColumn("gap", as_loss(F.expr("validation_metric - train_metric"), is_larger_better(F.col("metric_name"))))
+    )
+
+
 def logged_series(search: TrackedSearch, metric_key: str) -> DataFrame:
     """Per run, the ``values`` of a learning curve in step order."""
     points = search.logged_metrics().where(F.col("metric_key") == metric_key)

@@ -19,7 +19,7 @@ from foldbook.concurrency import together
 from foldbook.functions.metric_keys import ROW_COUNT, TRAIN_PREFIX
 from foldbook.operators import folds, runs
 from foldbook.operators.curves import VALIDATION_SET
-from foldbook.operators.evaluation import Evaluation
+from foldbook.operators.evaluation import Evaluation, ForeignEvaluation
 from foldbook.operators.params import EVALUATOR, MODEL
 from foldbook.sources.tables import local_rows
 from foldbook.tracking.artifacts import load_model, log_models
@@ -55,7 +55,7 @@ class SearchSpec:
 
     estimator: Estimator
     candidates: Sequence[ParamMap]
-    evaluation: Evaluation
+    evaluation: Evaluation | ForeignEvaluation
     num_folds: int = 3
     fold_col: str = "fold"
     parallelism: int = 1
@@ -70,6 +70,15 @@ class SearchSpec:
         if self.num_folds < 2 or not self.candidates:
             raise ValueError("a search needs at least two folds and one candidate")
 
+    def definition(self) -> dict[str, Any]:
+        """The search as columns of the ``searches`` table. A later attempt has to agree in all of them."""
+        return {
+            "eval_family": self.evaluation.family,
+            "metric_name": self.evaluation.selection_metric,
+            "num_folds": self.num_folds,
+            "grid": _grid_of(self.candidates),
+        }
+
 
 class TrackedSearch:
     """Runs batches of trials and stores them; ``foldbook.tuning.strategies`` decides which to run.
@@ -132,7 +141,7 @@ class TrackedSearch:
         return self.tracker.run_events.read().where(F.col("search_id") == self.search_id)
 
     def logged_metrics(self) -> DataFrame:
-        """The stored metrics of this search's runs."""
+        """The stored metrics of this search's runs, whose ids all start with the search's."""
         return self.tracker.metric_log.read().where(F.col("run_id").startswith(f"{self.search_id}-"))
 
     def _fit_of(self, trial: Trial) -> Fit:
@@ -151,29 +160,20 @@ class TrackedSearch:
         if not self.tracker.searches.has(str(self.search_id)):
             return set(), 1
         stored = self.tracker.searches.read_load(str(self.search_id)).first().asDict(recursive=True)
-        changed = [name for name, value in self._definition().items() if stored[name] != value]
+        changed = [name for name, value in self.spec.definition().items() if stored[name] != value]
         if changed:
             raise ValueError(f"search {self.search_id} was started with another {', '.join(changed)}")
         states = runs.run_states(self.events(), "status", "attempt").collect()
         finished = {state.run_id for state in states if state.status == runs.FINISHED}
         return finished, 1 + max((state.attempt or 0 for state in states), default=0)
 
-    def _definition(self) -> dict[str, Any]:
-        spec = self.spec
-        return {
-            "eval_family": spec.evaluation.family,
-            "metric_name": spec.evaluation.selection_metric,
-            "num_folds": spec.num_folds,
-            "grid": _grid_of(spec.candidates),
-        }
-
     def _register(self) -> None:
         row = {
             "search_id": self.search_id,
             "project": self.spec.project,
             "created_at": datetime.datetime.now(datetime.UTC),
             "tags": list(self.spec.tags),
-            **self._definition(),
+            **self.spec.definition(),
         }
         searches = self.tracker.searches
         searches.append(local_rows(self._spark, [row], searches.schema), str(self.search_id))

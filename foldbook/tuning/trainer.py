@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.param import Param
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Predictor, Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
 from pyspark.ml.util import MetaAlgorithmReadWrite
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.concurrency import together
+from foldbook.sources.workspace import cached, shared_folder, spread
 from foldbook.tracking.stages import flat_stages
 
 ParamMap = dict[Param, Any]
@@ -47,11 +51,11 @@ def positions_by_folds(requests: Iterable[Fit | Scoring]) -> dict[frozenset[int]
 class Trainer:
     """Works with any Spark ML estimator, running up to ``parallelism`` fits at a time.
 
-    The leading stages of a pipeline that no candidate changes are fitted once per set of folds and
-    shared by all candidates. An estimator that can share more work than that offers its own subclass
-    as ``trainer_class``; see ``trainer_for``.
+    The leading stages of a pipeline that no candidate changes are fitted and applied once per set of
+    folds, and all candidates read the result. An estimator that can share more work than that offers
+    its own subclass as ``trainer_class``; see ``trainer_for``.
 
-    ``rows`` is read many times, so it should be a table or a cheap function of one.
+    ``rows`` is read several times per fold, so it should be a table or a cheap function of one.
     """
 
     def __init__(
@@ -75,47 +79,50 @@ class Trainer:
         return self.rows.where(F.col(self.fold_col).isin(*sorted(folds)))
 
     def fit(self, fits: Sequence[Fit]) -> list[Transformer]:
-        """One model per request, in order."""
-        shared, tuned = _split_pipeline(self.estimator, self.candidates)
-        models: list[Any] = [None] * len(fits)
-
-        def prepare(folds: frozenset[int], positions: list[int]) -> list:
-            rows, fitted_stages = self.rows_of(folds), None
-            if shared is not None:
-                fitted = shared.fit(rows)
-                rows, fitted_stages = fitted.transform(rows), fitted.stages
-            results = tuned.fitMultiple(rows, [self.candidates[fits[position].candidate] for position in positions])
-
-            def fit_next() -> None:
-                index, model = next(results)
-                models[positions[index]] = PipelineModel(fitted_stages + model.stages) if fitted_stages else model
-
-            return [fit_next] * len(positions)
-
-        prepared = self._run([partial(prepare, *group) for group in positions_by_folds(fits).items()])
-        self._run([task for tasks in prepared for task in tasks])
-        return models
+        """One model per request, in order. Only as many sets of folds are cached at once as can be worked on."""
+        spark, groups = self.rows.sparkSession, positions_by_folds(fits)
+        # Spark ML cuts the lineage of long fits only if the session has a checkpoint folder.
+        shared_folder(spark)
+        sharing = min(self.parallelism, len(fits))
+        tasks = [
+            partial(self._fit_on, folds, [self.candidates[fits[position].candidate] for position in positions], sharing)
+            for folds, positions in groups.items()
+        ]
+        fitted = together(spark, *tasks, limit=max(1, self.parallelism // max(map(len, groups.values()))))
+        models = dict(zip(itertools.chain(*groups.values()), itertools.chain(*fitted)))
+        return [models[position] for position in range(len(fits))]
 
     def predict(self, scorings: Sequence[Scoring]) -> DataFrame:
         """The predictions of all requests as one table, the column ``SCORING`` giving each one's position."""
-
-        def score(folds: frozenset[int], positions: list[int]) -> list[DataFrame]:
-            start, applied, frames = self.rows_of(folds), {}, []
-            for position in positions:
-                rows, (model, _, params) = start, scorings[position]
-                for stage in flat_stages(model):
-                    step = (id(rows), id(stage), id(params))
-                    if step not in applied:
-                        applied[step] = stage.transform(rows, params)
-                    rows = applied[step]
-                frames.append(rows.withColumn(SCORING, F.lit(position)))
-            return frames
-
-        scored = self._run([partial(score, *group) for group in positions_by_folds(scorings).items()])
-        return reduce(DataFrame.unionByName, [frame for frames in scored for frame in frames])
-
-    def _run(self, actions: Sequence) -> list:
-        return together(self.rows.sparkSession, *actions, limit=self.parallelism)
+        tasks = [
+            partial(_apply_all, self.rows_of(folds), {position: scorings[position] for position in positions})
+            for folds, positions in positions_by_folds(scorings).items()
+        ]
+        return reduce(DataFrame.unionByName, together(self.rows.sparkSession, *tasks, limit=self.parallelism))
+
+    def _fit_on(self, folds: frozenset[int], candidates: Sequence[ParamMap], sharing: int) -> list[Transformer]:
+        rows = self.rows_of(folds)
+        shared, tuned = _split_pipeline(self.estimator, self.candidates)
+        if not shared:
+            return self._fit_each(self.estimator, candidates, rows, sharing)
+        prepared = Pipeline(stages=shared).fit(rows)
+        is_lone = len(tuned) == 1 and isinstance(tuned[0], Estimator)
+        rest = tuned[0] if is_lone else Pipeline(stages=tuned)
+        models = self._fit_each(rest, candidates, prepared.transform(rows), sharing)
+        return [PipelineModel(prepared.stages + ([model] if is_lone else model.stages)) for model in models]
+
+    def _fit_each(
+        self, estimator: Estimator, candidates: Sequence[ParamMap], rows: DataFrame, sharing: int
+    ) -> list[Transformer]:
+        if hasattr(estimator, "trainer_class"):
+            # Such an estimator holds its inputs in a form of its own.
+            holding = nullcontext(rows)
+        else:
+            holding = cached(spread(_inputs_of(estimator, candidates, rows), sharing))
+        with holding as inputs:
+            fit_next = partial(next, estimator.fitMultiple(inputs, candidates))
+            models = dict(together(rows.sparkSession, *[fit_next] * len(candidates), limit=self.parallelism))
+        return [models[index] for index in range(len(candidates))]
 
 
 def trainer_for(
@@ -132,17 +139,50 @@ def trainer_for(
     return trainer_class(estimator, candidates, rows, fold_col, parallelism)
 
 
-def _split_pipeline(estimator: Estimator, candidates: Sequence[ParamMap]) -> tuple[Pipeline | None, Estimator]:
+def _split_pipeline(estimator: Estimator, candidates: Sequence[ParamMap]) -> tuple[list[Params], list[Params]]:
     """A pipeline's stages before the first that a candidate changes, and the rest."""
-    if not isinstance(estimator, Pipeline):
-        return None, estimator
     changed = {param.parent for candidate in candidates for param in candidate}
-    if estimator.uid in changed:
-        return None, estimator
-    stages = estimator.getStages()
-    for position, stage in enumerate(stages):
-        if changed & {nested.uid for nested in MetaAlgorithmReadWrite.getAllNestedStages(stage)}:
-            if position > 0:
-                return Pipeline(stages=stages[:position]), Pipeline(stages=stages[position:])
-            break
-    return None, estimator
+    if isinstance(estimator, Pipeline) and estimator.uid not in changed:
+        stages = estimator.getStages()
+        for position, stage in enumerate(stages):
+            if changed & {nested.uid for nested in MetaAlgorithmReadWrite.getAllNestedStages(stage)}:
+                return stages[:position], stages[position:]
+    return [], [estimator]
+
+
+def _inputs_of(estimator: Estimator, candidates: Sequence[ParamMap], rows: DataFrame) -> DataFrame:
+    """``rows`` narrowed to the columns that a predictor's parameters name; other estimators may read any."""
+    if not isinstance(estimator, Predictor):
+        return rows
+    settings = [value for candidate in candidates for value in estimator.extractParamMap(candidate).values()]
+    named = itertools.chain(*[value if isinstance(value, list) else [value] for value in settings])
+    return rows.drop(*set(rows.columns) - {name for name in named if isinstance(name, str)})
+
+
+def _predicts_row_by_row(model: Transformer) -> bool:
+    return isinstance(model, HasFeaturesCol) and isinstance(model, HasPredictionCol)
+
+
+def _apply_all(rows: DataFrame, scorings: Mapping[int, Scoring]) -> DataFrame:
+    """Several models' predictions on the same rows; one scan serves models that differ only in their predictor."""
+    stages = {position: flat_stages(scoring.model) for position, scoring in scorings.items()}
+    *shared, last = next(iter(stages.values()))
+    are_alike = len(stages) > 1 and all(own[:-1] == shared and type(own[-1]) is type(last) for own in stages.values())
+    if are_alike and _predicts_row_by_row(last) and not any(scoring.params for scoring in scorings.values()):
+        predictors = {position: own[-1] for position, own in stages.items()}
+        return _side_by_side(PipelineModel(shared).transform(rows), predictors)
+    frames = [
+        model.transform(rows, params).withColumn(SCORING, F.lit(position))
+        for position, (model, _, params) in scorings.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _side_by_side(rows: DataFrame, predictors: Mapping[int, Transformer]) -> DataFrame:
+    """Each predictor adds its outputs to the row as a struct, and the structs then become rows."""
+    outputs = [f"_outputs{position}" for position in predictors]
+    for name, (position, predictor) in zip(outputs, predictors.items()):
+        scored = predictor.transform(rows).withColumn(SCORING, F.lit(position))
+        added = [column for column in scored.columns if column not in rows.columns]
+        rows = scored.withColumn(name, F.struct(*[f"`{column}`" for column in added])).drop(*added)
+    return rows.select("*", F.inline(F.array(*outputs))).drop(*outputs)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from foldbook.functions.folds import VALIDATION_SIDE, fold_of, seeded_draw, side_of
 from foldbook.functions.metric_keys import EVAL_PREFIX
-from foldbook.operators.evaluation import evaluation_of
+from foldbook.operators.evaluation import Evaluation, ForeignEvaluation, evaluation_of
 from foldbook.sources.workspace import materialize
+from foldbook.tracking.evaluator import TrackedEvaluator
 from foldbook.tracking.tracker import Tracker
 from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
 from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out
@@ -31,7 +32,7 @@ class Tracking:
         labels: the classes to log per-class metrics for; all that occur if left out.
         log_train_metrics: also measure each trial on its training rows.
         row_keys: columns that identify a row. With them, the split depends on the seed alone. Without,
-            it is drawn as Spark ML draws it, and so depends on how the data is partitioned.
+            it is drawn as Spark ML draws it, and the rows are first copied to the shared folder.
         search_id: the id of a stopped search to carry on. Unless the validator has a ``foldCol``, this
             needs ``row_keys``, so that the second attempt sees the same split.
     """
@@ -54,20 +55,28 @@ class _TrackedValidator:
         super().__init__(**spark_params)
         self.tracking = tracking
 
-    def _draw(self) -> Column:
-        keys = self.tracking.row_keys
-        if self.tracking.search_id is not None and not keys:
+    def _with_drawn_folds(self, dataset: DataFrame, fold_of_draw: Callable[[Column], Column]) -> DataFrame:
+        if self.tracking.row_keys:
+            return dataset.withColumn(_FOLD, fold_of_draw(seeded_draw(self.tracking.row_keys, self.getSeed())))
+        if self.tracking.search_id is not None:
             raise ValueError("a search on a random split can only be carried on if row_keys are given")
-        return seeded_draw(keys, self.getSeed()) if keys else F.rand(self.getSeed())
+        # These draws depend on the order of the rows, which a task that is run again need not repeat.
+        return materialize(dataset.withColumn(_FOLD, fold_of_draw(F.rand(self.getSeed()))), "folds")
+
+    def _evaluation(self) -> Evaluation | ForeignEvaluation:
+        evaluator = self.getEvaluator()
+        if isinstance(evaluator, TrackedEvaluator):
+            return evaluation_of(evaluator.evaluator, prefix=evaluator.prefix, labels=evaluator.labels)
+        return evaluation_of(evaluator, prefix=self.tracking.prefix, labels=self.tracking.labels)
 
     def _search(
-        self, dataset: DataFrame, fold: Column, num_folds: int, strategy: Callable[..., SearchResult]
+        self, rows: DataFrame, num_folds: int, strategy: Callable[..., SearchResult]
     ) -> tuple[TrackedSearch, SearchResult]:
         tracking, candidates = self.tracking, self.getEstimatorParamMaps()
         spec = SearchSpec(
             self.getEstimator(),
             candidates,
-            evaluation_of(self.getEvaluator(), prefix=tracking.prefix, labels=tracking.labels),
+            self._evaluation(),
             num_folds=num_folds,
             fold_col=_FOLD,
             parallelism=self.getParallelism(),
@@ -76,8 +85,6 @@ class _TrackedValidator:
             notes=tracking.notes,
             log_train_metrics=tracking.log_train_metrics,
         )
-        # Written once, the rows keep their folds when executors are lost, and their lineage is not rerun per fit.
-        rows = materialize(dataset.withColumn(_FOLD, fold), "folds")
         search = TrackedSearch(spec, rows, tracking.tracker, tracking.search_id)
         batch_size = max(len(candidates), self.getParallelism())
         return search, strategy(search, batch_size=batch_size, collect_sub_models=self.getCollectSubModels())
@@ -95,13 +102,17 @@ class TrackedCrossValidator(_TrackedValidator, CrossValidator):
     """A ``CrossValidator`` that stores one run per fold and candidate, and one tagged best for the refit.
 
     It takes ``tracking`` and then Spark's own keyword arguments. ``fit`` returns Spark's own
-    ``CrossValidatorModel``, with the additional attributes ``best_run`` and ``search``.
+    ``CrossValidatorModel``, with the additional attributes ``best_run`` and ``search``. A
+    ``TrackedEvaluator`` contributes its evaluator, prefix and labels; each trial logs to its own run.
     """
 
     def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
         num_folds = self.getNumFolds()
-        fold = F.col(self.getFoldCol()) if self.getFoldCol() else fold_of(self._draw(), num_folds)
-        search, result = self._search(dataset, fold, num_folds, cross_validate)
+        if self.getFoldCol():
+            rows = dataset.withColumn(_FOLD, F.col(self.getFoldCol()))
+        else:
+            rows = self._with_drawn_folds(dataset, lambda draw: fold_of(draw, num_folds))
+        search, result = self._search(rows, num_folds, cross_validate)
         sub_models = result.sub_models and [self._models_of_fold(result, fold) for fold in range(num_folds)]
         model = CrossValidatorModel(result.best_model, result.avg_metrics, sub_models, result.std_metrics)
         return self._finish(model, search, result)
@@ -111,6 +122,8 @@ class TrackedTrainValidationSplit(_TrackedValidator, TrainValidationSplit):
     """A ``TrainValidationSplit`` that tracks its fits as ``TrackedCrossValidator`` does."""
 
     def _fit(self, dataset: DataFrame) -> TrainValidationSplitModel:
-        search, result = self._search(dataset, side_of(self._draw(), self.getTrainRatio()), 2, hold_out)
+        rows = self._with_drawn_folds(dataset, lambda draw: side_of(draw, self.getTrainRatio()))
+        search, result = self._search(rows, 2, hold_out)
         sub_models = result.sub_models and self._models_of_fold(result, VALIDATION_SIDE)
-        return self._finish(TrainValidationSplitModel(result.best_model, result.avg_metrics, sub_models), search, result)
+        model = TrainValidationSplitModel(result.best_model, result.avg_metrics, sub_models)
+        return self._finish(model, search, result)
