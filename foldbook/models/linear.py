@@ -106,9 +106,9 @@ class _LinearEstimator(_LinearParams, Estimator):
         return [F.col(self.getLabelCol())]
 
     def model_with(self, candidate: ParamMap, **fitted: Any) -> LinearModel:
-        """A model with this estimator's parameters as ``candidate`` changes them, and the ``fitted`` ones."""
+        """A model with this estimator's uid, its parameters as ``candidate`` changes them, and the ``fitted`` ones."""
         params = {param.name: value for param, value in self.extractParamMap(candidate).items()}
-        return self.model_class(**params, **fitted)
+        return self.model_class(**params, **fitted)._resetUid(self.uid)
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[ParamMap]) -> Iterator[tuple[int, LinearModel]]:
         """Candidates that differ only in their penalties are fitted from the same passes."""

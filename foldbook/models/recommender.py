@@ -91,7 +91,8 @@ class Recommender(_RecommenderParams, Estimator):
             seed=self.getSeed(),
         ).setNumBlocks(max(blocks, 1))
         factors = als.fit(usage.groupBy("user_number", "item_number").agg(F.sum("strength").alias("strength")))
-        return self._copyValues(RecommenderModel(factors, usage))
+        # Sharing the estimator's uid makes the model obey parameter maps that were built for the estimator.
+        return self._copyValues(RecommenderModel(factors, usage)._resetUid(self.uid))
 
 
 class RecommenderModel(_RecommenderParams, Model, MLReadable, MLWritable):
@@ -161,7 +162,8 @@ class _RecommenderWriter(DefaultParamsWriter):
 class _RecommenderReader(MLReader):
     def load(self, path: str) -> RecommenderModel:
         model = RecommenderModel(ALSModel.load(f"{path}/factors"), self.sparkSession.read.parquet(f"{path}/usage"))
-        DefaultParamsReader.getAndSetParams(model, DefaultParamsReader.loadMetadata(path, self.sparkSession))
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model
 
 

@@ -99,8 +99,11 @@ def curve_points(logs: DataFrame, dataset: str | None = None) -> DataFrame:
     return latest_points(logs, dataset).where("value IS NOT NULL").drop("seq")
 
 
-def metric_rows(logs: DataFrame) -> DataFrame:
-    """The whole log as metric rows of kind 'curve', 'scalar', 'attribute' or 'rounds', each step once."""
+def metric_rows(logs: DataFrame, trainings: DataFrame) -> DataFrame:
+    """A log as metric rows of kind 'curve', 'scalar' or 'attribute', each step once.
+
+    Each ended run among ``trainings``, which are as ``training_runs`` gives them, adds a row of kind 'rounds'.
+    """
     reported = _reported_values(logs).selectExpr(
         "run_id",
         "IF(step IS NULL, 'scalar', 'curve') AS kind",
@@ -122,12 +125,8 @@ def metric_rows(logs: DataFrame) -> DataFrame:
         ["run_id", "kind", "metric_key", "step"],
         ["seq", "place"],
     )
-    rounds = (
-        training_runs(logs)
-        .where("has_ended")
-        .selectExpr(
-            "run_id", "'rounds' AS kind", f"'{ROUND_COUNT_KEY}' AS metric_key", "last_epoch + 1D AS metric_value", "seq"
-        )
+    rounds = trainings.where("has_ended").selectExpr(
+        "run_id", "'rounds' AS kind", f"'{ROUND_COUNT_KEY}' AS metric_key", "last_epoch + 1D AS metric_value", "seq"
     )
     return values.drop("place").unionByName(rounds, allowMissingColumns=True)
 

@@ -12,6 +12,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark writes to paths but reads from patterns."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder rather than a single file."""
     system, location = _locate(spark, path)
@@ -28,6 +33,5 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that a Spark write has marked as complete."""
-    literal_parent = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
-    system, pattern = _locate(spark, f"{literal_parent}/*/_SUCCESS")
+    system, pattern = _locate(spark, f"{literal_pattern(parent)}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])

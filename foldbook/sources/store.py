@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from foldbook.operators.relational import join_null_safe, latest
-from foldbook.sources.files import completed_folders
+from foldbook.sources.files import completed_folders, literal_pattern
 from foldbook.sources.tables import local_rows, parse_schema
 
 _LOAD_NUMBER = "load_number"
@@ -49,16 +49,12 @@ class StoredTable:
         """How many loads are stored completely."""
         return len(self._folders())
 
-    def load_path(self, load: str) -> str:
-        """The folder of a stored load."""
-        for folder in self._folders():
-            if folder.load_digest == _digest(load):
-                return self._path(folder)
-        raise KeyError(f"{self.path} holds no load {load!r}")
-
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load brought."""
-        return self.spark.read.schema(self.schema).parquet(self.load_path(load))
+        folders = [folder for folder in self._folders() if folder.load_digest == _digest(load)]
+        if not folders:
+            raise KeyError(f"{self.path} holds no load {load!r}")
+        return self._scan(folders).drop(_LOAD_NUMBER)
 
     def _path(self, folder: _Folder) -> str:
         return f"{self.path}/{'-'.join(folder)}"
@@ -75,7 +71,7 @@ class StoredTable:
         schema = StructType([*self.schema, StructField(_LOAD_NUMBER, IntegerType())])
         if not folders:
             return local_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
+        return self.spark.read.schema(schema).parquet(*[literal_pattern(self._path(folder)) for folder in folders])
 
     def _conformed(self, rows: DataFrame) -> list[str]:
         """SQL for the table's columns from ``rows``: cast where the type differs, null where absent."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldbook.concurrency import together
 from foldbook.operators import curves, params, runs
 from foldbook.operators.relational import join_lookup, latest
-from foldbook.sources.store import KeyedTable
+from foldbook.sources.store import KeyedTable, LogTable
 from foldbook.tracking.tracker import Tracker
 
 _REGISTRY = (
@@ -86,18 +86,29 @@ def register_models(tracker: Tracker, param_dumps: DataFrame, load: str) -> None
     tracker.artifacts.append(params.model_artifacts(param_dumps), load, new_by=_ROW_ID)
 
 
+def _trainings_so_far(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame:
+    """How far each training has come over all loads; its last iteration and its end may arrive apart."""
+    arrived = curves.training_runs(logs)
+    table = LogTable(tracker.spark, f"{tracker.root}/trainings", arrived.schema)
+    table.append(arrived, load)
+    if table.load_count() == 1:
+        return table.read()
+    return table.read().groupBy("run_id").agg(*[F.max(name).alias(name) for name in arrived.columns[1:]])
+
+
 def ingest_boosting(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame:
     """Store boosting logs as metric rows, and return the current ones.
 
     Runs that the tracker does not know are opened. A run is finished only after its rows are stored.
     """
     point = ["run_id", "kind", "metric_key", "step"]
-    trainings = curves.training_runs(logs)
+    trainings = _trainings_so_far(tracker, logs, load)
+    metrics = curves.metric_rows(logs, trainings)
     opened = trainings.select("run_id", F.lit(runs.SINGLE).alias("run_role"))
     new_runs = opened.join(tracker.runs(), "run_id", "left_anti")
     together(
         tracker.spark,
-        lambda: tracker.metric_log.append(curves.metric_rows(logs), load, new_by=[*point, "seq", "metric_value"]),
+        lambda: tracker.metric_log.append(metrics, load, new_by=[*point, "seq", "metric_value"]),
         lambda: tracker.quarantine("boosting_logs", curves.unreadable_rows(logs), load),
         lambda: tracker.log_runs(new_runs, runs.RUNNING, f"{load} opened"),
     )

@@ -95,9 +95,11 @@ class TrackedSearch:
         self._finished, self._attempt = self._recall()
         self._models: dict[Fit, Transformer] = {}
         usable = folds.rows_in_folds(rows, spec.num_folds, spec.fold_col)
+        rejected = folds.rows_outside_folds(rows, spec.num_folds, spec.fold_col)
+        self._quarantine = tracker.quarantine_table(f"search-{self.search_id}", like=rejected)
         self.fold_rows, self._trainer, _ = together(
             self._spark,
-            lambda: self._check_folds(rows),
+            lambda: self._check_folds(rows, rejected),
             lambda: trainer_for(spec.estimator, spec.candidates, usable, spec.fold_col, spec.parallelism),
             self._register,
         )
@@ -144,6 +146,10 @@ class TrackedSearch:
         """The stored metrics of this search's runs, whose ids all start with the search's."""
         return self.tracker.metric_log.read().where(F.col("run_id").startswith(f"{self.search_id}-"))
 
+    def rejected_rows(self) -> DataFrame:
+        """The quarantined rows that fit no fold, each with its ``reason``."""
+        return self._quarantine.read()
+
     def _fit_of(self, trial: Trial) -> Fit:
         return Fit(trial.candidate, self._all_folds - {trial.fold})
 
@@ -178,12 +184,11 @@ class TrackedSearch:
         searches = self.tracker.searches
         searches.append(local_rows(self._spark, [row], searches.schema), str(self.search_id))
 
-    def _check_folds(self, rows: DataFrame) -> list[int]:
+    def _check_folds(self, rows: DataFrame, rejected: DataFrame) -> list[int]:
         """The size of each fold, after setting aside the rows that fit none."""
-        layout = (self.spec.num_folds, self.spec.fold_col)
-        sizes = sorted(folds.fold_sizes(rows, *layout).collect())
+        sizes = sorted(folds.fold_sizes(rows, self.spec.num_folds, self.spec.fold_col).collect())
         if sizes[0].rejected_rows:
-            self.tracker.quarantine(f"search-{self.search_id}", folds.rows_outside_folds(rows, *layout), "folds")
+            self._quarantine.append(rejected, "folds")
         unusable = [size.fold for size in sizes if not size.is_usable]
         if unusable:
             raise ValueError(f"folds {unusable} have no training rows or no validation rows")

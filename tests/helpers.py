@@ -1,13 +1,47 @@
-"""Comparing results with expectations."""
+"""Building input, breaking jobs off, and comparing results with expectations."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from foldbook.sources.tables import SCHEMAS
+from foldbook.sources.tables import SCHEMAS, local_rows, parse_schema
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop_once(monkeypatch, owner, method: str) -> None:
+    """Make the next call of a method raise ``Stop``; later calls work again."""
+    original = getattr(owner, method)
+
+    def stop(*_, **__):
+        monkeypatch.setattr(owner, method, original)
+        raise Stop
+
+    monkeypatch.setattr(owner, method, stop)
+
+
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return local_rows(spark, [dict(zip(parse_schema(schema).names, row, strict=True)) for row in rows], schema)
+
+
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(Path(data_dir, f"{name}.parquet"))
+
+
+def stored_row_counts(root: Path) -> Counter:
+    """The rows in the files of each table under a tracker's root, whether or not readers would see them."""
+    counts = Counter()
+    for path in root.rglob("*.parquet"):
+        counts[str(path.parents[1].relative_to(root))] += pq.read_metadata(path).num_rows
+    return counts
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
