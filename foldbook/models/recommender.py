@@ -57,7 +57,7 @@ def _numbered_usage(feedback: DataFrame, *more_keys: str) -> DataFrame:
         bucket = F.pmod(F.hash(f"{side}_id"), F.lit(buckets))
         number = F.row_number().over(Window.partitionBy(bucket).orderBy(f"{side}_id")).cast("long") * buckets + bucket
         numbers = feedback.select(f"{side}_id").distinct().withColumn(f"{side}_number", number)
-        summed = join_lookup(summed, numbers, f"{side}_id")
+        summed = join_lookup(summed, materialize(numbers, f"{side}-numbers"), f"{side}_id")
     return materialize(summed, "usage")
 
 

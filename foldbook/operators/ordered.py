@@ -22,7 +22,7 @@ from foldbook import settings
 from foldbook.operators.relational import join_null_safe
 from foldbook.sources.tables import local_rows
 
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_TASK = 32
 
 # Any group may hold a cut by chance. With fewer than this many it fits into a task, and is left whole.
 _CUTS_OF_A_LARGE_GROUP = BLOCKS_PER_TASK // 2

@@ -12,6 +12,7 @@ from foldbook.sources.workspace import materialize
 
 _NUMBERS_PER_RANGE = 4096
 _MAX_LISTED_VALUES = 1000
+_SLICES_PER_TASK = 8
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -59,25 +60,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a large table, in which one key may dominate, to a table with one row per key.
 
-    The lookup is computed once and measured. A small one is broadcast, and the facts are not
-    shuffled. Otherwise the rows of each hot key are spread over as many partitions as they fill.
+    The lookup is measured first, so ``materialize`` one that is costly to compute. A small one is
+    broadcast, and the facts are not shuffled. Otherwise the hot keys are spread, and the result is
+    written to the shared folder. Either way it is cheap to read again.
     """
-    spark = facts.sparkSession
-    lookup = materialize(lookup, "lookup")
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= settings.max_broadcast_bytes(spark):
+    if size <= settings.max_broadcast_bytes(facts.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
+    return materialize(join_salted(facts, lookup, key, how), "joined")
 
-    # Fewer keys than there are partitions can exceed a partition's fair share, which bounds `hot`.
+
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left shuffle join that cuts each hot key of ``facts`` into slices, and copies its lookup row."""
     sizes = materialize(facts.groupBy(key).count(), "key-sizes")
-    share = settings.fair_share(spark, sizes.selectExpr("sum(count)").first()[0] or 0)
-    hot = F.broadcast(sizes.where(f"count > {share}").selectExpr(key, f"ceil(count / {share}) AS _salts"))
+    task_rows = settings.fair_share(facts.sparkSession, sizes.selectExpr("sum(count)").first()[0] or 0)
+    slice_rows = max(1, task_rows // _SLICES_PER_TASK)
+    # At most _SLICES_PER_TASK keys per shuffle partition can be larger than a slice, which bounds `hot`.
+    hot = F.broadcast(sizes.where(f"count > {slice_rows}").selectExpr(key, f"ceil(count / {slice_rows}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition is part of the hash so that a mass of identical rows is spread as well.
     row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    spread = facts.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts))
+    sliced = facts.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts))
     copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return sliced.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def repeat_numbered(rows: DataFrame, times: Column, number: str) -> DataFrame:

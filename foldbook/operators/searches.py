@@ -1,7 +1,8 @@
 """Hyperparameter searches, rebuilt from what their runs logged.
 
 A *cell* is one search, candidate and fold. The metric log is always reduced to one row per run and
-key before it meets another table, so a run that logs a large share of it cannot skew a join.
+key before it meets another table, so a run that logs a large share of it cannot skew a join. Runs and
+candidates meet their search through ``join_lookup``, since one search may hold most of them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from foldbook.functions.numbers import is_finite
 from foldbook.operators import runs
 from foldbook.operators.metric_log import latest_values
 from foldbook.operators.params import is_saved, latest_models
-from foldbook.operators.relational import join_null_safe, latest, prefilter, repeat_numbered
+from foldbook.operators.relational import join_lookup, join_null_safe, latest, prefilter, repeat_numbered
+from foldbook.sources.workspace import materialize
 
 # Means that agree to this many decimals are a tie.
 COMPARED_DECIMALS = 9
@@ -86,7 +88,8 @@ def _with_own_metric(search_runs: DataFrame, searches: DataFrame, metric_log: Da
         "search_id", "metric_name", "num_folds", F.concat(F.lit(prefix), "metric_name").alias("metric_key")
     )
     logged = prefilter(metric_log.where(F.col("metric_key").startswith(prefix)), keyed.select("metric_key"))
-    return search_runs.drop("seq").join(keyed, "search_id").join(latest_values(logged), ["run_id", "metric_key"])
+    wanted = join_lookup(search_runs.drop("seq"), keyed, "search_id")
+    return wanted.join(latest_values(logged), ["run_id", "metric_key"])
 
 
 def metric_matrix(searches: DataFrame, events: DataFrame, metric_log: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def rank_candidates(cells: DataFrame) -> DataFrame:
     """
     statistics = cells.groupBy("search_id", "candidate", "num_folds").agg(*_fold_statistics())
     winners = _winners(_complete_candidates(cells), ["search_id"]).select("search_id", "best_candidate")
-    return statistics.join(winners, "search_id", "left").selectExpr(
+    return join_lookup(statistics, materialize(winners, "winners"), "search_id", "left").selectExpr(
         "* EXCEPT (num_folds, best_candidate)",
         "fold_count = num_folds AS is_complete",
         "candidate <=> best_candidate AS is_best",
@@ -178,10 +181,11 @@ def rank_candidates(cells: DataFrame) -> DataFrame:
 
 def winners_by_metric(searches: DataFrame, events: DataFrame, metric_log: DataFrame) -> DataFrame:
     """The winner under each logged metric, and whether it ``agrees`` with that under the search's own."""
-    cells = (
-        _cells_of_all_metrics(events, metric_log)
-        .join(searches.selectExpr("search_id", "num_folds", "metric_name AS own_metric"), "search_id")
-        .withColumn("metric_name", F.expr(f"substr(metric_key, {len(EVAL_PREFIX) + 1})"))
+    metric_name = F.expr(f"substr(metric_key, {len(EVAL_PREFIX) + 1})")
+    cells = join_lookup(
+        _cells_of_all_metrics(events, metric_log).withColumn("metric_name", metric_name),
+        searches.selectExpr("search_id", "num_folds", "metric_name AS own_metric"),
+        "search_id",
     )
     winners = _winners(_complete_candidates(cells, "own_metric"), ["search_id", "metric_name", "own_metric"])
     own_winner = "max(IF(metric_name = own_metric, best_candidate, NULL)) OVER (PARTITION BY search_id)"
@@ -192,11 +196,9 @@ def winners_by_metric(searches: DataFrame, events: DataFrame, metric_log: DataFr
 
 def param_effects(searches: DataFrame, events: DataFrame, metric_log: DataFrame) -> DataFrame:
     """The scores of the complete candidates that made each choice on each axis of a grid."""
-    scored = (
-        _complete_candidates(metric_matrix(searches, events, metric_log))
-        .join(searches.select("search_id", "grid", candidate_count("grid").alias("grid_size")), "search_id")
-        .where("candidate BETWEEN 0 AND grid_size - 1")
-    )
+    candidates = _complete_candidates(metric_matrix(searches, events, metric_log))
+    grids = searches.select("search_id", "grid", candidate_count("grid").alias("grid_size"))
+    scored = join_lookup(candidates, grids, "search_id").where("candidate BETWEEN 0 AND grid_size - 1")
     choices = F.posexplode(candidate_choices(F.col("grid"), F.col("candidate"))).alias("axis_index", "choice")
     return (
         scored.select("search_id", "avg_metric", choices)

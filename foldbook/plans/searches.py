@@ -10,6 +10,7 @@ from foldbook.operators.metrics import binary, regression
 from foldbook.operators.relational import join_lookup
 from foldbook.plans.inputs import load_name
 from foldbook.sources.tables import read_table, read_tables
+from foldbook.sources.workspace import materialize
 from foldbook.tracking.ingest import open_best_runs
 from foldbook.tracking.tracker import Tracker
 
@@ -75,10 +76,9 @@ def select_best_from_predictions(spark: SparkSession, data_dir: str, store_dir:
     """Finish regression searches from their trials' predictions: rmse per fold, then the best candidate."""
     tables = ("regression_preds", "run_events", "searches")
     predictions, events, search_table = read_tables(spark, data_dir, *tables)
+    trials = regression.error_totals(predictions, ["run_id"]).join(runs.counted_trials(events), "run_id")
     cells = (
-        regression.error_totals(predictions, ["run_id"])
-        .join(runs.counted_trials(events), "run_id")
-        .join(search_table.select("search_id", "num_folds"), "search_id")
+        join_lookup(trials, search_table.select("search_id", "num_folds"), "search_id")
         .where("fold BETWEEN 0 AND num_folds - 1")
         .select(*runs.CELL, "run_id", "num_folds", F.lit("rmse").alias("metric_name"), F.expr("rmse AS metric_value"))
     )
@@ -89,7 +89,8 @@ def select_best_from_predictions(spark: SparkSession, data_dir: str, store_dir:
 def binary_pooled_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's ROC area over all its out-of-fold predictions, beside its mean over folds."""
     predictions, events = read_tables(spark, data_dir, "binary_preds", "run_events")
-    scores = join_lookup(predictions.select("run_id", "label", "score", "weight"), runs.counted_trials(events), "run_id")
+    trials = materialize(runs.counted_trials(events), "trials")
+    scores = join_lookup(predictions.select("run_id", "label", "score", "weight"), trials, "run_id")
     areas = binary.pooled_and_mean_auc(scores, ["search_id", "candidate"], "fold")
     return areas.withColumnsRenamed({"part_count": "fold_count", "mean_auc": "mean_fold_auc"})
 
@@ -97,4 +98,4 @@ def binary_pooled_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates of each multiclass search compared example by example, with McNemar's statistic."""
     predictions, events = read_tables(spark, data_dir, "multiclass_preds", "run_events")
-    return diagnostics.paired_comparison(predictions, runs.counted_trials(events))
+    return diagnostics.paired_comparison(predictions, materialize(runs.counted_trials(events), "trials"))

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One session needs no class loader of its own, which slows the compilation of every query.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie under ``path``, markers included."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files under ``path`` are added, removed or rewritten."""
     system, location = _locate(spark, path)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldbook.sources.files import completed_folders, is_folder
+from foldbook.sources.files import completed_folders, file_count, is_folder
 from foldbook.sources.tables import SCHEMAS, read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
@@ -22,8 +22,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if not is_folder(spark, path):
         path = _cut_into_files(table, f"{work_dir}/pieces/{name}", batches)
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files_per_batch = min(max(1, math.ceil(len(table.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(1, round(file_count(spark, path) / batches)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +35,27 @@ class DailyErrors(_AggregateMonitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "run_id string, scored_on date, row_count bigint, weight_sum double, mse double, mae double, rmse double"
+        schema = (
+            "run_id string, scored_on date, row_count bigint, weight_sum double, mse double, mae double, rmse double"
+        )
         self.table = KeyedTable(spark, f"{folder}/daily_errors", schema, ["run_id", "scored_on"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = valid_weighted(stream, regression.verdict()).select(
             "pred_id", "run_id", utc_date("scored_at").alias("scored_on"), "label", "prediction", "weight"
         )
-        return regression.error_totals(rows.dropDuplicates(["pred_id"]), self.table.keys)
+        return regression.error_totals(_once_each(rows, "pred_id"), self.table.keys)
+
+
+def _once_each(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key. A stream shuffles all copies of a key to one task, so each task thins its own out first."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 class SlidingRankingQuality(_AggregateMonitor):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldbook.concurrency import together
 from foldbook.functions.metric_keys import EVAL_PREFIX
-from foldbook.operators.evaluation import Evaluation
+from foldbook.operators.evaluation import Evaluation, ForeignEvaluation, evaluation_of
 from foldbook.operators.params import EVALUATOR
 from foldbook.sources.tables import STAGES
 from foldbook.sources.workspace import cached
@@ -29,7 +29,7 @@ class LoggedEvaluation(NamedTuple):
     own_metric: DataFrame
 
 
-def evaluator_stages(evaluation: Evaluation) -> list[dict[str, Any]]:
+def evaluator_stages(evaluation: Evaluation | ForeignEvaluation) -> list[dict[str, Any]]:
     """An evaluation's settings as a parameter dump, under the names that Spark ML gives them."""
     evaluator_class, params = evaluation.spark_params()
     return [stage_record(evaluator_class, evaluator_class.__name__, params)]
@@ -68,6 +68,7 @@ class TrackedEvaluator(Evaluator):
     ``evaluate`` returns the wrapped evaluator's own metric, or NaN if the data does not define it.
     ``labels`` limits the per-class metrics; by default the classes are found anew in each dataset.
     Rows that cannot be evaluated are quarantined, together with the ``row_keys`` that identify them.
+    Of an evaluator that computes its result its own way, only that result is logged.
     """
 
     def __init__(
@@ -84,7 +85,12 @@ class TrackedEvaluator(Evaluator):
         self.labels, self.row_keys = tuple(labels), tuple(row_keys)
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        evaluation = Evaluation.from_spark(self.evaluator, prefix=self.prefix, labels=self.labels)
+        evaluation = evaluation_of(self.evaluator, prefix=self.prefix, labels=self.labels)
+        if isinstance(evaluation, ForeignEvaluation):
+            value = self.evaluator.evaluate(dataset)
+            self.run.log({evaluation.metric_key: value})
+            self.run.log_stages(EVALUATOR, evaluator_stages(evaluation))
+            return value
         unused = set(dataset.columns) - {*self.row_keys, *evaluation.columns}
         with cached(dataset.drop(*unused).withColumn("run_id", F.lit(self.run.run_id))) as predictions:
             logged = log_evaluation(self.run.tracker, evaluation, predictions, source=self.uid)

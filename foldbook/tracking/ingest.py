@@ -13,6 +13,7 @@ from foldbook.concurrency import together
 from foldbook.operators import curves, params, runs
 from foldbook.operators.relational import join_lookup, latest
 from foldbook.sources.store import KeyedTable, LogTable
+from foldbook.sources.workspace import materialize
 from foldbook.tracking.tracker import Tracker
 
 _REGISTRY = (
@@ -45,7 +46,7 @@ def append_metric_log(tracker: Tracker, metric_log: DataFrame, events: DataFrame
     Returns a receipt per delivered run: where its rows went, and how many were delivered and are stored.
     """
     known_runs = runs.run_states(events, "project").select("run_id", "project", F.lit(True).alias("is_known"))
-    attached = join_lookup(metric_log, known_runs, "run_id", "left")
+    attached = join_lookup(metric_log, materialize(known_runs, "runs"), "run_id", "left")
     accepted = attached.where("is_known").drop("is_known").distinct()
     unknown = attached.where("is_known IS NULL").select(*metric_log.columns, F.lit(UNKNOWN_RUN).alias("reason"))
     quarantine = tracker.quarantine_table("metric_log", like=unknown)

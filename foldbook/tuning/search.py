@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.concurrency import together
-from foldbook.functions.metric_keys import ROW_COUNT, TRAIN_PREFIX
+from foldbook.functions.metric_keys import TRAIN_PREFIX
 from foldbook.operators import folds, runs
 from foldbook.operators.curves import VALIDATION_SET
 from foldbook.operators.evaluation import Evaluation, ForeignEvaluation
@@ -48,6 +48,7 @@ class SearchSpec:
         fold_col: holds each row's fold, 0 to ``num_folds - 1``; other rows are quarantined.
         parallelism: how many fits may run at a time.
         project, tags, notes: given to every run of the search.
+        candidate_tags: further tags for the runs of some candidates, by position.
         train_scoring: parameters that apply when a model is measured on its own training rows.
         log_train_metrics: also measure each trial on its training folds, under ``train/``.
         learning_curves: gives a model's ``{metric: values by step}`` on some rows, to log with each trial.
@@ -62,6 +63,7 @@ class SearchSpec:
     project: str | None = None
     tags: Sequence[str] = ()
     notes: str | None = None
+    candidate_tags: Mapping[int, Sequence[str]] = dataclasses.field(default_factory=dict)
     train_scoring: ParamMap | None = None
     log_train_metrics: bool = False
     learning_curves: Callable[[Transformer, DataFrame], Mapping[str, Sequence[float]]] | None = None
@@ -125,7 +127,7 @@ class TrackedSearch:
 
     def refit(self, candidate: int) -> tuple[Transformer, Run]:
         """Fit a candidate on all folds in the run tagged best, which logs its metrics on those same rows."""
-        state = {"tags": [*self.spec.tags, runs.BEST_TAG], "notes": BEST_RUN_NOTE, "candidate": candidate}
+        state = {"tags": [*self._tags(candidate), runs.BEST_TAG], "notes": BEST_RUN_NOTE, "candidate": candidate}
         run, fits = self._run("best", runs.REFIT, state), [Fit(candidate, self._all_folds)]
         [model] = self._trainer.fit(fits) if run.run_id in self._finished else self._execute([run], fits)
         return model, run
@@ -153,8 +155,11 @@ class TrackedSearch:
     def _fit_of(self, trial: Trial) -> Fit:
         return Fit(trial.candidate, self._all_folds - {trial.fold})
 
+    def _tags(self, candidate: int) -> list[str]:
+        return [*self.spec.tags, *self.spec.candidate_tags.get(candidate, ())]
+
     def _trial_run(self, trial: Trial) -> Run:
-        state = {"tags": list(self.spec.tags), "notes": self.spec.notes, **trial._asdict()}
+        state = {"tags": self._tags(trial.candidate), "notes": self.spec.notes, **trial._asdict()}
         return self._run(f"f{trial.fold}-c{trial.candidate}", runs.TRIAL, state)
 
     def _run(self, name: str, role: str, state: Mapping[str, Any]) -> Run:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, TrainValidationSplit, TrainValidationSplitModel
@@ -28,6 +28,7 @@ class Tracking:
 
     Attributes:
         project, tags, notes: given to every run.
+        candidate_tags: further tags for the runs of some candidates, by position in the grid.
         prefix: what the keys of validation metrics start with.
         labels: the classes to log per-class metrics for; all that occur if left out.
         log_train_metrics: also measure each trial on its training rows.
@@ -41,6 +42,7 @@ class Tracking:
     project: str | None = None
     tags: Sequence[str] = ()
     notes: str | None = None
+    candidate_tags: Mapping[int, Sequence[str]] = field(default_factory=dict)
     prefix: str = EVAL_PREFIX
     labels: Sequence[float] = ()
     log_train_metrics: bool = False
@@ -83,6 +85,7 @@ class _TrackedValidator:
             project=tracking.project,
             tags=tracking.tags,
             notes=tracking.notes,
+            candidate_tags=tracking.candidate_tags,
             log_train_metrics=tracking.log_train_metrics,
         )
         search = TrackedSearch(spec, rows, tracking.tracker, tracking.search_id)

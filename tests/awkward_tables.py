@@ -19,12 +19,15 @@ METRICS = ["rmse", "f1", "recallByLabel:1.0", "falsePositiveRateByLabel:0.0", "m
 ODD_KEYS = [
     *("k", "", "/", ":", "eval/", "Eval/f1", "eval/rmse ", "a/b/mae:-2.5", "a:1/b", "x:1:2", "x:1.", "x:1e3", "x:3\n"),
     *("eval/areaUnderROC", "eval/f1Measure", "eval/meanAveragePrecision", "eval/fMeasureByLabel:x/y:1"),
-    *(f"eval/{name}ByLabel:{label}" for name in ("fMeasure", "f1Measure") for label in ("1", "1.0", "-1.0", "10.0", "")),
+    *(f"eval/{name}MeasureByLabel:{label}" for name in ("f", "f1") for label in ("1", "1.0", "-1.0", "10.0", "")),
 ]
+ATTRIBUTES = [None, "", "1", " -2.5 ", "+.5e1", "3.", "3d", "1,5", "NaN", "Infinity", "0x1p3", "1\n"]
+# Made up for the tests: reports that are cut off, malformed or oddly shaped.
 ODD_EVALS = [
     *(None, "", "null", "3", "[]", "{}", '{"valid": {"rmse": [1, 2', '{"valid": {"rmse": [9]}} tail'),
     *("{'valid': {'rmse': [9]}}", '[{"valid": {"rmse": [9]}}]', '{"valid": {"rmse": [9]}, "train": 1}'),
-    *('{"valid": {"rmse": [9]}, "train": null}', '{"a/b": {"c": [1]}, "a": {"b/c": [2]}}', '{"\\u0076alid": {"auc": []}}'),
+    *('{"valid": {"rmse": [9]}, "train": null}', '{"a/b": {"c": [1]}, "a": {"b/c": [2]}}'),
+    '{"\\u0076alid": {"auc": []}}',
 ]
 
 
@@ -53,7 +56,8 @@ class _Maker(random.Random):
         return self.mostly(self.choice([None, 0.25, 0.5, 0.75, 3.0]), 0.0, -1.0, 250.0, *NOT_FINITE)
 
     def prediction(self, number, **columns):
-        head = {"pred_id": number * 3 - 500, "run_id": self.run_id(), "example_id": self.choice([-65, -1, 0, 1, 63, 64])}
+        head = {"pred_id": number * 3 - 500, "run_id": self.run_id()}
+        head["example_id"] = self.choice([-65, -1, 0, 1, 63, 64])
         return {**head, "segment": self.choice(TEXTS), "scored_at": self.instant(), **columns}
 
     def log(self, number, **columns):
@@ -68,9 +72,10 @@ class _Maker(random.Random):
         return self.prediction(number, label=label, score=score, weight=self.weight())
 
     def multiclass_preds(self, number):
-        label, prediction = (self.mostly(self.number(0, 1, 2), -1.0, 0.5, 99.0, 1.2e7, 1e16, 5e-4, 2e-5) for _ in range(2))
-        probability = self.mostly(self.some(lambda: self.number(0, 0.25, 1, 1.5, self.random()), 4), None)
-        return self.prediction(number, label=label, prediction=prediction, probability=probability, weight=self.weight())
+        strays = (-1.0, 0.5, 99.0, 1.2e7, 1e16, 5e-4, 2e-5)
+        label, prediction = (self.mostly(self.number(0, 1, 2), *strays) for _ in range(2))
+        chances = self.mostly(self.some(lambda: self.number(0, 0.25, 1, 1.5, self.random()), 4), None)
+        return self.prediction(number, label=label, prediction=prediction, probability=chances, weight=self.weight())
 
     def multilabel_preds(self, number):
         return self.prediction(number, label=self.numbers(3), prediction=self.numbers(3))
@@ -138,18 +143,20 @@ class _Maker(random.Random):
         return self.log(number, kind=kind, stages=self.some(stage, 4), saved_path=path)
 
     def boosting_logs(self, number):
+        def point():
+            return self.mostly(self.choice([1, 2, 2.5, 1e-7, self.random()]), None, "3", True, [1])
+
         def content():
-            points = self.some(lambda: self.mostly(self.choice([1, 2, 2.5, 1e-7, self.random()]), None, "3", True, [1]), 12)
-            return self.mostly(points, 4, 0.5, None, "5", "[1]", False, {"deep": 1})
+            return self.mostly(self.some(point, 12), 4, 0.5, None, "5", "[1]", False, {"deep": 1})
 
         datasets = self.sample(["train", "valid", 'h.o "ü"', ""], self.randint(1, 3))
-        evals = json.dumps({name: {metric: content() for metric in self.sample(["rmse", "auc", "AUC"], 2)} for name in datasets})
-        attributes = self.settings([None, "", "1", " -2.5 ", "+.5e1", "3.", "3d", "1,5", "NaN", "Infinity", "0x1p3", "1\n"])
+        evals = {name: {metric: content() for metric in self.sample(["rmse", "auc", "AUC"], 2)} for name in datasets}
+        attributes = self.settings(ATTRIBUTES)
         return self.log(
             number,
             hook=self.mostly("iteration", "end", "end", "other", share=0.3),
             epoch=self.mostly(self.randint(0, 9), None, share=0.4),
-            evals=self.mostly(evals, *ODD_EVALS, share=0.25),
+            evals=self.mostly(json.dumps(evals), *ODD_EVALS, share=0.25),
             model_attrs=attributes,
         )
 

@@ -15,7 +15,8 @@ from tests.helpers import assert_same_rows, read_pandas
 def generated_dir(spark, tmp_path_factory) -> str:
     """Large runs with rare, common and tied values, tiny runs, and rows that are not valid."""
     folder, draw = tmp_path_factory.mktemp("estimates"), np.random.default_rng(3)
-    runs = {"common": (9000, 0.5, 9), "rare": (9000, 0.01, 9), "tied": (3000, 0.3, 1), "none": (5, 0, 9), "all": (1, 1, 9)}
+    runs = {"common": (9000, 0.5, 9), "rare": (9000, 0.01, 9), "tied": (3000, 0.3, 1)}
+    runs |= {"none": (5, 0, 9), "all": (1, 1, 9)}
     tables = {"binary_preds": [], "regression_preds": [], "multiclass_preds": []}
     for run_id, (size, share, decimals) in runs.items():
         for label in (draw.random(size) < share).astype(float):
@@ -57,7 +58,8 @@ def exact_areas(rows: pd.DataFrame) -> tuple[float, float]:
 def test_binned_areas_are_close_and_exact_for_short_curves(spark, generated_dir, request, split_groups):
     if split_groups:
         request.getfixturevalue("as_if_huge")
-    found, runs = by_run(evaluation.binary_areas_binned(spark, generated_dir)), valid_runs(generated_dir, "binary_preds")
+    found = by_run(evaluation.binary_areas_binned(spark, generated_dir))
+    runs = valid_runs(generated_dir, "binary_preds")
     assert found.keys() == runs.keys()
     for run_id, rows in runs.items():
         row, (roc, pr), is_short = found[run_id], exact_areas(rows), rows.score.nunique() <= 1000

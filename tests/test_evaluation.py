@@ -91,6 +91,16 @@ def test_a_tracked_evaluator_finds_the_classes_of_each_dataset_anew(spark, track
     assert_same_rows(recalls, [("eval/recallByLabel:1.0", 0.5), ("eval/recallByLabel:2.0", 1.0)])
 
 
+def test_a_tracked_evaluator_respects_an_overridden_metric(spark, tracker):
+    class DoubledError(RegressionEvaluator):
+        def _evaluate(self, dataset) -> float:
+            return 2 * super()._evaluate(dataset)
+
+    run = tracker.start_run()
+    assert TrackedEvaluator(DoubledError(), run).evaluate(frame(spark, ERRORS, ("a", 1, 4))) == 6
+    assert_same_rows(run.metrics().select("metric_key", "metric_value"), [("eval/rmse", 6.0)])
+
+
 def test_a_tracked_evaluator_takes_params_and_leaves_the_callers_cache(spark, tracker):
     wrapped = RegressionEvaluator()
     evaluator = TrackedEvaluator(wrapped, tracker.start_run(), prefix="train/", row_keys=["id"])

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, against that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from foldbook.plans import curves_sql, evaluation_sql, folds_sql, live_sql, runs_sql, searches_sql
@@ -25,39 +28,44 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "candidate_paired_comparison",
     "metric_history",
     "metric_log_append",
+    "search_param_effects",
+    "search_winner_by_metric",
+    "select_best_from_predictions",
 ]
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, SQL[name])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
-    return expected.num_rows
-
-
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+def folders(data_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, [])
-    return str(folder)
+        write_table(empty_dir / f"{name}.parquet", name, [])
+    return {"ordinary": data_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_ordinary_tables(spark, data_dir, name):
-    assert check(spark, name, data_dir) > 0
+@pytest.fixture(scope="module", params=SQL)
+def job(request) -> str:
+    return request.param
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def results(spark, folders, job) -> dict[str, Future]:
+    """The job's result on each kind of tables. Small jobs leave most cores idle, so they run side by side."""
+    with ThreadPoolExecutor() as pool:
+        return {kind: pool.submit(run_job, spark, job, folder) for kind, folder in folders.items()}
+
 
+def run_job(spark, name: str, data_dir: str) -> pa.Table:
+    return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+
+@pytest.mark.parametrize("kind", ["ordinary", "awkward", "empty"])
+def test_job_equals_its_sql(folders, job, results, kind):
+    result, expected = results[kind].result(), run_sql(folders[kind], SQL[job])
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)
+    assert expected.num_rows > 0 or kind == "empty"
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)
-def test_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
-    check(spark, name, awkward_dir)
+def test_job_equals_its_sql_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
+    assert_same_rows(run_job(spark, name, awkward_dir), run_sql(awkward_dir, SQL[name]))

@@ -136,7 +136,9 @@ def test_successive_halving(spark, examples_dir, tracker):
         for candidate, history in histories.items():
             history.append(rmse(rows, penalties[candidate], FOLDS - {fold}, {fold}))
         kept = sorted(histories, key=lambda candidate: np.mean(histories[candidate]))[: len(histories) // 2]
-        expected += [(fold, c, float(penalties[c]), past[-1], np.mean(past), c in kept) for c, past in histories.items()]
+        for candidate, history in histories.items():
+            scores = (history[-1], np.mean(history), candidate in kept)
+            expected.append((fold, candidate, float(penalties[candidate]), *scores))
         histories = {candidate: histories[candidate] for candidate in kept}
     assert_same_rows(tuning.successive_halving_search(spark, examples_dir, tracker.root), expected)
     assert_same_rows(tracker.runs().groupBy("run_role").count(), [("trial", 8 + 4 + 2), ("refit", 1)])

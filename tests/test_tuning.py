@@ -85,16 +85,17 @@ def test_train_validation_split_equals_spark_mls(rows, tracker):
 
 
 def test_a_search_stores_a_run_per_fold_and_candidate_and_one_tagged_best(rows, tracker, tmp_path):
-    tracking = Tracking(tracker, project="prices", tags=["nightly"], row_keys=["id"])
+    tracking = Tracking(tracker, project="prices", tags=["nightly"], candidate_tags={1: ["loose"]}, row_keys=["id"])
     params = {**pipeline_params(), "collectSubModels": False}
     fitted = TrackedCrossValidator(tracking, numFolds=3, **params).fit(rows)
 
-    trials = [("trial", fold, candidate, ["nightly"], "eval") for fold in range(3) for candidate in range(2)]
-    prefixes = tracker.metric_log.read().where("metric_key LIKE '%/r2'").selectExpr("run_id", "split(metric_key, '/')[0]")
+    tags = [["nightly"], ["nightly", "loose"]]
+    trials = [("trial", fold, candidate, tags[candidate], "eval/r2") for fold in range(3) for candidate in range(2)]
+    keys = tracker.metric_log.read().where("metric_key LIKE '%/r2'").select("run_id", "metric_key")
     runs = tracker.runs().where("status = 'finished' AND project = 'prices'")
     assert_same_rows(
-        runs.select("run_id", "run_role", "fold", "candidate", "tags").join(prefixes, "run_id").drop("run_id"),
-        [*trials, ("refit", None, 1, ["nightly", "best"], "train")],
+        runs.select("run_id", "run_role", "fold", "candidate", "tags").join(keys, "run_id").drop("run_id"),
+        [*trials, ("refit", None, 1, [*tags[1], "best"], "train/r2")],
     )
     config = tracker.config.read().where(F.col("run_id") == fitted.best_run.run_id)
     expected = {"LinearRegression.regParam": "0.01", "PolynomialExpansion.degree": "2"}
