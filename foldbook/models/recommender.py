@@ -1,33 +1,30 @@
 """A recommender whose predictions a ranking evaluation can read, built on Spark ML's implicit ALS.
 
-Feedback rows have a 64-bit ``user_id`` and ``item_id`` and a positive ``strength``.
+Feedback rows have a 64-bit ``user_id`` and ``item_id`` and a positive ``strength``. They are summed per
+user and item before any list is built, so no list outgrows the catalogue however often a user returns.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasRegParam, HasSeed
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldbook import settings
+from foldbook.models.top_items import top_items
 from foldbook.operators.relational import join_lookup
 from foldbook.sources.workspace import materialize
-from foldbook.tuning.trainer import ParamMap, Trainer
-
-# One task scores about this many users against about this many items, a slab of scores at a time.
-USERS_PER_TILE = 8_000
-ITEMS_PER_TILE = 50_000
-_SCORES_PER_SLAB = 2**18
+from foldbook.tuning.trainer import SCORING, Fit, ParamMap, Scoring, Trainer
 
 _PAIRS_PER_ALS_BLOCK = 100_000
 
@@ -54,20 +51,64 @@ def _numbered_usage(feedback: DataFrame, *more_keys: str) -> DataFrame:
     summed = feedback.groupBy("user_id", "item_id", *more_keys).agg(F.sum("strength").alias("strength"))
     buckets = settings.shuffle_partitions(feedback.sparkSession)
     for side in ("user", "item"):
-        bucket = F.pmod(F.hash(f"{side}_id"), F.lit(buckets))
+        bucket = F.pmod(F.xxhash64(f"{side}_id"), F.lit(buckets))
         number = F.row_number().over(Window.partitionBy(bucket).orderBy(f"{side}_id")).cast("long") * buckets + bucket
         numbers = feedback.select(f"{side}_id").distinct().withColumn(f"{side}_number", number)
         summed = join_lookup(summed, materialize(numbers, f"{side}-numbers"), f"{side}_id")
     return materialize(summed, "usage")
 
 
+def _recommend(users: DataFrame, item_factors: DataFrame, usage: DataFrame, count: int) -> DataFrame:
+    """``users``, as ``top_items`` takes them, with a ``prediction`` that is empty if they have seen every item."""
+    user_count, item_count = usage.agg(*map(F.approx_count_distinct, ("user_id", "item_id"))).first()
+    items = usage.select("item_id", F.col("item_number").alias("id")).distinct().join(item_factors, "id")
+    asking = users.select("model", "user_id", "features", "seen")
+    best = top_items(asking, items, count, user_count=user_count, item_count=item_count)
+    return users.join(best, ["model", "user_id"], "left").withColumn("prediction", F.coalesce("prediction", F.array()))
+
+
 class _RecommenderTrainer(Trainer):
-    """Sums and numbers the feedback once for all fits of a search."""
+    """Sums and numbers the feedback once for all fits of a search, and scores all their models in one plan."""
 
     def __init__(
         self, estimator: Estimator, candidates: Sequence[ParamMap], rows: DataFrame, fold_col: str, parallelism: int
     ):
         super().__init__(estimator, candidates, _numbered_usage(rows, fold_col), fold_col, parallelism)
+        self._training_folds: WeakKeyDictionary[Transformer, frozenset[int]] = WeakKeyDictionary()
+
+    @classmethod
+    def can_tune(cls, param_names: set[str]) -> bool:
+        """Models that are scored together give lists of one length."""
+        return "numItems" not in param_names
+
+    def fit(self, fits: Sequence[Fit]) -> list[Transformer]:
+        models = super().fit(fits)
+        self._training_folds.update((model, fit.folds) for model, fit in zip(models, fits))
+        return models
+
+    def predict(self, scorings: Sequence[Scoring]) -> DataFrame:
+        def listed(folds: Iterable[int]) -> Column:
+            return F.lit(sorted(folds)).cast("array<int>")
+
+        def items_in(folds: str) -> Column:
+            return F.expr(f"array_distinct(filter(history, use -> array_contains({folds}, use.fold)).item_id)")
+
+        user_factors, item_factors = [], []
+        for position, (model, folds, params) in enumerate(scorings):
+            hidden = self._training_folds[model] if model.extractParamMap(params)[model.excludeSeen] else ()
+            request = {"model": F.lit(position), "scored_folds": listed(folds), "hidden_folds": listed(hidden)}
+            user_factors.append(model.als.userFactors.withColumns(request))
+            item_factors.append(model.als.itemFactors.withColumn("model", F.lit(position)))
+        users = (
+            self.rows.groupBy("user_id", F.col("user_number").alias("id"))
+            .agg(F.collect_list(F.struct("item_id", F.col(self.fold_col).alias("fold"))).alias("history"))
+            .join(reduce(DataFrame.union, user_factors), "id")
+            .withColumns({"label": items_in("scored_folds"), "seen": items_in("hidden_folds")})
+            .where("array_size(label) > 0")
+        )
+        count = self.estimator.getOrDefault("numItems")
+        recommended = _recommend(users, reduce(DataFrame.union, item_factors), self.rows, count)
+        return recommended.select("user_id", "label", "prediction", F.col("model").alias(SCORING))
 
 
 class Recommender(_RecommenderParams, Estimator):
@@ -76,9 +117,8 @@ class Recommender(_RecommenderParams, Estimator):
     trainer_class = _RecommenderTrainer
 
     def _fit(self, dataset: DataFrame) -> RecommenderModel:
-        spark = dataset.sparkSession
         usage = dataset if "user_number" in dataset.columns else _numbered_usage(dataset)
-        blocks = min(math.ceil(usage.count() / _PAIRS_PER_ALS_BLOCK), settings.shuffle_partitions(spark))
+        blocks = min(math.ceil(usage.count() / _PAIRS_PER_ALS_BLOCK), settings.shuffle_partitions(usage.sparkSession))
         als = ALS(
             userCol="user_number",
             itemCol="item_number",
@@ -106,6 +146,20 @@ class RecommenderModel(_RecommenderParams, Model, MLReadable, MLWritable):
         super().__init__()
         self.als, self.usage = als, usage
 
+    def recommend(self) -> DataFrame:
+        """The best items of every training user, as ``(user_id, prediction)``."""
+        seen = F.collect_set("item_id") if self.getOrDefault(self.excludeSeen) else F.array().cast("array<bigint>")
+        user_factors, item_factors = (
+            factors.withColumn("model", F.lit(0)) for factors in (self.als.userFactors, self.als.itemFactors)
+        )
+        histories = self.usage.groupBy("user_id", F.col("user_number").alias("id")).agg(seen.alias("seen"))
+        users, count = histories.join(user_factors, "id"), self.getOrDefault(self.numItems)
+        return _recommend(users, item_factors, self.usage, count).select("user_id", "prediction")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        wanted = dataset.select("user_id", "item_id").distinct().groupBy("user_id")
+        return wanted.agg(F.collect_list("item_id").alias("label")).join(self.recommend(), "user_id")
+
     def write(self) -> MLWriter:
         """A writer of the parameters, the factors and the training usage."""
         return _RecommenderWriter(self)
@@ -115,42 +169,6 @@ class RecommenderModel(_RecommenderParams, Model, MLReadable, MLWritable):
         """A reader of what ``write`` saved."""
         return _RecommenderReader()
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        # Pairs are made distinct first, so no list outgrows the catalogue however often a user returns.
-        wanted = dataset.select("user_id", "item_id").distinct().groupBy("user_id")
-        return wanted.agg(F.collect_list("item_id").alias("label")).join(self.recommend(), "user_id")
-
-    def recommend(self) -> DataFrame:
-        """The exact best items of every training user, ties going to the lowest ``item_id``.
-
-        Users and items are cut into tiles of bounded size. A task multiplies the factors of one tile
-        and keeps each user's best few, so no table of user-item pairs exists and nothing is broadcast.
-        """
-        seen = F.collect_set("item_id") if self.getOrDefault(self.excludeSeen) else F.array().cast("array<bigint>")
-        users = self.usage.groupBy("user_id", F.col("user_number").alias("id")).agg(seen.alias("seen"))
-        items = self.usage.select("item_id", F.col("item_number").alias("id")).distinct()
-        user_count, item_count = self.usage.agg(*map(F.approx_count_distinct, ("user_id", "item_id"))).first()
-        tiles = {"user": math.ceil(user_count / USERS_PER_TILE), "item": math.ceil(item_count / ITEMS_PER_TILE)}
-        tasks = min(math.prod(tiles.values()), 8 * settings.shuffle_partitions(self.usage.sparkSession))
-
-        def tiled(rows: DataFrame, factors: DataFrame, own: str, other: str):
-            placed = rows.join(factors, "id").selectExpr(
-                "* EXCEPT (id)",
-                f"int(pmod(xxhash64({own}_id), {tiles[own]})) AS {own}_tile",
-                f"explode(sequence(0, {tiles[other] - 1})) AS {other}_tile",
-            )
-            # Tiles are small but costly, so they must not be merged into few tasks by their size.
-            return placed.repartition(tasks, "user_tile", "item_tile").groupBy("user_tile", "item_tile")
-
-        count = self.getOrDefault(self.numItems)
-        best = (
-            tiled(users, self.als.userFactors, "user", "item")
-            .cogroup(tiled(items, self.als.itemFactors, "item", "user"))
-            .applyInArrow(_best_in_tile(count), "user_id bigint, item_id bigint, score float")
-        )
-        ranked = "sort_array(collect_list(IF(score > float('-inf'), struct(-score AS loss, item_id), NULL)))"
-        return best.groupBy("user_id").agg(F.expr(f"slice({ranked}.item_id, 1, {count}) AS prediction"))
-
 
 class _RecommenderWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
@@ -165,35 +183,3 @@ class _RecommenderReader(MLReader):
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
         DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model
-
-
-def _best_in_tile(count: int):
-    """The function that finds each user's ``count`` best unseen items in a tile; a score of -inf marks none."""
-    scores_per_slab = _SCORES_PER_SLAB
-
-    def best_in_tile(users: pa.Table, items: pa.Table) -> pa.Table:
-        def factors(table: pa.Table) -> np.ndarray:
-            return table["features"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-
-        items = items.sort_by("item_id")
-        item_ids, keep = items["item_id"].to_numpy(), min(count, items.num_rows)
-        chosen = np.empty((users.num_rows, keep), np.int64)
-        chosen_scores = np.empty((users.num_rows, keep), np.float32)
-        if chosen.size:
-            item_factors, slab_users = factors(items).T, max(1, scores_per_slab // items.num_rows)
-            for start in range(0, users.num_rows, slab_users):
-                slab = users.slice(start, slab_users)
-                scores, rows = factors(slab) @ item_factors, np.arange(slab.num_rows)
-                seen = slab["seen"].combine_chunks()
-                seen_ids, seen_by = seen.flatten().to_numpy(), seen.value_parent_indices().to_numpy()
-                places = np.searchsorted(item_ids, seen_ids) % len(item_ids)
-                in_tile = item_ids[places] == seen_ids
-                scores[seen_by[in_tile], places[in_tile]] = -np.inf
-                for place in range(keep):
-                    best = scores.argmax(axis=1)
-                    chosen[start + rows, place], chosen_scores[start + rows, place] = item_ids[best], scores[rows, best]
-                    scores[rows, best] = -np.inf
-        user_ids = users["user_id"].to_numpy().astype(np.int64).repeat(keep)
-        return pa.table({"user_id": user_ids, "item_id": chosen.ravel(), "score": chosen_scores.ravel()})
-
-    return best_in_tile

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MIN_BLOCK_ROWS = "spark.foldbook.minBlockRows"
 MAX_BROADCAST_BYTES = "spark.foldbook.maxBroadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def min_block_rows(spark: SparkSession) -> int:
@@ -18,10 +19,21 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(2**27)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Partitions of a shuffle before adaptive execution merges small ones."""
+    """Partitions of a shuffle before adaptive execution merges small ones.
+
+    On one machine, Spark's default is replaced by the number of cores.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = initial or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def fair_share(spark: SparkSession, row_count: int) -> int:

@@ -102,7 +102,8 @@ class LogTable(StoredTable):
         folders = completed_folders(spark, path)
         if not folders:
             raise KeyError(f"no table is stored at {path}")
-        return cls(spark, path, spark.read.parquet(f"{path}/{folders[0]}").drop(_LOAD_NUMBER).schema)
+        first_load = spark.read.parquet(literal_pattern(f"{path}/{folders[0]}"))
+        return cls(spark, path, first_load.drop(_LOAD_NUMBER).schema)
 
     def read(self) -> DataFrame:
         """All stored rows."""

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldbook import settings
+
 # A task with fewer rows than this spends more time being scheduled than working.
 _MIN_TASK_ROWS = 25_000
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not settings.is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
             folder = f"file://{tempfile.mkdtemp(prefix='foldbook-')}"
         if context.getCheckpointDir() is None:
@@ -64,6 +66,8 @@ def spread(rows: DataFrame, sharing: int = 1) -> DataFrame:
 
     ``sharing`` is the number of such jobs that run side by side. A table with a split per core is not shuffled.
     """
-    cores, splits = rows.sparkSession.sparkContext.defaultParallelism // sharing, rows.rdd.getNumPartitions()
-    tasks = min(cores, rows.count() // _MIN_TASK_ROWS) if cores > splits else splits
+    cores = rows.sparkSession.sparkContext.defaultParallelism // sharing
+    if cores <= 1 or cores <= (splits := rows.rdd.getNumPartitions()):
+        return rows
+    tasks = min(cores, rows.count() // _MIN_TASK_ROWS)
     return rows.repartition(tasks) if tasks > splits else rows

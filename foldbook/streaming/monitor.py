@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foldbook import settings
+
 # No row is ever too late for a monitor, so state never expires and has to live outside the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,9 +26,10 @@ _starting = threading.Lock()
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the user has not chosen, for as long as a query takes to copy them."""
     with _starting:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        defaults = {**_STATE_DEFAULTS, settings.SHUFFLE_PARTITIONS: settings.shuffle_partitions(spark)}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

@@ -12,8 +12,9 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from foldbook import Evaluation, load_model, log_model
-from foldbook.models import boosting, recommender
+from foldbook.models import boosting, recommender, top_items
 from foldbook.models.linear import LogisticClassifier, RidgeRegressor, SoftmaxClassifier
+from foldbook.tuning.trainer import Fit, Scoring, Trainer, trainer_for
 from tests.helpers import assert_same_rows, frame
 
 FEATURES = ["a", "b", "c"]
@@ -116,17 +117,32 @@ def test_early_stopping_hands_back_the_model_of_the_best_step(examples, tracker,
     )
 
 
-@pytest.mark.parametrize("exclude_seen", [True, False])
-def test_tiled_recommendations_equal_scoring_every_item(spark, tracker, monkeypatch, exclude_seen):
-    monkeypatch.setattr(recommender, "USERS_PER_TILE", 7)
-    monkeypatch.setattr(recommender, "ITEMS_PER_TILE", 5)
+@pytest.fixture(scope="module")
+def feedback(spark):
+    """Every pair comes twice. The first user has seen all items in every fold, the second all items but one."""
     draw, users, items = np.random.default_rng(2), range(2**40, 2**40 + 20), range(-3, 11)
-    # The first user has seen all items but one, and every pair comes twice.
-    pairs = [pair for pair in itertools.product(users[1:], items) if draw.random() < 0.3]
-    pairs += [(users[0], item) for item in items[1:]]
-    feedback = frame(
-        spark, "user_id bigint, item_id bigint, strength double", *[(*pair, draw.uniform(1, 3)) for pair in 2 * pairs]
-    )
+    pairs = [pair for pair in itertools.product(users[2:], items) if draw.random() < 0.3]
+    pairs += [(users[1], item) for item in items[1:]]
+    uses = [(*pair, draw.integers(2)) for pair in 2 * pairs] + list(itertools.product(users[:1], items, (0, 1)))
+    rows = [(*use, draw.uniform(1, 3)) for use in [*uses, (7, items[0], 1)]]
+    return frame(spark, "user_id bigint, item_id bigint, fold int, strength double", *rows)
+
+
+def test_scoring_recommenders_together_equals_scoring_each_alone(feedback):
+    estimator = recommender.Recommender(factors=3, maxIter=2, numItems=4)
+    trainer, zero, one = trainer_for(estimator, [{}], feedback, parallelism=2), frozenset({0}), frozenset({1})
+    first, second = trainer.fit([Fit(0, zero), Fit(0, one)])
+    scorings = [Scoring(first, one), Scoring(second, one, {estimator.excludeSeen: False})]
+    together, alone = trainer.predict(scorings), Trainer.predict(trainer, scorings)
+    assert_same_rows(*(rows.withColumn("label", F.sort_array("label")) for rows in (together, alone)))
+
+
+@pytest.mark.parametrize("exclude_seen", [True, False])
+def test_tiled_recommendations_equal_scoring_every_item(feedback, tracker, monkeypatch, exclude_seen):
+    monkeypatch.setattr(top_items, "USERS_PER_TILE", 7)
+    monkeypatch.setattr(top_items, "ITEMS_PER_TILE", 5)
+    monkeypatch.setattr(top_items, "_SCORES_PER_SLAB", 12)
+    pairs = set(feedback.select("user_id", "item_id").collect())
     run = tracker.start_run()
     log_model(run, recommender.Recommender(factors=3, maxIter=2, numItems=4, excludeSeen=exclude_seen).fit(feedback))
     model = load_model(run)
