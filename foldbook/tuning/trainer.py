@@ -105,7 +105,7 @@ class Trainer:
         shared, tuned = _split_pipeline(self.estimator, self.candidates)
         if not shared:
             return self._fit_each(self.estimator, candidates, rows, sharing)
-        prepared = Pipeline(stages=shared).fit(rows)
+        prepared = Pipeline(stages=shared).copy().fit(rows)
         is_lone = len(tuned) == 1 and isinstance(tuned[0], Estimator)
         rest = tuned[0] if is_lone else Pipeline(stages=tuned)
         models = self._fit_each(rest, candidates, prepared.transform(rows), sharing)

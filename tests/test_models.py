@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldbook import Evaluation, load_model, log_model
 from foldbook.models import boosting, recommender, top_items
+from foldbook.models.features import feature_stages
 from foldbook.models.linear import LogisticClassifier, RidgeRegressor, SoftmaxClassifier
 from foldbook.tuning.trainer import Fit, Scoring, Trainer, trainer_for
 from tests.helpers import assert_same_rows, frame
@@ -79,6 +81,18 @@ def test_unusable_training_rows_are_refused(examples):
         LogisticClassifier(labelCol="kind").fit(examples)
 
 
+def test_features_stay_narrow_and_finite_whatever_the_rows_hold(spark):
+    channel = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN '' WHEN 2 THEN 'null' ELSE string(id) END AS channel"
+    training = spark.range(1000).selectExpr(channel, "IF(id < 10, double('inf'), id % 2) AS x")
+    fitted = Pipeline(stages=feature_stages(["x"], "channel", fill_gaps=True)).fit(training)
+
+    rows = frame(spark, "channel string, x double", (None, 0.5), ("", None), ("null", math.nan), ("new", -math.inf))
+    vectors = np.array([row.features.toArray() for row in fitted.transform(rows).collect()])
+    assert vectors.shape == (4, 1 + 32)
+    assert vectors[:, 0] == pytest.approx(vectors[0, 0])
+    assert len(np.unique(vectors[:, 1:], axis=0)) == 4 and not vectors[3, 1:].any()
+
+
 def test_regression_curves_equal_the_errors_of_shorter_fits(examples):
     trees = GBTRegressor(labelCol="amount", maxIter=3, maxDepth=2, seed=1)
     model, shorter = trees.fit(examples), trees.fit(examples, {trees.maxIter: 2})
