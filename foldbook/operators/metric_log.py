@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.functions.metric_keys import EVAL_PREFIX, LOWER_IS_BETTER, key_parts
@@ -16,9 +16,9 @@ SERIES = ("run_id", "metric_key")
 _CLASS_F1_METRICS = ("fMeasureByLabel", "f1MeasureByLabel")
 
 
-def _logged_values() -> Column:
-    """Counts a series' values without their copies. Points logged in one call share their ``seq``."""
-    return F.expr("count(DISTINCT seq, coalesce(step, -1)) AS value_count")
+def _without_copies(metric_log: DataFrame, *columns: str) -> DataFrame:
+    """Each logged value once. Points that were logged in one call share their ``seq``, and differ in ``step``."""
+    return metric_log.select(*SERIES, "seq", "step", *columns).distinct()
 
 
 def latest_values(metric_log: DataFrame) -> DataFrame:
@@ -30,20 +30,22 @@ def run_summary(metric_log: DataFrame) -> DataFrame:
     """Per run and key: the latest value and step, the finite extremes, and the number of values."""
     finite_value = F.when(is_finite("metric_value"), F.col("metric_value"))
     last = F.max(F.struct("seq", "step", "metric_value"))
-    return metric_log.groupBy(*SERIES).agg(
+    series = _without_copies(metric_log, "metric_value").groupBy(*SERIES)
+    return series.agg(
         last["metric_value"].alias("latest_value"),
         last["step"].alias("latest_step"),
         F.min(finite_value).alias("min_value"),
         F.max(finite_value).alias("max_value"),
-        _logged_values(),
+        F.count("*").alias("value_count"),
     )
 
 
 def key_catalog(metric_log: DataFrame) -> DataFrame:
     """Every key taken apart, with its direction and how many runs and values use it."""
     usage = (
-        metric_log.groupBy(*SERIES)
-        .agg(_logged_values())
+        _without_copies(metric_log)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("value_count"))
         .groupBy("metric_key")
         .agg(F.count("*").alias("run_count"), F.sum("value_count").alias("value_count"))
     )

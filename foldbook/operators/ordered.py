@@ -63,11 +63,12 @@ def accumulate(
     includes the row itself, and ``c_total`` over the group. Those not used are never computed.
 
     Choosing the cuts reads the keys and the order once. Where ``rows`` is the result of a shuffle,
-    pass the rows that it was made from as ``source``, so that the shuffle is not repeated.
+    pass the rows that it was made from as ``source``, so that the shuffle is not repeated. The
+    blocks and their summaries share that shuffle as long as all its values that are used are in ``reducers``.
     """
     ordered = rows.withColumn("_order", order)
     cuts = _choose_cuts(ordered if source is None else source.withColumn("_order", order), keys)
-    scanned = _scan_blocks(_with_block(ordered, keys, cuts), keys, reducers) if cuts else _scan(ordered, keys, reducers)
+    scanned = _scan_blocks(ordered, keys, reducers, cuts) if cuts else _scan(ordered, keys, reducers)
     so_far = {f"{name}_so_far": reducer.merge(f"{name}_before", name) for name, reducer in reducers.items()}
     return scanned.withColumns(so_far).drop("_order")
 
@@ -93,11 +94,14 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     )
 
 
-def _with_block(rows: DataFrame, keys: Sequence[str], cuts: list[Row]) -> DataFrame:
-    """Add ``_block``: the number of its group's cuts that a row has reached, null in uncut groups."""
+def _with_block(rows: DataFrame, keys: Sequence[str], cuts: list[Row], *, keep_uncut: bool) -> DataFrame:
+    """Add ``_block``: the number of its group's cuts that a row has reached, null in uncut groups.
+
+    Never filter on ``_block``. Spark would push the filter through the search, doubling its size at each step.
+    """
     schema = f"_group bigint, _cuts array<{dict(rows.dtypes)['_order']}>, _block int"
     table = local_rows(rows.sparkSession, [{**cut.asDict(), "_block": 0} for cut in cuts], schema)
-    located = rows.join(F.broadcast(table), _group_hash(keys) == F.col("_group"), "left")
+    located = rows.join(F.broadcast(table), _group_hash(keys) == F.col("_group"), "left" if keep_uncut else "inner")
     # A binary search, spelled out step by step so that it stays inside generated code.
     for bit in reversed(range(max(len(cut["_cuts"]) for cut in cuts).bit_length())):
         advance = f"_block + IF(get(_cuts, _block + {2**bit - 1}) <= _order, {2**bit}, 0)"
@@ -120,10 +124,10 @@ def _scan(rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer])
     )
 
 
-def _scan_blocks(blocked: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer]) -> DataFrame:
+def _scan_blocks(rows: DataFrame, keys: Sequence[str], reducers: Mapping[str, Reducer], cuts: list[Row]) -> DataFrame:
     block_keys = [*keys, "_block"]
     summaries = (
-        blocked.where("_block IS NOT NULL")
+        _with_block(rows, keys, cuts, keep_uncut=False)
         .groupBy(*block_keys)
         .agg(*[reducer.aggregate(name).alias(name) for name, reducer in reducers.items()])
         .withColumn("_order", F.col("_block"))
@@ -135,5 +139,6 @@ def _scan_blocks(blocked: DataFrame, keys: Sequence[str], reducers: Mapping[str,
     for name, reducer in reducers.items():
         merged[f"{name}_before"] = reducer.merge(f"_{name}_before", f"{name}_before")
         merged[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
-    joined = join_null_safe(_scan(blocked, block_keys, reducers), F.broadcast(carries), block_keys, "left")
+    within = _scan(_with_block(rows, keys, cuts, keep_uncut=True), block_keys, reducers)
+    joined = join_null_safe(within, F.broadcast(carries), block_keys, "left")
     return joined.withColumns(merged).drop("_block", *carried.values())

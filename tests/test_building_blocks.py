@@ -5,6 +5,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from foldbook import settings
 from foldbook.concurrency import together
 from foldbook.operators import relational
 from foldbook.operators.ordered import LAST, MAX, MIN, SUM, accumulate
@@ -49,6 +50,13 @@ def test_running_aggregates_in_blocks_equal_a_plain_window(skewed, as_if_huge, k
     assert largest_task(in_blocks) < ROWS / 3
 
 
+def test_a_group_can_be_cut_as_finely_as_a_large_cluster_needs(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(settings, "shuffle_partitions", lambda _: 20_000)
+    rows = spark.range(70_000).withColumn("one", F.lit(1))
+    counted = accumulate(rows, [], F.col("id"), {"one": SUM}).where("one_so_far = id + 1 AND one_total = 70000")
+    assert counted.count() == 70_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_joined_with_the_hot_key_spread(spark, skewed, as_if_huge, how):
     lookup = frame(spark, "key string, owner int", ("hot", 1), ("3", 2), ("unused", 3))

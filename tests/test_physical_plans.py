@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from foldbook.operators.metrics import binary
 from foldbook.plans.catalog import JOBS
+from foldbook.sources.tables import read_table
 from tests.helpers import final_plan
 
 
@@ -37,5 +39,11 @@ def test_the_wanted_keys_reach_the_scan_of_the_metric_log(plan_of, name):
     assert re.search(r"PushedFilters: \[.*In\(metric_key", plan_of(name))
 
 
+@pytest.mark.parametrize("report", [binary.areas, binary.curve_points, binary.best_threshold, binary.binned_curve])
+def test_the_blocks_of_a_split_curve_and_their_summaries_share_one_scan(spark, small_dir, as_if_huge, report):
+    plan = final_plan(report(read_table(spark, small_dir, "binary_preds"), ["run_id"]))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_each_task_passes_on_only_the_top_of_a_leaderboard(plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of("run_leaderboard"))
