@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -65,6 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except TypeError as error:
         parser.error(f"{arguments.job} {error}; it is used as\n{_describe(arguments.job, job)}")
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("foldbook").setLevel(logging.INFO)
     result = job(build_session(arguments.master), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

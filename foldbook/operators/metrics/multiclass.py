@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldbook.functions.metric_keys import ROW_COUNT
-from foldbook.functions.numbers import is_finite
+from foldbook.functions.numbers import all_finite, is_finite
 from foldbook.operators.metrics import binary
 from foldbook.operators.metrics.common import class_metric_rows, first_fault, valid_weighted
 
@@ -84,9 +84,14 @@ def class_totals(predictions: DataFrame, by: Sequence[str], row_loss: Column | N
     )
 
 
+def _chance_of(class_col: str) -> Column:
+    """A row's probability for the class in a column, null if its list has no such element."""
+    return F.expr(f"get(probability, IF({class_col} = rint({class_col}), try_cast({class_col} AS int), NULL))")
+
+
 def _log_loss(eps: float) -> Column:
     """The loss of one row, null if its list holds no finite probability for its label."""
-    chance = F.expr("get(probability, IF(label = rint(label), try_cast(label AS int), NULL))")
+    chance = _chance_of("label")
     return F.when(is_finite(chance), -F.log(F.greatest(F.least(chance, F.lit(1 - eps)), F.lit(eps))))
 
 
@@ -179,6 +184,48 @@ def trend(predictions: DataFrame, by: Sequence[str], period: str) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Accuracy against confidence, the probability of the predicted class, in equal bins from 0 to 1.
+
+    ``calibration_error`` is the group's mean distance between the two, by the bins' weight.
+    """
+    binned = (
+        valid_weighted(predictions, verdict())
+        .withColumn("confidence", _chance_of("prediction"))
+        .where("confidence BETWEEN 0 AND 1")
+        .groupBy(*by, F.expr(f"least(int(confidence * {bins}), {bins - 1}) AS bin"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("sum(weight) AS weight_sum"),
+            F.expr("sum(weight * confidence) / sum(weight) AS confidence"),
+            F.expr("sum(IF(label = prediction, weight, 0)) / sum(weight) AS accuracy"),
+        )
+    )
+    group, distance = Window.partitionBy(*by), F.expr("weight_sum * abs(accuracy - confidence)")
+    return binned.withColumn("calibration_error", F.sum(distance).over(group) / F.sum("weight_sum").over(group))
+
+
+def top_k_accuracy(predictions: DataFrame, by: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
+    """Per group and ``k``, the weighted share of rows whose label is among the ``k`` likeliest classes.
+
+    Rows need a finite ``probability`` list. A label that ties with other classes counts by its chance
+    of being drawn among them, and a label outside the list is a miss.
+    """
+    placed = (
+        valid_weighted(predictions, verdict())
+        .where(all_finite("probability"))
+        .withColumn("chance", _chance_of("label"))
+        .withColumn("likelier", F.expr("array_position(sort_array(probability, false), chance) - 1"))
+        .withColumn("tied", F.expr("array_size(probability) - array_size(array_remove(probability, chance))"))
+    )
+
+    def result(k: int) -> Column:
+        credit = f"coalesce(least(greatest({k} - likelier, 0), tied) / tied, 0)"
+        return F.expr(f"struct({k} AS k, count(*) AS row_count, sum(weight * {credit}) / sum(weight) AS accuracy)")
+
+    return placed.groupBy(*by).agg(F.array(*map(result, cutoffs)).alias("results")).select(*by, F.inline("results"))
+
+
 def one_vs_rest_areas(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The binary areas of each ``class_index`` against all others, scored by its probability."""
     contests = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from foldbook import settings
 from foldbook.sources.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 _NUMBERS_PER_RANGE = 4096
 _MAX_LISTED_VALUES = 1000
 _SLICES_PER_TASK = 8
@@ -67,6 +70,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= settings.max_broadcast_bytes(facts.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
+    _log.info("the lookup by %s measures %d bytes, so it is shuffled rather than broadcast", key, size)
     return materialize(join_salted(facts, lookup, key, how), "joined")
 
 

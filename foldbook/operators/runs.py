@@ -59,16 +59,40 @@ def run_records(events: DataFrame) -> DataFrame:
     return records.select("run_id", "state.*", "last_seq", "started_at", "event_count")
 
 
+def _lifetimes(events: DataFrame) -> DataFrame:
+    """Per run: its ``state``, when it started and first closed, and in which order it was opened and closed."""
+    opening, closing = f"IF(status = '{RUNNING}', seq, NULL)", f"IF(status = '{RUNNING}', NULL, seq)"
+    return events.groupBy("run_id").agg(
+        F.expr("max_by(struct(project, search_id, status), seq) AS state"),
+        F.expr("min_by(logged_at, seq) AS started_at"),
+        F.expr(f"min_by(logged_at, {closing}) AS closed_at"),
+        F.expr(f"min({closing}) = min(seq) AS starts_closed"),
+        F.expr(f"min({closing}) < max({opening}) AS was_reopened"),
+    )
+
+
+def lifecycle_issues(events: DataFrame) -> DataFrame:
+    """One row per run and ``issue``: each way in which it was not opened once and then closed."""
+    issues = {
+        "left_open": f"state.status = '{RUNNING}'",
+        "opening_missing": "starts_closed",
+        "reopened": "was_reopened",
+        "closed_before_start": "closed_at < started_at",
+    }
+    found = F.array(*[F.when(F.expr(applies), issue) for issue, applies in issues.items()])
+    return (
+        _lifetimes(events)
+        .select("run_id", "state.project", "state.status", "started_at", F.explode(found).alias("issue"))
+        .where("issue IS NOT NULL")
+    )
+
+
 def project_activity(events: DataFrame) -> DataFrame:
     """Per project and UTC start date: runs by outcome, searches, and the seconds until runs first closed.
 
     Writers' clocks can be off, so a run that seems to close before it starts counts 0 seconds.
     """
-    runs = events.groupBy("run_id").agg(
-        F.expr("max_by(struct(project, search_id, status), seq) AS state"),
-        F.expr("min_by(logged_at, seq) AS started_at"),
-        F.expr(f"min_by(logged_at, IF(status = '{RUNNING}', NULL, seq)) AS closed_at"),
-    )
+    runs = _lifetimes(events)
     return runs.groupBy(F.expr("state.project AS project"), utc_date("started_at").alias("started_on")).agg(
         F.expr("count(*) AS run_count"),
         *[F.expr(f"count_if(state.status = '{status}') AS {status}_runs") for status in (FINISHED, FAILED, RUNNING)],

@@ -165,6 +165,26 @@ def best_candidates(searches: DataFrame, events: DataFrame, metric_log: DataFram
     return directed.join(winners, "search_id", "left").fillna({"complete_candidates": 0})
 
 
+def close_candidates(searches: DataFrame, events: DataFrame, metric_log: DataFrame) -> DataFrame:
+    """Each search's winner, and the candidates whose ``shortfall`` is within one standard error of its mean."""
+    candidates = materialize(_complete_candidates(metric_matrix(searches, events, metric_log)), "candidates")
+    winners = _winners(candidates, ["search_id", "num_folds"]).selectExpr(
+        "search_id",
+        "best_candidate",
+        "avg_metric AS best_metric",
+        "std_metric / sqrt(greatest(num_folds - 1, 1)) AS standard_error",
+    )
+    compared = join_lookup(candidates, winners, "search_id").selectExpr(
+        "search_id",
+        "candidate",
+        "candidate = best_candidate AS is_best",
+        "avg_metric",
+        "abs(avg_metric - best_metric) AS shortfall",
+        "standard_error",
+    )
+    return compared.where(f"round(shortfall - standard_error, {COMPARED_DECIMALS}) <= 0")
+
+
 def rank_candidates(cells: DataFrame) -> DataFrame:
     """Fold statistics of every candidate, marking the complete ones and the best of those.
 

@@ -175,6 +175,16 @@ def multiclass_one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.select(*RUN, "class_index", "positive_weight", "negative_weight", "area_under_roc")
 
 
+def multiclass_calibration(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """Whether each multiclass run is right as often as its probabilities claim, by bins of confidence."""
+    return multiclass.calibration(_predictions(spark, data_dir, "multiclass"), RUN, bins)
+
+
+def multiclass_top_k_accuracy(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """How often each multiclass run has the true class among its few likeliest ones."""
+    return multiclass.top_k_accuracy(_predictions(spark, data_dir, "multiclass"), RUN, cutoffs)
+
+
 def multiclass_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multiclass run day by day against its own past, to see a deployed model decay."""
     dated = _predictions(spark, data_dir, "multiclass").withColumn("scored_on", utc_date("scored_at"))

@@ -260,6 +260,25 @@ MULTICLASS_ONE_VS_REST_AUC = f"""
 SELECT run_id, class_index, positive_weight, negative_weight, area_under_roc
 FROM ({curve_areas(_ONE_VS_REST_ROWS, "run_id, class_index")})"""
 
+MULTICLASS_CALIBRATION = f"""
+SELECT *, sum(weight_sum * abs(accuracy - confidence)) OVER run / sum(weight_sum) OVER run AS calibration_error
+FROM (
+    SELECT run_id, least(floor(chance * 10), 9)::INT AS bin, count(*) AS row_count, sum(w) AS weight_sum,
+        weighted_avg(chance, w) AS confidence, weighted_avg((label = prediction)::INT, w) AS accuracy
+    FROM ({MULTICLASS_ROWS}), unnest(probability) WITH ORDINALITY AS chances(chance, place)
+    WHERE place - 1 = prediction AND chance BETWEEN 0 AND 1 GROUP BY run_id, bin
+) WINDOW run AS (PARTITION BY run_id)"""
+
+MULTICLASS_TOP_K_ACCURACY = f"""
+SELECT run_id, k, count(*) AS row_count,
+    weighted_avg(coalesce(list_avg([(place <= k)::INT FOR place IN places]), 0), w) AS accuracy
+FROM (
+    SELECT run_id, w, list_filter(probability, lambda p, n: n - 1 = label)[1] AS chance,
+        list_reverse_sort(probability) AS ranked,
+        [n FOR n IN generate_series(1, len(ranked)) IF ranked[n] = chance] AS places, unnest([1, 3, 5]) AS k
+    FROM ({MULTICLASS_ROWS}) WHERE len([p FOR p IN probability IF isfinite(p)]) = len(probability)
+) GROUP BY run_id, k"""
+
 SCORED_ON = "make_timestamp(epoch_us(scored_at))::DATE"
 
 MULTICLASS_BY_DAY = f"""

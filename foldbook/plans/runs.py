@@ -90,3 +90,8 @@ def run_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's runs per day by outcome, with the time they took."""
     return runs.project_activity(read_table(spark, data_dir, "run_events"))
+
+
+def run_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that were left open, opened again or logged incompletely, whose results deserve a second look."""
+    return runs.lifecycle_issues(read_table(spark, data_dir, "run_events"))

@@ -114,3 +114,16 @@ FROM ({RUN_STATES}) JOIN (
         arg_min(epoch_us(logged_at), seq) FILTER (status <> 'running') AS closed
     FROM run_events GROUP BY run_id
 ) USING (run_id) GROUP BY ALL"""
+
+RUN_LIFECYCLE_AUDIT = f"""
+WITH lives AS (
+    SELECT run_id, string_agg(if(status = 'running', 'o', 'c'), '' ORDER BY seq) AS life,
+        list(logged_at ORDER BY seq) AS times
+    FROM run_events GROUP BY run_id
+), issues AS (
+    SELECT *, 'left_open' AS issue FROM lives WHERE life LIKE '%o'
+    UNION ALL SELECT *, 'opening_missing' FROM lives WHERE life LIKE 'c%'
+    UNION ALL SELECT *, 'reopened' FROM lives WHERE life LIKE '%co%'
+    UNION ALL SELECT *, 'closed_before_start' FROM lives WHERE times[strpos(life, 'c')] < times[1]
+)
+SELECT run_id, project, status, times[1] AS started_at, issue FROM issues JOIN ({RUN_STATES}) USING (run_id)"""

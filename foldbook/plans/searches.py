@@ -47,6 +47,11 @@ def cv_select_best(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return winners.drop("project")
 
 
+def search_close_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates that the folds cannot tell from each search's winner, of which a cheaper one may do."""
+    return searches.close_candidates(*read_tables(spark, data_dir, *LOGGED_SEARCHES))
+
+
 def search_param_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each choice on each grid axis did to a search's metric, over the other axes."""
     return searches.param_effects(*read_tables(spark, data_dir, *LOGGED_SEARCHES))

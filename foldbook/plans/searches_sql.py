@@ -28,7 +28,8 @@ _CELLS = f"""
 
 _COMPLETE_CANDIDATES = f"""
     SELECT search_id, candidate, c.metric_name, c.metric_name = s.metric_name AS is_own,
-        list_avg(list_sort(list(metric_value))) AS avg_metric, stddev_pop(metric_value) AS std_metric
+        list_avg(list_sort(list(metric_value))) AS avg_metric, stddev_pop(metric_value) AS std_metric,
+        coalesce(stddev_samp(metric_value) / sqrt(count(*)), 0) AS standard_error
     FROM ({_CELLS}) c JOIN searches s USING (search_id)
     WHERE fold >= 0 AND fold < num_folds AND isfinite(metric_value)
     GROUP BY ALL HAVING count(*) = max(num_folds)"""
@@ -67,6 +68,12 @@ SELECT search_id, {_LARGER_BETTER} AS larger_better, coalesce(complete_candidate
     candidate AS best_candidate, avg_metric, std_metric
 FROM searches LEFT JOIN ({_WINNERS}) USING (search_id, metric_name)"""
 
+SEARCH_CLOSE_CANDIDATES = f"""
+SELECT search_id, c.candidate, c.candidate = w.candidate AS is_best, c.avg_metric,
+    abs(c.avg_metric - w.avg_metric) AS shortfall, w.standard_error
+FROM ({_COMPLETE_CANDIDATES}) c JOIN ({_WINNERS}) w USING (search_id, metric_name)
+WHERE w.is_own AND round(shortfall - w.standard_error, 9) <= 0"""
+
 SEARCH_PARAM_EFFECTS = f"""
 SELECT search_id, axis_index, choice_index, param, setting, count(*) AS candidate_count,
     avg(avg_metric) AS avg_score, min(avg_metric) AS min_score, max(avg_metric) AS max_score

@@ -9,6 +9,7 @@ expects one writing application at a time.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from foldbook.operators.relational import join_null_safe, latest
 from foldbook.sources.files import completed_folders, literal_pattern
 from foldbook.sources.tables import local_rows, parse_schema
 
+_log = logging.getLogger(__name__)
+
 _LOAD_NUMBER = "load_number"
 
 
@@ -85,6 +88,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, load: str | None, extent: str = "part") -> bool:
         folders, digest = self._folders(), _digest(load or uuid.uuid4().hex)
         if any(folder.load_digest == digest for folder in folders):
+            _log.info("%s holds the load %r already", self.path, load)
             return False
         number = int(folders[-1].number) + 1 if folders else 0
         folder = _Folder(f"{number:09d}", extent, digest, uuid.uuid4().hex[:12])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldbook import settings
 
+_log = logging.getLogger(__name__)
+
 # A task with fewer rows than this spends more time being scheduled than working.
 _MIN_TASK_ROWS = 25_000
 
@@ -31,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not settings.is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
             folder = f"file://{tempfile.mkdtemp(prefix='foldbook-')}"
+            _log.info("spark.checkpoint.dir is not set, so this local session uses %s", folder)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime
 import itertools
+import logging
 import math
 import secrets
 from collections.abc import Callable, Mapping, Sequence
@@ -29,6 +30,8 @@ from foldbook.tracking.stages import describe, setting_text
 from foldbook.tracking.tracker import Run, Tracker
 from foldbook.tuning.trainer import SCORING, Fit, ParamMap, Scoring, trainer_for
 
+_log = logging.getLogger(__name__)
+
 _POINTS = "run_id string, metric_key string, step bigint, metric_value double"
 
 
@@ -109,6 +112,7 @@ class TrackedSearch:
     def run_trials(self, trials: Sequence[Trial], *, keep_models: bool = False) -> dict[Trial, float]:
         """The selection metric of each trial, NaN where its fold does not define it."""
         pending = [trial for trial in trials if self._trial_run(trial).run_id not in self._finished]
+        _log.info("search %d: %d of %d trials remain to be fitted", self.search_id, len(pending), len(trials))
         if pending:
             fits = [self._fit_of(trial) for trial in pending]
             models = self._execute([self._trial_run(trial) for trial in pending], fits)
@@ -194,6 +198,7 @@ class TrackedSearch:
         sizes = sorted(folds.fold_sizes(rows, self.spec.num_folds, self.spec.fold_col).collect())
         if sizes[0].rejected_rows:
             self._quarantine.append(rejected, "folds")
+            _log.warning("%d rows fit no fold; they are kept in %s", sizes[0].rejected_rows, self._quarantine.path)
         unusable = [size.fold for size in sizes if not size.is_usable]
         if unusable:
             raise ValueError(f"folds {unusable} have no training rows or no validation rows")
