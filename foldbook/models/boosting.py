@@ -51,10 +51,9 @@ def learning_curves(model: BoostedModel | PipelineModel, rows: DataFrame) -> Cur
     if isinstance(boosted, GBTClassificationModel):
         # Spark ML reports the deviance, which is twice the log loss.
         return {"logloss": [deviance / 2 for deviance in boosted.evaluateEachIteration(rows)]}
-    return {
-        "rmse": [math.sqrt(error) for error in boosted.evaluateEachIteration(rows, "squared")],
-        "mae": list(boosted.evaluateEachIteration(rows, "absolute")),
-    }
+    passes = [partial(boosted.evaluateEachIteration, rows, loss) for loss in ("squared", "absolute")]
+    squared, absolute = together(rows.sparkSession, *passes)
+    return {"rmse": [math.sqrt(error) for error in squared], "mae": list(absolute)}
 
 
 def _tree_stages(model: BoostedModel, rounds: int) -> tuple[list[Transformer], list[str]]:

@@ -1,8 +1,9 @@
 """Ready-made jobs over a folder of input tables.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something also take
-``store_dir``: run again with the same folder, they carry on where they stopped and store nothing twice.
-Without it they use a new folder under ``spark.checkpoint.dir``. Any other option is a keyword argument.
+Every job takes ``(spark, data_dir)`` and returns a DataFrame; any option is a keyword argument. Jobs that
+store something also take ``store_dir``, by default a new folder under ``spark.checkpoint.dir``. Run again
+with the same folder, loads, searches and streams carry on where they stopped and store nothing twice.
+A model that is trained or saved again replaces its run's earlier one, or gets a new run.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, as an independent check.
 """

@@ -98,6 +98,7 @@ class TrackedSearch:
         self.search_id = secrets.randbits(53) if search_id is None else search_id
         self._all_folds = frozenset(range(spec.num_folds))
         self._finished, self._attempt = self._recall()
+        self._was_interrupted = self._attempt > 1
         self._models: dict[Fit, Transformer] = {}
         usable = folds.rows_in_folds(rows, spec.num_folds, spec.fold_col)
         rejected = folds.rows_outside_folds(rows, spec.num_folds, spec.fold_col)
@@ -208,8 +209,8 @@ class TrackedSearch:
         tracker = self.tracker
         states = [{**run.state, "run_id": run.run_id} for run in batch]
         set_status = partial(tracker.log_runs, local_rows(self._spark, states, tracker.run_events.schema))
-        # An earlier attempt may have stopped between storing a run's rows and finishing it.
-        once = self._attempt > 1
+        # The search may have stopped between storing a run's rows and finishing it.
+        once = self._was_interrupted
         try:
             _, models = together(self._spark, lambda: set_status(runs.RUNNING), lambda: self._trainer.fit(fits))
             together(
@@ -218,6 +219,7 @@ class TrackedSearch:
                 lambda: tracker.log_params(self._dumps(batch, models), once=once),
             )
         except Exception:
+            self._was_interrupted = True
             set_status(runs.FAILED)
             raise
         set_status(runs.FINISHED)

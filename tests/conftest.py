@@ -15,11 +15,12 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

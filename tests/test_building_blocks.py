@@ -1,6 +1,8 @@
 """The operators that split hot keys, against the plain joins and windows that they replace."""
 
 import threading
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from foldbook.concurrency import together
 from foldbook.operators import relational
 from foldbook.operators.ordered import LAST, MAX, MIN, SUM, accumulate
 from foldbook.sources.tables import SchemaError, read_table
-from foldbook.sources.workspace import cached, materialize, spread
+from foldbook.sources.workspace import cached, materialize, shared_folder, spread
 from tests.helpers import Stop, assert_same_rows, final_plan, frame
 
 ROWS = 6000
@@ -99,7 +101,14 @@ def test_a_cache_is_released_after_an_error_unless_it_is_the_callers(spark):
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     [path] = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+    folder = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert urlparse(path).path.startswith(urlparse(folder).path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_a_failure_is_raised_once_the_other_actions_have_ended(spark):
