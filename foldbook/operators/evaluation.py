@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, NumericType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType
 
 from foldbook.functions.metric_keys import EVAL_PREFIX, LOWER_IS_BETTER, ROW_COUNT, metric_key
 from foldbook.operators.metrics import binary, multiclass, multilabel, ranking, regression
@@ -296,7 +296,7 @@ def evaluation_of(
     return ForeignEvaluation(evaluator, prefix)
 
 
-def _data_type(rows: DataFrame, name: str):
+def _data_type(rows: DataFrame, name: str) -> DataType:
     if name not in rows.columns:
         raise SchemaError(f"no column {name!r} among {', '.join(rows.columns)}")
     return rows.schema[name].dataType

@@ -4,6 +4,8 @@ A table is a folder with one subfolder per *load*. A load counts once Spark has
 ``_SUCCESS`` marker, so a half-written one is never read, and a load whose name is already there is
 skipped. Nothing is overwritten, renamed or deleted, which also suits object stores. Each table
 expects one writing application at a time.
+
+Compacting writes a table's current rows as one more load, marked as whole, from which readers then start.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from foldbook.sources.tables import local_rows, parse_schema
 _log = logging.getLogger(__name__)
 
 _LOAD_NUMBER = "load_number"
+_PART, _WHOLE = "part", "whole"
 
 
 class _Folder(NamedTuple):
@@ -38,6 +41,15 @@ def _digest(load: str) -> str:
     return hashlib.sha256(load.encode()).hexdigest()[:24]
 
 
+def _next_number(folders: Sequence[_Folder]) -> int:
+    return int(folders[-1].number) + 1 if folders else 0
+
+
+def _last_whole(folders: Sequence[_Folder]) -> int:
+    """The position from which readers start."""
+    return max((position for position, folder in enumerate(folders) if folder.extent == _WHOLE), default=0)
+
+
 class StoredTable:
     """What all stored tables share: atomic, named loads with a fixed schema."""
 
@@ -49,8 +61,12 @@ class StoredTable:
         return any(folder.load_digest == _digest(load) for folder in self._folders())
 
     def load_count(self) -> int:
-        """How many loads are stored completely."""
-        return len(self._folders())
+        """How many loads the table has taken."""
+        return _next_number(self._folders())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        raise NotImplementedError
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load brought."""
@@ -59,6 +75,19 @@ class StoredTable:
             raise KeyError(f"{self.path} holds no load {load!r}")
         return self._scan(folders).drop(_LOAD_NUMBER)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load, so that readers have fewer files to list and to merge."""
+        if len(self._live_folders()) > 1:
+            self._write(self.read(), None, _WHOLE)
+
+    def expired_paths(self) -> list[str]:
+        """The folders that a retention job may delete: those from before the last compaction but one.
+
+        The names of their loads are forgotten with them, so a load that old must not be offered again.
+        """
+        folders = self._folders()
+        return [self._path(folder) for folder in folders[: _last_whole(folders[: _last_whole(folders)])]]
+
     def _path(self, folder: _Folder) -> str:
         return f"{self.path}/{'-'.join(folder)}"
 
@@ -70,6 +99,10 @@ class StoredTable:
             first.setdefault(folder.load_digest, folder)
         return list(first.values())
 
+    def _live_folders(self) -> list[_Folder]:
+        folders = self._folders()
+        return folders[_last_whole(folders) :]
+
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_LOAD_NUMBER, IntegerType())])
         if not folders:
@@ -85,12 +118,12 @@ class StoredTable:
             columns.append(name if given.get(field.name) == kind else f"CAST({value} AS {kind}) AS {name}")
         return columns
 
-    def _write(self, rows: DataFrame, load: str | None, extent: str = "part") -> bool:
+    def _write(self, rows: DataFrame, load: str | None, extent: str = _PART) -> bool:
         folders, digest = self._folders(), _digest(load or uuid.uuid4().hex)
         if any(folder.load_digest == digest for folder in folders):
             _log.info("%s holds the load %r already", self.path, load)
             return False
-        number = int(folders[-1].number) + 1 if folders else 0
+        number = _next_number(folders)
         folder = _Folder(f"{number:09d}", extent, digest, uuid.uuid4().hex[:12])
         writer = rows.selectExpr(*self._conformed(rows), f"{number} AS {_LOAD_NUMBER}").write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(folder))
@@ -111,7 +144,7 @@ class LogTable(StoredTable):
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan(self._folders()).drop(_LOAD_NUMBER)
+        return self._scan(self._live_folders()).drop(_LOAD_NUMBER)
 
     def append(self, rows: DataFrame, load: str | None = None, *, new_by: Sequence[str] = ()) -> bool:
         """Add rows, columns that they lack being null; false if ``load`` was stored before.
@@ -127,8 +160,7 @@ class LogTable(StoredTable):
 class _MergedTable(StoredTable):
     """A table with one row per key, where a load costs as much as the rows it changes.
 
-    Readers merge the loads. Once ``max_parts`` have piled up, the merged table is written out whole
-    and readers start from there.
+    Readers merge the loads. Once ``max_parts`` have piled up, the table compacts itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
@@ -150,15 +182,10 @@ class _MergedTable(StoredTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def _live_folders(self) -> list[_Folder]:
-        folders = self._folders()
-        start = max((index for index, folder in enumerate(folders) if folder.extent == "whole"), default=0)
-        return folders[start:]
-
     def _apply(self, rows: DataFrame, load: str | None) -> bool:
         applied = self._write(rows, load)
         if applied and len(self._live_folders()) > self.max_parts:
-            self._write(self.read(), None, extent="whole")
+            self.compact()
         return applied
 
 

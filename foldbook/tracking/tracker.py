@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldbook.concurrency import together
 from foldbook.operators import runs
@@ -107,6 +108,11 @@ class Tracker:
         table.append(rows, load)
         return table.read_load(load)
 
+    def compact(self) -> None:
+        """Rewrite each table as one load. Worth doing once runs have made hundreds of small writes."""
+        tables = (self.searches, self.run_events, self.metric_log, self.param_dumps, self.config, self.artifacts)
+        together(self.spark, *[table.compact for table in tables])
+
     def start_run(
         self,
         run_id: str | None = None,
@@ -168,7 +174,7 @@ class Run:
         """All that this run has logged."""
         return self.tracker.metric_log.read().where(F.col("run_id") == self.run_id)
 
-    def _rows(self, rows: Sequence[Mapping[str, Any]], schema) -> DataFrame:
+    def _rows(self, rows: Sequence[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
         return local_rows(self.tracker.spark, [{**row, "run_id": self.run_id} for row in rows], schema)
 
     def __enter__(self) -> Run:

@@ -53,6 +53,13 @@ def test_item_ids_beyond_53_bits_stay_apart(spark):
     assert Evaluation("ranking").score(rows).first().metric_value == 0.5
 
 
+def test_tags_may_be_whole_numbers(spark):
+    rows = frame(spark, "label array<int>, prediction array<double>", ([0, 2], [-0.0]))
+    metrics = Evaluation("multilabel").metrics(rows, only=["recallByLabel", "recall"])
+    expected = [("eval/recallByLabel:0.0", 1.0), ("eval/recallByLabel:2.0", 0.0), ("eval/recall", 0.5)]
+    assert_same_rows(metrics.select("metric_key", "metric_value"), expected)
+
+
 def test_a_logged_evaluation_stores_metrics_config_and_rejects(spark, tracker):
     rows = frame(spark, ERRORS, ("a", 1, 3), ("a", None, 3), ("b", 2, 2), ("c", 2, math.nan))
     logged = log_evaluation(tracker, Evaluation("regression"), rows)

@@ -1,5 +1,7 @@
 """Stored tables under repeated, overlapping, late and broken loads."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,22 @@ def test_the_highest_version_wins_also_across_compactions(spark, tmp_path):
     assert not table.upsert(frame(spark, SCHEMA, ("a", 9, "replayed")), "0")
 
 
+def test_a_table_needs_none_of_its_expired_folders(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path / "full"), "key string")
+    for loads in ("ab", "c"):
+        assert table.expired_paths() == []
+        for load in loads:
+            table.append(frame(spark, "key string", (load,)), load)
+        table.compact()
+    expired = [path.rpartition("/")[2] for path in table.expired_paths()]
+    assert len(expired) == 2
+
+    shutil.copytree(table.path, tmp_path / "thinned", ignore=shutil.ignore_patterns(*expired))
+    thinned = LogTable(spark, str(tmp_path / "thinned"), "key string")
+    assert [thinned.append(frame(spark, "key string", (load,)), load) for load in "cd"] == [False, True]
+    assert_same_rows(thinned.read(), [(key,) for key in "abcd"])
+
+
 def test_totals_count_each_load_once_also_across_compactions(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), "key string, total bigint", ["key"], max_parts=2)
     for load in "abacdb":

@@ -30,6 +30,7 @@ def test_a_run_ends_as_finished_or_failed_and_can_be_attached_again(spark, track
         run.update_config({"depth": 3, "rate": math.inf})
     with pytest.raises(Stop), tracker.start_run("bad"):
         raise Stop
+    tracker.compact()
 
     with Tracker(spark, tracker.root).attach_run("good") as again:
         again.log({"loss": 0.375}, step=2)
