@@ -30,6 +30,8 @@ def top_items(users: DataFrame, items: DataFrame, count: int, *, user_count: int
     """
     tiles = {"user": math.ceil(user_count / USERS_PER_TILE), "item": math.ceil(item_count / ITEMS_PER_TILE)}
     tile_key = ["model", "user_tile", "item_tile"]
+    # Tiles are small but costly, so they get more tasks than their size would earn them.
+    tasks = 4 * settings.shuffle_partitions(users.sparkSession)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.selectExpr(
@@ -37,8 +39,7 @@ def top_items(users: DataFrame, items: DataFrame, count: int, *, user_count: int
             f"int(pmod(xxhash64({own}_id), {tiles[own]})) AS {own}_tile",
             f"explode(sequence(0, {tiles[other] - 1})) AS {other}_tile",
         )
-        # Tiles are small but costly, so they must not be merged into few tasks by their size.
-        return placed.repartition(settings.shuffle_partitions(rows.sparkSession), *tile_key).groupBy(*tile_key)
+        return placed.repartition(tasks, *tile_key).groupBy(*tile_key)
 
     best = (
         tiled(users, "user", "item")

@@ -71,7 +71,7 @@ _SPARK_PARAMS = {
 
 @dataclass(frozen=True)
 class Evaluation:
-    """How to judge a table of predictions.
+    """How to evaluate a table of predictions.
 
     Attributes:
         family: ``regression``, ``binary``, ``multiclass``, ``multilabel`` or ``ranking``.

@@ -95,7 +95,7 @@ def both_r_squared(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def error_quantiles(
-    predictions: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 5000
+    predictions: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 2000
 ) -> DataFrame:
     """Mean, maximum and quantiles of the unweighted absolute error.
 

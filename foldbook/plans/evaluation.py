@@ -1,4 +1,4 @@
-"""Jobs that judge the prediction tables."""
+"""Jobs that evaluate the prediction tables."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ def _datasets(spark: SparkSession, data_dir: str, target: str) -> dict[str, Data
 
 
 def evaluate_fitted_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fit a Spark ML classifier and judge it on the held-out fold through tracked stand-ins for Spark's evaluators."""
+    """Fit a Spark ML classifier and measure it on the held-out fold through tracked evaluators."""
     training, validation = _datasets(spark, data_dir, "y_flag").values()
     with Tracker(spark, store_dir).start_run() as run:
         model = LogisticRegression(labelCol="y_flag").fit(training)

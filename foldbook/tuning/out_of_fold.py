@@ -1,4 +1,4 @@
-"""Uses of folds that judge a whole search rather than pick its winner."""
+"""Uses of folds that assess a whole search rather than pick its winner."""
 
 from __future__ import annotations
 

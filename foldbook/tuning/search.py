@@ -44,7 +44,7 @@ class Trial(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class SearchSpec:
-    """What to tune and how to judge it.
+    """What to tune and how to evaluate it.
 
     Attributes:
         candidates: parameter maps, as ``ParamGridBuilder`` builds them.
