@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldbook.sources.files import completed_folders, file_count, is_folder
+from foldbook.sources.files import completed_folders, file_count, fingerprint, is_folder
 from foldbook.sources.tables import SCHEMAS, read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
@@ -17,20 +18,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     """An input table as a stream that takes in the present files in about ``batches`` batches.
 
     A folder is read in place, later files included. A file stream cannot divide a file, so a table
-    that is a single file is first cut into pieces under ``work_dir``; a restart finds the same pieces.
+    that is a single file is first cut into pieces under ``work_dir``; a restart finds the same pieces,
+    and is refused if the file has changed since.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if not is_folder(spark, path):
-        path = _cut_into_files(table, f"{work_dir}/pieces/{name}", batches)
+        path = _cut_into_files(table, path, f"{work_dir}/pieces/{name}", batches)
     files_per_batch = min(max(1, round(file_count(spark, path) / batches)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _cut_into_files(table: DataFrame, parent: str, pieces: int) -> str:
+def _cut_into_files(table: DataFrame, source: str, parent: str, pieces: int) -> str:
+    version = hashlib.sha256(fingerprint(table.sparkSession, source).encode()).hexdigest()[:24]
     earlier = completed_folders(table.sparkSession, parent)
+    if earlier and not earlier[0].startswith(version):
+        raise ValueError(f"{source} has changed since this stream began; only a folder can be followed as it grows")
     if earlier:
         return f"{parent}/{earlier[0]}"
-    path = f"{parent}/{uuid.uuid4().hex}"
+    path = f"{parent}/{version}-{uuid.uuid4().hex}"
     options = {
         "maxRecordsPerFile": str(math.ceil(table.count() / pieces)),
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",

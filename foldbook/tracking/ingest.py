@@ -100,17 +100,18 @@ def _trainings_so_far(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame
 def ingest_boosting(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame:
     """Store boosting logs as metric rows, and return the current ones.
 
-    Runs that the tracker does not know are opened. A run is finished only after its rows are stored.
+    Runs that the tracker does not know are opened as single runs, so merge any events of their own
+    first. A run is finished only after its rows are stored.
     """
     point = ["run_id", "kind", "metric_key", "step"]
     trainings = _trainings_so_far(tracker, logs, load)
-    metrics = curves.metric_rows(logs, trainings)
+    metrics, unreadable = curves.metric_rows(logs, trainings), curves.unreadable_rows(logs)
     opened = trainings.select("run_id", F.lit(runs.SINGLE).alias("run_role"))
     new_runs = opened.join(tracker.runs(), "run_id", "left_anti")
     together(
         tracker.spark,
         lambda: tracker.metric_log.append(metrics, load, new_by=[*point, "seq", "metric_value"]),
-        lambda: tracker.quarantine("boosting_logs", curves.unreadable_rows(logs), load),
+        lambda: tracker.quarantine_table("boosting_logs", like=unreadable).append(unreadable, load, new_by=_ROW_ID),
         lambda: tracker.log_runs(new_runs, runs.RUNNING, f"{load} opened"),
     )
     running = tracker.runs().where(F.col("status") == runs.RUNNING)

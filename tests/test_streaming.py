@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foldbook.plans import live, live_sql
+from foldbook.sources.replay import stream_table
 from foldbook.sources.store import KeyedTable
 from foldbook.streaming.logs import LearningCurves
 from tests.helpers import Stop, assert_same_rows, run_sql
@@ -48,6 +49,15 @@ def test_files_that_arrive_later_give_the_same_result_as_another_cut(spark, awkw
     assert_same_rows(result, job(spark, awkward_dir))
 
 
+def test_a_single_file_that_was_replaced_is_not_silently_ignored(spark, awkward_dir, tmp_path):
+    rows, path = pq.read_table(f"{awkward_dir}/run_events.parquet"), tmp_path / "run_events.parquet"
+    pq.write_table(rows[:9], path)
+    stream_table(spark, str(tmp_path), "run_events", str(tmp_path / "work"))
+    pq.write_table(rows, path)
+    with pytest.raises(ValueError, match="has changed"):
+        stream_table(spark, str(tmp_path), "run_events", str(tmp_path / "work"))
+
+
 def test_unreadable_evals_are_quarantined(spark, awkward_dir, tmp_path):
     live.stream_learning_curves(spark, awkward_dir, str(tmp_path))
     quarantine = LearningCurves(spark, f"{tmp_path}/monitors/LearningCurves").quarantine.read()

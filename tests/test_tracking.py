@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldbook import BoostingCallback, Tracker, load_model, log_model
 from foldbook.models.linear import RidgeModel
-from foldbook.operators import metric_log, params
+from foldbook.operators import curves, metric_log, params
 from foldbook.plans import curves_sql, runs_sql
 from foldbook.plans.catalog import JOBS
 from foldbook.sources.tables import read_table
@@ -100,13 +100,15 @@ def overlapping_loads(rows):
 
 
 def test_boosting_logs_in_overlapping_loads_equal_one_load(spark, tracker, awkward_dir):
-    for load, rows in overlapping_loads(read_table(spark, awkward_dir, "boosting_logs")):
+    logs = read_table(spark, awkward_dir, "boosting_logs")
+    for load, rows in overlapping_loads(logs):
         stored = ingest.ingest_boosting(tracker, rows, load)
     assert_same_rows(stored, run_sql(awkward_dir, curves_sql.INGEST_BOOSTING_LOGS))
     statuses = "SELECT run_id, if(bool_or(hook = 'end'), 'finished', 'running') FROM boosting_logs GROUP BY run_id"
     assert_same_rows(tracker.runs().select("run_id", "status"), run_sql(awkward_dir, statuses))
-    reasons = tracker.quarantine_table("boosting_logs").read().select("reason").distinct()
-    assert_same_rows(reasons, [("missing_evals",), ("malformed_evals",)])
+    quarantined = tracker.quarantine_table("boosting_logs").read()
+    assert_same_rows(quarantined.select("reason").distinct(), [("missing_evals",), ("malformed_evals",)])
+    assert_same_rows(quarantined, curves.unreadable_rows(logs))
 
 
 def test_dumps_in_overlapping_loads_equal_one_load(spark, tracker, awkward_dir):
