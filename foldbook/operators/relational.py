@@ -60,30 +60,63 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a large table, in which one key may dominate, to a table with one row per key.
-
-    The lookup is measured first, so ``materialize`` one that is costly to compute. A small one is
-    broadcast, and the facts are not shuffled. Otherwise the hot keys are spread, and the result is
-    written to the shared folder. Either way it is cheap to read again.
-    """
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table measures less than the broadcast limit. ``materialize`` one that is costly to compute."""
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= settings.max_broadcast_bytes(facts.sparkSession):
+    fits = size <= settings.max_broadcast_bytes(lookup.sparkSession)
+    if not fits:
+        _log.info("a lookup of %s measures %d bytes, so it is shuffled rather than broadcast", lookup.columns, size)
+    return fits
+
+
+def join_measured(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    sizes: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join a large table, in which one key may dominate, to a table with few rows per key.
+
+    A lookup that measures small is broadcast, and the facts are not shuffled. Otherwise see ``join_salted``.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    return join_salted(facts, lookup, key, how, sizes=sizes, spread_by=spread_by)
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``join_measured`` for a result that is read more than once: if it takes a shuffle, it is written."""
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    _log.info("the lookup by %s measures %d bytes, so it is shuffled rather than broadcast", key, size)
     return materialize(join_salted(facts, lookup, key, how), "joined")
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left shuffle join that cuts each hot key of ``facts`` into slices, and copies its lookup row."""
-    sizes = materialize(facts.groupBy(key).count(), "key-sizes")
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    sizes: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """An inner or left shuffle join that cuts each hot key of ``facts`` into slices, and copies its lookup rows.
+
+    ``sizes`` saves a pass where the ``count`` of each repeated key is already known. ``spread_by`` names the
+    columns that tell the rows of a key apart; by default all are hashed.
+    """
+    if sizes is None:
+        sizes = materialize(facts.groupBy(key).count(), "key-sizes")
     task_rows = settings.fair_share(facts.sparkSession, sizes.selectExpr("sum(count)").first()[0] or 0)
     slice_rows = max(1, task_rows // _SLICES_PER_TASK)
     # At most _SLICES_PER_TASK keys per shuffle partition can be larger than a slice, which bounds `hot`.
     hot = F.broadcast(sizes.where(f"count > {slice_rows}").selectExpr(key, f"ceil(count / {slice_rows}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition is part of the hash so that a mass of identical rows is spread as well.
-    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    row_hash = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
     sliced = facts.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts))
     copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return sliced.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
