@@ -39,45 +39,59 @@ def _for_families(spark: SparkSession, families: Sequence[str], result_of: Calla
     return reduce(DataFrame.union, named)
 
 
-def _evaluate_and_log(spark: SparkSession, data_dir: str, family: str, store_dir: str | None, **options) -> DataFrame:
+def _evaluate_and_log(
+    spark: SparkSession, data_dir: str, family: str, store_dir: str | None, load: str | None, **options
+) -> DataFrame:
+    """A ``load`` is stored once. Unless the caller names it, it is named after the table's data files."""
     table = f"{family}_preds"
     logged = log_evaluation(
         Tracker(spark, store_dir),
         _evaluation(family, **options),
         read_table(spark, data_dir, table),
         source=table,
-        load=load_name(spark, data_dir, table),
+        load=load or load_name(spark, data_dir, table),
     )
     return logged.metrics
 
 
 def evaluate_regression(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, through_origin: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    through_origin: bool = False,
+    load: str | None = None,
 ) -> DataFrame:
     """Log rmse, mse, r2, mae and var of every regression run, with the evaluator's config."""
-    return _evaluate_and_log(spark, data_dir, "regression", store_dir, through_origin=through_origin)
+    return _evaluate_and_log(spark, data_dir, "regression", store_dir, load, through_origin=through_origin)
 
 
-def evaluate_binary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def evaluate_binary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, load: str | None = None
+) -> DataFrame:
     """Log the exact areas under the ROC and precision-recall curves of every binary run."""
-    return _evaluate_and_log(spark, data_dir, "binary", store_dir)
+    return _evaluate_and_log(spark, data_dir, "binary", store_dir, load)
 
 
 def evaluate_multiclass(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, beta: float = 1.0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, beta: float = 1.0, load: str | None = None
 ) -> DataFrame:
     """Log nine overall and five per-class metrics of every multiclass run."""
-    return _evaluate_and_log(spark, data_dir, "multiclass", store_dir, beta=beta)
+    return _evaluate_and_log(spark, data_dir, "multiclass", store_dir, load, beta=beta)
 
 
-def evaluate_multilabel(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def evaluate_multilabel(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, load: str | None = None
+) -> DataFrame:
     """Log nine overall and three per-class metrics of every multilabel run."""
-    return _evaluate_and_log(spark, data_dir, "multilabel", store_dir)
+    return _evaluate_and_log(spark, data_dir, "multilabel", store_dir, load)
 
 
-def evaluate_ranking(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, k: int = 10) -> DataFrame:
+def evaluate_ranking(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, k: int = 10, load: str | None = None
+) -> DataFrame:
     """Log the five ranking metrics of every run, and their cutoff."""
-    return _evaluate_and_log(spark, data_dir, "ranking", store_dir, k=k)
+    return _evaluate_and_log(spark, data_dir, "ranking", store_dir, load, k=k)
 
 
 def evaluate_any_family(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +161,7 @@ def binary_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_areas_binned(spark: SparkSession, data_dir: str, *, bins: int = 1000) -> DataFrame:
-    """Both curve areas of every binary run, from its curve thinned to about ``bins`` steps."""
+    """Both curve areas of every binary run, from about ``bins`` bins that tasks prepare before the shuffle."""
     curve = binary.binned_curve(_predictions(spark, data_dir, "binary"), RUN, bins)
     return binary.areas_of_curve(curve, RUN).selectExpr(
         *RUN, "row_count", "point_count AS bin_count", "area_under_roc", "area_under_pr"

@@ -29,12 +29,26 @@ def file_count(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files under ``path`` are added, removed or rewritten."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """One spelling for all that name the same place."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    facts = (status.getPath().toString(), status.getModificationTime(), content.getFileCount(), content.getLength())
-    return ":".join(map(str, facts))
+    return system.exists(location)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when data files under ``path`` are added, removed or rewritten.
+
+    Markers and hidden files, which Spark does not read, play no part, and neither do the times of folders.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{qualified_path(spark, path)}:{count}:{digest}"
 
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -3,7 +3,7 @@
 A table is a folder with one subfolder per *load*. A load counts once Spark has written its
 ``_SUCCESS`` marker, so a half-written one is never read, and a load whose name is already there is
 skipped. Nothing is overwritten, renamed or deleted, which also suits object stores. Each table
-expects one writing application at a time.
+expects one writing application at a time, whose threads take turns at it.
 
 Compacting writes a table's current rows as one more load, marked as whole, from which readers then start.
 """
@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from foldbook.operators.relational import join_null_safe, latest
-from foldbook.sources.files import completed_folders, literal_pattern
+from foldbook.sources.files import completed_folders, literal_pattern, qualified_path
 from foldbook.sources.tables import local_rows, parse_schema
 
 _log = logging.getLogger(__name__)
@@ -29,6 +31,9 @@ _log = logging.getLogger(__name__)
 _LOAD_NUMBER = "load_number"
 _PART, _WHOLE = "part", "whole"
 
+_write_locks: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
+_finding_lock = threading.Lock()
+
 
 class _Folder(NamedTuple):
     number: str
@@ -55,6 +60,9 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark, self.path, self.schema = spark, path, parse_schema(schema)
+        # A load that was under way during a compaction would sort before it without being part of it.
+        with _finding_lock:
+            self._writing = _write_locks.setdefault(qualified_path(spark, path), threading.RLock())
 
     def has(self, load: str) -> bool:
         """Whether a load of this name is stored completely."""
@@ -77,8 +85,9 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one load, so that readers have fewer files to list and to merge."""
-        if len(self._live_folders()) > 1:
-            self._write(self.read(), None, _WHOLE)
+        with self._writing:
+            if len(self._live_folders()) > 1:
+                self._write(self.read(), None, _WHOLE)
 
     def expired_paths(self) -> list[str]:
         """The folders that a retention job may delete: those from before the last compaction but one.
@@ -152,9 +161,10 @@ class LogTable(StoredTable):
         With ``new_by``, rows that agree with a stored row in those columns are left out, so that
         loads may overlap.
         """
-        if new_by and self.load_count():
-            rows = join_null_safe(rows, self.read().select(*new_by), new_by, "left_anti")
-        return self._write(rows, load)
+        with self._writing:
+            if new_by and self.load_count():
+                rows = join_null_safe(rows, self.read().select(*new_by), new_by, "left_anti")
+            return self._write(rows, load)
 
 
 class _MergedTable(StoredTable):
@@ -183,10 +193,11 @@ class _MergedTable(StoredTable):
         raise NotImplementedError
 
     def _apply(self, rows: DataFrame, load: str | None) -> bool:
-        applied = self._write(rows, load)
-        if applied and len(self._live_folders()) > self.max_parts:
-            self.compact()
-        return applied
+        with self._writing:
+            applied = self._write(rows, load)
+            if applied and len(self._live_folders()) > self.max_parts:
+                self.compact()
+            return applied
 
 
 class KeyedTable(_MergedTable):
@@ -198,11 +209,11 @@ class KeyedTable(_MergedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        version: str | None = None,
+        version: str | Sequence[str] = (),
         max_parts: int = 16,
     ):
         super().__init__(spark, path, schema, keys, max_parts)
-        self._order = [version, _LOAD_NUMBER] if version else [_LOAD_NUMBER]
+        self._order = [*([version] if isinstance(version, str) else version), _LOAD_NUMBER]
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> bool:
         """Insert or replace rows, which hold each key once; false if ``load`` was stored before."""

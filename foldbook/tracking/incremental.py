@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldbook.operators.metrics import multilabel
-from foldbook.sources.store import TotalsTable
+from foldbook.sources.store import LogTable, TotalsTable
+from foldbook.sources.tables import local_rows
 
 _TALLIES = (
     "run_id string, label double, true_count bigint, predicted_count bigint, correct_count bigint, "
@@ -19,9 +20,15 @@ class RunningMultilabelMetrics:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tallies = TotalsTable(spark, f"{folder}/multilabel_tallies", _TALLIES, ["run_id", "label"])
+        self._contents = LogTable(spark, f"{folder}/multilabel_loads", "row_count bigint, checksum decimal(38, 0)")
 
     def add(self, predictions: DataFrame, load: str) -> bool:
-        """Merge in a load of predictions; false if a load of this name was merged before."""
+        """Merge in a load of predictions; false if it was merged before. A known name with other rows is refused."""
+        checksum = "sum(CAST(xxhash64(run_id, array_size(label), label, prediction) AS decimal(28, 0))) AS checksum"
+        contents = predictions.selectExpr("count(*) AS row_count", checksum).first()
+        record = local_rows(predictions.sparkSession, [contents.asDict()], self._contents.schema)
+        if not self._contents.append(record, load) and self._contents.read_load(load).first() != contents:
+            raise ValueError(f"the load {load!r} was offered before with other rows; new rows need a new name")
         if self._tallies.has(load):
             return False
         return self._tallies.add(multilabel.tallies(predictions, ["run_id"]).withColumn("loads", F.lit(1)), load)
