@@ -3,46 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import (
-    Imputer,
-    OneHotEncoder,
-    SQLTransformer,
-    StandardScaler,
-    StringIndexerModel,
-    VectorAssembler,
-)
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-class FrequentCategoryIndexer(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Gives each of the most frequent values an index; rare and unseen ones share the last.
-
-    Spark's ``StringIndexer`` gathers every distinct value in one place and makes the model as wide.
-    """
-
-    maxCategories = Param(Params._dummy(), "maxCategories", "values with an index of their own", TypeConverters.toInt)
-
-    def __init__(self, **params: Any):
-        super().__init__()
-        self._setDefault(maxCategories=32)
-        self._set(**params)
-
-    def _fit(self, dataset: DataFrame) -> StringIndexerModel:
-        counts = dataset.groupBy(F.col(self.getInputCol()).alias("value")).count().dropna()
-        frequent = counts.orderBy(F.desc("count"), "value").take(self.getOrDefault(self.maxCategories))
-        labels = [row.value for row in frequent]
-        return StringIndexerModel.from_labels(labels, self.getInputCol(), self.getOutputCol(), handleInvalid="keep")
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.param import Params
 
 
 def feature_stages(numbers: Sequence[str], category: str, *, fill_gaps: bool = False) -> list[Params]:
-    """Stages that add ``features``. Null is a category of its own, and unseen categories are allowed.
+    """Stages that add ``features``. Every category gets a sparse feature, null too; unseen ones are allowed.
 
     With ``fill_gaps``, numbers that are null, NaN or infinite are replaced by the training rows' mean.
     """
@@ -56,7 +23,7 @@ def feature_stages(numbers: Sequence[str], category: str, *, fill_gaps: bool = F
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"),
         *filling,
-        FrequentCategoryIndexer(inputCol=f"{category}_text", outputCol=f"{category}_index"),
+        StringIndexer(inputCol=f"{category}_text", outputCol=f"{category}_index", handleInvalid="keep"),
         OneHotEncoder(inputCol=f"{category}_index", outputCol=f"{category}_flags"),
         VectorAssembler(inputCols=[*numbers, f"{category}_flags"], outputCol="unscaled_features"),
         StandardScaler(inputCol="unscaled_features", outputCol="features"),

@@ -117,16 +117,23 @@ class RidgeTrainer(LinearTrainer):
     @cached_property
     def _moments(self) -> dict[int, np.ndarray]:
         """Per fold, the sums of products of 1, the features and the label. Any fit is a sum of these."""
-        origin = np.concatenate([[0], *self._origin])[:, None]
+        origin = np.concatenate([[0], *self._origin]).tolist()
         self._check_size(len(origin) - 1)
-
-        def batch_sums(folds: np.ndarray, features: np.ndarray, targets: np.ndarray) -> Iterator:
-            columns = np.vstack([np.ones(len(folds)), features, targets]) - origin
-            for fold in np.unique(folds):
-                in_fold = columns[:, folds == fold]
-                yield int(fold), (in_fold @ in_fold.T).ravel()
-
-        return {fold: sums.reshape(len(origin), -1) for fold, sums in _sum_over_rows(self._design, batch_sums).items()}
+        names = [f"value{place}" for place in range(len(origin))]
+        centred = [f"coalesce(row[{place}], double('nan')) - {origin[place]!r}D" for place in range(len(origin))]
+        sums = (
+            self._design.selectExpr("fold", "concat(array(1D), features, targets) AS row")
+            .selectExpr("fold", *[f"{value} AS {name}" for value, name in zip(centred, names)])
+            .select("*", F.posexplode(F.array(*names)).alias("place", "factor"))
+            .groupBy("fold", "place")
+            .agg(F.array(*[F.expr(f"sum(factor * {name})") for name in names]))
+        )
+        moments: dict[int, np.ndarray] = {}
+        for fold, place, products in sums.collect():
+            if not np.isfinite(products).all():
+                raise ValueError("training rows must hold finite features and labels")
+            moments.setdefault(fold, np.empty((len(origin), len(origin))))[place] = products
+        return moments
 
     def _weights(self, fit: Fit) -> np.ndarray:
         present = sorted(fit.folds & self._moments.keys())

@@ -37,10 +37,10 @@ def _minimise_with_l1(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarr
         moved = ahead - rate * (gradient + hessian @ (ahead - start))
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * l1, 0)
         if np.abs(shrunk - ahead).max() < TOLERANCE:
-            break
+            return shrunk / scale
         streak = 0 if (ahead - shrunk) @ (shrunk - point) > 0 else streak + 1
         point, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - point)
-    return shrunk / scale
+    raise ArithmeticError(f"the L1 step did not converge in {_MAX_SHRINKING_STEPS} iterations")
 
 
 class NewtonFit:

@@ -6,7 +6,6 @@ user and item before any list is built, so no list outgrows the catalogue howeve
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -26,12 +25,11 @@ from foldbook.operators.relational import join_lookup
 from foldbook.sources.workspace import materialize
 from foldbook.tuning.trainer import SCORING, Fit, ParamMap, Scoring, Trainer
 
-_PAIRS_PER_ALS_BLOCK = 100_000
-
 
 class _RecommenderParams(HasMaxIter, HasRegParam, HasSeed):
     factors = Param(Params._dummy(), "factors", "latent factors per user and item", TypeConverters.toInt)
     alpha = Param(Params._dummy(), "alpha", "confidence gained per unit of strength", TypeConverters.toFloat)
+    numBlocks = Param(Params._dummy(), "numBlocks", "blocks of users and of items in a fit", TypeConverters.toInt)
     numItems = Param(Params._dummy(), "numItems", "items to recommend to each user", TypeConverters.toInt)
     excludeSeen = Param(
         Params._dummy(), "excludeSeen", "never recommend a user's training items", TypeConverters.toBoolean
@@ -39,7 +37,8 @@ class _RecommenderParams(HasMaxIter, HasRegParam, HasSeed):
 
     def __init__(self, **params: Any):
         super().__init__()
-        self._setDefault(factors=10, alpha=1.0, regParam=0.1, maxIter=10, seed=0, numItems=10, excludeSeen=True)
+        self._setDefault(factors=10, alpha=1.0, regParam=0.1, maxIter=10, seed=0, numBlocks=10)
+        self._setDefault(numItems=10, excludeSeen=True)
         self._set(**params)
 
 
@@ -118,7 +117,6 @@ class Recommender(_RecommenderParams, Estimator):
 
     def _fit(self, dataset: DataFrame) -> RecommenderModel:
         usage = dataset if "user_number" in dataset.columns else _numbered_usage(dataset)
-        blocks = min(math.ceil(usage.count() / _PAIRS_PER_ALS_BLOCK), settings.shuffle_partitions(usage.sparkSession))
         als = ALS(
             userCol="user_number",
             itemCol="item_number",
@@ -129,7 +127,7 @@ class Recommender(_RecommenderParams, Estimator):
             regParam=self.getRegParam(),
             maxIter=self.getMaxIter(),
             seed=self.getSeed(),
-        ).setNumBlocks(max(blocks, 1))
+        ).setNumBlocks(self.getOrDefault(self.numBlocks))
         factors = als.fit(usage.groupBy("user_number", "item_number").agg(F.sum("strength").alias("strength")))
         # Sharing the estimator's uid makes the model obey parameter maps that were built for the estimator.
         return self._copyValues(RecommenderModel(factors, usage)._resetUid(self.uid))

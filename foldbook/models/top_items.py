@@ -34,12 +34,9 @@ def top_items(users: DataFrame, items: DataFrame, count: int, *, user_count: int
     tasks = 4 * settings.shuffle_partitions(users.sparkSession)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.selectExpr(
-            "*",
-            f"int(pmod(xxhash64({own}_id), {tiles[own]})) AS {own}_tile",
-            f"explode(sequence(0, {tiles[other] - 1})) AS {other}_tile",
-        )
-        return placed.repartition(tasks, *tile_key).groupBy(*tile_key)
+        placed = rows.withColumn(f"{own}_tile", F.expr(f"int(pmod(xxhash64({own}_id), {tiles[own]}))"))
+        copied = copy_to_tiles(placed, f"{own}_id", f"{other}_tile", tiles[other])
+        return copied.repartition(tasks, *tile_key).groupBy(*tile_key)
 
     best = (
         tiled(users, "user", "item")
@@ -50,6 +47,12 @@ def top_items(users: DataFrame, items: DataFrame, count: int, *, user_count: int
     return best.groupBy("model", "user_id").agg(F.expr(f"slice({ranked}, 1, {count}) AS prediction"))
 
 
+def copy_to_tiles(rows: DataFrame, id_col: str, tile_col: str, tiles: int) -> DataFrame:
+    """Each row once per tile. A small catalogue lies in one split, so it is dealt out before it is multiplied."""
+    dealt = rows.repartition(settings.shuffle_partitions(rows.sparkSession), id_col) if tiles > 1 else rows
+    return dealt.withColumn(tile_col, F.expr(f"explode(sequence(0, {tiles - 1}))"))
+
+
 def _best_in_tile(count: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     """The work on one tile, as a closure that tasks can run without this package."""
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder
@@ -18,7 +18,7 @@ from foldbook.functions.folds import TRAINING_SIDE, VALIDATION_SIDE, fold_of, se
 from foldbook.functions.numbers import is_finite
 from foldbook.models.boosting import learning_curves
 from foldbook.models.features import feature_stages
-from foldbook.models.linear import LogisticClassifier, RidgeRegressor, SoftmaxClassifier, Tagger
+from foldbook.models.linear import LogisticClassifier, RidgeRegressor, Tagger
 from foldbook.models.recommender import Recommender
 from foldbook.operators.evaluation import Evaluation
 from foldbook.plans.inputs import FEATURES, NUM_FOLDS, TAGS, has_features, has_target, labelled_rows, load_name
@@ -100,7 +100,7 @@ def cross_validate_binary(
 
 def cross_validate_multiclass_staged(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tune a multinomial classifier with its filling, encoding and scaling stages over a two-axis grid."""
-    classifier = SoftmaxClassifier(labelCol="y_class")
+    classifier = LogisticRegression(labelCol="y_class", family="multinomial", tol=1e-4)
     model = Pipeline(stages=[*feature_stages(FEATURES, "channel", fill_gaps=True), classifier])
     axes = {"penalty": classifier.regParam, "l1_share": classifier.elasticNetParam}
     grid = ParamGridBuilder().addGrid(axes["penalty"], [0.3, 0.01]).addGrid(axes["l1_share"], [0.0, 0.5]).build()
@@ -123,10 +123,18 @@ def cross_validate_multilabel(
 
 
 def cross_validate_ranking(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, factors: Sequence[int] = (2, 6)
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    factors: Sequence[int] = (2, 6),
+    blocks: int = 4,
 ) -> DataFrame:
-    """Choose a recommender's number of factors by the mean average precision of ten unseen items per user."""
-    recommender = Recommender(seed=SEED)
+    """Choose a recommender's number of factors by the mean average precision of ten unseen items per user.
+
+    Users and items are each cut into ``blocks`` for the fits; raise it with the size of the cluster.
+    """
+    recommender = Recommender(seed=SEED, numBlocks=blocks)
     spec = SearchSpec(
         recommender,
         ParamGridBuilder().addGrid(recommender.factors, factors).build(),

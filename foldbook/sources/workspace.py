@@ -65,12 +65,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, sharing: int = 1) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of few splits over the idle cores, ahead of work that passes over it many times.
 
-    ``sharing`` is the number of such jobs that run side by side. A table with a split per core is not shuffled.
+    Use it only for sums: trees and other fits that sample depend on the partitioning.
+    A table with a split per core is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism // sharing
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if cores <= 1 or cores <= (splits := rows.rdd.getNumPartitions()):
         return rows
     tasks = min(cores, rows.count() // _MIN_TASK_ROWS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.concurrency import together
-from foldbook.sources.workspace import cached, shared_folder, spread
+from foldbook.sources.workspace import cached, shared_folder
 from foldbook.tracking.stages import flat_stages
 
 ParamMap = dict[Param, Any]
@@ -83,9 +83,8 @@ class Trainer:
         spark, groups = self.rows.sparkSession, positions_by_folds(fits)
         # Spark ML cuts the lineage of long fits only if the session has a checkpoint folder.
         shared_folder(spark)
-        sharing = min(self.parallelism, len(fits))
         tasks = [
-            partial(self._fit_on, folds, [self.candidates[fits[position].candidate] for position in positions], sharing)
+            partial(self._fit_on, folds, [self.candidates[fits[position].candidate] for position in positions])
             for folds, positions in groups.items()
         ]
         fitted = together(spark, *tasks, limit=max(1, self.parallelism // max(map(len, groups.values()))))
@@ -100,25 +99,23 @@ class Trainer:
         ]
         return reduce(DataFrame.unionByName, together(self.rows.sparkSession, *tasks, limit=self.parallelism))
 
-    def _fit_on(self, folds: frozenset[int], candidates: Sequence[ParamMap], sharing: int) -> list[Transformer]:
+    def _fit_on(self, folds: frozenset[int], candidates: Sequence[ParamMap]) -> list[Transformer]:
         rows = self.rows_of(folds)
         shared, tuned = _split_pipeline(self.estimator, self.candidates)
         if not shared:
-            return self._fit_each(self.estimator, candidates, rows, sharing)
+            return self._fit_each(self.estimator, candidates, rows)
         prepared = Pipeline(stages=shared).copy().fit(rows)
         is_lone = len(tuned) == 1 and isinstance(tuned[0], Estimator)
         rest = tuned[0] if is_lone else Pipeline(stages=tuned)
-        models = self._fit_each(rest, candidates, prepared.transform(rows), sharing)
+        models = self._fit_each(rest, candidates, prepared.transform(rows))
         return [PipelineModel(prepared.stages + ([model] if is_lone else model.stages)) for model in models]
 
-    def _fit_each(
-        self, estimator: Estimator, candidates: Sequence[ParamMap], rows: DataFrame, sharing: int
-    ) -> list[Transformer]:
+    def _fit_each(self, estimator: Estimator, candidates: Sequence[ParamMap], rows: DataFrame) -> list[Transformer]:
         if hasattr(estimator, "trainer_class"):
             # Such an estimator holds its inputs in a form of its own.
             holding = nullcontext(rows)
         else:
-            holding = cached(spread(_inputs_of(estimator, candidates, rows), sharing))
+            holding = cached(_inputs_of(estimator, candidates, rows))
         with holding as inputs:
             fit_next = partial(next, estimator.fitMultiple(inputs, candidates))
             models = dict(together(rows.sparkSession, *[fit_next] * len(candidates), limit=self.parallelism))
