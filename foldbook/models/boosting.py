@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import partial
 from typing import NamedTuple
 
@@ -14,18 +15,17 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from foldbook.concurrency import together
+from foldbook.models.stepwise import boost
 from foldbook.operators.curves import ROUND_COUNT_KEY
 from foldbook.operators.params import MODEL
-from foldbook.sources.workspace import shared_folder, spread
+from foldbook.sources.workspace import shared_folder
 from foldbook.tracking.stages import describe, flat_stages
 from foldbook.tracking.tracker import Run
 
 BoostedModel = GBTRegressionModel | GBTClassificationModel
+Boosted = BoostedModel | GBTRegressor | GBTClassifier
 Curves = dict[str, list[float]]
 
-# Rounds of the first fit under early stopping; see train_tracked.
-FIRST_BUDGET = 32
-
 
 class BoostedRun(NamedTuple):
     """A trained ``model`` with its ``curves`` by dataset and metric, and under early stopping its ``best_step``."""
@@ -36,9 +36,9 @@ class BoostedRun(NamedTuple):
 
 
 def fit_trees(estimator: GBTRegressor | GBTClassifier, rows: DataFrame) -> BoostedModel:
-    """Fit on all cores, with the checkpoint folder set that Spark ML needs to cut the lineage of long fits."""
+    """Fit with the checkpoint folder set that Spark ML needs to cut the lineage of long fits."""
     shared_folder(rows.sparkSession)
-    return estimator.fit(spread(rows))
+    return estimator.fit(rows)
 
 
 def learning_curves(model: BoostedModel | PipelineModel, rows: DataFrame) -> Curves:
@@ -56,37 +56,43 @@ def learning_curves(model: BoostedModel | PipelineModel, rows: DataFrame) -> Cur
     return {"rmse": [math.sqrt(error) for error in squared], "mae": list(absolute)}
 
 
-def _tree_stages(model: BoostedModel, rounds: int) -> tuple[list[Transformer], list[str]]:
-    """The first trees, each adding a column, and SQL for what each adds to the margin."""
-    trees = [
-        tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree{step}")
-        for step, tree in enumerate(model.trees[:rounds])
+def _tree_stages(
+    boosted: Boosted, trees: Sequence[Transformer], weights: Sequence[float]
+) -> tuple[list[Transformer], list[str]]:
+    """The trees, each adding a column, and SQL for what each adds to the margin."""
+    stages = [
+        tree.setFeaturesCol(boosted.getFeaturesCol()).setPredictionCol(f"_tree{step}")
+        for step, tree in enumerate(trees)
     ]
-    return trees, [f"{weight!r}D * {tree.getPredictionCol()}" for tree, weight in zip(trees, model.treeWeights)]
+    return stages, [f"{weight!r}D * {tree.getPredictionCol()}" for tree, weight in zip(stages, weights)]
 
 
-def _outputs(model: BoostedModel, margin: str) -> list[str]:
-    if isinstance(model, GBTRegressionModel):
-        return [f"{margin} AS `{model.getPredictionCol()}`"]
+def _outputs(boosted: Boosted, margin: str) -> list[str]:
+    if isinstance(boosted, (GBTRegressor, GBTRegressionModel)):
+        return [f"{margin} AS `{boosted.getPredictionCol()}`"]
     return [
-        f"array(-{margin}, {margin}) AS `{model.getRawPredictionCol()}`",
-        f"array(1 / (1 + exp(2 * {margin})), 1 / (1 + exp(-2 * {margin}))) AS `{model.getProbabilityCol()}`",
-        f"double({margin} > 0) AS `{model.getPredictionCol()}`",
+        f"array(-{margin}, {margin}) AS `{boosted.getRawPredictionCol()}`",
+        f"array(1 / (1 + exp(2 * {margin})), 1 / (1 + exp(-2 * {margin}))) AS `{boosted.getProbabilityCol()}`",
+        f"double({margin} > 0) AS `{boosted.getPredictionCol()}`",
     ]
 
 
+def _ensemble(boosted: Boosted, trees: Sequence[Transformer], weights: Sequence[float]) -> PipelineModel:
+    stages, terms = _tree_stages(boosted, trees, weights)
+    tree_columns = ", ".join(tree.getPredictionCol() for tree in stages)
+    outputs = ", ".join(_outputs(boosted, f"({' + '.join(terms)})"))
+    summing = SQLTransformer(statement=f"SELECT * EXCEPT ({tree_columns}), {outputs} FROM __THIS__")
+    return PipelineModel([*stages, summing])
+
+
 def cut_after(model: BoostedModel, rounds: int) -> PipelineModel:
     """The model of only the first ``rounds`` trees, which can be saved; its vector outputs are lists."""
-    trees, terms = _tree_stages(model, rounds)
-    tree_columns = ", ".join(tree.getPredictionCol() for tree in trees)
-    outputs = ", ".join(_outputs(model, f"({' + '.join(terms)})"))
-    summing = SQLTransformer(statement=f"SELECT * EXCEPT ({tree_columns}), {outputs} FROM __THIS__")
-    return PipelineModel([*trees, summing])
+    return _ensemble(model, model.trees[:rounds], model.treeWeights)
 
 
 def staged_predictions(model: BoostedModel, rows: DataFrame) -> DataFrame:
     """Every row once per ``step``, with the outputs of the model cut there; each tree sees a row once."""
-    trees, terms = _tree_stages(model, model.getNumTrees)
+    trees, terms = _tree_stages(model, model.trees, model.treeWeights)
     margins = ", ".join(" + ".join(terms[: step + 1]) for step in range(len(terms)))
     staged = PipelineModel(trees).transform(rows).selectExpr("*", f"posexplode(array({margins})) AS (_step, _margin)")
     inputs = [f"`{name}`" for name in rows.columns]
@@ -115,41 +121,51 @@ def train_tracked(
     """Train under an open run, logging ``<dataset>/<metric>`` per round, the model's attributes and its rounds.
 
     With ``patience``, training ends once the first metric on the last of ``eval_sets`` has not improved
-    for that many rounds, and the model is cut at its best step. Spark ML cannot add trees to a fitted
-    model, but a longer fit begins with the trees of a shorter one. So the number of rounds is doubled
-    until the rule applies, and rounds past that point are discarded.
+    for that many rounds, and the model is cut at its best step.
     """
-    spark, max_rounds = run.tracker.spark, estimator.getMaxIter()
-    budget = max_rounds if patience is None else min(FIRST_BUDGET, max_rounds)
-    while True:
-        model = fit_trees(estimator.copy({estimator.maxIter: budget}), training_rows)
-        measured = together(spark, *[partial(learning_curves, model, rows) for rows in eval_sets.values()])
-        watched = next(iter(measured[-1].values()))
-        rounds = None if patience is None else rounds_until_stop(watched, patience)
-        if rounds or budget == max_rounds:
-            break
-        budget = min(2 * budget, max_rounds)
-
-    rounds = rounds or len(watched)
-    curves = {
-        dataset: {metric: values[:rounds] for metric, values in metrics.items()}
-        for dataset, metrics in zip(eval_sets, measured)
-    }
-    attributes, best_step = {"num_features": model.numFeatures, ROUND_COUNT_KEY: rounds}, None
     if patience is None:
-        attributes["total_num_nodes"] = model.totalNumNodes
+        trained, attributes = _train_all_rounds(estimator, training_rows, eval_sets)
     else:
-        best_step = watched.index(min(watched[:rounds]))
-        attributes.update(best_step=best_step, best_loss=watched[best_step])
+        trained, attributes = _train_until_stop(estimator, training_rows, eval_sets, patience)
     points = [
         (f"{dataset}/{metric}", step, value)
-        for dataset, metrics in curves.items()
+        for dataset, metrics in trained.curves.items()
         for metric, values in metrics.items()
         for step, value in enumerate(values)
     ]
     together(
-        spark,
+        run.tracker.spark,
         lambda: run.log_points(points + [(name, None, value) for name, value in attributes.items()]),
-        lambda: run.log_stages(MODEL, describe(model)),
+        lambda: run.log_stages(MODEL, describe(trained.model if patience is None else estimator)),
     )
-    return BoostedRun(model if best_step is None else cut_after(model, best_step + 1), curves, best_step)
+    return trained
+
+
+def _train_all_rounds(
+    estimator: GBTRegressor | GBTClassifier, training_rows: DataFrame, eval_sets: Mapping[str, DataFrame]
+) -> tuple[BoostedRun, dict[str, float]]:
+    model = fit_trees(estimator, training_rows)
+    passes = [partial(learning_curves, model, rows) for rows in eval_sets.values()]
+    curves = dict(zip(eval_sets, together(training_rows.sparkSession, *passes)))
+    sizes = {"num_features": model.numFeatures, "total_num_nodes": model.totalNumNodes}
+    return BoostedRun(model, curves, None), {ROUND_COUNT_KEY: model.getNumTrees, **sizes}
+
+
+def _train_until_stop(
+    estimator: GBTRegressor | GBTClassifier, training_rows: DataFrame, eval_sets: Mapping[str, DataFrame], patience: int
+) -> tuple[BoostedRun, dict[str, float]]:
+    trees, weights, curves = [], [], {dataset: {} for dataset in eval_sets}
+    with closing(boost(estimator, training_rows, list(eval_sets.values()))) as rounds:
+        for tree, weight, errors in rounds:
+            trees.append(tree)
+            weights.append(weight)
+            for own_curves, own_errors in zip(curves.values(), errors):
+                for metric, value in own_errors.items():
+                    own_curves.setdefault(metric, []).append(value)
+            watched = next(iter(own_curves.values()))
+            if rounds_until_stop(watched, patience):
+                break
+    best_step = watched.index(min(watched))
+    best = {"best_step": best_step, "best_loss": watched[best_step]}
+    trained = BoostedRun(_ensemble(estimator, trees[: best_step + 1], weights), curves, best_step)
+    return trained, {ROUND_COUNT_KEY: len(trees), "num_features": trees[0].numFeatures, **best}

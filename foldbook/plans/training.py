@@ -122,11 +122,14 @@ def boosted_staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_classifier_early_stop(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Boost a classifier until its validation loss has not improved for three rounds, at most thirty."""
+    """Boost a classifier until its validation loss has not improved for three rounds, at most thirty.
+
+    The model, cut at its best step, is saved as the run's artifact.
+    """
     training, validation = _datasets(spark, data_dir, "y_flag").values()
     trees = GBTClassifier(labelCol="y_flag", maxIter=30, maxDepth=3, stepSize=0.3, seed=SEED)
     with Tracker(spark, store_dir).start_run() as run:
-        train_tracked(run, trees, training, {VALIDATION_SET: validation}, patience=3)
+        log_model(run, train_tracked(run, trees, training, {VALIDATION_SET: validation}, patience=3).model)
 
     def logged(key: str) -> str:
         return f"max(IF(metric_key = '{key}', metric_value, NULL))"

@@ -9,11 +9,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from foldbook import Evaluation, load_model, log_model
-from foldbook.models import boosting, recommender, top_items
+from foldbook.models import boosting, newton, recommender, top_items
 from foldbook.models.features import feature_stages
 from foldbook.models.linear import LogisticClassifier, RidgeRegressor, SoftmaxClassifier
 from foldbook.tuning.trainer import Fit, Scoring, Trainer, trainer_for
@@ -55,6 +55,18 @@ def test_classifiers_equal_spark_ml(examples, estimator_class, label, l1_share):
     assert probabilities(model, examples) == pytest.approx(probabilities(expected, examples), abs=1e-4)
 
 
+def test_ridge_sends_no_rows_to_python(examples, monkeypatch):
+    monkeypatch.setattr(type(examples), "mapInArrow", None)
+    assert len(RidgeRegressor(inputCols=FEATURES, labelCol="amount").fit(examples).getWeights()[0]) == 4
+
+
+def test_an_unconverged_l1_step_is_an_error(monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_SHRINKING_STEPS", 2)
+    fit = newton.NewtonFit(np.zeros(2), l2=np.zeros(2), l1=np.full(2, 0.01))
+    with pytest.raises(ArithmeticError):
+        fit.advance(1.0, np.array([1.0, -1.0]), np.array([[1, 0.99], [0.99, 1]]))
+
+
 def test_constant_collinear_and_distant_features_do_no_harm(examples):
     rows = examples.withColumns({"same": F.lit(4.0), "twice": 2 * F.col("a"), "far": F.col("b") + 1e9})
     plain, awkward = (
@@ -81,14 +93,14 @@ def test_unusable_training_rows_are_refused(examples):
         LogisticClassifier(labelCol="kind").fit(examples)
 
 
-def test_features_stay_narrow_and_finite_whatever_the_rows_hold(spark):
+def test_every_category_gets_a_feature_and_all_features_are_finite(spark):
     channel = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN '' WHEN 2 THEN 'null' ELSE string(id) END AS channel"
     training = spark.range(1000).selectExpr(channel, "IF(id < 10, double('inf'), id % 2) AS x")
     fitted = Pipeline(stages=feature_stages(["x"], "channel", fill_gaps=True)).fit(training)
 
     rows = frame(spark, "channel string, x double", (None, 0.5), ("", None), ("null", math.nan), ("new", -math.inf))
     vectors = np.array([row.features.toArray() for row in fitted.transform(rows).collect()])
-    assert vectors.shape == (4, 1 + 32)
+    assert vectors.shape == (4, 1 + 3 + 250)
     assert vectors[:, 0] == pytest.approx(vectors[0, 0])
     assert len(np.unique(vectors[:, 1:], axis=0)) == 4 and not vectors[3, 1:].any()
 
@@ -113,15 +125,19 @@ def test_training_stops_after_two_rounds_without_a_strictly_lower_loss(losses, r
 
 
 def test_early_stopping_hands_back_the_model_of_the_best_step(examples, tracker, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_BUDGET", 2)
+    fitted, fit = [], RandomForestRegressor._fit
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda *arguments: fitted.append(1) or fit(*arguments))
     training, validation = examples.where("c < -1.3"), examples.where("c >= -1.3")
     trees = GBTClassifier(labelCol="flag", maxIter=40, maxDepth=3, stepSize=1, seed=1)
     with tracker.start_run() as run:
         trained = boosting.train_tracked(run, trees, training, {"valid": validation}, patience=2)
+        log_model(run, trained.model)
 
     losses = trained.curves["valid"]["logloss"]
-    assert trained.best_step == losses.index(min(losses)) == len(losses) - 3
-    log_loss = Evaluation("multiclass", "logLoss", label_col="flag").score(trained.model.transform(validation))
+    assert trained.best_step == losses.index(min(losses)) == len(losses) - 3 == len(fitted) - 3
+    at_once = trees.fit(training, {trees.maxIter: len(losses)})
+    assert losses[:3] == pytest.approx(boosting.learning_curves(at_once, validation)["logloss"][:3])
+    log_loss = Evaluation("multiclass", "logLoss", label_col="flag").score(load_model(run).transform(validation))
     assert log_loss.first().metric_value == pytest.approx(min(losses))
     facts = {"num_boosted_rounds": len(losses), "best_step": trained.best_step, "best_loss": min(losses)}
     assert_same_rows(
@@ -142,8 +158,14 @@ def feedback(spark):
     return frame(spark, "user_id bigint, item_id bigint, fold int, strength double", *rows)
 
 
+def test_no_single_task_copies_a_small_catalogue_to_all_user_tiles(spark):
+    copied = top_items.copy_to_tiles(spark.range(400, numPartitions=1), "id", "user_tile", 97)
+    by_task = [row["count"] for row in copied.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == copied.distinct().count() == 400 * 97 and max(by_task) < sum(by_task) / 4
+
+
 def test_scoring_recommenders_together_equals_scoring_each_alone(feedback):
-    estimator = recommender.Recommender(factors=3, maxIter=2, numItems=4)
+    estimator = recommender.Recommender(factors=3, maxIter=2, numBlocks=1, numItems=4)
     trainer, zero, one = trainer_for(estimator, [{}], feedback, parallelism=2), frozenset({0}), frozenset({1})
     first, second = trainer.fit([Fit(0, zero), Fit(0, one)])
     scorings = [Scoring(first, one), Scoring(second, one, {estimator.excludeSeen: False})]
@@ -158,7 +180,8 @@ def test_tiled_recommendations_equal_scoring_every_item(feedback, tracker, monke
     monkeypatch.setattr(top_items, "_SCORES_PER_SLAB", 12)
     pairs = set(feedback.select("user_id", "item_id").collect())
     run = tracker.start_run()
-    log_model(run, recommender.Recommender(factors=3, maxIter=2, numItems=4, excludeSeen=exclude_seen).fit(feedback))
+    estimator = recommender.Recommender(factors=3, maxIter=2, numBlocks=2, numItems=4, excludeSeen=exclude_seen)
+    log_model(run, estimator.fit(feedback))
     model = load_model(run)
 
     def factors(side: str, table) -> dict:

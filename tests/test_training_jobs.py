@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldbook import Tracker
+from foldbook import Tracker, load_model
 from foldbook.models.boosting import rounds_until_stop
 from foldbook.plans import training, tuning
 from foldbook.plans.inputs import FEATURES
@@ -212,6 +212,18 @@ def test_a_staged_model_reloads_unchanged(spark, data_dir):
     assert len(stages) == row.stage_count >= 3 and stages[-1]["class"].endswith("LogisticRegressionModel")
 
 
+def test_staged_models_give_each_of_300_channels_a_feature_and_keep_their_quality(spark, data_dir, tracker, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/training_rows.parquet")
+    channel = "IF(pmod(hash(row_id), 3) = 0, channel, concat(channel, pmod(xxhash64(row_id), 100))) AS channel"
+    rows.selectExpr("* EXCEPT (channel)", channel).write.parquet(str(tmp_path / "training_rows.parquet"))
+    channels = usable(str(tmp_path), "y_flag", folds=None).channel.nunique(dropna=False)
+
+    assert training.log_staged_model(spark, str(tmp_path), tracker.root).first().accuracy >= 0.76
+    assert load_model(tracker.attach_run("staged")).stages[-1].numFeatures == 6 + channels >= 306
+    _, winner = winner_of(tuning.cross_validate_multiclass_staged(spark, str(tmp_path)))
+    assert winner.avg_metric.min() >= 0.64
+
+
 def test_a_fitted_model_gets_the_metrics_of_both_families(spark, examples_dir):
     fitted, measured = usable(examples_dir, "y_flag", {1, 2}), usable(examples_dir, "y_flag", {0})
     scores, is_positive = chances(fitted, fitted.y_flag, 0, measured), measured.y_flag == 1
