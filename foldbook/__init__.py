@@ -4,7 +4,7 @@ from foldbook.operators.evaluation import Evaluation
 from foldbook.tracking.artifacts import load_model, log_model
 from foldbook.tracking.callback import BoostingCallback
 from foldbook.tracking.evaluator import TrackedEvaluator, log_evaluation
-from foldbook.tracking.tracker import Run, Tracker
+from foldbook.tracking.tracker import Run, RunAttributes, Tracker
 from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
 from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out, successive_halving
 from foldbook.tuning.validators import TrackedCrossValidator, TrackedTrainValidationSplit, Tracking
@@ -13,6 +13,7 @@ __all__ = [
     "BoostingCallback",
     "Evaluation",
     "Run",
+    "RunAttributes",
     "SearchResult",
     "SearchSpec",
     "TrackedCrossValidator",

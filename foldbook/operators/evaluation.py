@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from types import ModuleType
 from typing import Any, NamedTuple
 
@@ -86,6 +86,7 @@ class Evaluation:
         beta: the weight of recall in multiclass F measures.
         eps: probabilities are clipped to ``[eps, 1 - eps]`` in ``logLoss``.
         k: the cutoff of ranking metrics.
+        logged_params: further parameters to log with the settings, such as all those of a Spark ML evaluator.
     """
 
     family: str
@@ -102,6 +103,7 @@ class Evaluation:
     beta: float = 1.0
     eps: float = 1e-15
     k: int = 10
+    logged_params: Mapping[str, Any] = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if self.family not in FAMILIES:
@@ -118,8 +120,8 @@ class Evaluation:
         for name, family in FAMILIES.items():
             if isinstance(evaluator, family.spark_evaluator):
                 params = {param.name: value for param, value in evaluator.extractParamMap().items()}
-                fields = {field: params[param] for field, param in _SPARK_PARAMS.items() if param in params}
-                return cls(name, **{**fields, **overrides})
+                settings = {setting: params[param] for setting, param in _SPARK_PARAMS.items() if param in params}
+                return cls(name, **{**settings, "logged_params": params, **overrides})
         raise ValueError(f"{type(evaluator).__name__} belongs to no known family of metrics")
 
     @property
@@ -134,7 +136,7 @@ class Evaluation:
     @property
     def columns(self) -> list[str]:
         """The names of the columns that this evaluation reads."""
-        return [name for field in self._family.columns if (name := getattr(self, field))]
+        return [name for setting in self._family.columns if (name := getattr(self, setting))]
 
     @property
     def larger_better(self) -> bool:
@@ -157,7 +159,7 @@ class Evaluation:
         fields = ("metric_name", *self._family.columns, *self._family.options)
         if self.metric_name.endswith("ByLabel"):
             fields += ("metric_label",)
-        params = {_SPARK_PARAMS[field]: getattr(self, field) for field in fields}
+        params = {**self.logged_params, **{_SPARK_PARAMS[setting]: getattr(self, setting) for setting in fields}}
         return self._family.spark_evaluator, {name: value for name, value in params.items() if value is not None}
 
     def with_verdict(self, predictions: DataFrame) -> DataFrame:

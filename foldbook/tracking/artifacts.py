@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from foldbook.concurrency import together
 from foldbook.operators.params import MODEL, model_artifacts
 from foldbook.operators.relational import latest
+from foldbook.sources.files import exists
 from foldbook.sources.tables import local_rows
 from foldbook.tracking.stages import describe
 from foldbook.tracking.tracker import Run, Tracker, stamped
@@ -26,8 +27,10 @@ def log_model(run: Run, model: Transformer, path: str | None = None) -> str:
 
     Without ``path`` the model is saved under the tracker's root, which all executors reach. It
     replaces the run's earlier model only once it is completely saved, and the earlier files stay, so
-    a stop never leaves the run without a model. With ``path``, the model is taken to be saved there.
+    a stop never leaves the run without a model. With ``path``, the model must be saved there.
     """
+    if path and not exists(run.tracker.spark, f"{path}/metadata"):
+        raise FileNotFoundError(f"no Spark ML model is saved at {path}")
     return log_models(run.tracker, {run.run_id: model}, {run.run_id: path} if path else None)[run.run_id]
 
 

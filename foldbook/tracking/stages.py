@@ -40,6 +40,14 @@ def stage_record(stage_class: type, uid: str, params: Mapping[str, Any]) -> dict
     }
 
 
+def chosen_params(value: Any) -> Any:
+    """A Spark ML object as its class and the parameters that were set, nested ones too; the same in any process."""
+    if isinstance(value, Params):
+        chosen = [param for param in value.params if value.isSet(param)]
+        return {type(value).__name__: {param.name: chosen_params(value.getOrDefault(param)) for param in chosen}}
+    return [chosen_params(item) for item in value] if isinstance(value, (list, tuple)) else value
+
+
 def flat_stages(model: Params) -> list[Params]:
     """A pipeline model's stages in order, nested pipelines unfolded; anything else is its only stage."""
     if isinstance(model, PipelineModel):

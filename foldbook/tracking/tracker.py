@@ -6,7 +6,7 @@ import threading
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,17 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"seq": F.lit(seq), "logged_at": F.timestamp_micros(F.lit(seq // 1000))})
 
 
+@dataclass(frozen=True)
+class RunAttributes:
+    """What a user says about a run that is opened for them: the arguments of ``Tracker.start_run``."""
+
+    name: str | None = None
+    project: str | None = None
+    tags: Sequence[str] = ()
+    notes: str | None = None
+    config: Mapping[str, Any] = field(default_factory=dict)
+
+
 class Tracker:
     """Runs and what they logged, as Parquet tables under ``root``.
 
@@ -60,8 +71,10 @@ class Tracker:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root = root or new_folder(spark, "tracker")
-        self.searches = LogTable(spark, f"{root}/searches", SCHEMAS["searches"])
-        self.run_events = LogTable(spark, f"{root}/run_events", f"{SCHEMAS['run_events']}, attempt int")
+        self.searches = LogTable(
+            spark, f"{root}/searches", f"{SCHEMAS['searches']}, estimator string, evaluator string, split string"
+        )
+        self.run_events = LogTable(spark, f"{root}/run_events", f"{SCHEMAS['run_events']}, attempt int, name string")
         self.metric_log = LogTable(
             spark, f"{root}/metric_log", f"{SCHEMAS['metric_log']}, project string, kind string"
         )
@@ -71,7 +84,7 @@ class Tracker:
 
     def runs(self) -> DataFrame:
         """The current state of every run."""
-        return runs.run_states(self.run_events.read(), *runs.STATE, "attempt").drop("seq")
+        return runs.run_states(self.run_events.read(), *runs.STATE, "attempt", "name").drop("seq")
 
     def log_runs(self, states: DataFrame, status: str, load: str | None = None) -> None:
         """Open, close or edit runs. Each row gives a run's whole state; absent columns are null."""
@@ -93,6 +106,17 @@ class Tracker:
             lambda: self.config.upsert(numbered_config(dumps), load),
         )
 
+    def update_configs(self, settings: Mapping[str, Mapping[str, Any]]) -> None:
+        """Set config keys of some runs, by run id; their other keys stay as they are."""
+        seq = next_seq()
+        rows = [
+            {"run_id": run_id, "config_key": key, "setting": setting_text(value), "last_seq": seq}
+            for run_id, own in settings.items()
+            for key, value in own.items()
+        ]
+        if rows:
+            self.config.upsert(local_rows(self.spark, rows, _CONFIG))
+
     def quarantine(self, source: str, rejected: DataFrame, load: str | None = None) -> None:
         """Set aside rows of ``source`` that could not be used, with their ``reason``."""
         self.quarantine_table(source, rejected).append(rejected, load)
@@ -117,14 +141,18 @@ class Tracker:
         self,
         run_id: str | None = None,
         *,
+        name: str | None = None,
         project: str | None = None,
         tags: Sequence[str] = (),
         notes: str | None = None,
+        config: Mapping[str, Any] | None = None,
     ) -> Run:
         """Open a single run. Used in a ``with`` block, it ends as finished, or as failed on an error."""
-        state = {"project": project, "run_role": runs.SINGLE, "tags": list(tags), "notes": notes}
+        state = {"name": name, "project": project, "run_role": runs.SINGLE, "tags": list(tags), "notes": notes}
         run = Run(self, run_id or uuid.uuid4().hex[:12], state)
         run.set_status(runs.RUNNING)
+        if config:
+            run.update_config(config)
         return run
 
     def attach_run(self, run_id: str) -> Run:
@@ -158,9 +186,7 @@ class Run:
 
     def update_config(self, settings: Mapping[str, Any]) -> None:
         """Set config keys; others stay as they are."""
-        seq = next_seq()
-        rows = [{"config_key": key, "setting": setting_text(value), "last_seq": seq} for key, value in settings.items()]
-        self.tracker.config.upsert(self._rows(rows, _CONFIG))
+        self.tracker.update_configs({self.run_id: settings})
 
     def set_status(self, status: str) -> None:
         """Store the run as running, finished or failed."""

@@ -26,8 +26,8 @@ from foldbook.sources.tables import local_rows
 from foldbook.tracking.artifacts import load_model, log_models
 from foldbook.tracking.evaluator import evaluator_stages
 from foldbook.tracking.ingest import BEST_RUN_NOTE
-from foldbook.tracking.stages import describe, setting_text
-from foldbook.tracking.tracker import Run, Tracker
+from foldbook.tracking.stages import chosen_params, describe, setting_text
+from foldbook.tracking.tracker import Run, RunAttributes, Tracker
 from foldbook.tuning.trainer import SCORING, Fit, ParamMap, Scoring, trainer_for
 
 _log = logging.getLogger(__name__)
@@ -52,6 +52,8 @@ class SearchSpec:
         parallelism: how many fits may run at a time.
         project, tags, notes: given to every run of the search.
         candidate_tags: further tags for the runs of some candidates, by position.
+        candidate_runs: attributes of their own for the runs of some candidates, by position. Tags are added.
+        split: how the folds were drawn, such as the seed. A later attempt has to say the same.
         train_scoring: parameters that apply when a model is measured on its own training rows.
         log_train_metrics: also measure each trial on its training folds, under ``train/``.
         learning_curves: gives a model's ``{metric: values by step}`` on some rows, to log with each trial.
@@ -67,6 +69,8 @@ class SearchSpec:
     tags: Sequence[str] = ()
     notes: str | None = None
     candidate_tags: Mapping[int, Sequence[str]] = dataclasses.field(default_factory=dict)
+    candidate_runs: Mapping[int, RunAttributes] = dataclasses.field(default_factory=dict)
+    split: Mapping[str, Any] = dataclasses.field(default_factory=dict)
     train_scoring: ParamMap | None = None
     log_train_metrics: bool = False
     learning_curves: Callable[[Transformer, DataFrame], Mapping[str, Sequence[float]]] | None = None
@@ -77,11 +81,15 @@ class SearchSpec:
 
     def definition(self) -> dict[str, Any]:
         """The search as columns of the ``searches`` table. A later attempt has to agree in all of them."""
+        reporting = [self.evaluation.prefix, getattr(self.evaluation, "labels", ()), self.log_train_metrics]
         return {
             "eval_family": self.evaluation.family,
             "metric_name": self.evaluation.selection_metric,
             "num_folds": self.num_folds,
             "grid": _grid_of(self.candidates),
+            "estimator": setting_text([chosen_params(self.estimator), _grid_of([self.train_scoring or {}])]),
+            "evaluator": setting_text([*evaluator_stages(self.evaluation), reporting]),
+            "split": setting_text({"fold_col": self.fold_col, **self.split}),
         }
 
 
@@ -132,7 +140,8 @@ class TrackedSearch:
 
     def refit(self, candidate: int) -> tuple[Transformer, Run]:
         """Fit a candidate on all folds in the run tagged best, which logs its metrics on those same rows."""
-        state = {"tags": [*self._tags(candidate), runs.BEST_TAG], "notes": BEST_RUN_NOTE, "candidate": candidate}
+        state = self._state_of(candidate)
+        state.update(tags=[*state["tags"], runs.BEST_TAG], notes=BEST_RUN_NOTE)
         run, fits = self._run("best", runs.REFIT, state), [Fit(candidate, self._all_folds)]
         [model] = self._trainer.fit(fits) if run.run_id in self._finished else self._execute([run], fits)
         return model, run
@@ -160,15 +169,25 @@ class TrackedSearch:
     def _fit_of(self, trial: Trial) -> Fit:
         return Fit(trial.candidate, self._all_folds - {trial.fold})
 
-    def _tags(self, candidate: int) -> list[str]:
-        return [*self.spec.tags, *self.spec.candidate_tags.get(candidate, ())]
+    def _attributes(self, candidate: int) -> RunAttributes:
+        return self.spec.candidate_runs.get(candidate, RunAttributes())
+
+    def _state_of(self, candidate: int) -> dict[str, Any]:
+        spec, own = self.spec, self._attributes(candidate)
+        return {
+            "candidate": candidate,
+            "name": own.name,
+            "project": own.project or spec.project,
+            "tags": [*spec.tags, *spec.candidate_tags.get(candidate, ()), *own.tags],
+            "notes": own.notes or spec.notes,
+        }
 
     def _trial_run(self, trial: Trial) -> Run:
-        state = {"tags": self._tags(trial.candidate), "notes": self.spec.notes, **trial._asdict()}
+        state = {**self._state_of(trial.candidate), "fold": trial.fold}
         return self._run(f"f{trial.fold}-c{trial.candidate}", runs.TRIAL, state)
 
     def _run(self, name: str, role: str, state: Mapping[str, Any]) -> Run:
-        common = {"project": self.spec.project, "search_id": self.search_id, "attempt": self._attempt}
+        common = {"search_id": self.search_id, "attempt": self._attempt}
         return Run(self.tracker, f"{self.search_id}-{name}", {**common, "run_role": role, **state})
 
     def _recall(self) -> tuple[set[str], int]:
@@ -209,6 +228,7 @@ class TrackedSearch:
         tracker = self.tracker
         states = [{**run.state, "run_id": run.run_id} for run in batch]
         set_status = partial(tracker.log_runs, local_rows(self._spark, states, tracker.run_events.schema))
+        configs = {run.run_id: self._attributes(run.state["candidate"]).config for run in batch}
         # The search may have stopped between storing a run's rows and finishing it.
         once = self._was_interrupted
         try:
@@ -217,6 +237,7 @@ class TrackedSearch:
                 self._spark,
                 lambda: tracker.log_metrics(self._measure(batch, fits, models), once=once),
                 lambda: tracker.log_params(self._dumps(batch, models), once=once),
+                lambda: tracker.update_configs(configs),
             )
         except Exception:
             self._was_interrupted = True

@@ -15,7 +15,7 @@ from foldbook.functions.metric_keys import EVAL_PREFIX
 from foldbook.operators.evaluation import Evaluation, ForeignEvaluation, evaluation_of
 from foldbook.sources.workspace import materialize
 from foldbook.tracking.evaluator import TrackedEvaluator
-from foldbook.tracking.tracker import Tracker
+from foldbook.tracking.tracker import RunAttributes, Tracker
 from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
 from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out
 
@@ -29,13 +29,15 @@ class Tracking:
     Attributes:
         project, tags, notes: given to every run.
         candidate_tags: further tags for the runs of some candidates, by position in the grid.
+        candidate_runs: a name, project, tags, notes and config for the runs of some candidates, likewise.
         prefix: what the keys of validation metrics start with.
         labels: the classes to log per-class metrics for; all that occur if left out.
         log_train_metrics: also measure each trial on its training rows.
         row_keys: columns that identify a row. With them, the split depends on the seed alone. Without,
             it is drawn as Spark ML draws it, and the rows are first copied to the shared folder.
         search_id: the id of a stopped search to carry on. Unless the validator has a ``foldCol``, this
-            needs ``row_keys``, so that the second attempt sees the same split.
+            needs ``row_keys``, so that the second attempt sees the same split. Another estimator,
+            grid, evaluator, seed or split is refused.
     """
 
     tracker: Tracker
@@ -43,6 +45,7 @@ class Tracking:
     tags: Sequence[str] = ()
     notes: str | None = None
     candidate_tags: Mapping[int, Sequence[str]] = field(default_factory=dict)
+    candidate_runs: Mapping[int, RunAttributes] = field(default_factory=dict)
     prefix: str = EVAL_PREFIX
     labels: Sequence[float] = ()
     log_train_metrics: bool = False
@@ -65,6 +68,13 @@ class _TrackedValidator:
         # These draws depend on the order of the rows, which a task that is run again need not repeat.
         return materialize(dataset.withColumn(_FOLD, fold_of_draw(F.rand(self.getSeed()))), "folds")
 
+    def _split(self) -> dict[str, Any]:
+        """All that decides which fold a row is in."""
+        params = {param.name: value for param, value in self.extractParamMap().items()}
+        if params.get("foldCol"):
+            return {"fold_col": params["foldCol"]}
+        return {"seed": params["seed"], "row_keys": self.tracking.row_keys, "train_ratio": params.get("trainRatio")}
+
     def _evaluation(self) -> Evaluation | ForeignEvaluation:
         evaluator = self.getEvaluator()
         if isinstance(evaluator, TrackedEvaluator):
@@ -86,6 +96,8 @@ class _TrackedValidator:
             tags=tracking.tags,
             notes=tracking.notes,
             candidate_tags=tracking.candidate_tags,
+            candidate_runs=tracking.candidate_runs,
+            split=self._split(),
             log_train_metrics=tracking.log_train_metrics,
         )
         search = TrackedSearch(spec, rows, tracking.tracker, tracking.search_id)
@@ -97,6 +109,9 @@ class _TrackedValidator:
 
     def _finish(self, model, search: TrackedSearch, result: SearchResult):
         self._copyValues(model)
+        if isinstance(self.getEvaluator(), TrackedEvaluator):
+            # A run cannot be saved with a model, but the evaluator that it wraps can.
+            model.set(model.evaluator, self.getEvaluator().evaluator)
         model.search, model.best_run = search, result.best_run
         return model
 
