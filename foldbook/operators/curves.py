@@ -7,6 +7,8 @@ the work per point linear again. A curve fits into one log row, which bounds eve
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from foldbook.functions.dates import utc_date
 from foldbook.functions.metric_keys import as_loss
 from foldbook.functions.numbers import decimal_number
 from foldbook.operators.relational import computed_once, latest
+from foldbook.sources.workspace import materialize
 
 CURVE = ("run_id", "dataset", "metric")
-ITERATION_HOOK, END_HOOK = "iteration", "end"
+START_HOOK, ITERATION_HOOK, END_HOOK = "start", "iteration", "end"
 TRAINING_SET, VALIDATION_SET = "train", "valid"
 ROUND_COUNT_KEY = "num_boosted_rounds"
 
@@ -27,6 +30,13 @@ HIGHER_IS_BETTER = ("auc",)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+class ParsedLog(NamedTuple):
+    """The ``values`` that a log reports, and its ``unreadable`` iteration rows, each with its ``reason``."""
+
+    values: DataFrame
+    unreadable: DataFrame
+
+
 def _parsed_iterations(logs: DataFrame) -> DataFrame:
     """Iteration rows with ``datasets``, their parsed evals: null unless those are an object of objects.
 
@@ -34,7 +44,8 @@ def _parsed_iterations(logs: DataFrame) -> DataFrame:
     dealt out first. A run's rows stay together only within a ``piece``, one day of one split, which
     spreads a dominant run.
 
-    The text is parsed inside a list because Spark ignores whatever follows a top-level value. Maps
+    Spark ignores whatever follows a top-level value. So the text is parsed inside a list, and counts only if
+    the parser goes on to a second element, which names the text's hash and so cannot be part of it. Maps
     keep the order of entries, and variants keep numbers apart from texts that look like numbers.
     """
     dealt = (
@@ -42,29 +53,30 @@ def _parsed_iterations(logs: DataFrame) -> DataFrame:
         .withColumn("piece", F.xxhash64(F.spark_partition_id(), utc_date("logged_at")))
         .repartition(settings.shuffle_partitions(logs.sparkSession), "run_id", "piece")
     )
-    wrapped = F.from_json(F.expr("concat('[', evals, ']')"), "array<map<string, map<string, variant>>>", _STRICT_JSON)
-    is_readable = "array_size(parsed) = 1 AND forall(map_values(parsed[0]), metrics -> metrics IS NOT NULL)"
+    sentinel = "string(xxhash64(evals))"
+    listed = F.expr(f"""concat('[', evals, ',{{"', {sentinel}, '":{{}}}}]')""")
+    wrapped = F.from_json(listed, "array<map<string, map<string, variant>>>", _STRICT_JSON)
+    is_readable = (
+        f"map_contains_key(get(parsed, 1), {sentinel})"
+        " AND forall(map_values(get(parsed, 0)), metrics -> metrics IS NOT NULL)"
+    )
     parsed = computed_once(dealt.withColumn("parsed", wrapped), "parsed")
     return parsed.withColumn("datasets", F.expr(f"IF({is_readable}, parsed[0], NULL)")).drop("parsed")
 
 
-def unreadable_rows(logs: DataFrame) -> DataFrame:
-    """Iteration rows whose evals cannot be read, each with its ``reason``."""
-    reason = F.expr("IF(evals IS NULL, 'missing_evals', 'malformed_evals') AS reason")
-    return _parsed_iterations(logs).where("datasets IS NULL").select(*logs.columns, reason)
-
-
-def _reported_values(logs: DataFrame, dataset: str | None = None) -> DataFrame:
-    """The reported values that may be the last of their step.
+def _reports(logs: DataFrame, unreadable: Column, wanted: Column) -> DataFrame:
+    """The ``wanted`` datasets' values that may be the last of their step, and one row per non-null ``unreadable``.
 
     ``step`` is null outside lists and ``value`` is null for non-numbers. ``place`` orders the entries of one row.
     """
     elements = "try_cast(content AS array<variant>)"
     reports = (
-        _parsed_iterations(logs.select("run_id", "seq", "logged_at", "hook", "evals"))
-        .selectExpr("run_id", "piece", "seq", "posexplode(datasets) AS (dataset_place, dataset, metrics)")
-        .where(F.lit(True) if dataset is None else F.col("dataset") == dataset)
-        .selectExpr("* EXCEPT (metrics)", "posexplode(metrics) AS (metric_place, metric, content)")
+        _parsed_iterations(logs)
+        .select("run_id", "piece", "seq", unreadable.alias("unreadable"), "datasets")
+        .selectExpr("* EXCEPT (datasets)", "posexplode_outer(datasets) AS (dataset_place, dataset, metrics)")
+        .where(wanted)
+        .selectExpr("* EXCEPT (metrics)", "posexplode_outer(metrics) AS (metric_place, metric, content)")
+        .where("metric IS NOT NULL OR unreadable IS NOT NULL")
         .selectExpr(
             "* EXCEPT (dataset_place, metric_place)",
             "shiftleft(bigint(dataset_place), 32) + metric_place AS place",
@@ -78,7 +90,7 @@ def _reported_values(logs: DataFrame, dataset: str | None = None) -> DataFrame:
             "steps_covered": F.zeroifnull(F.max("length").over(later)),
             "later_scalars": F.count_if(F.isnull("length")).over(later),
         }
-    ).where("coalesce(length > steps_covered, later_scalars = 0)")
+    ).where("unreadable IS NOT NULL OR coalesce(length > steps_covered, later_scalars = 0)")
     remainder = f"coalesce(slice({elements}, steps_covered + 1, length), array(content))"
     return uncovered.selectExpr("*", f"posexplode({remainder}) AS (position, element)").selectExpr(
         *CURVE,
@@ -86,25 +98,39 @@ def _reported_values(logs: DataFrame, dataset: str | None = None) -> DataFrame:
         "try_cast(to_json(element) AS double) AS value",
         "seq",
         "place",
+        "unreadable",
     )
 
 
-def latest_points(logs: DataFrame, dataset: str | None = None) -> DataFrame:
-    """The last report of each curve's ``step``, with its ``seq``; ``value`` is null for non-numbers."""
-    return latest(_reported_values(logs, dataset).where("step IS NOT NULL").drop("place"), [*CURVE, "step"])
+def parse_once(logs: DataFrame) -> ParsedLog:
+    """Parse a log for a job that wants both its values and its unreadable rows, by writing them side by side."""
+    reason = F.expr("IF(evals IS NULL, 'missing_evals', 'malformed_evals') AS reason")
+    unreadable = F.when(F.isnull("datasets"), F.struct(*logs.columns, reason))
+    reports = materialize(_reports(logs, unreadable, F.lit(True)), "reports")
+    return ParsedLog(
+        reports.where("unreadable IS NULL").drop("unreadable"),
+        reports.where("unreadable IS NOT NULL").select("unreadable.*"),
+    )
+
+
+def latest_points(values: DataFrame) -> DataFrame:
+    """The last of a parsed log's values for each curve's ``step``, with its ``seq``; null for non-numbers."""
+    return latest(values.where("step IS NOT NULL").drop("place"), [*CURVE, "step"])
 
 
 def curve_points(logs: DataFrame, dataset: str | None = None) -> DataFrame:
     """One row per run, dataset, metric and step whose last report is a number; all datasets unless one is named."""
-    return latest_points(logs, dataset).where("value IS NOT NULL").drop("seq")
+    wanted = F.lit(True) if dataset is None else F.col("dataset") == dataset
+    values = _reports(logs.select("run_id", "seq", "logged_at", "hook", "evals"), F.lit(None), wanted)
+    return latest_points(values.drop("unreadable")).where("value IS NOT NULL").drop("seq")
 
 
-def metric_rows(logs: DataFrame, trainings: DataFrame) -> DataFrame:
+def metric_rows(logs: DataFrame, parsed_values: DataFrame, trainings: DataFrame) -> DataFrame:
     """A log as metric rows of kind 'curve', 'scalar' or 'attribute', each step once.
 
     Each ended run among ``trainings``, which are as ``training_runs`` gives them, adds a row of kind 'rounds'.
     """
-    reported = _reported_values(logs).selectExpr(
+    reported = parsed_values.selectExpr(
         "run_id",
         "IF(step IS NULL, 'scalar', 'curve') AS kind",
         "concat(dataset, '/', metric) AS metric_key",
@@ -132,11 +158,20 @@ def metric_rows(logs: DataFrame, trainings: DataFrame) -> DataFrame:
 
 
 def training_runs(logs: DataFrame) -> DataFrame:
-    """Per run: its highest ``seq``, its ``last_epoch``, and whether it ``has_ended``."""
+    """Per run: its highest ``seq``, its ``last_epoch``, whether it ``has_ended``, and its last ``opening``."""
+
+    def said(name: str) -> str:
+        return f"get(filter(model_attrs, entry -> entry.name = '{name}'), 0).setting"
+
+    opening = F.expr(
+        f"struct(seq, {said('name')} AS name, {said('project')} AS project,"
+        f" from_json({said('tags')}, 'array<string>') AS tags, {said('notes')} AS notes)"
+    )
     return logs.groupBy("run_id").agg(
         F.max("seq").alias("seq"),
         F.max("epoch").alias("last_epoch"),
         F.bool_or(F.col("hook") == END_HOOK).alias("has_ended"),
+        F.max(F.when(F.col("hook") == START_HOOK, opening)).alias("opening"),
     )
 
 

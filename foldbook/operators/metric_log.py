@@ -11,6 +11,8 @@ from foldbook.operators.ordered import LAST, MAX, MIN, accumulate
 from foldbook.operators.relational import latest
 
 SERIES = ("run_id", "metric_key")
+# Points that were logged in one call share their seq.
+LOG_ORDER = ("seq", "step")
 
 # The per-class F1 of multiclass and of multilabel evaluations.
 _CLASS_F1_METRICS = ("fMeasureByLabel", "f1MeasureByLabel")
@@ -23,13 +25,13 @@ def _without_copies(metric_log: DataFrame, *columns: str) -> DataFrame:
 
 def latest_values(metric_log: DataFrame) -> DataFrame:
     """The last ``metric_value`` of each run and key, with its ``seq``."""
-    return latest(metric_log.select(*SERIES, "seq", "metric_value"), SERIES)
+    return latest(metric_log.select(*SERIES, *LOG_ORDER, "metric_value"), SERIES, LOG_ORDER).drop("step")
 
 
 def run_summary(metric_log: DataFrame) -> DataFrame:
     """Per run and key: the latest value and step, the finite extremes, and the number of values."""
     finite_value = F.when(is_finite("metric_value"), F.col("metric_value"))
-    last = F.max(F.struct("seq", "step", "metric_value"))
+    last = F.max(F.struct(*LOG_ORDER, "metric_value"))
     series = _without_copies(metric_log, "metric_value").groupBy(*SERIES)
     return series.agg(
         last["metric_value"].alias("latest_value"),

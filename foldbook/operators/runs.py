@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldbook.functions.dates import utc_date
 from foldbook.functions.metric_keys import LOWER_IS_BETTER, as_loss, key_parts
 from foldbook.functions.numbers import is_finite
-from foldbook.operators.metric_log import latest_values
+from foldbook.operators.metric_log import LOG_ORDER, latest_values
 from foldbook.operators.params import latest_models
 from foldbook.operators.relational import join_null_safe, latest
 
@@ -136,7 +136,7 @@ def comparison_table(
     states = run_states(events, "project", "run_role", "status", is_tagged_best().alias("tagged_best"))
     models = latest_models(param_dumps, "stage_count", "model_class")
     headline = [
-        F.max_by("metric_value", F.when(F.col("metric_key") == key, F.col("seq"))).alias(column)
+        F.max_by("metric_value", F.when(F.col("metric_key") == key, F.struct(*LOG_ORDER))).alias(column)
         for column, key in metrics.items()
     ]
     values = metric_log.where(F.col("metric_key").isin(*metrics.values())).groupBy("run_id").agg(*headline)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldbook.concurrency import together
 from foldbook.operators import curves, runs, searches
-from foldbook.operators.metric_log import SERIES
+from foldbook.operators.metric_log import LOG_ORDER, SERIES
 from foldbook.operators.relational import latest
 from foldbook.sources.store import KeyedTable, LogTable
 from foldbook.sources.tables import SCHEMAS
@@ -25,10 +25,10 @@ class LatestMetrics(Monitor):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "run_id string, metric_key string, metric_value double, step bigint, seq bigint"
-        self.values = KeyedTable(spark, f"{folder}/latest_values", schema, SERIES, version="seq")
+        self.values = KeyedTable(spark, f"{folder}/latest_values", schema, SERIES, version=LOG_ORDER)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.values.upsert(latest(batch.select(*self.values.schema.names), SERIES), load)
+        self.values.upsert(latest(batch.select(*self.values.schema.names), SERIES, LOG_ORDER), load)
 
     def read(self) -> DataFrame:
         names = {"metric_value": "latest_value", "step": "latest_step", "seq": "last_seq"}
@@ -80,7 +80,9 @@ class SearchProgress(RunStates):
         arrived = self._states_in(batch)
         earlier = self.states.read(matching=batch.select("run_id").distinct())
         changed = batch.select("search_id").union(earlier.select("search_id")).distinct()
-        current = latest(self.states.read_unmerged().unionByName(arrived), ["run_id"])
+        members = self.states.read_unmerged().join(changed, "search_id", "left_semi").select("run_id")
+        concerned = members.union(batch.select("run_id")).distinct()
+        current = latest(self.states.read(matching=concerned).unionByName(arrived), ["run_id"])
         due = self.search_table.join(changed, "search_id", "left_semi")
         self.progress.upsert(searches.progress(due, current), load)
         self.states.upsert(arrived, load)
@@ -100,10 +102,11 @@ class LearningCurves(Monitor):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         # Points without a number are stored too: they replace what an earlier attempt reported.
+        values, unreadable = curves.parse_once(batch)
         together(
             self.spark,
-            lambda: self.points.upsert(curves.latest_points(batch), load),
-            lambda: self.quarantine.append(curves.unreadable_rows(batch), load),
+            lambda: self.points.upsert(curves.latest_points(values), load),
+            lambda: self.quarantine.append(unreadable, load),
         )
 
     def read(self) -> DataFrame:

@@ -12,14 +12,14 @@ import datetime
 import math
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 
-from foldbook.operators.curves import END_HOOK, ITERATION_HOOK
+from foldbook.operators.curves import END_HOOK, ITERATION_HOOK, START_HOOK
 from foldbook.tracking.stages import setting_text
 from foldbook.tracking.tracker import next_seq
 
@@ -46,14 +46,32 @@ class BoostingCallback(TrainingCallback):
 
     Each iteration's report holds the whole history, so one is written at most every ``interval_seconds``
     and no point is lost. Several workers of one run may each write theirs: every step is stored once.
+    The run is opened before the first round, with the given ``name``, ``project``, ``tags`` and ``notes``.
     """
 
-    def __init__(self, folder: str, run_id: str | None = None, *, interval_seconds: float = 10.0):
+    def __init__(
+        self,
+        folder: str,
+        run_id: str | None = None,
+        *,
+        name: str | None = None,
+        project: str | None = None,
+        tags: Sequence[str] = (),
+        notes: str | None = None,
+        interval_seconds: float = 10.0,
+    ):
         super().__init__()
+        self._opening = {"name": name, "project": project, "tags": setting_text(list(tags)), "notes": notes}
         self.folder, self.run_id, self.interval_seconds = folder, run_id or uuid.uuid4().hex[:12], interval_seconds
         self._unwritten: tuple[int, Mapping] | None = None
         self._written_at = -math.inf
 
+    def before_training(self, model: Any) -> Any:
+        """Write the row that opens the run, so that a training which dies at once leaves a trace."""
+        attributes = [{"name": name, "setting": setting} for name, setting in self._opening.items()]
+        self._write(hook=START_HOOK, model_attrs=attributes)
+        return model
+
     def after_iteration(self, model: Any, epoch: int, evals_log: Mapping[str, Mapping[str, Any]]) -> bool:
         """Take ``{dataset: {metric: values so far}}``. Never asks the trainer to stop."""
         self._unwritten = (epoch, evals_log)
@@ -62,11 +80,11 @@ class BoostingCallback(TrainingCallback):
         return False
 
     def after_training(self, model: Any) -> Any:
-        """Write the last iteration, then the model's attributes in the row that ends the run."""
+        """Write the last iteration, then the model's attributes and its last round in the row that ends the run."""
         if self._unwritten:
             self._write_iteration()
         attributes = [{"name": name, "setting": str(value)} for name, value in model.attributes().items()]
-        self._write(hook=END_HOOK, model_attrs=attributes)
+        self._write(hook=END_HOOK, epoch=model.num_boosted_rounds() - 1, model_attrs=attributes)
         return model
 
     def _write_iteration(self) -> None:

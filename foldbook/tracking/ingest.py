@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldbook.concurrency import together
 from foldbook.operators import curves, params, runs
-from foldbook.operators.relational import join_lookup, latest
+from foldbook.operators.relational import join_measured, latest
 from foldbook.sources.store import KeyedTable, LogTable
 from foldbook.sources.workspace import materialize
 from foldbook.tracking.tracker import Tracker
@@ -45,32 +45,38 @@ def append_metric_log(tracker: Tracker, metric_log: DataFrame, events: DataFrame
 
     Returns a receipt per delivered run: where its rows went, and how many were delivered and are stored.
     """
-    known_runs = runs.run_states(events, "project").select("run_id", "project", F.lit(True).alias("is_known"))
-    attached = join_lookup(metric_log, materialize(known_runs, "runs"), "run_id", "left")
-    accepted = attached.where("is_known").drop("is_known").distinct()
-    unknown = attached.where("is_known IS NULL").select(*metric_log.columns, F.lit(UNKNOWN_RUN).alias("reason"))
+    states = runs.run_states(events, "project").select("run_id", "project", F.lit(True).alias("is_known"))
+    counts = metric_log.groupBy("run_id").agg(
+        F.count("*").alias("count"), F.count_distinct("metric_key").alias("key_count")
+    )
+    delivered = materialize(counts.join(states, "run_id", "left"), "delivered-runs")
+
+    def rows_of(some_runs: DataFrame) -> DataFrame:
+        return join_measured(metric_log, some_runs, "run_id", sizes=delivered, spread_by=["seq"]).distinct()
+
+    accepted = rows_of(delivered.where("is_known").select("run_id", "project"))
+    unknown = rows_of(delivered.where("is_known IS NULL").select("run_id"))
+    unknown = unknown.select(*metric_log.columns, F.lit(UNKNOWN_RUN).alias("reason"))
     quarantine = tracker.quarantine_table("metric_log", like=unknown)
     together(
         tracker.spark,
         lambda: tracker.metric_log.append(accepted, load, new_by=_ROW_ID),
-        lambda: quarantine.append(unknown.distinct(), load, new_by=_ROW_ID),
+        lambda: quarantine.append(unknown, load, new_by=_ROW_ID),
     )
 
     def written(rows: DataFrame, count: str, *more: str) -> DataFrame:
         return rows.groupBy("run_id").agg(F.count("*").alias(count), *map(F.expr, more))
 
-    delivered = metric_log.groupBy("run_id").agg(
-        F.count("*").alias("delivered_rows"), F.count_distinct("metric_key").alias("key_count")
-    )
     stored = written(tracker.metric_log.read(), "stored_rows", "max_by(project, seq) AS project")
     return (
-        delivered.join(stored, "run_id", "left")
+        delivered.drop("project")
+        .join(stored, "run_id", "left")
         .join(written(quarantine.read(), "quarantined_rows"), "run_id", "left")
         .selectExpr(
             "run_id",
             f"IF(stored_rows IS NULL, '{UNKNOWN_RUN}', '{STORED}') AS outcome",
             "project",
-            "delivered_rows",
+            "count AS delivered_rows",
             "coalesce(stored_rows, quarantined_rows) AS written_rows",
             "key_count",
         )
@@ -104,9 +110,11 @@ def ingest_boosting(tracker: Tracker, logs: DataFrame, load: str) -> DataFrame:
     first. A run is finished only after its rows are stored.
     """
     point = ["run_id", "kind", "metric_key", "step"]
-    trainings = _trainings_so_far(tracker, logs, load)
-    metrics, unreadable = curves.metric_rows(logs, trainings), curves.unreadable_rows(logs)
-    opened = trainings.select("run_id", F.lit(runs.SINGLE).alias("run_role"))
+    trainings, (values, unreadable) = together(
+        tracker.spark, lambda: _trainings_so_far(tracker, logs, load), lambda: curves.parse_once(logs)
+    )
+    metrics = curves.metric_rows(logs, values, trainings)
+    opened = trainings.select("run_id", "opening.*", F.lit(runs.SINGLE).alias("run_role"))
     new_runs = opened.join(tracker.runs(), "run_id", "left_anti")
     together(
         tracker.spark,

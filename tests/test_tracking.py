@@ -71,6 +71,8 @@ def test_the_last_logged_model_replaces_earlier_ones(tracker, tmp_path):
     with pytest.raises(KeyError):
         load_model(run)
     log_model(run, first)
+    with pytest.raises(FileNotFoundError):
+        log_model(run, second, path)
     second.save(path)
     assert log_model(run, second, path) == path
     assert load_model(run).getWeights() == [[0, 2]]
@@ -79,7 +81,7 @@ def test_the_last_logged_model_replaces_earlier_ones(tracker, tmp_path):
 def test_the_callbacks_files_become_a_finished_run_with_every_step_once(spark, tracker, tmp_path):
     folder = tmp_path / "boosting_logs.parquet"
     callback, losses = BoostingCallback(str(folder), "trees"), [0.5, math.nan, 0.25, 0.125]
-    booster = SimpleNamespace(attributes=lambda: {"best_score": "0.125", "note": "tuned"})
+    booster = SimpleNamespace(attributes=lambda: {"best_score": "0.125", "note": "tuned"}, num_boosted_rounds=lambda: 4)
     for worker in (callback, pickle.loads(pickle.dumps(callback))):
         for epoch in range(len(losses)):
             assert not worker.after_iteration(booster, epoch, {"valid": {"rmse": losses[: epoch + 1], "leaves": epoch}})
@@ -93,6 +95,23 @@ def test_the_callbacks_files_become_a_finished_run_with_every_step_once(spark, t
     assert_same_rows(tracker.runs().select("run_id", "status"), [("trees", "finished")])
 
 
+def test_the_callback_opens_its_run_first_and_takes_the_rounds_from_the_model(spark, tracker, tmp_path):
+    folder = str(tmp_path / "boosting_logs.parquet")
+    booster = SimpleNamespace(attributes=dict, num_boosted_rounds=lambda: 51)
+    died = BoostingCallback(folder, "died", name="first try", project="fraud", tags=["gpu"], notes="larger trees")
+    assert died.before_training(booster) is booster
+    carried_on = BoostingCallback(folder, "carried on")
+    carried_on.after_iteration(booster, 0, {"valid": {"rmse": [0.5]}})
+    carried_on.after_training(booster)
+
+    stored = ingest.ingest_boosting(tracker, read_table(spark, str(tmp_path), "boosting_logs"), "trees")
+    assert_same_rows(stored.where("kind = 'rounds'").select("run_id", "metric_value"), [("carried on", 51.0)])
+    assert_same_rows(
+        tracker.runs().where("run_id = 'died'").select("name", "project", "tags", "notes", "status"),
+        [("first try", "fraud", ["gpu"], "larger trees", "running")],
+    )
+
+
 def overlapping_loads(rows):
     """Two loads that share a third of the rows, and in which neither holds all the later ones."""
     third = F.pmod(F.hash("seq"), F.lit(3))
@@ -108,7 +127,7 @@ def test_boosting_logs_in_overlapping_loads_equal_one_load(spark, tracker, awkwa
     assert_same_rows(tracker.runs().select("run_id", "status"), run_sql(awkward_dir, statuses))
     quarantined = tracker.quarantine_table("boosting_logs").read()
     assert_same_rows(quarantined.select("reason").distinct(), [("missing_evals",), ("malformed_evals",)])
-    assert_same_rows(quarantined, curves.unreadable_rows(logs))
+    assert_same_rows(quarantined, curves.parse_once(logs).unreadable)
 
 
 def test_dumps_in_overlapping_loads_equal_one_load(spark, tracker, awkward_dir):
