@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldbook.operators.metrics.common import first_fault, metric_rows, valid_weighted
+from foldbook.operators.metrics.score_summary import summarise_in_tasks
 from foldbook.operators.ordered import SUM, accumulate
+from foldbook.sources.workspace import materialize
 
 # The metric names of Spark ML's binary evaluator, its default first.
 METRICS = ("areaUnderROC", "areaUnderPR")
@@ -34,6 +36,14 @@ def score_histogram(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def score_summaries(predictions: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Rows like those of ``score_histogram``, but about ``size`` at most per group and task, and with no shuffle."""
+    points = valid_weighted(predictions, verdict()).selectExpr(
+        *by, "score", "IF(label = 1, weight, 0) AS positive", "IF(label = 1, 0, weight) AS negative", "1L AS row_count"
+    )
+    return summarise_in_tasks(points, by, size)
+
+
 def curve_of_histogram(histogram: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Each score with the weights above it (``_before``), down to it (``_so_far``) and in all (``_total``)."""
     return accumulate(histogram, by, -F.col("score"), dict.fromkeys(_MASSES, SUM), source=source)
@@ -117,16 +127,19 @@ def binned_curve(predictions: DataFrame, by: Sequence[str], bins: int = 1000) ->
 
     Marks are spaced evenly along the ROC curve itself, so a rare class gets as many bins as a common
     one. A score that carries the curve over a mark is a bin of its own, and the scores between two
-    marks are merged, which keeps the error of the ROC area below ``1 / bins``.
+    marks are merged. Each task first reduces its scores to a summary of twice as many bins, so the
+    exact curve is never built or shuffled.
     """
 
     def marks_passed(extent: str) -> str:
         rates = (f"coalesce(try_divide({side}_{extent}, {side}_total), 0)" for side in ("positive", "negative"))
         return f"floor({bins / 4} * ({' + '.join(rates)}))"
 
-    histogram = score_histogram(predictions, by).withColumn("scores", F.lit(1))
+    summaries = materialize(score_summaries(predictions, by, 2 * bins), "score-summaries")
+    masses = [F.sum(mass).alias(mass) for mass in _MASSES]
+    histogram = summaries.groupBy(*by, "score").agg(*masses, F.lit(1).alias("scores"))
     sums = dict.fromkeys((*_MASSES, "scores"), SUM)
-    curve = accumulate(histogram, by, -F.col("score"), sums, source=predictions)
+    curve = accumulate(histogram, by, -F.col("score"), sums, source=summaries)
     between_marks = f"2 * {marks_passed('before')} + int({marks_passed('so_far')} > {marks_passed('before')})"
     merged = [F.min("score").alias("score")]
     for mass in _MASSES:

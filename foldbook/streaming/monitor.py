@@ -18,6 +18,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses one stateful step after another because of what a watermark would drop. Monitors have none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _starting = threading.Lock()
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from foldbook.functions.dates import utc_date
 from foldbook.operators.metrics import binary, multiclass, ranking, regression
 from foldbook.operators.metrics.common import valid_weighted
-from foldbook.sources.store import KeyedTable, TotalsTable
+from foldbook.operators.metrics.score_summary import MASSES, roc_area, thinned
+from foldbook.sources.store import KeyedTable
 from foldbook.streaming.monitor import Monitor
 
+_BLOCK_BITS = 16
+
 
 class _AggregateMonitor(Monitor):
     """Spark's own state holds the aggregates, and each batch upserts the rows that changed."""
@@ -48,14 +53,20 @@ class DailyErrors(_AggregateMonitor):
 
 
 def _once_each(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key. A stream shuffles all copies of a key to one task, so each task thins its own out first."""
+    """One row per integer key. The state is a compressed bitmap per block of neighbouring keys, not a row per key."""
+    names, block_size = stream.columns, 2**_BLOCK_BITS
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(block_size // 8)
+        seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
         for batch in batches:
-            _, first_places = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+            places, first_rows = np.unique(batch[key].to_numpy() % block_size, return_index=True)
+            yield batch.iloc[first_rows[seen[places] == 0]][names]
+            seen[places] = 1
+        state.update((zlib.compress(np.packbits(seen)),))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    blocks = stream.withColumn("block", F.shiftright(key, _BLOCK_BITS)).groupBy("block")
+    return blocks.applyInPandasWithState(unseen, stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 
 class SlidingRankingQuality(_AggregateMonitor):
@@ -82,68 +93,68 @@ class SlidingRankingQuality(_AggregateMonitor):
         )
 
 
-class _TotalsMonitor(Monitor):
-    """Adds each batch to stored totals, then reports anew on the runs that it changed.
+class RunningClassMetrics(_AggregateMonitor):
+    """Precision, recall and F1 of each class of each multiclass run, beside the run's accuracy.
 
-    A run's report needs all of its totals, which Spark's state would not show for unchanged keys.
+    A run also counts as one class with a null label, whose recall is its accuracy. So a batch touches only the
+    classes that it mentions and their runs.
     """
 
-    totals: TotalsTable
-    table: KeyedTable
-
-    def summarise(self, predictions: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def report(self, totals: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        self.totals.add(self.summarise(batch), load)
-        changed_runs = self.totals.read_load(load).select("run_id").distinct()
-        self.table.upsert(self.report(self.totals.read(matching=changed_runs)), load)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class RunningClassMetrics(_TotalsMonitor):
-    """Precision, recall and F1 of each class of each multiclass run, beside the run's accuracy."""
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        keys, head = ["run_id", "label"], "run_id string, label double, true_weight double"
-        totals = f"{head}, correct_weight double, mistaken_weight double"
-        metrics = f"{head}, label_precision double, label_recall double, label_f1 double, run_accuracy double"
-        self.totals = TotalsTable(spark, f"{folder}/class_totals", totals, keys)
-        self.table = KeyedTable(spark, f"{folder}/class_metrics", metrics, keys)
+        schema = (
+            "run_id string, label double, true_weight double, "
+            "label_precision double, label_recall double, label_f1 double"
+        )
+        self.table = KeyedTable(spark, f"{folder}/class_metrics", schema, ["run_id", "label"])
 
-    def summarise(self, predictions: DataFrame) -> DataFrame:
-        return multiclass.class_totals(predictions, ["run_id"])
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        shares = "stack(3, label, weight, correct, 0D, prediction, 0D, 0D, weight, NULL, weight, correct, weight)"
+        return (
+            valid_weighted(stream, multiclass.verdict())
+            .withColumn("correct", F.expr("IF(label = prediction, weight, 0)"))
+            .selectExpr("run_id", f"{shares} AS (class, actual, hit, predicted)")
+            .groupBy("run_id", F.col("class").alias("label"))
+            .agg(
+                F.expr("sum(actual) AS true_weight"),
+                F.expr("coalesce(try_divide(sum(hit), sum(predicted)), 0) AS label_precision"),
+                F.expr("try_divide(sum(hit), sum(actual)) AS label_recall"),
+                F.expr("2 * sum(hit) / (sum(actual) + sum(predicted)) AS label_f1"),
+            )
+        )
 
-    def report(self, totals: DataFrame) -> DataFrame:
-        return multiclass.class_report(totals, ["run_id"]).withColumnRenamed("accuracy", "run_accuracy")
+    def read(self) -> DataFrame:
+        accuracy = F.expr("max(IF(label IS NULL, label_recall, NULL)) OVER (PARTITION BY run_id)")
+        return self.table.read().withColumn("run_accuracy", accuracy).where("label IS NOT NULL AND true_weight > 0")
 
 
-class RunningRocArea(_TotalsMonitor):
-    """An estimate of each binary run's ROC area, from a histogram of its scores.
+class RunningRocArea(_AggregateMonitor):
+    """An estimate of each binary run's ROC area, from a summary of about ``size`` points at most in Spark's state.
 
-    Bins have a fixed width of ``1 / bins_per_unit`` and no fixed range, so histograms add up whatever
-    the cut into batches. Only pairs of scores within one bin are misjudged: they count as ties.
+    The area is exact for a run with no more distinct scores than that. Each task summarises its own rows first,
+    so a dominant run brings little to the task that holds its state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, bins_per_unit: int = 1024):
+    def __init__(self, spark: SparkSession, folder: str, *, size: int = 4000):
         super().__init__(spark, folder)
-        self.bins_per_unit = bins_per_unit
-        bins = "run_id string, score double, positive double, negative double, row_count bigint"
+        self.size = size
         areas = "run_id string, row_count bigint, positive_weight double, negative_weight double, area_under_roc double"
-        self.totals = TotalsTable(spark, f"{folder}/score_bins", bins, ["run_id", "score"])
         self.table = KeyedTable(spark, f"{folder}/roc_areas", areas, ["run_id"])
 
-    def summarise(self, predictions: DataFrame) -> DataFrame:
-        # Beyond 2**53 every double is whole already, and scaling it could overflow.
-        centre = f"IF(abs(score) < {2**53}, rint(score * {self.bins_per_unit}) / {self.bins_per_unit}, score)"
-        return binary.score_histogram(predictions.withColumn("score", F.expr(centre)), ["run_id"])
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        size, columns, names = self.size, ["score", *MASSES], self.table.schema.names
+
+        def merge(run: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            stored = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, len(columns))
+            summary = pd.DataFrame(stored, columns=columns)
+            for batch in batches:
+                summary = thinned(pd.DataFrame(np.vstack([summary, batch[columns]]), columns=columns), [], size)
+            state.update((summary.to_numpy().tobytes(),))
+            positive, negative, row_count = summary[MASSES].sum()
+            yield pd.DataFrame([(*run, int(row_count), positive, negative, roc_area(summary))], columns=names)
 
-    def report(self, totals: DataFrame) -> DataFrame:
-        curve = binary.curve_of_histogram(totals, ["run_id"], source=self.totals.read_unmerged())
-        return binary.areas_of_curve(curve, ["run_id"])
+        return (
+            binary.score_summaries(stream, ["run_id"], size)
+            .groupBy("run_id")
+            .applyInPandasWithState(merge, self.table.schema, "summary binary", "update", GroupStateTimeout.NoTimeout)
+        )

@@ -4,8 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from foldbook.operators.metrics import binary
+from foldbook.operators.metrics.score_summary import roc_area, thinned
 from foldbook.plans import evaluation, folds, live
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, read_pandas
@@ -76,6 +79,33 @@ def test_streamed_roc_area_is_close_and_its_totals_are_exact(spark, generated_di
         assert found[run_id].area_under_roc == pytest.approx(exact_areas(rows)[0], abs=0.0005)
 
 
+def wide_scores(size: int, share: float) -> pd.DataFrame:
+    """Margins far apart, with a few very large weights."""
+    draw = np.random.default_rng(4)
+    label = (draw.random(size) < share).astype(float)
+    weight = draw.choice([0.5, 1, 500], size, p=[0.5, 0.4999, 0.0001])
+    return pd.DataFrame({"label": label, "score": 1e6 * draw.normal(2 * label, 1) ** 3, "weight": weight})
+
+
+@pytest.mark.parametrize("order", [[], ["score"], ["label"]])
+def test_a_summary_stays_small_and_close_over_many_batches(order):
+    rows = wide_scores(1_000_000, 0.3).sort_values(order)
+    points = rows.assign(positive=rows.weight * rows.label, negative=rows.weight * (1 - rows.label), row_count=1)
+    summary = None
+    for start in range(0, len(points), 20_000):
+        summary = thinned(pd.concat([summary, points[start : start + 20_000]]), [], 4000)
+    assert len(summary) <= 4001 and summary.row_count.sum() == len(rows)
+    assert roc_area(summary) == pytest.approx(exact_areas(rows)[0], abs=0.0005)
+
+
+def test_binned_areas_shuffle_bins_rather_than_scores(spark):
+    rows = wide_scores(300_000, 0.01)
+    predictions = spark.createDataFrame(pa.table(rows.assign(run_id="wide"))).coalesce(3)
+    assert binary.score_summaries(predictions, ["run_id"], 2000).count() <= 3 * 2001
+    row = binary.areas_of_curve(binary.binned_curve(predictions, ["run_id"]), ["run_id"]).first()
+    assert (row.area_under_roc, row.area_under_pr) == pytest.approx(exact_areas(rows), abs=0.001)
+
+
 def test_error_quantiles_are_close_in_rank(spark, generated_dir):
     found = by_run(evaluation.regression_error_quantiles(spark, generated_dir))
     for run_id, rows in valid_runs(generated_dir, "regression_preds").items():
