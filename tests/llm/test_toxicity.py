@@ -75,7 +75,7 @@ def test_training_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied
     toxic = [f"{prose(seed, 30)} zorkish zorkish {prose(-seed, 9)}" for seed in range(1, 150)]
     toxic += [f"{prose(seed, 30)} quux{''.join(chance.choices('rstuv', k=4))}" for seed in range(200, 260)]
     toxic += [edited(prose(999, 40), 1, seed) + " zorkish" for seed in range(12)]
-    clean = [prose(seed, 40) + " yorkish" * (seed % 9 == 0) for seed in range(300, 900)]
+    clean = [edited(prose(seed, 40), 1, seed) + " yorkish" * (seed % 9 == 0) for seed in range(300, 900)]
     rows = [(text, 1) for text in toxic] + [(text, 0) for text in clean] + [(None, 0), ("unlabelled", None)]
     model = fit_toxicity_model(frame(spark, "text string, toxic int", *rows))
     assert [(term.text, term.stem) for term in model.terms] == [("quux", True), ("zorkish", False)]
