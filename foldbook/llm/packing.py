@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldbook.llm.frames import boxed, map_values, text_of, unboxed
+from foldbook.llm.frames import boxed, map_slices, text_of, unboxed
 from foldbook.llm.token_ids import shared_encoder
 from foldbook.operators.relational import join_measured
 from foldbook.sources.workspace import materialize
@@ -76,11 +76,11 @@ def cut_into_pieces(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     ending, step = end_id.to_bytes(4, "little"), 4 * capacity
 
-    def cut(text: str) -> list[bytes]:
-        ids = encoder().encode(text).astype("<u4").tobytes() + ending
-        return [ids[start : start + step] for start in range(0, len(ids), step)]
+    def cut(texts: pa.Array) -> list[list[bytes]]:
+        documents = (ids.astype("<u4").tobytes() + ending for ids in encoder().encode_all(texts))
+        return [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
 
-    pieces = docs.select(F.col(id_col).alias("id"), map_values(cut, "array<binary>", text_of(text_col)).alias("cuts"))
+    pieces = docs.select(F.col(id_col).alias("id"), map_slices(cut, "array<binary>", text_of(text_col)).alias("cuts"))
     return pieces.select("id", F.posexplode("cuts").alias("piece", "ids")).select(
         F.col("id").alias(id_col),
         "piece",

@@ -2,38 +2,101 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from foldbook.llm.frames import per_worker
 from foldbook.llm.word_cache import WordCache
 
-_SPACING_PROBE = " One  two,\tthree's\n\n4 (five) \r\n\x0b\x0csix. "
+# The usual pattern of tokenizers with word ends: a contraction, letters, one digit, or other signs.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# A plain word is visible Latin-1, which is normalised already and on which all Unicode libraries agree.
+_NOT_PLAIN = "[^!-~¡-ÿ]"
+_PLAIN_PATTERN = _WORD_PATTERN.replace(r"\p{L}", "A-Za-zªµºÀ-ÖØ-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼-¾")
+_SEPARATOR, _SEPARATOR_ID = "\n", -1
+_PART_OR_SEPARATOR = re.compile(f"{_SEPARATOR}|{_PLAIN_PATTERN}")
+
+# Byte-level models spell the bytes that have no glyph as the characters from U+0100 on.
+_WITHOUT_GLYPH = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_GLYPHS = [256 + _WITHOUT_GLYPH.index(byte) if byte in _WITHOUT_GLYPH else byte for byte in range(256)]
 
 
 class TextEncoder:
     """Whole texts as ids, with no special tokens added and whatever truncation or padding the model asks for off.
 
-    A tokenizer that drops white space gives a text the ids of its words, which are then taken from a cache.
+    A tokenizer with word ends gives a text the ids of its words, so each distinct word is encoded only once.
+    Plain words are split here and go straight to the library's model, since it spends most of its time on offsets.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(lambda word: self._ids(word.decode()))
-        self._by_word = self._ids(_SPACING_PROBE) == self._words.encode(_SPACING_PROBE.encode().split()).tolist()
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        config = json.loads(definition)
+        self._by_word = _has_word_ends(config)
+        self._unusual = "|".join([_NOT_PLAIN, *(re.escape(token["content"]) for token in config["added_tokens"])])
+        self._merge, self._words = self._tokenizer.model.tokenize, WordCache(self._word_ids)
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        return self._words.encode(text.encode().split()) if self._by_word else np.array(self._ids(text), np.int32)
+        """The ids of one text."""
+        return self._words.encode(text.encode().split()) if self._by_word else np.int32(self._library_ids(text))
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of many texts, none of them null. Python sees only their distinct words."""
+        if not self._by_word:
+            return list(map(self.encode, texts.to_pylist()))
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        by_text = pa.ListArray.from_arrays(words.offsets, self._packed_ids(coded.dictionary).take(coded.indices))
+        return [np.frombuffer(ids, np.int32) for ids in pc.binary_join(by_text, b"").to_pylist()]
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        unusual = pc.match_substring_regex(words, self._unusual)
+        plain = pc.if_else(unusual, "", words).to_numpy(zero_copy_only=False)
+        ids = self._words.encode(_PART_OR_SEPARATOR.findall(_SEPARATOR.join([*plain, ""]).lower()))
+        ends = np.flatnonzero(ids == _SEPARATOR_ID)
+        offsets = np.int32(ids.itemsize * np.concatenate([[0], ends - np.arange(len(ends))]))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != _SEPARATOR_ID])]
+        others = pa.array([self._words[word.encode()] for word in words.filter(unusual).to_pylist()], pa.binary())
+        return pc.replace_with_mask(pa.Array.from_buffers(pa.binary(), len(words), buffers), unusual, others)
+
+    def _word_ids(self, word: str | bytes) -> list[int]:
+        """A string is a part of a plain word. Bytes are a whole word, and get the library's whole treatment."""
+        if isinstance(word, bytes):
+            return self._library_ids(word.decode())
+        if word == _SEPARATOR:
+            return [_SEPARATOR_ID]
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_GLYPHS)
+        return [token.id for token in self._merge(spelled)]
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _has_word_ends(config: dict) -> bool:
+    """Whether a tokenizer only composes and lower-cases a text, splits it by the usual pattern and spells bytes."""
+    match config["normalizer"], config["pre_tokenizer"]:
+        case (
+            {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+            {
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        ) if pattern == _WORD_PATTERN:
+            added = config["added_tokens"]
+            return not any(token["normalized"] or re.search(r"\s", token["content"]) for token in added)
+    return False
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:

@@ -24,11 +24,11 @@ class WordCache(dict):
     When it is full, the newer half goes. Frequent words are met early, so they stay.
     """
 
-    def __init__(self, encode_word: Callable[[bytes], list[int]], capacity_bytes: int = _CACHE_BYTES):
+    def __init__(self, encode_word: Callable[[str | bytes], list[int]], capacity_bytes: int = _CACHE_BYTES):
         super().__init__()
         self._encode_word, self._capacity, self._used = encode_word, capacity_bytes, 0
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: str | bytes) -> bytes:
         if self._used > self._capacity:
             while self._used > self._capacity // 2:
                 self._used -= sum(map(len, self.popitem())) + _ENTRY_OVERHEAD_BYTES
@@ -36,6 +36,6 @@ class WordCache(dict):
         self._used += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
         return ids
 
-    def encode(self, words: Iterable[bytes]) -> np.ndarray:
+    def encode(self, words: Iterable[str | bytes]) -> np.ndarray:
         """The ids of all ``words``, one after the other."""
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,8 @@ from foldbook.llm.word_cache import tokenizer_file
 from tests.helpers import assert_same_rows, frame, read_pandas
 from tests.llm.corpora import ODD_ROWS
 
+AWKWARD = st.text("aΣ'sS1.²É \t\n\x0b\x1c\x85\xa0\u0301İ")
+
 
 def expected_pieces(rows, tokenizer_path, capacity):
     tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -53,10 +56,12 @@ def test_ids_equal_the_librarys_whether_or_not_spaces_matter(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(tokenizer.to_str())
 
-    @settings(deadline=None)
-    @given(st.text("aΣ's1. \t\n\x0b\x1c\x85 ́İ") | st.text())
-    def check(text):
-        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(AWKWARD | st.text(st.characters(max_codepoint=255)) | st.text(), min_size=1))
+    def check(texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode_all(pa.array(["skipped", *texts])[1:])] == expected
+        assert encoder.encode(texts[0]).tolist() == expected[0]
 
     check()
 
