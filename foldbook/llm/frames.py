@@ -5,6 +5,7 @@ An operator keeps every input column and adds its results. An input column that
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -15,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Python sees about this much input at a time, which bounds its memory whatever Spark's batch size is.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str) -> Column:
@@ -45,14 +47,24 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python a slice at a time.
+
+    Its default suits short rows. With texts, the buffers on both sides take hundreds of megabytes off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+
+
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """An Arrow array in consecutive pieces of a few megabytes."""
-    step = max(1, len(values) * _SLICE_BYTES // max(values.nbytes, 1))
+    step = max(1, math.ceil(len(values) / max(values.nbytes // _SLICE_BYTES, 1)))
     return (values.slice(start, step) for start in range(0, len(values), step))
 
 
 def map_slices(function: Callable[[pa.Array], list], result_type: str, column: Column) -> Column:
     """A column of ``function``'s results, which takes a slice of ``column`` and gives one value per row."""
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
