@@ -15,7 +15,7 @@ def test_every_job_is_listed_with_its_options(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines[::2]] == list(JOBS)
-    assert "evaluate_ranking [--store DIR] [--set k=10]" in lines
+    assert "evaluate_ranking [--store DIR] [--set k=10] [--set load=null]" in lines
 
 
 def test_a_job_runs_with_options_and_never_overwrites_its_output(spark, small_dir, tmp_path):
