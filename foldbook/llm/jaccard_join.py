@@ -3,7 +3,7 @@
 1. All sets are ordered alike, common shingles last. Similar sets then share shingles in their prefixes.
 2. Equal sets form a class, for which one representative goes on.
 3. A shingle that two prefixes share names a *bucket*: the smallest id that holds it. Near copies share hundreds of
-   shingles but only a few buckets, so a set travels a few times at most, and most sets do not travel at all.
+   shingles but only a few buckets, so a set travels about once, and most sets do not travel at all.
 4. Buckets are cut into *tiles* of bounded size, which ``set_index`` joins with block and answer skipping.
 
 Nothing is sampled or capped. Shingles are compared as 64-bit codes, which is the only approximation.
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldbook.llm.arrays import numpy_rows
@@ -127,14 +127,13 @@ class JaccardJoin:
         lists = postings.groupBy("shingle").agg(F.min("node").alias("bucket"), F.count("*").alias("count"))
         shared = materialize(lists.where("count > 1"), "shared-shingles")
         load = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_sets))
-        members = materialize(
+        shares = (
             join_salted(postings, shared.drop("count"), "shingle", sizes=shared)
-            .groupBy("node", "n_shingles", "must_share")
-            .agg(F.count("*").alias("shares"), F.collect_set("bucket").alias("buckets"))
-            .where("shares >= must_share")
-            .select(F.explode("buckets").alias("bucket"), "node", F.least(load, F.lit(1.0)).alias("load")),
-            "bucket-members",
+            .groupBy("node", "n_shingles", "must_share", "bucket")
+            .count()
         )
+        members = _needed_buckets(shares).select("bucket", "node", F.least(load, F.lit(1.0)).alias("load"))
+        members = materialize(members, "bucket-members")
         buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), F.ceil(F.sum("load")).alias("blocks"))
         buckets = materialize(buckets.where("count > 1"), "buckets")
         return join_measured(members, buckets.drop("count"), "bucket", sizes=buckets)
@@ -205,6 +204,19 @@ def _with_class(sketches: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.expr("IF(n_shingles > 0 AND first < node, first, node)"))
 
 
+def _needed_buckets(shares: DataFrame) -> DataFrame:
+    """From the ``count`` of prefix shingles that lead each set to each bucket, the buckets that it has to visit.
+
+    A set that shares fewer than ``must_share`` visits none. The others leave out their lightest buckets, as long as
+    those hold less than half that number: two similar sets then still keep a shingle in common. This spares a long
+    text the many buckets of strangers with whom it shares a shingle by chance.
+    """
+    own = Window.partitionBy("node", "n_shingles")
+    lightest_first = own.orderBy("count", F.desc("bucket"))
+    summed = shares.withColumns({"total": F.sum("count").over(own), "so_far": F.sum("count").over(lightest_first)})
+    return summed.where("total >= must_share AND 2 * so_far >= must_share")
+
+
 def _block(blocks: str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), F.col(blocks))
 
