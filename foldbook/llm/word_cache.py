@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 
-_CACHE_BYTES = 2**27
+_CACHE_BYTES = 2**26
 _ENTRY_OVERHEAD_BYTES = 130
 
 
