@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 EVAL_PREFIX = "eval/"
 TRAIN_PREFIX = "train/"
+TEST_PREFIX = "test/"
 
 # Facts about an evaluation rather than results of it; they are logged without a prefix.
 CUTOFF = "k"

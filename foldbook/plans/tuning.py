@@ -9,12 +9,14 @@ from typing import Any
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldbook.functions.folds import TRAINING_SIDE, VALIDATION_SIDE, fold_of, seeded_draw, side_of
+from foldbook.functions.metric_keys import TEST_PREFIX
 from foldbook.functions.numbers import is_finite
 from foldbook.models.boosting import learning_curves
 from foldbook.models.features import feature_stages
@@ -24,11 +26,11 @@ from foldbook.operators.evaluation import Evaluation
 from foldbook.plans.inputs import FEATURES, NUM_FOLDS, TAGS, has_features, has_target, labelled_rows, load_name
 from foldbook.sources.tables import read_table
 from foldbook.sources.workspace import materialize
-from foldbook.tracking.tracker import Tracker
+from foldbook.tracking.tracker import RunAttributes, Tracker
 from foldbook.tuning import reports
 from foldbook.tuning.out_of_fold import nested_cross_validate, out_of_fold_predictions
 from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
-from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out, successive_halving
+from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out, log_and_test_winner, successive_halving
 from foldbook.tuning.validators import TrackedCrossValidator, Tracking
 
 Penalties = Sequence[float]
@@ -37,6 +39,8 @@ SEED = 7
 PARALLELISM = 12
 RIDGE_PENALTIES = (10, 0.1, 1)
 HALVING_PENALTIES = (32, 1, 8, 0.25, 16, 2, 0.5, 4)
+# The notes of the best run in a search whose candidates bring their own run arguments.
+REFIT_NOTES = "model or pipeline fit on the full dataset with the best hyperparameters found through cross validation"
 
 
 def _search_id(spark: SparkSession, data_dir: str, description: str, table: str = "training_rows") -> int:
@@ -211,6 +215,92 @@ def cross_validate_any_model(
     )
 
 
+def cross_validate_run_arguments(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, degrees: Sequence[int] = (1, 2)
+) -> DataFrame:
+    """Choose the degree of a polynomial least-squares fit, each candidate's runs being opened with its own arguments.
+
+    Lists every run with its project, name, tags, notes and owner as stored. The best run takes the winner's, but
+    for its tags and notes.
+    """
+    expansion = PolynomialExpansion(inputCol="inputs", outputCol="features")
+    line = LinearRegression(labelCol="y_value", solver="normal")
+    arguments = {
+        number: RunAttributes(
+            name=f"model-{number}",
+            project=f"project-{number}",
+            tags=["grid", f"tag-{number}"],
+            notes=f"note-{number}",
+            config={"owner": f"team-{number}"},
+        )
+        for number in range(len(degrees))
+    }
+    spec = SearchSpec(
+        Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="inputs"), expansion, line]),
+        ParamGridBuilder().addGrid(expansion.degree, degrees).build(),
+        Evaluation("regression", label_col="y_value"),
+        parallelism=2,
+        candidate_runs=arguments,
+        refit_tags=(),
+        refit_notes=REFIT_NOTES,
+    )
+    rows = labelled_rows(spark, data_dir, "y_value").select("row_id", "fold", *FEATURES, "y_value")
+    search = _open_search("polynomial", spec, rows, data_dir, store_dir)
+    cross_validate(search)
+    listed = reports.finished_runs(search).join(reports.run_arguments(search, "owner"), "run_id")
+    return listed.select(
+        "run_role", "candidate", "fold", "project", "run_name", "tags", "notes", "owner", "metric_value"
+    )
+
+
+def tune_test_and_log_best(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    penalties: Penalties = (1, 0.01, 0.1),
+    positive_weight: float = 3.0,
+) -> DataFrame:
+    """Tune a class-weighted classifier on folds 1 and 2, save the winner under its run, and test it on fold 0.
+
+    Gives one row with the weighted log loss in cross-validation, in training and in the test, all as stored.
+    """
+    weight = F.when(F.col("y_flag") == 1, float(positive_weight)).otherwise(1.0)
+    rows = labelled_rows(spark, data_dir, "y_flag").withColumn("weight", weight)
+    held_out = rows.where("fold = 0")
+    if held_out.isEmpty():
+        raise ValueError("fold 0 has no rows to test on")
+    # Unscaled features converge slowly, and the default tolerance would stop short of the minimum.
+    classifier = LogisticRegression(
+        labelCol="y_flag", weightCol="weight", family="binomial", standardization=False, tol=1e-11, maxIter=500
+    )
+    spec = SearchSpec(
+        Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), classifier]),
+        ParamGridBuilder().addGrid(classifier.regParam, penalties).build(),
+        Evaluation("multiclass", "logLoss", label_col="y_flag", weight_col="weight"),
+        num_folds=2,
+        fold_col="tuning_fold",
+        parallelism=PARALLELISM,
+    )
+    tuning_rows = rows.where("fold IN (1, 2)").withColumn("tuning_fold", F.col("fold") - 1)
+    search = _open_search(f"logistic weighted {positive_weight}", spec, tuning_rows, data_dir, store_dir)
+    best_run = log_and_test_winner(search, cross_validate(search), held_out)
+
+    test_loss = best_run.metrics().where(F.col("metric_key") == f"{TEST_PREFIX}logLoss").select("metric_value")
+    artifacts = search.tracker.artifacts.read().where(F.col("run_id") == best_run.run_id)
+    winner = reports.trial_summary(search).where("is_best AND fold = 0")
+    return winner.select(
+        F.lit(sum(search.fold_rows)).cast("long").alias("tuning_rows"),
+        held_out.agg(F.count("*")).scalar().alias("test_rows"),
+        F.col("candidate").alias("best_candidate"),
+        F.col("avg_metric").alias("cv_loss"),
+        F.col("train_metric").alias("train_loss"),
+        test_loss.scalar().alias("test_loss"),
+        search.events().agg(F.count_distinct("run_id")).scalar().alias("run_count"),
+        artifacts.agg(F.count("*")).scalar().alias("artifact_count"),
+    )
+
+
 def train_validation_search(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, penalties: Penalties = RIDGE_PENALTIES
 ) -> DataFrame:

@@ -162,6 +162,12 @@ class Tracker:
             raise KeyError(f"no run {run_id!r} in {self.root}")
         return Run(self, run_id, state.asDict())
 
+    def reopen_run(self, run_id: str) -> Run:
+        """An existing run, stored as running again until it is finished once more. It keeps all that it holds."""
+        run = self.attach_run(run_id)
+        run.set_status(runs.RUNNING)
+        return run
+
 
 @dataclass(frozen=True)
 class Run:

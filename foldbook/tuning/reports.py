@@ -39,6 +39,16 @@ def finished_runs(search: TrackedSearch) -> DataFrame:
     )
 
 
+def run_arguments(search: TrackedSearch, *config_keys: str) -> DataFrame:
+    """The stored ``project``, ``run_name`` and ``notes`` of each finished run, and some of its config as text."""
+    opened = runs.finished_runs(search.events(), "project", F.col("name").alias("run_name"), "notes").drop("seq")
+    for key in config_keys:
+        settings = search.tracker.config.read().where(F.col("config_key") == key)
+        as_text = F.parse_json("setting").cast("string").alias(key)
+        opened = opened.join(settings.select("run_id", as_text), "run_id", "left")
+    return opened
+
+
 def trial_summary(search: TrackedSearch) -> DataFrame:
     """Each trial with its candidate's mean and deviation over folds and, for the winner, its training metric."""
     over_candidate = "OVER (PARTITION BY candidate)"

@@ -53,6 +53,8 @@ class SearchSpec:
         project, tags, notes: given to every run of the search.
         candidate_tags: further tags for the runs of some candidates, by position.
         candidate_runs: attributes of their own for the runs of some candidates, by position. Tags are added.
+        refit_tags, refit_notes: for the best run, which is otherwise like the winner's. Its tags are the winner's
+            unless given here, and always end with "best".
         split: how the folds were drawn, such as the seed. A later attempt has to say the same.
         train_scoring: parameters that apply when a model is measured on its own training rows.
         log_train_metrics: also measure each trial on its training folds, under ``train/``.
@@ -70,6 +72,8 @@ class SearchSpec:
     notes: str | None = None
     candidate_tags: Mapping[int, Sequence[str]] = dataclasses.field(default_factory=dict)
     candidate_runs: Mapping[int, RunAttributes] = dataclasses.field(default_factory=dict)
+    refit_tags: Sequence[str] | None = None
+    refit_notes: str = BEST_RUN_NOTE
     split: Mapping[str, Any] = dataclasses.field(default_factory=dict)
     train_scoring: ParamMap | None = None
     log_train_metrics: bool = False
@@ -141,7 +145,8 @@ class TrackedSearch:
     def refit(self, candidate: int) -> tuple[Transformer, Run]:
         """Fit a candidate on all folds in the run tagged best, which logs its metrics on those same rows."""
         state = self._state_of(candidate)
-        state.update(tags=[*state["tags"], runs.BEST_TAG], notes=BEST_RUN_NOTE)
+        tags = state["tags"] if self.spec.refit_tags is None else self.spec.refit_tags
+        state.update(tags=[*tags, runs.BEST_TAG], notes=self.spec.refit_notes)
         run, fits = self._run("best", runs.REFIT, state), [Fit(candidate, self._all_folds)]
         [model] = self._trainer.fit(fits) if run.run_id in self._finished else self._execute([run], fits)
         return model, run

@@ -5,14 +5,17 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from foldbook.functions.metric_keys import TEST_PREFIX
 from foldbook.operators.relational import latest
-from foldbook.tracking.artifacts import load_model, log_model
+from foldbook.tracking.artifacts import current_artifact, load_model, log_model
+from foldbook.tracking.evaluator import log_evaluation
 from foldbook.tracking.tracker import Run
 from foldbook.tuning.search import TrackedSearch, Trial
 
@@ -124,3 +127,17 @@ def successive_halving(search: TrackedSearch) -> SearchResult:
         scores.update(search.run_trials([Trial(fold, candidate) for candidate in sorted(remaining)]))
         remaining = _ranked(search, scores, remaining)[: math.ceil(len(remaining) / 2)]
     return _conclude(search, scores, remaining)
+
+
+def log_and_test_winner(search: TrackedSearch, result: SearchResult, test_rows: DataFrame) -> Run:
+    """Reopen the best run, save the winner as its artifact, and log there how the saved model does on unseen rows.
+
+    The metrics go under ``test/``. Called again after a stop, this adds only what the run still lacks.
+    """
+    evaluation = replace(search.spec.evaluation, prefix=TEST_PREFIX)
+    with search.tracker.reopen_run(result.best_run.run_id) as run:
+        if current_artifact(run).isEmpty():
+            log_model(run, result.best_model)
+        scored = load_model(run).transform(test_rows).withColumn("run_id", F.lit(run.run_id))
+        log_evaluation(search.tracker, evaluation, scored, source=f"test-{search.search_id}", load=run.run_id)
+    return run

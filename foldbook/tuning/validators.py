@@ -15,6 +15,7 @@ from foldbook.functions.metric_keys import EVAL_PREFIX
 from foldbook.operators.evaluation import Evaluation, ForeignEvaluation, evaluation_of
 from foldbook.sources.workspace import materialize
 from foldbook.tracking.evaluator import TrackedEvaluator
+from foldbook.tracking.ingest import BEST_RUN_NOTE
 from foldbook.tracking.tracker import RunAttributes, Tracker
 from foldbook.tuning.search import SearchSpec, TrackedSearch, Trial
 from foldbook.tuning.strategies import SearchResult, cross_validate, hold_out
@@ -30,6 +31,7 @@ class Tracking:
         project, tags, notes: given to every run.
         candidate_tags: further tags for the runs of some candidates, by position in the grid.
         candidate_runs: a name, project, tags, notes and config for the runs of some candidates, likewise.
+        refit_tags, refit_notes: the best run's tags besides "best", by default the winner's, and its notes.
         prefix: what the keys of validation metrics start with.
         labels: the classes to log per-class metrics for; all that occur if left out.
         log_train_metrics: also measure each trial on its training rows.
@@ -46,6 +48,8 @@ class Tracking:
     notes: str | None = None
     candidate_tags: Mapping[int, Sequence[str]] = field(default_factory=dict)
     candidate_runs: Mapping[int, RunAttributes] = field(default_factory=dict)
+    refit_tags: Sequence[str] | None = None
+    refit_notes: str = BEST_RUN_NOTE
     prefix: str = EVAL_PREFIX
     labels: Sequence[float] = ()
     log_train_metrics: bool = False
@@ -97,6 +101,8 @@ class _TrackedValidator:
             notes=tracking.notes,
             candidate_tags=tracking.candidate_tags,
             candidate_runs=tracking.candidate_runs,
+            refit_tags=tracking.refit_tags,
+            refit_notes=tracking.refit_notes,
             split=self._split(),
             log_train_metrics=tracking.log_train_metrics,
         )
