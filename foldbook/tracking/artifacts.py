@@ -22,16 +22,22 @@ from foldbook.tracking.tracker import Run, Tracker, stamped
 _SAVES_AT_A_TIME = 8
 
 
-def log_model(run: Run, model: Transformer, path: str | None = None) -> str:
+def log_model(run: Run, model: Transformer | None = None, path: str | None = None) -> str:
     """Record a model, with each stage's class, uid and parameters, as the run's artifact; return its folder.
 
     Without ``path`` the model is saved under the tracker's root, which all executors reach. It
     replaces the run's earlier model only once it is completely saved, and the earlier files stay, so
-    a stop never leaves the run without a model. With ``path``, the model must be saved there.
+    a stop never leaves the run without a model. With ``path``, the model must be saved there already, and is
+    read from there unless it is given. That folder is left as it is.
     """
-    if path and not exists(run.tracker.spark, f"{path}/metadata"):
+    if path is None:
+        if model is None:
+            raise ValueError("give a model, or the path where one is saved")
+        return log_models(run.tracker, {run.run_id: model})[run.run_id]
+    if not exists(run.tracker.spark, f"{path}/metadata"):
         raise FileNotFoundError(f"no Spark ML model is saved at {path}")
-    return log_models(run.tracker, {run.run_id: model}, {run.run_id: path} if path else None)[run.run_id]
+    model = model or DefaultParamsReader.loadParamsInstance(path, run.tracker.spark)
+    return log_models(run.tracker, {run.run_id: model}, {run.run_id: path})[run.run_id]
 
 
 def log_models(

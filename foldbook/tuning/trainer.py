@@ -94,7 +94,7 @@ class Trainer:
     def predict(self, scorings: Sequence[Scoring]) -> DataFrame:
         """The predictions of all requests as one table, the column ``SCORING`` giving each one's position."""
         tasks = [
-            partial(_apply_all, self.rows_of(folds), {position: scorings[position] for position in positions})
+            partial(apply_all, self.rows_of(folds), {position: scorings[position] for position in positions})
             for folds, positions in positions_by_folds(scorings).items()
         ]
         return reduce(DataFrame.unionByName, together(self.rows.sparkSession, *tasks, limit=self.parallelism))
@@ -160,7 +160,7 @@ def _predicts_row_by_row(model: Transformer) -> bool:
     return isinstance(model, HasFeaturesCol) and isinstance(model, HasPredictionCol)
 
 
-def _apply_all(rows: DataFrame, scorings: Mapping[int, Scoring]) -> DataFrame:
+def apply_all(rows: DataFrame, scorings: Mapping[int, Scoring]) -> DataFrame:
     """Several models' predictions on the same rows; one scan serves models that differ only in their predictor."""
     stages = {position: flat_stages(scoring.model) for position, scoring in scorings.items()}
     *shared, last = next(iter(stages.values()))
