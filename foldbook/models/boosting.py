@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from functools import partial
@@ -26,6 +27,9 @@ BoostedModel = GBTRegressionModel | GBTClassificationModel
 Boosted = BoostedModel | GBTRegressor | GBTClassifier
 Curves = dict[str, list[float]]
 
+# A term of the sum with which an ensemble ends: a tree's weight and its column.
+_WEIGHTED_TREE = re.compile(r"([-+.e0-9]+)D \* (_tree[0-9]+)")
+
 
 class BoostedRun(NamedTuple):
     """A trained ``model`` with its ``curves`` by dataset and metric, and under early stopping its ``best_step``."""
@@ -85,6 +89,15 @@ def _ensemble(boosted: Boosted, trees: Sequence[Transformer], weights: Sequence[
     return PipelineModel([*stages, summing])
 
 
+def _trees_of(model: BoostedModel | PipelineModel) -> tuple[list[Transformer], list[float]]:
+    """The trees and weights of one of Spark ML's boosted models, or of an ``_ensemble``."""
+    if not isinstance(model, PipelineModel):
+        return model.trees, model.treeWeights
+    *trees, summing = model.stages
+    weights = {column: float(weight) for weight, column in _WEIGHTED_TREE.findall(summing.getStatement())}
+    return trees, [weights[tree.getPredictionCol()] for tree in trees]
+
+
 def cut_after(model: BoostedModel, rounds: int) -> PipelineModel:
     """The model of only the first ``rounds`` trees, which can be saved; its vector outputs are lists."""
     return _ensemble(model, model.trees[:rounds], model.treeWeights)
@@ -120,52 +133,65 @@ def train_tracked(
 ) -> BoostedRun:
     """Train under an open run, logging ``<dataset>/<metric>`` per round, the model's attributes and its rounds.
 
-    With ``patience``, training ends once the first metric on the last of ``eval_sets`` has not improved
-    for that many rounds, and the model is cut at its best step.
+    Spark ML fits all rounds at once, and the curves are logged afterwards. With ``patience``, training may stop
+    early, as ``train_by_rounds`` describes.
     """
-    if patience is None:
-        trained, attributes = _train_all_rounds(estimator, training_rows, eval_sets)
-    else:
-        trained, attributes = _train_until_stop(estimator, training_rows, eval_sets, patience)
+    if patience is not None:
+        return train_by_rounds(run, estimator, training_rows, eval_sets, patience=patience)
+    model = fit_trees(estimator, training_rows)
+    passes = [partial(learning_curves, model, rows) for rows in eval_sets.values()]
+    curves = dict(zip(eval_sets, together(training_rows.sparkSession, *passes)))
     points = [
         (f"{dataset}/{metric}", step, value)
-        for dataset, metrics in trained.curves.items()
+        for dataset, metrics in curves.items()
         for metric, values in metrics.items()
         for step, value in enumerate(values)
     ]
-    together(
-        run.tracker.spark,
-        lambda: run.log_points(points + [(name, None, value) for name, value in attributes.items()]),
-        lambda: run.log_stages(MODEL, describe(trained.model if patience is None else estimator)),
-    )
-    return trained
-
-
-def _train_all_rounds(
-    estimator: GBTRegressor | GBTClassifier, training_rows: DataFrame, eval_sets: Mapping[str, DataFrame]
-) -> tuple[BoostedRun, dict[str, float]]:
-    model = fit_trees(estimator, training_rows)
-    passes = [partial(learning_curves, model, rows) for rows in eval_sets.values()]
-    curves = dict(zip(eval_sets, together(training_rows.sparkSession, *passes)))
     sizes = {"num_features": model.numFeatures, "total_num_nodes": model.totalNumNodes}
-    return BoostedRun(model, curves, None), {ROUND_COUNT_KEY: model.getNumTrees, **sizes}
+    points += [(name, None, value) for name, value in {ROUND_COUNT_KEY: model.getNumTrees, **sizes}.items()]
+    together(run.tracker.spark, lambda: run.log_points(points), lambda: run.log_stages(MODEL, describe(model)))
+    return BoostedRun(model, curves, None)
 
 
-def _train_until_stop(
-    estimator: GBTRegressor | GBTClassifier, training_rows: DataFrame, eval_sets: Mapping[str, DataFrame], patience: int
-) -> tuple[BoostedRun, dict[str, float]]:
-    trees, weights, curves = [], [], {dataset: {} for dataset in eval_sets}
-    with closing(boost(estimator, training_rows, list(eval_sets.values()))) as rounds:
-        for tree, weight, errors in rounds:
+def train_by_rounds(
+    run: Run,
+    estimator: GBTRegressor | GBTClassifier,
+    training_rows: DataFrame,
+    eval_sets: Mapping[str, DataFrame],
+    *,
+    patience: int | None = None,
+    start: BoostedModel | PipelineModel | None = None,
+) -> BoostedRun:
+    """Like ``train_tracked``, but one tree at a time, so that each round's errors are stored as the round ends.
+
+    With ``start``, a model that either function gave, the estimator's rounds are added to its trees; steps and the
+    round count go on from there. With ``patience``, training ends once the first metric on the last of ``eval_sets``
+    has not improved for that many rounds, and the model is cut at the best of the new steps.
+    """
+    trees, weights = _trees_of(start) if start else ([], [])
+    earlier, curves = list(zip(trees, weights)), {dataset: {} for dataset in eval_sets}
+    with closing(boost(estimator, training_rows, list(eval_sets.values()), earlier)) as rounds:
+        for step, (tree, weight, errors) in enumerate(rounds, len(earlier)):
             trees.append(tree)
             weights.append(weight)
-            for own_curves, own_errors in zip(curves.values(), errors):
-                for metric, value in own_errors.items():
-                    own_curves.setdefault(metric, []).append(value)
-            watched = next(iter(own_curves.values()))
-            if rounds_until_stop(watched, patience):
+            measured = [(dataset, *error) for dataset, own in zip(eval_sets, errors) for error in own.items()]
+            run.log({f"{dataset}/{metric}": value for dataset, metric, value in measured}, step)
+            for dataset, metric, value in measured:
+                curves[dataset].setdefault(metric, []).append(value)
+            if patience is not None and rounds_until_stop(_watched(curves), patience):
                 break
-    best_step = watched.index(min(watched))
-    best = {"best_step": best_step, "best_loss": watched[best_step]}
-    trained = BoostedRun(_ensemble(estimator, trees[: best_step + 1], weights), curves, best_step)
-    return trained, {ROUND_COUNT_KEY: len(trees), "num_features": trees[0].numFeatures, **best}
+    attributes, best_step = {ROUND_COUNT_KEY: len(trees), "num_features": trees[0].numFeatures}, None
+    if patience is None:
+        attributes["total_num_nodes"] = sum(tree.numNodes for tree in trees)
+    else:
+        best_loss = min(_watched(curves))
+        best_step = len(earlier) + _watched(curves).index(best_loss)
+        attributes.update(best_step=best_step, best_loss=best_loss)
+        trees = trees[: best_step + 1]
+    together(run.tracker.spark, lambda: run.log(attributes), lambda: run.log_stages(MODEL, describe(estimator)))
+    return BoostedRun(_ensemble(estimator, trees, weights), curves, best_step)
+
+
+def _watched(curves: Mapping[str, Curves]) -> list[float]:
+    *_, last_dataset = curves.values()
+    return next(iter(last_dataset.values()))

@@ -1,4 +1,4 @@
-"""Gradient boosting one tree at a time, for training that may stop after any round.
+"""Gradient boosting one tree at a time, for training that may stop after any round or go on from an earlier model.
 
 Spark ML cannot add a tree to a fitted model. Here it fits one regression tree per round, to the same residuals
 that its own boosting would use.
@@ -51,25 +51,31 @@ class Round(NamedTuple):
 
 
 def boost(
-    estimator: GBTRegressor | GBTClassifier, training_rows: DataFrame, datasets: Sequence[DataFrame]
+    estimator: GBTRegressor | GBTClassifier,
+    training_rows: DataFrame,
+    datasets: Sequence[DataFrame],
+    earlier: Sequence[tuple[DecisionTreeRegressionModel, float]] = (),
 ) -> Iterator[Round]:
     """The estimator's rounds, each fitted only when it is asked for. Close the iterator to free its cache.
 
-    Rows carry their margin along, so each tree sees a row once.
+    They follow the ``earlier`` trees and weights, which are only applied. Rows carry their margin along, so each
+    tree sees a row once.
     """
     parts = [_inputs(estimator, rows, part) for part, rows in enumerate([training_rows, *datasets], _TRAINING)]
     metrics = _CLASSIFIER_ERRORS if isinstance(estimator, GBTClassifier) else _REGRESSOR_ERRORS
     shape = {name: estimator.getOrDefault(name) for name in _TREE_PARAMS}
     one_tree = RandomForestRegressor(numTrees=1, bootstrap=False, weightCol="weight", **shape)
-    rows = previous = reduce(DataFrame.union, parts).persist()
+    rows = reduce(DataFrame.union, parts)
+    for tree, weight in earlier:
+        rows = _advanced(rows, tree, weight)
+    rows = previous = rows.persist()
     try:
-        for step in range(estimator.getMaxIter()):
+        for step in range(len(earlier), len(earlier) + estimator.getMaxIter()):
             residual, weight = (_RESIDUALS[estimator.getLossType()], estimator.getStepSize()) if step else ("target", 1)
             residuals = rows.where(F.col("part") == _TRAINING).withColumn("label", F.expr(residual))
             [tree] = one_tree.setSeed(estimator.getSeed() + step).fit(residuals).trees
 
-            margin = F.col("margin") + weight * F.col("prediction")
-            advanced = tree.transform(rows).withColumn("margin", margin).drop("prediction")
+            advanced = _advanced(rows, tree, weight)
             if (step + 1) % _ROUNDS_PER_CHECKPOINT == 0:
                 advanced = materialize(advanced, "margins")
             previous, rows = rows, advanced.persist()
@@ -83,6 +89,11 @@ def boost(
         previous.unpersist()
 
 
+def _advanced(rows: DataFrame, tree: DecisionTreeRegressionModel, weight: float) -> DataFrame:
+    scored = tree.transform(rows, {tree.featuresCol: "features", tree.predictionCol: "prediction"})
+    return scored.withColumn("margin", F.col("margin") + weight * F.col("prediction")).drop("prediction")
+
+
 def _inputs(estimator: GBTRegressor | GBTClassifier, rows: DataFrame, part: int) -> DataFrame:
     target = F.col(estimator.getLabelCol()).cast("double")
     if isinstance(estimator, GBTClassifier):

@@ -124,6 +124,24 @@ def test_training_stops_after_two_rounds_without_a_strictly_lower_loss(losses, r
     assert boosting.rounds_until_stop(losses, patience=2) == rounds
 
 
+def test_a_model_continued_twice_equals_one_trained_at_once(examples, tracker):
+    trees = GBTRegressor(labelCol="amount", maxIter=1, maxDepth=2, stepSize=1e-5, seed=1)
+    model, run = trees.fit(examples), tracker.start_run()
+    for _ in range(2):
+        log_model(run, boosting.train_by_rounds(run, trees, examples, {"train": examples}, start=model).model)
+        model = load_model(run)
+    at_once = trees.fit(examples, {trees.maxIter: 3})
+    assert_same_rows(*(each.transform(examples).select("a", "prediction") for each in (model, at_once)))
+    assert_same_rows(run.metrics().where("metric_key = 'num_boosted_rounds'").select("metric_value"), [(2.0,), (3.0,)])
+
+
+def test_a_large_table_gives_the_trees_that_spark_ml_fits(spark):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("sin(id) AS x", "sin(id) + cos(3 * id) AS label")
+    rows, trees = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows), GBTRegressor(maxIter=1)
+    ours, theirs = boosting.fit_trees(trees, rows), trees.fit(rows)
+    assert ours.toDebugString == theirs.toDebugString
+
+
 def test_early_stopping_hands_back_the_model_of_the_best_step(examples, tracker, monkeypatch):
     fitted, fit = [], RandomForestRegressor._fit
     monkeypatch.setattr(RandomForestRegressor, "_fit", lambda *arguments: fitted.append(1) or fit(*arguments))
