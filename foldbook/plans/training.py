@@ -1,7 +1,10 @@
-"""Jobs that train one model under one tracked run."""
+"""Jobs that train single models, each under a tracked run."""
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
@@ -10,18 +13,29 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldbook.models.boosting import fit_trees, staged_predictions, train_tracked
+from foldbook.models.boosting import fit_trees, staged_predictions, train_by_rounds, train_tracked
 from foldbook.models.features import feature_stages
+from foldbook.models.linear import RidgeRegressor
 from foldbook.operators.curves import ROUND_COUNT_KEY, TRAINING_SET, VALIDATION_SET
+from foldbook.operators.folds import rows_in_folds
 from foldbook.operators.params import MODEL
-from foldbook.plans.inputs import FEATURES, labelled_rows
+from foldbook.operators.runs import FINISHED
+from foldbook.plans.inputs import FEATURES, NUM_FOLDS, labelled_rows
+from foldbook.sources.tables import read_table
+from foldbook.sources.workspace import new_folder
 from foldbook.tracking.artifacts import current_artifact, load_model, log_model, metadata_json
 from foldbook.tracking.evaluator import TrackedEvaluator
 from foldbook.tracking.stages import describe
 from foldbook.tracking.tracker import Tracker
+from foldbook.tuning.scoring import score_with_latest_models
+from foldbook.tuning.trainer import Fit, trainer_for
+
+_log = logging.getLogger(__name__)
 
 SEED = 7
 
+_CURVE = "sort_array(collect_list(IF(step IS NULL, NULL, struct(step, metric_value)))).metric_value"
+
 
 def _with_features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
@@ -33,6 +47,10 @@ def _datasets(spark: SparkSession, data_dir: str, target: str) -> dict[str, Data
     return {TRAINING_SET: rows.where("fold IN (1, 2)"), VALIDATION_SET: rows.where("fold = 0")}
 
 
+def _logged(key: str) -> str:
+    return f"max(IF(metric_key = '{key}', metric_value, NULL))"
+
+
 def evaluate_fitted_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fit a Spark ML classifier and measure it on the held-out fold through tracked evaluators."""
     training, validation = _datasets(spark, data_dir, "y_flag").values()
@@ -85,6 +103,31 @@ def log_single_model(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
+def log_and_score_model_folders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Log models by the folders where they are saved, and score every row with each run's latest one.
+
+    Folder f holds the least-squares fit without fold f. Run alpha logs folders 0 and 2, and beta folder 1. Beta and
+    gamma then name a folder that does not exist, which is refused and leaves their artifacts as they were.
+    """
+    tracker, parent, folds = Tracker(spark, store_dir), new_folder(spark, "fold-models"), frozenset(range(NUM_FOLDS))
+    rows = rows_in_folds(labelled_rows(spark, data_dir, "y_value"), NUM_FOLDS)
+    trainer = trainer_for(RidgeRegressor(inputCols=FEATURES, labelCol="y_value"), [{}], rows)
+    for fold, model in enumerate(trainer.fit([Fit(0, folds - {fold}) for fold in range(NUM_FOLDS)])):
+        model.save(f"{parent}/{fold}")
+
+    offered = [("alpha", 0), ("beta", 1), ("alpha", 2), ("beta", "missing"), ("gamma", "missing")]
+    opened = {run_id: tracker.start_run(run_id) for run_id in dict(offered)}
+    for run_id, folder in offered:
+        try:
+            log_model(opened[run_id], path=f"{parent}/{folder}")
+        except FileNotFoundError as error:
+            _log.warning("run %s keeps its artifacts as they are: %s", run_id, error)
+    for run in opened.values():
+        run.finish()
+    scored = score_with_latest_models(tracker, opened, read_table(spark, data_dir, "training_rows"))
+    return scored.select("run_id", "row_id", "artifact_name", "artifact_count", "prediction")
+
+
 def track_boosted_regression(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Train twenty rounds of regression trees, logging rmse and mae on both datasets after every round."""
     datasets = _datasets(spark, data_dir, "y_value")
@@ -105,6 +148,47 @@ def track_boosted_regression(spark: SparkSession, data_dir: str, store_dir: str
     )
 
 
+def track_boosting_lifecycle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rehearse the three ways in which a boosted training can go, and report what each leaves in the tracker.
+
+    "base" trains five rounds, "broken" names a label that does not exist and fails before its first, and "continued"
+    adds five rounds to the model of "base". Each run is open before its training starts.
+    """
+    training, validation = _datasets(spark, data_dir, "y_value").values()
+    tracker, run_ids = Tracker(spark, store_dir), []
+
+    def train(name: str, label: str = "y_value", start: PipelineModel | None = None) -> PipelineModel:
+        trees = GBTRegressor(labelCol=label, maxIter=5, maxDepth=5, stepSize=0.1, seed=SEED)
+        with tracker.start_run(name=name, project="boosting", tags=["trees"], notes="nightly") as run:
+            run_ids.append(run.run_id)
+            return train_by_rounds(run, trees, training, {VALIDATION_SET: validation}, start=start).model
+
+    base = train("base")
+    try:
+        train("broken", label="no_such_label")
+    except PySparkException as error:
+        _log.warning("the training 'broken' is stored as failed: %s", error.getCondition())
+    train("continued", start=base)
+
+    logged = (
+        tracker.metric_log.read()
+        .where(F.col("run_id").isin(run_ids) & F.col("metric_key").isin(ROUND_COUNT_KEY, f"{VALIDATION_SET}/rmse"))
+        .groupBy("run_id")
+        .agg(F.expr(f"int({_logged(ROUND_COUNT_KEY)}) AS {ROUND_COUNT_KEY}"), F.expr(f"{_CURVE} AS curve"))
+    )
+    states = tracker.runs().where(F.col("run_id").isin(run_ids))
+    return states.join(logged, "run_id", "left").select(
+        F.col("name").alias("run_name"),
+        "project",
+        "tags",
+        "notes",
+        training.agg(F.count("*")).scalar().alias("train_rows"),
+        (F.col("status") == FINISHED).alias("is_finished"),
+        ROUND_COUNT_KEY,
+        F.coalesce("curve", F.array()).alias("valid_rmse"),
+    )
+
+
 def boosted_staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model's held-out error after every round, per channel, beside that of predicting the mean."""
     training, validation = _datasets(spark, data_dir, "y_value").values()
@@ -131,21 +215,17 @@ def boosted_classifier_early_stop(spark: SparkSession, data_dir: str, store_dir:
     with Tracker(spark, store_dir).start_run() as run:
         log_model(run, train_tracked(run, trees, training, {VALIDATION_SET: validation}, patience=3).model)
 
-    def logged(key: str) -> str:
-        return f"max(IF(metric_key = '{key}', metric_value, NULL))"
-
     def balance(rows: DataFrame):
         return rows.selectExpr("struct(count(*) AS row_count, avg(y_flag) AS share)").scalar()
 
-    curve = "sort_array(collect_list(IF(step IS NULL, NULL, struct(step, metric_value)))).metric_value"
     baseline = "-(valid.share * ln(train.share) + (1 - valid.share) * ln(1 - train.share))"
     return (
         run.metrics()
         .selectExpr(
-            f"int({logged(ROUND_COUNT_KEY)}) AS {ROUND_COUNT_KEY}",
-            f"{curve} AS valid_losses",
-            f"bigint({logged('best_step')}) AS best_step",
-            f"{logged('best_loss')} AS best_loss",
+            f"int({_logged(ROUND_COUNT_KEY)}) AS {ROUND_COUNT_KEY}",
+            f"{_CURVE} AS valid_losses",
+            f"bigint({_logged('best_step')}) AS best_step",
+            f"{_logged('best_loss')} AS best_loss",
         )
         .withColumns({"train": balance(training), "valid": balance(validation)})
         .selectExpr(

@@ -8,12 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldbook import Tracker, load_model
+from foldbook import Run, Tracker, load_model
 from foldbook.models.boosting import rounds_until_stop
 from foldbook.plans import training, tuning
 from foldbook.plans.inputs import FEATURES
 from tests.awkward_tables import write_table
-from tests.helpers import assert_same_rows, read_pandas
+from tests.helpers import Stop, assert_same_rows, read_pandas, stop_once
 
 FOLDS = {0, 1, 2}
 TERMS = ["intercept", *FEATURES]
@@ -144,6 +144,64 @@ def test_successive_halving(spark, examples_dir, tracker):
     assert_same_rows(tracker.runs().groupBy("run_role").count(), [("trial", 8 + 4 + 2), ("refit", 1)])
 
 
+def test_runs_carry_their_candidates_arguments_and_the_best_one_inherits(spark, examples_dir, tracker):
+    rows = usable(examples_dir, "y_value")
+
+    def error(degree: int, fitted_on, measured_on) -> float:
+        monomials = list(itertools.combinations_with_replacement(range(7), degree))
+        fitted, measured = of(rows, fitted_on), of(rows, measured_on)
+        weights = np.linalg.lstsq(design(fitted)[:, monomials].prod(axis=2), fitted.y_value)[0]
+        return math.sqrt(((measured.y_value - design(measured)[:, monomials].prod(axis=2) @ weights) ** 2).mean())
+
+    values = np.array([[error(degree, FOLDS - {fold}, {fold}) for fold in FOLDS] for degree in (1, 2)])
+    expected = [
+        ("trial", n, fold, f"project-{n}", f"model-{n}", ["grid", f"tag-{n}"], f"note-{n}", f"team-{n}", value)
+        for (n, fold), value in np.ndenumerate(values)
+    ]
+    best = int(values.mean(axis=1).argmin())
+    inherited = (f"project-{best}", f"model-{best}", ["best"], tuning.REFIT_NOTES, f"team-{best}")
+    expected.append(("refit", best, None, *inherited, error(best + 1, FOLDS, FOLDS)))
+    assert_same_rows(tuning.cross_validate_run_arguments(spark, examples_dir, tracker.root), expected, tolerance=1e-7)
+
+    degrees = tracker.config.read().where("config_key = 'PolynomialExpansion.degree'").join(tracker.runs(), "run_id")
+    assert_same_rows(degrees.selectExpr("int(setting) - candidate", "status"), [(1, "finished")] * 7)
+
+
+def test_the_winner_is_saved_and_tested_in_its_own_run_once_also_after_a_stop(
+    spark, examples_dir, tracker, monkeypatch
+):
+    rows, penalties = usable(examples_dir, "y_flag"), [1, 0.01, 0.1]
+    weighted = rows.loc[rows.index.repeat(np.where(rows.y_flag == 1, 3, 1))].reset_index(drop=True)
+
+    def loss(penalty: float, fitted_on, measured_on) -> float:
+        fitted, measured = of(weighted, fitted_on), of(weighted, measured_on)
+        return -np.log(np.abs(1 - measured.y_flag - chances(fitted, fitted.y_flag, penalty, measured))).mean()
+
+    stop_once(monkeypatch, Tracker, "quarantine")
+    with pytest.raises(Stop):
+        tuning.tune_test_and_log_best(spark, examples_dir, tracker.root)
+    result = tuning.tune_test_and_log_best(spark, examples_dir, tracker.root)
+
+    means = [(loss(penalty, {1}, {2}) + loss(penalty, {2}, {1})) / 2 for penalty in penalties]
+    best = int(np.argmin(means))
+    losses = (means[best], loss(penalties[best], {1, 2}, {1, 2}), loss(penalties[best], {1, 2}, {0}))
+    assert_same_rows(result, [(len(of(rows, {1, 2})), len(of(rows, {0})), best, *losses, 7, 1)], tolerance=1e-6)
+    accuracies = tracker.metric_log.read().where("metric_key LIKE '%/accuracy'").join(tracker.runs(), "run_id")
+    assert_same_rows(
+        accuracies.groupBy("metric_key", "tags", "status").count(),
+        [("eval/accuracy", [], "finished", 6)]
+        + [(f"{side}/accuracy", ["best"], "finished", 1) for side in ("train", "test")],
+    )
+
+
+@pytest.mark.parametrize("fold", [0, 2])
+def test_tuning_and_testing_needs_rows_in_every_fold(spark, examples_dir, tmp_path, fold):
+    rows = spark.read.parquet(f"{examples_dir}/training_rows.parquet")
+    rows.where(rows.fold != fold).write.parquet(str(tmp_path / "training_rows.parquet"))
+    with pytest.raises(ValueError, match="fold"):
+        tuning.tune_test_and_log_best(spark, str(tmp_path))
+
+
 def test_nested_cross_validation(spark, examples_dir):
     rows, penalties, expected = usable(examples_dir, "y_value"), [10, 0.1, 1], []
     for outer in FOLDS:
@@ -204,6 +262,17 @@ def test_a_single_model_is_read_back(spark, examples_dir):
     assert_same_rows(training.log_single_model(spark, examples_dir), expected, tolerance=1e-7)
 
 
+def test_each_run_scores_with_the_last_folder_that_it_could_log(spark, examples_dir, tracker):
+    rows, every_row = usable(examples_dir, "y_value"), read_pandas(examples_dir, "training_rows")
+    scorable, expected = every_row[np.isfinite(every_row[FEATURES]).all(axis=1)], []
+    for run_id, fold, count in (("alpha", 2, 2), ("beta", 1, 1)):
+        scores = dict(zip(scorable.row_id, design(scorable) @ ridge(of(rows, FOLDS - {fold}), 0)))
+        expected += [(run_id, row, f"spark-pipeline-{run_id}", count, scores.get(row)) for row in every_row.row_id]
+    assert_same_rows(training.log_and_score_model_folders(spark, examples_dir, tracker.root), expected)
+    stored = tracker.artifacts.read().sort("seq").selectExpr("run_id", "right(saved_path, 2)", "size(stages)")
+    assert stored.collect() == [("alpha", "/0", 1), ("beta", "/1", 1), ("alpha", "/2", 1)]
+
+
 def test_a_staged_model_reloads_unchanged(spark, data_dir):
     [row] = training.log_staged_model(spark, data_dir).collect()
     assert (row.row_count, row.changed_rows) == (len(usable(data_dir, "y_flag", folds=None)), 0)
@@ -297,6 +366,18 @@ def test_boosted_regression_logs_every_step_of_both_datasets(spark, data_dir, tm
     assert_same_rows(Tracker(spark, str(tmp_path)).runs().select("status"), [("finished",)])
 
 
+def test_trainings_that_finish_fail_and_continue_are_all_tracked(spark, data_dir, monkeypatch):
+    steps, log = [], Run.log
+    monkeypatch.setattr(Run, "log", lambda run, values, step=None: steps.append(step) or log(run, values, step))
+    base, broken, continued = runs = sorted(training.track_boosting_lifecycle(spark, data_dir).collect())
+    assert steps == [0, 1, 2, 3, 4, None, 5, 6, 7, 8, 9, None]
+    assert all(run[1:5] == ("boosting", ["trees"], "nightly", len(usable(data_dir, "y_value", {1, 2}))) for run in runs)
+    assert broken[5:] == (False, None, [])
+    assert [(*run[5:7], len(run.valid_rmse)) for run in (base, continued)] == [(True, 5, 5), (True, 10, 5)]
+    assert max(continued.valid_rmse) < base.valid_rmse[-1] < base.valid_rmse[0]
+    assert continued.valid_rmse[-1] < 0.75 * usable(data_dir, "y_value", {0}).y_value.std(ddof=0)
+
+
 def test_staged_errors_by_channel_beat_the_mean(spark, data_dir):
     slices = training.boosted_staged_metrics(spark, data_dir).toPandas().fillna({"channel": "(none)"})
     held_out = usable(data_dir, "y_value", {0}).fillna({"channel": "(none)"})
