@@ -50,7 +50,10 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     [name] = wanted.columns
     values = [value for (value,) in wanted.distinct().take(_MAX_LISTED_VALUES + 1)]
-    return rows if len(values) > _MAX_LISTED_VALUES else rows.where(F.col(name).isin(values))
+    if len(values) > _MAX_LISTED_VALUES:
+        return rows
+    is_listed = F.col(name).isin([value for value in values if value is not None])
+    return rows.where(is_listed | F.isnull(name) if None in values else is_listed)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

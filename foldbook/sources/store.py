@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from foldbook.operators.relational import join_null_safe, latest
+from foldbook.operators.relational import join_null_safe, latest, prefilter
 from foldbook.sources.files import completed_folders, literal_pattern, qualified_path
 from foldbook.sources.tables import local_rows, parse_schema
 
@@ -87,7 +87,7 @@ class StoredTable:
         """Rewrite the table as one load, so that readers have fewer files to list and to merge."""
         with self._writing:
             if len(self._live_folders()) > 1:
-                self._write(self.read(), None, _WHOLE)
+                self._write(self._compacted(), None, _WHOLE)
 
     def expired_paths(self) -> list[str]:
         """The folders that a retention job may delete: those from before the last compaction but one.
@@ -97,6 +97,9 @@ class StoredTable:
         folders = self._folders()
         return [self._path(folder) for folder in folders[: _last_whole(folders[: _last_whole(folders)])]]
 
+    def _compacted(self) -> DataFrame:
+        return self.read()
+
     def _path(self, folder: _Folder) -> str:
         return f"{self.path}/{'-'.join(folder)}"
 
@@ -170,7 +173,8 @@ class LogTable(StoredTable):
 class _MergedTable(StoredTable):
     """A table with one row per key, where a load costs as much as the rows it changes.
 
-    Readers merge the loads. Once ``max_parts`` have piled up, the table compacts itself.
+    Readers merge the loads. Once ``max_parts`` have piled up, the table compacts itself in the order of its keys,
+    so that a reader of a few keys skips the other Parquet pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
@@ -182,6 +186,7 @@ class _MergedTable(StoredTable):
         folders = self._live_folders()
         rows = self._scan(folders)
         if matching is not None:
+            rows = prefilter(rows, matching.select(matching.columns[0]))
             rows = join_null_safe(rows, matching, matching.columns, "left_semi")
         return (self._merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
@@ -192,6 +197,9 @@ class _MergedTable(StoredTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
+    def _compacted(self) -> DataFrame:
+        return self.read().sort(*self.keys)
+
     def _apply(self, rows: DataFrame, load: str | None) -> bool:
         with self._writing:
             applied = self._write(rows, load)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldbook.concurrency import together
@@ -16,7 +17,7 @@ from foldbook.operators.metric_log import LOG_ORDER, SERIES
 from foldbook.operators.relational import latest
 from foldbook.sources.store import KeyedTable, LogTable
 from foldbook.sources.tables import SCHEMAS
-from foldbook.streaming.monitor import Monitor
+from foldbook.streaming.monitor import AggregateMonitor, Monitor
 
 
 class LatestMetrics(Monitor):
@@ -46,22 +47,27 @@ class RunStates(Monitor):
         )
         self.states = KeyedTable(spark, f"{folder}/run_states", schema, ["run_id"], version="seq")
 
-    def _states_in(self, batch: DataFrame) -> DataFrame:
-        return runs.run_states(batch, *self.states.schema.names[2:])
-
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.states.upsert(self._states_in(batch), load)
+        self.states.upsert(runs.run_states(batch, *self.states.schema.names[2:]), load)
 
     def read(self) -> DataFrame:
         return self.states.read()
 
 
-class SearchProgress(RunStates):
-    """How far each of a fixed table of searches has come."""
+class SearchProgress(AggregateMonitor):
+    """How far each of a fixed table of searches has come.
+
+    Spark's state holds each run's last event and the searches that it has been in. ``table`` lists the runs by
+    search, so a batch looks up only the searches that it changes. A run has no status in a search that it has left.
+    """
+
+    _STATE = ("run_role", "fold", "candidate", "status")
 
     def __init__(self, spark: SparkSession, folder: str, search_table: DataFrame):
         super().__init__(spark, folder)
         self.search_table = search_table
+        members = "search_id bigint, run_id string, run_role string, fold int, candidate int, status string"
+        self.table = KeyedTable(spark, f"{folder}/search_runs", members, ["search_id", "run_id"])
         schema = (
             "search_id bigint, planned_trials bigint, running_runs bigint, failed_runs bigint, "
             "finished_runs bigint, done_trials bigint, has_refit boolean"
@@ -71,21 +77,22 @@ class SearchProgress(RunStates):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """List the searches that the table lacks, also those without runs, then follow the stream."""
         unlisted = self.search_table.join(self.progress.read(), "search_id", "left_anti")
-        self.progress.upsert(searches.progress(unlisted, self.states.read()))
+        self.progress.upsert(searches.progress(unlisted, self.table.read()))
         return super().start(stream, **trigger)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        known = stream.groupBy("run_id").agg(
+            F.max_by(F.struct("search_id", *self._STATE), "seq").alias("last"),
+            F.collect_set("search_id").alias("searches"),
+        )
+        state_there = [f"IF(last.search_id = search_id, last.{name}, NULL) AS {name}" for name in self._STATE]
+        return known.withColumn("search_id", F.explode("searches")).selectExpr("search_id", "run_id", *state_there)
+
     def apply(self, batch: DataFrame, load: str) -> None:
-        # A run may leave one search for another, so progress is stored first, while the states
-        # table still shows where each run was. Repeating the batch then cannot miss the old search.
-        arrived = self._states_in(batch)
-        earlier = self.states.read(matching=batch.select("run_id").distinct())
-        changed = batch.select("search_id").union(earlier.select("search_id")).distinct()
-        members = self.states.read_unmerged().join(changed, "search_id", "left_semi").select("run_id")
-        concerned = members.union(batch.select("run_id")).distinct()
-        current = latest(self.states.read(matching=concerned).unionByName(arrived), ["run_id"])
+        super().apply(batch, load)
+        changed = self.table.read_load(load).select("search_id").distinct()
         due = self.search_table.join(changed, "search_id", "left_semi")
-        self.progress.upsert(searches.progress(due, current), load)
-        self.states.upsert(arrived, load)
+        self.progress.upsert(searches.progress(due, self.table.read(matching=changed)), load)
 
     def read(self) -> DataFrame:
         return self.progress.read()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foldbook import settings
+from foldbook.sources.store import KeyedTable
 
 # No row is ever too late for a monitor, so state never expires and has to live outside the heap.
 _STATE_DEFAULTS = {
@@ -82,3 +83,17 @@ class Monitor:
         finally:
             query.stop()
         return self.read()
+
+
+class AggregateMonitor(Monitor):
+    """Spark's own state holds the aggregates, and each batch upserts the rows that changed."""
+
+    table: KeyedTable
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        if not self.table.upsert(batch, load):
+            # The rows are stored already, but Spark commits the batch's state only if they are computed.
+            batch.write.format("noop").mode("append").save()
+
+    def read(self) -> DataFrame:
+        return self.table.read()

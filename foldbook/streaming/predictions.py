@@ -16,26 +16,12 @@ from foldbook.operators.metrics import binary, multiclass, ranking, regression
 from foldbook.operators.metrics.common import valid_weighted
 from foldbook.operators.metrics.score_summary import MASSES, roc_area, thinned
 from foldbook.sources.store import KeyedTable
-from foldbook.streaming.monitor import Monitor
+from foldbook.streaming.monitor import AggregateMonitor
 
 _BLOCK_BITS = 16
 
 
-class _AggregateMonitor(Monitor):
-    """Spark's own state holds the aggregates, and each batch upserts the rows that changed."""
-
-    table: KeyedTable
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        if not self.table.upsert(batch, load):
-            # The rows are stored already, but Spark commits the batch's state only if they are computed.
-            batch.write.format("noop").mode("append").save()
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class DailyErrors(_AggregateMonitor):
+class DailyErrors(AggregateMonitor):
     """Regression errors per run and UTC day, each ``pred_id`` counting once however much later it repeats."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,7 +55,7 @@ def _once_each(stream: DataFrame, key: str) -> DataFrame:
     return blocks.applyInPandasWithState(unseen, stream.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 
-class SlidingRankingQuality(_AggregateMonitor):
+class SlidingRankingQuality(AggregateMonitor):
     """Precision and recall at ``k`` per run, over windows of ``days`` that start at every UTC midnight."""
 
     def __init__(self, spark: SparkSession, folder: str, *, k: int = 10, days: int = 7):
@@ -93,7 +79,7 @@ class SlidingRankingQuality(_AggregateMonitor):
         )
 
 
-class RunningClassMetrics(_AggregateMonitor):
+class RunningClassMetrics(AggregateMonitor):
     """Precision, recall and F1 of each class of each multiclass run, beside the run's accuracy.
 
     A run also counts as one class with a null label, whose recall is its accuracy. So a batch touches only the
@@ -128,7 +114,7 @@ class RunningClassMetrics(_AggregateMonitor):
         return self.table.read().withColumn("run_accuracy", accuracy).where("label IS NOT NULL AND true_weight > 0")
 
 
-class RunningRocArea(_AggregateMonitor):
+class RunningRocArea(AggregateMonitor):
     """An estimate of each binary run's ROC area, from a summary of about ``size`` points at most in Spark's state.
 
     The area is exact for a run with no more distinct scores than that. Each task summarises its own rows first,

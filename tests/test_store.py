@@ -73,3 +73,16 @@ def test_totals_count_each_load_once_also_across_compactions(spark, tmp_path):
     for load in "abacdb":
         table.add(frame(spark, "key string, total bigint", ("all", 1), (load, 1)), load)
     assert_same_rows(table.read(), [("all", 4), *[(load, 1) for load in "abcd"]])
+
+
+def test_a_reader_of_one_key_skips_most_of_a_compacted_table(spark, configure, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "search bigint, run bigint, value int", ["search", "run"])
+    for size in (200_000, 1):
+        table.upsert(spark.range(size).selectExpr("id % 20000 AS search", "id AS run", "1 AS value"))
+    table.compact()
+
+    configure("spark.sql.adaptive.enabled", False)
+    rows = table.read(matching=frame(spark, "search bigint", (7,)))
+    assert len(rows.collect()) == 10
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.metrics().apply("numOutputRows").value() <= 20_000

@@ -8,6 +8,7 @@ from foldbook.plans import live, live_sql
 from foldbook.sources.replay import stream_table
 from foldbook.sources.store import KeyedTable
 from foldbook.streaming.logs import LearningCurves
+from tests.awkward_tables import write_table
 from tests.helpers import Stop, assert_same_rows, run_sql
 
 EXACT_JOBS = [
@@ -49,6 +50,22 @@ def test_files_that_arrive_later_give_the_same_result_as_another_cut(spark, awkw
     assert_same_rows(result, job(spark, awkward_dir))
 
 
+def test_a_run_that_moves_on_leaves_its_old_search_and_a_late_event_does_not_bring_it_back(spark, tmp_path):
+    listed = [{"search_id": number, "num_folds": 2, "grid": []} for number in (1, 2)]
+    write_table(tmp_path / "searches.parquet", "searches", listed)
+    (folder := tmp_path / "run_events.parquet").mkdir()
+
+    def progress_after(*events: tuple[int, int, str]):
+        trial = {"run_id": "a", "fold": 0, "candidate": 0}
+        rows = [{**trial, "seq": seq, "search_id": search, "status": status} for seq, search, status in events]
+        write_table(folder / f"{events[0][0]}.parquet", "run_events", rows)
+        return live.stream_search_progress(spark, str(tmp_path), str(tmp_path / "store"))
+
+    assert_same_rows(progress_after((2, 1, "finished")), [(1, 2, 0, 0, 1, 1, False), (2, 2, 0, 0, 0, 0, False)])
+    moved = progress_after((3, 2, "running"), (1, 1, "failed"))
+    assert_same_rows(moved, [(1, 2, 0, 0, 0, 0, False), (2, 2, 1, 0, 0, 0, False)])
+
+
 def test_a_single_file_that_was_replaced_is_not_silently_ignored(spark, awkward_dir, tmp_path):
     rows, path = pq.read_table(f"{awkward_dir}/run_events.parquet"), tmp_path / "run_events.parquet"
     pq.write_table(rows[:9], path)
