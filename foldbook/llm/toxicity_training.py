@@ -105,18 +105,30 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> list[Term]:
 
 
 def _marked_terms(words: DataFrame, toxic_share: float) -> DataFrame:
-    """The terms that toxic texts hold far more often than their share of all words explains, and how surely."""
+    """The terms that toxic texts hold far more often than their share of all words explains, and how surely.
+
+    A stem has to stand out even without its most toxic next letter. Otherwise "pat" would borrow the strength of
+    "pathetic", and condemn "pattern".
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(seen: Column, share: float) -> Column:
         return F.coalesce(seen * F.ln(seen / ((toxic + clean) * share)), F.lit(0.0))
 
+    def stands_out(in_toxic: Column, in_clean: Column) -> Column:
+        return in_toxic / toxic_share >= _MIN_LIFT * (in_clean + 0.5) / (1 - toxic_share)
+
     by_word = words.groupBy("word").agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
+    branch = F.expr(f"IF(length(term) < {_LONGEST_STEM}, left(word, length(term) + 1), word)")
+    sums = (F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     return (
         _with_terms(by_word)
+        .groupBy("term", "stem", branch)
+        .agg(*sums)
         .groupBy("term", "stem")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic / toxic_share >= _MIN_LIFT * (clean + 0.5) / (1 - toxic_share))
+        .agg(*sums, F.max(F.struct(toxic, clean)).alias("main"))
+        .where(stands_out(toxic, clean))
+        .where(~F.col("stem") | stands_out(toxic - F.col("main.toxic"), clean - F.col("main.clean")))
         .select("term", "stem", (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("strength"))
         .where(F.col("strength") >= _MIN_STRENGTH)
     )

@@ -84,6 +84,14 @@ def test_training_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied
     assert min(scores[:2]) > 0.7 > scores[2]
 
 
+def test_the_beginning_of_an_insult_does_not_condemn_the_ordinary_words_that_share_it(spark):
+    toxic = [f"{prose(seed, 30)} zorkish {prose(-seed, 9)}" + " zorro" * (seed % 50 == 0) for seed in range(1, 200)]
+    clean = [prose(seed, 40) + " zorro" * (seed % 50 == 0) for seed in range(300, 900)]
+    rows = [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    scanner = Scanner(fit_toxicity_model(frame(spark, "text string, toxic int", *rows)))
+    assert scanner.hits("zorro met zorba")[0] == [] and scanner.score("so zorkish")[0] > 0.7
+
+
 def test_without_labels_the_known_terms_work_alone(spark):
     model = fit_toxicity_model(frame(spark, "text string, toxic int"), known_terms=MODEL.terms)
     assert Scanner(model).score("you nitwit") == Scanner(MODEL).score("you nitwit")
