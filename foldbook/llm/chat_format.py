@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from typing import Any
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldbook.llm.chat_template import ChatTemplate, Flattener, typed_parts
-from foldbook.llm.frames import map_values, text_of, with_results
-from foldbook.llm.token_ids import shared_encoder
+from foldbook.llm.chat_template import ChatTemplate, Flattener, Text, escape, typed_parts
+from foldbook.llm.frames import map_slices, text_of, with_results
+from foldbook.llm.token_ids import TextEncoder, shared_encoder
 from foldbook.operators.ordered import SUM, accumulate
 from foldbook.operators.relational import join_measured
 from foldbook.sources.workspace import materialize
@@ -43,21 +44,41 @@ def format_chats(
     Other columns are ignored, and no rows give none.
     """
     encoder = shared_encoder(messages.sparkSession, tokenizer_path)
-
-    def flatten(runs: list[dict[str, Any]]) -> tuple:
-        flattener = Flattener(template, lambda text: len(encoder().encode(text)))
-        for run in runs:
-            for _ in range(run["copies"]):
-                flattener.add_turn(run["message"]["role"], typed_parts(run["message"]["parts"] or ()))
-        return flattener.text, flattener.turns, flattener.tokens, flattener.loss_spans, flattener.attachments
-
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", text_of("role").alias("role"), "parts")
     chunks = (
         _with_chunks(messages.select("conv_id", message.alias("message")), chunk_bytes)
         .groupBy("conv_id", "chunk")
         .agg(F.sort_array(F.collect_list(F.struct("message", "copies"))).alias("runs"))
     )
-    return with_results(chunks, map_values(flatten, _FORMATTED, F.col("runs"))).drop("runs")
+    formatted = map_slices(lambda some: _flatten_all(some, template, encoder()), _FORMATTED, F.col("runs"))
+    return with_results(chunks, formatted).drop("runs")
+
+
+def _flatten_all(chunks: pa.Array, template: ChatTemplate, encoder: TextEncoder) -> list[tuple]:
+    """Format some chunks. Their texts are tokenized together, so that each distinct word is looked at once."""
+
+    def turns_of(runs: list[dict]) -> list[tuple]:
+        turns = []
+        for run in runs:
+            turns += [(run["message"]["role"], list(typed_parts(run["message"]["parts"] or ())))] * run["copies"]
+        return turns
+
+    conversations = list(map(turns_of, chunks.to_pylist()))
+    all_parts = (part for turns in conversations for _, parts in turns for part in parts)
+    texts = list({escape(part.text) for part in all_parts if isinstance(part, Text)})
+    counted = dict(zip(texts, map(len, encoder.encode_all(pa.array(texts, pa.string())))))
+
+    @cache
+    def count_tokens(text: str) -> int:
+        return counted[text] if text in counted else len(encoder.encode(text))
+
+    def flatten(turns: list[tuple]) -> tuple:
+        flattener = Flattener(template, count_tokens)
+        for role, parts in turns:
+            flattener.add_turn(role, parts)
+        return flattener.text, flattener.turns, flattener.tokens, flattener.loss_spans, flattener.attachments
+
+    return list(map(flatten, conversations))
 
 
 def _with_chunks(messages: DataFrame, chunk_bytes: int) -> DataFrame:
