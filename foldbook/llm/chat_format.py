@@ -36,8 +36,8 @@ def format_chats(
 
     Gives ``conv_id``, ``chunk``, ``text``, ``n_turns``, ``n_tokens`` (a control string counting 1 and a placeholder
     what it expands to), ``loss_spans`` in code points, and the ``attachments`` in the order of their placeholders.
-    A conversation is one row with chunk 0. Only one of more than ``chunk_bytes`` is cut between turns into several
-    rows, whose texts in the order of ``chunk`` make up the whole. No turn is ever cut.
+    A conversation is one row with chunk 0. Only one of more than ``chunk_bytes``, marked ``is_long``, is cut between
+    turns into several rows, whose texts in the order of ``chunk`` make up the whole. No turn is ever cut.
 
     Turns are ordered by number, null last; ties by role and then by parts. Every row is a turn, repeated ones too.
     A null role is empty, null parts are none, and the rows with a null ``conv_id`` are one conversation.
@@ -47,7 +47,7 @@ def format_chats(
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", text_of("role").alias("role"), "parts")
     chunks = (
         _with_chunks(messages.select("conv_id", message.alias("message")), chunk_bytes)
-        .groupBy("conv_id", "chunk")
+        .groupBy("conv_id", "chunk", "is_long")
         .agg(F.sort_array(F.collect_list(F.struct("message", "copies"))).alias("runs"))
     )
     formatted = map_slices(lambda some: _flatten_all(some, template, encoder()), _FORMATTED, F.col("runs"))
@@ -86,7 +86,7 @@ def _with_chunks(messages: DataFrame, chunk_bytes: int) -> DataFrame:
     sized = messages.withColumns({"key": F.xxhash64("conv_id"), "bytes": F.octet_length(F.to_json("message"))})
     totals = sized.groupBy("key").agg(F.sum("bytes").alias("total"), F.count("*").alias("count"))
     long_ones = materialize(totals.where(F.col("total") > chunk_bytes), "long-conversations")
-    uncut = ("conv_id", "0L AS chunk", "message", "1L AS copies")
+    uncut = ("conv_id", "0L AS chunk", "false AS is_long", "message", "1L AS copies")
     if long_ones.isEmpty():
         return messages.selectExpr(*uncut)
 
@@ -102,5 +102,6 @@ def _with_chunks(messages: DataFrame, chunk_bytes: int) -> DataFrame:
         "long-turns",
     )
     running = accumulate(runs, ["conv_id"], F.struct("message", "first"), {"bytes": SUM})
-    cut = running.selectExpr("conv_id", f"coalesce(bytes_before, 0) div {chunk_bytes} AS chunk", "message", "copies")
+    chunk = f"coalesce(bytes_before, 0) div {chunk_bytes} AS chunk"
+    cut = running.selectExpr("conv_id", chunk, "true AS is_long", "message", "copies")
     return marked.where("total IS NULL").selectExpr(*uncut).unionByName(cut)

@@ -81,3 +81,4 @@ def test_a_huge_conversation_is_cut_into_bounded_chunks_that_make_up_the_whole(s
     assert list(read_turns("".join(chunk.text for chunk in chunks))) == [row[2:] for row in rows]
     assert max(chunk.n_turns for chunk in chunks) <= 30
     assert (short.conv_id, short.chunk, short.n_turns) == (2, 0, 1)
+    assert all(chunk.is_long for chunk in chunks) and not short.is_long
