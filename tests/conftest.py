@@ -62,7 +62,7 @@ def configure(spark):
         spark.conf.set(key, value)
 
     yield set_value
-    for key in changed:
+    for key in reversed(changed):
         spark.conf.unset(key)
 
 
