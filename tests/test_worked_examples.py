@@ -1,6 +1,8 @@
 """Reports on tables so small that their results were worked out by hand."""
 
 import datetime
+import json
+from math import nan
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -25,6 +27,11 @@ def minute(number: int) -> datetime.datetime:
     return datetime.datetime(2025, 3, 3, 12, number, tzinfo=datetime.UTC)
 
 
+def stage(class_name: str = "Tree", **settings: str | None) -> dict:
+    params = [{"name": name, "setting": setting} for name, setting in settings.items()]
+    return {"class_name": class_name, "uid": f"{class_name}_1", "params": params}
+
+
 @pytest.fixture
 def report(spark, tmp_path):
     """Runs a job on the given tables; all others are empty."""
@@ -74,15 +81,15 @@ def test_lifecycle_audit(report):
     assert_same_rows(report("run_lifecycle_audit", run_events=events).select("run_id", "issue"), list(issues.items()))
 
 
-def logged_search() -> dict[str, list[dict]]:
+def logged_search(more_events=(), more_metrics=()) -> dict[str, list[dict]]:
     """Candidates with the rmse (1, 3), (2, 3) and (4, 4) on two folds; the fourth is best, but lacks a fold."""
     cells = [(0, 0, 1), (0, 1, 3), (1, 0, 2), (1, 1, 3), (2, 0, 4), (2, 1, 4), (3, 0, 0)]
     trials = [(f"c{candidate}f{fold}", candidate, fold, value) for candidate, fold, value in cells]
     common = {"search_id": 1, "status": "finished", "run_role": "trial", "metric_key": "eval/rmse"}
     rows = table("run_id candidate fold metric_value", *trials, **common)
-    grid = [{"param": "depth", "choices": ["1", "2", "3", "4"]}]
+    grid = [{"param": "depth", "choices": ["1", "2"]}, {"param": "rate", "choices": ["0.1", "0.5"]}]
     searches = table("search_id eval_family metric_name num_folds grid", (1, "regression", "rmse", 2, grid))
-    return {"searches": searches, "run_events": rows, "metric_log": rows}
+    return {"searches": searches, "run_events": [*rows, *more_events], "metric_log": [*rows, *more_metrics]}
 
 
 def test_candidates_within_one_standard_error_of_the_winner(report):
@@ -94,6 +101,168 @@ def test_only_a_complete_candidate_wins(report):
     assert_same_rows(report("cv_select_best", **logged_search()).select("best_candidate"), [(0,)])
 
 
+def test_a_choice_is_averaged_over_the_complete_candidates_that_use_it(report):
+    expected = [
+        (1, 0, 0, "depth", "1", 2, 2.25, 2.0, 2.5),
+        (1, 0, 1, "depth", "2", 1, 4.0, 4.0, 4.0),
+        (1, 1, 0, "rate", "0.1", 2, 3.0, 2.0, 4.0),
+        (1, 1, 1, "rate", "0.5", 1, 2.5, 2.5, 2.5),
+    ]
+    assert_same_rows(report("search_param_effects", **logged_search()), expected)
+
+
+def test_the_overfit_gap_takes_the_last_value_of_a_finished_refit(report):
+    refits = table(
+        "seq run_id status metric_value",
+        *[(10, "refit", "finished", 0.9), (11, "refit", "finished", 0.5), (12, "broken", "failed", 0.1)],
+        search_id=1,
+        run_role="refit",
+        metric_key="train/rmse",
+    )
+    assert_same_rows(report("search_overfit_gap", **logged_search(refits, refits)), [(1, "refit", 2.0, 0.5, 1.5)])
+
+
+def test_each_metric_picks_its_winner_in_its_own_direction_and_a_tie_goes_to_the_first(report):
+    values = {"c0f0": 0.1, "c0f1": 0.1, "c1f0": 0.3, "c1f1": 0.3, "c2f0": 0.2, "c2f1": 0.4}
+    r2 = table("seq run_id metric_value", *zip(range(10, 16), values, values.values()), metric_key="eval/r2")
+    winners = report("search_winner_by_metric", **logged_search(more_metrics=r2))
+    assert_same_rows(winners, [(1, "rmse", 0, 2.0, True), (1, "r2", 1, 0.3, False)])
+
+
+def test_the_run_plan_shows_the_best_attempt_at_each_planned_run(report):
+    searches = table(
+        "search_id grid",
+        (1, [{"param": "depth", "choices": ["1", "2"]}]),
+        (2, [{"param": "depth", "choices": []}]),
+        (3, []),
+        num_folds=2,
+    )
+    events = table(
+        "run_id fold candidate status",
+        *[("a", 0, 0, "running"), ("a", 0, 0, "finished"), ("b", 0, 0, "failed")],
+        *[("c", 1, 0, "running"), ("d", 1, 0, "failed"), ("e", 0, 1, "failed"), ("unplanned", 0, 7, "finished")],
+        search_id=1,
+        run_role="trial",
+    )
+    expected = [
+        (1, "trial", 0, 0, 2, "done"),
+        (1, "trial", 1, 0, 2, "running"),
+        (1, "trial", 0, 1, 1, "failed"),
+        (1, "trial", 1, 1, 0, "missing"),
+        (1, "refit", None, None, 0, "missing"),
+        (3, "trial", 0, 0, 0, "missing"),
+        (3, "trial", 1, 0, 0, "missing"),
+        (3, "refit", None, None, 0, "missing"),
+    ]
+    assert_same_rows(report("search_run_plan", searches=searches, run_events=events), expected)
+
+
+def test_a_null_setting_is_a_difference_but_a_missing_one_is_not(report):
+    events = table("run_id run_role", ("a", "trial"), ("b", "trial"), ("c", "trial"), ("best", "refit"), search_id=1)
+    dumps = table(
+        "run_id kind stages",
+        ("a", "model", [stage(depth="9")]),
+        ("a", "model", [stage(depth="1", rate="0.1", seed=None)]),
+        ("a", "evaluator", [stage(depth="3")]),
+        ("b", "model", [stage(depth="2", rate="0.1", seed="7")]),
+        ("c", "model", [stage(depth="10")]),
+        ("best", "model", [stage(depth="5", rate="0.5")]),
+    )
+    differences = report("search_config_diff", run_events=events, param_dumps=dumps)
+    assert_same_rows(differences, [(1, 0, "depth", 3, ["1", "10", "2"], 3), (1, 0, "seed", 2, ["7"], 2)])
+
+
+def test_the_model_to_deploy_is_the_last_saved_one_of_the_last_best_run(report):
+    events = table(
+        "run_id search_id status tags",
+        *[("old", 1, "finished", ["best"]), ("new", 1, "finished", ["nightly", "best"])],
+        *[("unsaved", 2, "finished", ["best"]), ("broken", 3, "failed", ["best"]), ("other", 3, "finished", ["Best"])],
+    )
+    dumps = table(
+        "run_id stages saved_path",
+        ("new", [stage("Scaler"), stage("Tree")], "models/new"),
+        ("new", [stage("Forest")], "  "),
+        ("old", [stage()], "models/old"),
+        ("unsaved", [stage()], None),
+        kind="model",
+    )
+    searches = table("search_id", (1,), (2,), (3,), project="p")
+    expected = [
+        (1, "p", "new", "models/new", "Tree", "ready"),
+        (2, "p", "unsaved", None, None, "not_saved"),
+        (3, "p", None, None, None, "no_best_run"),
+    ]
+    assert_same_rows(report("best_saved_models", searches=searches, run_events=events, param_dumps=dumps), expected)
+
+
+def test_the_weakest_label_is_the_lowest_number_among_the_worst_latest_values(report):
+    values = [("0.0", 0.1), ("0.0", 0.9), ("10.0", 0.3), ("2.0", 0.3), ("3.0", 0.2), ("3.0", nan), ("x", 0)]
+    points = [(f"eval/fMeasureByLabel:{label}", value) for label, value in values]
+    log = table("metric_key metric_value", *points, ("train/fMeasureByLabel:4.0", 0), run_id="r")
+    assert_same_rows(report("weakest_labels", metric_log=log), [("r", 3, 2.0, 0.3, 0.5)])
+
+
+def test_the_comparison_keeps_bare_runs_and_a_last_value_that_is_no_number(report):
+    events = table(
+        "run_id status tags",
+        *[("full", "running", []), ("full", "finished", ["best"]), ("bare", "running", None)],
+        project="p",
+        run_role="single",
+    )
+    dumps = table("run_id kind stages", ("full", "model", [stage("Scaler"), stage("Tree")]), ("bare", "evaluator", []))
+    log = table(
+        "run_id metric_key metric_value",
+        *[("full", "eval/rmse", 1), ("full", "eval/rmse", nan), ("full", "eval/f1", 0.5), ("full", "train/f1", 0.9)],
+        ("unknown", "eval/f1", 1),
+    )
+    expected = [
+        ("full", "p", "single", "finished", True, 2, "Tree", nan, None, 0.5, None, None),
+        ("bare", "p", "single", "running", False, *[None] * 7),
+    ]
+    assert_same_rows(report("run_comparison_table", run_events=events, param_dumps=dumps, metric_log=log), expected)
+
+
+def test_activity_counts_the_time_to_a_runs_first_close_on_its_utc_day(report):
+    events = table(
+        "run_id status logged_at project",
+        *[("again", "running"), ("open", "running"), ("again", "failed"), ("again", "running"), ("again", "finished")],
+        *[("skewed", "running"), ("skewed", "failed", minute(0)), ("stray", "finished", minute(9), None)],
+        project="p",
+        search_id=1,
+    )
+    day = minute(0).date()
+    expected = [("p", day, 3, 1, 1, 1, 1, 120.0), (None, day, 1, 1, 0, 0, 1, 0.0)]
+    assert_same_rows(report("project_activity", run_events=events * 2), expected)
+
+
+def test_a_history_follows_the_steps_and_drops_one_whose_last_value_is_no_number(report):
+    points = [(5, 2), (0, 9), (0, 3), (2, 1), (2, nan), (None, 0), (7, 4)]
+    log = table("step metric_value", *points, run_id="r", metric_key="loss")
+    expected = [(0, 3.0, None, 3.0, 3.0), (5, 2.0, 3.0, 2.0, 3.0), (7, 4.0, 2.0, 2.0, 4.0)]
+    assert_same_rows(report("metric_history", metric_log=log * 2), [("r", "loss", *point) for point in expected])
+
+
+def test_the_catalog_splits_keys_at_the_last_slash_and_the_first_colon(report):
+    by_label = "a/b/falsePositiveRateByLabel:-1.0"
+    log = table("run_id metric_key", ("r", "rmse"), ("r", "rmse"), ("s", "rmse"), ("r", by_label), ("r", "/RMSE:1:2"))
+    expected = [
+        ("rmse", "", "rmse", None, True, 2, 3),
+        (by_label, "a/b/", "falsePositiveRateByLabel", -1.0, True, 1, 1),
+        ("/RMSE:1:2", "/", "RMSE", None, False, 1, 1),
+    ]
+    assert_same_rows(report("metric_key_catalog", metric_log=log * 2), expected)
+
+
+def test_curves_are_averaged_over_the_last_finished_run_of_each_fold_that_reaches_a_step(report):
+    trials = [("stale", 0, "finished"), ("long", 0, "finished"), ("short", 1, "finished"), ("broken", 2, "failed")]
+    events = table("run_id fold status", *trials, search_id=1, candidate=0, run_role="trial")
+    losses = {"stale": [9, 9, 9], "long": [4, 2], "short": [6], "broken": [0]}
+    histories = [(run_id, json.dumps({"valid": {"rmse": values}})) for run_id, values in losses.items()]
+    logs = table("run_id evals", *histories, hook="iteration")
+    expected = [(1, 0, "valid", "rmse", 0, 2, 5.0, 4.0, 6.0), (1, 0, "valid", "rmse", 1, 1, 2.0, 2.0, 2.0)]
+    assert_same_rows(report("curve_fold_average", boosting_logs=logs, run_events=events), expected)
+
+
 def test_best_round_and_stopping_point_of_a_curve(report):
     history = '{"train": {"rmse": [9, 8, 7, 6, 5, 4]}, "valid": {"rmse": [5, 3, 3, 4, 6, 2]}}'
     logs = table("evals", ('{"valid": {"rmse": [0]}}',), (history,), run_id="r", hook="iteration")
