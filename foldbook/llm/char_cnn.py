@@ -19,7 +19,8 @@ _PLACES = LEFT + MIDDLE + RIGHT - _WIDTH + 1
 _REGIONS = (slice(0, LEFT), slice(LEFT, LEFT + MIDDLE), slice(LEFT + MIDDLE, _PLACES))
 _SYMBOLS = 128
 
-_STEPS, _BATCH_ROWS, _RATE = 300, 48, 0.02
+# At a rate of 0.02, some random starts end in a network that gives every input the same odds.
+_STEPS, _BATCH_ROWS, _RATE = 700, 48, 0.005
 _ROWS_AT_ONCE = 1024
 
 

@@ -35,7 +35,10 @@ def fit_scanner(findings: DataFrame, *, min_recall: float = 0.98, max_rows: int
         F.left(text_of("after"), F.lit(RIGHT)).alias("after"),
         F.col("is_secret").cast("boolean").alias("label"),
     )
-    held_back = F.pmod(F.xxhash64("candidate"), F.lit(_HELD_BACK_ONE_IN)) == 0
+    # A secret is held back in all its contexts, so that recall is measured on unseen ones. Harmless strings are not:
+    # a placeholder stands where a secret would, and the network has to meet it to tell them apart.
+    draw = F.when(F.col("label"), F.xxhash64("candidate")).otherwise(F.xxhash64("before", "candidate", "after"))
+    held_back = F.pmod(draw, F.lit(_HELD_BACK_ONE_IN)) == 0
     sample = bounded_sample(rows.where(~held_back).drop("kind"), max_rows).toArrow().sort_by("draw")
     labels = sample["label"].to_pylist()
     if len(set(labels)) < 2:

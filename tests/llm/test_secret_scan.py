@@ -84,6 +84,7 @@ def test_secrets_are_redacted_with_or_without_a_pattern(scanner, frame, secret):
         "write to marta.lindqvist84@example.com or see https://www.example.org/guide2",
         "request 3f2b8c1e-9a4d-4e7b-8c55-0d1e2f3a4b5c failed. Note: nothing else",
         'token = "[SECRET]"',
+        "password = ${DB_PASSWORD}",
     ],
 )
 def test_look_alikes_are_left_alone(scanner, text):
@@ -102,6 +103,14 @@ def test_recall_and_calibration_hold_on_findings_from_other_texts(spark, scanner
         fit_scanner(findings.where("is_secret"))
 
 
+def test_the_network_learns_from_every_random_start(odd_docs):
+    rows = starter_findings(odd_docs, examples=3000).toPandas()
+    snippets = [Snippet(*map(as_ascii, parts)) for parts in zip(rows.before, rows.candidate, rows.after)]
+    for seed in range(6):
+        verdicts = CharCnn(seed).fit(snippets, rows.is_secret).logits(snippets) > 0
+        assert (verdicts == rows.is_secret).mean() >= 0.98, seed
+
+
 def test_a_threshold_is_the_highest_that_keeps_the_recall():
     secrets = [(0.9, 90), (0.1, 2), (0.4, 8)]
     assert [threshold_for_recall(secrets, recall) for recall in (0.9, 0.98, 0.99)] == [0.9, 0.4, 0.1]
