@@ -17,7 +17,7 @@ from foldbook.llm.language_id import fit_language_model, identify_language
 from foldbook.llm.quality_model import fit_ordinal_model, score_quality
 from foldbook.llm.quality_rules import BASE_RULES, apply_rules
 from foldbook.llm.secret_examples import starter_findings
-from foldbook.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from foldbook.llm.secret_scan import CANDIDATE_KINDS, PATTERN_KINDS, scan_secrets
 from foldbook.llm.secret_training import fit_scanner
 from foldbook.llm.toxicity import score_toxicity
 from foldbook.llm.toxicity_training import fit_toxicity_model
@@ -45,14 +45,21 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of findings of each pattern, their digest, and all ``spans``, the network's too, as kind:start:end."""
+    """The number of findings of each pattern, their digest, and all ``spans``, the network's too, as kind:start:end.
+
+    A pattern's span is its whole match, so that of an assignment holds the name as well as the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def sortable(found: Column) -> Column:
+        rank = F.array_position(F.lit([*PATTERN_KINDS, *CANDIDATE_KINDS]), found["kind"])
+        span = F.concat_ws(":", found["kind"], found["match_start"], found["end"])
+        return F.struct(found["match_start"].alias("start"), rank.alias("rank"), span.alias("span"))
+
     def spelled(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, sortable))["span"], ",")
 
     docs = _texts(spark, data_dir)
     return scan_secrets(docs, fit_scanner(starter_findings(docs))).select(

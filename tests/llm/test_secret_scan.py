@@ -23,9 +23,9 @@ PATTERNS = {
 FRAGMENTS = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "é𝔘", "AKIA", "0123456789", "abcdef"]
 
 
-def brute_force(text):
+def brute_force(text, *, whole_matches=False):
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -131,7 +131,23 @@ def test_the_job_reports_the_pattern_findings_and_no_false_ones(spark, data_dir)
     rows = jobs.secret_report(spark, data_dir).toPandas().merge(read_pandas(data_dir, "documents"))
     assert rows.n_assign.sum() > 10
     for row in rows.itertuples():
-        spans = brute_force(row.text)
+        spans = brute_force(row.text, whole_matches=True)
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made-up credentials. The hex string of the last text runs into the name, so it comes before the assignment.
+    expected = {
+        'é𝔘 "Api_Key" : "abcdef"': "assign:4:22",
+        "token=" + "0" * 24: "assign:0:30,hex:6:30",
+        "passwd=short secret=AKIA" + "Z" * 16: "assign:13:40,access:20:40",
+        "0" * 24 + "apikey=abcdef": "hex:0:25,assign:24:37",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.secret_report(spark, str(tmp_path)).collect())
+    for row, spans in zip(rows, expected.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if span.startswith(PATTERN_KINDS)) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
