@@ -8,10 +8,12 @@ and least so among the highest, on which precision depends most. Totals stay exa
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pandas.api.typing import SeriesGroupBy
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MASSES = ["positive", "negative", "row_count"]
 _ROWS_AT_A_TIME = 2**20
+_ROWS_PER_FRAME = 2**13
+
+# Points wait and are thinned as plain arrays of these types, 36 bytes a row however long the key is that ``group``
+# stands for. The arrays are replaced one by one, so that there is never a second copy of them all.
+_ARRAY_TYPES = {"group": np.int32, "score": float, "positive": float, "negative": float, "row_count": np.int64}
 
 
 def thinned(points: pd.DataFrame, by: Sequence[str], size: int) -> pd.DataFrame:
@@ -27,38 +34,22 @@ def thinned(points: pd.DataFrame, by: Sequence[str], size: int) -> pd.DataFrame:
 
     A score whose weight carries the curve over a mark stays as it is. Those between two marks become their mean.
     """
-    histogram = points.groupby([*by, "score"], dropna=False)[MASSES].sum().iloc[::-1].reset_index()
-    groups = histogram.groupby(list(by) or np.zeros(len(histogram)), dropna=False, sort=False)
-    is_long = groups["score"].transform("size") > size
-    if not is_long.any():
-        return histogram
-
-    shares = [(groups[side].cumsum() / groups[side].transform("sum")).fillna(0) for side in ("positive", "negative")]
-    marks, group = np.floor(size / 4 * sum(map(np.sqrt, shares))), groups.ngroup()
-    earlier_marks = marks.groupby(group).shift(fill_value=0)
-    bins = [group[is_long], (2 * earlier_marks + (marks > earlier_marks))[is_long]]
-
-    long = histogram[is_long]
-    weight = long["positive"] + long["negative"]
-    parts = long.assign(score=weight / weight.groupby(bins).transform("sum") * long["score"])
-    merged = parts.groupby(bins).agg({name: "first" if name in by else "sum" for name in histogram.columns})
-    return pd.concat([histogram[~is_long], merged], ignore_index=True)
+    if points.empty:
+        return points[[*by, "score", *MASSES]]
+    return pd.concat(_thinned_frames([points], by, size), ignore_index=True)
 
 
 def summarise_in_tasks(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Thin a histogram where its rows lie, so that a later shuffle carries a bounded summary per task and group."""
+    """Thin a histogram where its rows lie, so that a later shuffle carries a bounded summary per task and group.
+
+    A task thins about a million rows at a time, so its memory does not grow with its input.
+    """
     names = points.columns
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending, rows = [], 0
-        for batch in batches:
-            pending.append(batch)
-            rows += len(batch)
-            if rows >= _ROWS_AT_A_TIME:
-                yield thinned(pd.concat(pending), by, size)[names]
-                pending, rows = [], 0
-        if pending:
-            yield thinned(pd.concat(pending), by, size)[names]
+        for first in batches:
+            for frame in _thinned_frames(_one_portion(chain([first], batches)), by, size):
+                yield frame[names]
 
     return points.mapInPandas(summarise, points.schema)
 
@@ -69,3 +60,108 @@ def roc_area(summary: pd.DataFrame) -> float:
     if not (positive.any() and negative.any()):
         return float(positive.any())
     return float(positive / positive.sum() @ ((negative.cumsum() - negative / 2) / negative.sum()))
+
+
+def _one_portion(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The next batches that are thinned together. The others stay in ``batches``."""
+    rows = 0
+    for batch in batches:
+        yield batch
+        rows += len(batch)
+        if rows >= _ROWS_AT_A_TIME:
+            return
+
+
+def _thinned_frames(batches: Iterable[pd.DataFrame], by: Sequence[str], size: int) -> Iterator[pd.DataFrame]:
+    """The thinned points of all ``batches`` together, in small frames."""
+    keys, points = _as_arrays(batches, by)
+    _sort(points)
+    _merge(points, _changes(points["group"]) | _changes(points["score"]))
+    opens_bin = _bin_openings(points, size)
+    if not opens_bin.all():
+        means = _mean_scores(points, np.flatnonzero(opens_bin))
+        _merge(points, opens_bin)
+        points["score"] = means
+    for start in range(0, len(points["group"]), _ROWS_PER_FRAME):
+        part = {name: values[start : start + _ROWS_PER_FRAME].copy() for name, values in points.items()}
+        yield keys.take(part.pop("group")).reset_index(drop=True).assign(**part)
+
+
+def _as_arrays(batches: Iterable[pd.DataFrame], by: Sequence[str]) -> tuple[pd.DataFrame, dict[str, np.ndarray]]:
+    """Each group's key once, and the points, whose ``group`` is a row number in those keys."""
+    numbers, keys, buffers = {}, [], {name: bytearray() for name in _ARRAY_TYPES}
+    for batch in batches:
+        in_batch = batch.groupby(list(by) or np.zeros(len(batch)), dropna=False, sort=False).ngroup().to_numpy()
+        distinct, known = batch[list(by)].take(np.unique(in_batch, return_index=True)[1]), len(numbers)
+        # NaN equals nothing, so a missing key is looked up as None.
+        comparable = np.where(distinct.isna(), None, distinct.astype(object))
+        groups = np.array([numbers.setdefault(tuple(key), len(numbers)) for key in comparable.tolist()])
+        if len(numbers) > known:
+            keys.append(distinct[groups >= known])
+        for name, dtype in _ARRAY_TYPES.items():
+            buffers[name] += np.asarray(groups[in_batch] if name == "group" else batch[name], dtype).tobytes()
+    points = {name: np.frombuffer(buffers[name], dtype) for name, dtype in _ARRAY_TYPES.items()}
+    return pd.concat(keys) if keys else pd.DataFrame(), points
+
+
+def _sort(points: dict[str, np.ndarray]) -> None:
+    """Put each group's points together, from its highest score to its lowest."""
+    order = np.lexsort((-points["score"], points["group"]))
+    for name in points:
+        points[name] = points[name][order]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first, or differs from the one before it."""
+    changes = np.ones(len(values), bool)
+    changes[1:] = values[1:] != values[:-1]
+    return changes
+
+
+def _merge(points: dict[str, np.ndarray], stays: np.ndarray) -> None:
+    """Keep the points marked in ``stays``, and add to each the masses of the unmarked ones that follow it."""
+    starts = np.flatnonzero(stays)
+    for name in points:
+        points[name] = _sums(points[name], starts) if name in MASSES else points[name][starts]
+
+
+def _bin_openings(points: dict[str, np.ndarray], size: int) -> np.ndarray:
+    """Whether each point is the first of a bin. In a group of up to ``size`` points, all are."""
+    opens_bin = np.ones(len(points["group"]), bool)
+    edges = np.append(np.flatnonzero(_changes(points["group"])), len(opens_bin))
+    for long in np.flatnonzero(np.diff(edges) > size):
+        start, end = edges[long : long + 2]
+        marks = np.floor(size / 4 * sum(_root_shares(points[side][start:end]) for side in ("positive", "negative")))
+        passes_mark = _changes(marks)
+        passes_mark[0] = marks[0] > 0
+        opens_bin[start + 1 : end] = passes_mark[1:] | passes_mark[:-1]
+    return opens_bin
+
+
+def _root_shares(weights: np.ndarray) -> np.ndarray:
+    """The square root of the share of all ``weights`` up to each one; 0 where there is no weight at all."""
+    so_far = _stretches(weights, [len(weights)]).cumsum().to_numpy()
+    shares = so_far / so_far[-1] if 0 < so_far[-1] < np.inf else np.zeros(len(weights))
+    return np.sqrt(shares, out=shares)
+
+
+def _mean_scores(points: dict[str, np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """The weighted mean score of each bin. A bin of one point keeps its score exactly."""
+    parts = points["positive"] + points["negative"]
+    parts /= np.repeat(_sums(parts, starts), np.diff(starts, append=len(parts)))
+    parts *= points["score"]
+    return _sums(parts, starts)
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` from each start to the next. Rounding errors add up only from three terms on."""
+    sums, lengths = np.add.reduceat(values, starts), np.diff(starts, append=len(values))
+    if (is_long := lengths > 2).any():
+        sums[is_long] = _stretches(values[np.repeat(is_long, lengths)], lengths[is_long]).sum()
+    return sums
+
+
+def _stretches(values: np.ndarray, lengths: Sequence[int]) -> SeriesGroupBy:
+    """Consecutive stretches of ``values`` as groups of pandas, whose sums compensate for rounding errors."""
+    codes = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    return pd.Series(values, copy=False).groupby(pd.Categorical.from_codes(codes, range(len(lengths))), observed=False)

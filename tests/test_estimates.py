@@ -1,6 +1,8 @@
 """Jobs that estimate or draw at random, against exact values computed by brute force."""
 
 import math
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from foldbook.operators.metrics import binary
-from foldbook.operators.metrics.score_summary import roc_area, thinned
+from foldbook.operators.metrics.score_summary import MASSES, roc_area, summarise_in_tasks, thinned
 from foldbook.plans import evaluation, folds, live
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, read_pandas
@@ -106,6 +108,40 @@ def test_binned_areas_shuffle_bins_rather_than_scores(spark):
     assert (row.area_under_roc, row.area_under_pr) == pytest.approx(exact_areas(rows), abs=0.001)
 
 
+@pytest.mark.parametrize("runs", [1, 500])
+def test_a_task_summarises_millions_of_scores_in_little_memory(runs):
+    draw, run_ids = np.random.default_rng(5), np.array([f"run-{run}" for run in range(runs)], object)
+
+    def batches():
+        for _ in range(220):
+            label = draw.integers(2, size=10_000).astype(float)
+            masses = {"positive": label, "negative": 1 - label, "row_count": 1}
+            yield pd.DataFrame({"run_id": draw.choice(run_ids, 10_000), "score": draw.random(10_000), **masses})
+
+    # Stands in for a table of one partition, so that the task's work is done where its memory can be traced.
+    points = SimpleNamespace(
+        columns=["run_id", "score", *MASSES], schema=None, mapInPandas=lambda task, _: task(batches())
+    )
+    tracemalloc.start()
+    try:
+        row_count = sum(frame.row_count.sum() for frame in summarise_in_tasks(points, ["run_id"], 2000))
+        peak_megabytes = tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+    assert row_count == 2_200_000
+    assert peak_megabytes < 100
+
+
+def test_summaries_join_a_groups_scores_across_batches_also_under_null_keys(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    keys = [("a", 1), ("b", 2), (None, 1), ("a", None), (None, None)]
+    rows = [(*key, float(turn % 2), turn % 3 / 4, 0.5) for turn in range(7) for key in keys]
+    schema = "run_id string, fold int, label double, score double, weight double"
+    predictions = spark.createDataFrame(rows, schema).coalesce(1)
+    for by in (["run_id", "fold"], []):
+        assert_same_rows(binary.score_summaries(predictions, by, 10), binary.score_histogram(predictions, by))
+
+
 def test_error_quantiles_are_close_in_rank(spark, generated_dir):
     found = by_run(evaluation.regression_error_quantiles(spark, generated_dir))
     for run_id, rows in valid_runs(generated_dir, "regression_preds").items():
